@@ -17,8 +17,13 @@ CLOCK_UNITS = ("minute", "hour")
 CALENDAR_UNITS = ("day", "week", "month", "quarter", "year")
 
 
+def to_utc(moment: datetime) -> datetime:
+    """A time in UTC without a zone. One that has no zone is taken to be in UTC already."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
+    return to_utc(datetime.now(UTC))
 
 
 def midnight(moment: date) -> datetime:
@@ -35,9 +40,7 @@ def period_start(day: date, unit: str) -> date:
 
 def instant(moment: date) -> Column:
     """A literal timestamp. A date means its midnight; a zoned time is converted to UTC."""
-    if isinstance(moment, datetime) and moment.tzinfo:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
+    return F.expr(f"TIMESTAMP_NTZ '{to_utc(moment) if isinstance(moment, datetime) else moment}'")
 
 
 def date_of(value: ColumnOrName) -> Column:
@@ -62,8 +65,13 @@ def shift(value: ColumnOrName, amount: int | Column, unit: str) -> Column:
 
 def boundaries_between(start: ColumnOrName, end: ColumnOrName, unit: str) -> Column:
     """How many starts of a period lie between two times: 10:59 to 11:01 is one hour."""
-    first, last = (truncate(value, unit).cast("timestamp_ntz") for value in (start, end))
-    return F.timestamp_diff(unit, first, last)
+    if unit not in (*CLOCK_UNITS, "day"):
+        first, last = (truncate(value, unit).cast("timestamp_ntz") for value in (start, end))
+        return F.timestamp_diff(unit, first, last)
+    crossed = F.datediff(date_of(end), date_of(start)).cast("bigint")
+    if unit != "day":
+        crossed = crossed * 24 + F.hour(end) - F.hour(start)
+    return crossed * 60 + F.minute(end) - F.minute(start) if unit == "minute" else crossed
 
 
 def is_recent(value: ColumnOrName, period: timedelta, as_of: datetime) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.names import packed
-from martwright.operators.sampling import SAMPLES_PER_CUT, cut_points, position_among, sample_for_cuts
+from martwright.operators.sampling import SAMPLES_PER_CUT, cut_points, sample_for_cuts, with_position
 
 RANK_BITS = 8
 
@@ -34,12 +34,12 @@ def cluster_interleaved(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     every = max(1, min(SAMPLES_PER_CUT, int(rows_per_rank)))
     cuts_by_column = sample.agg(*(cut_points(packed(name), every) for name in columns)).first()
 
-    curve = F.lit(0)
+    df = df.withColumn("_curve", F.expr("0L"))
     for place, (name, cuts) in enumerate(zip(columns, cuts_by_column, strict=True)):
-        spread = [_spread_bits(position * ranks // (len(cuts) + 1), len(columns)) << place for position in range(len(cuts) + 1)]
-        position = position_among(packed(name), cuts, df.select(name).schema)
-        curve += F.get(F.expr(f"array({', '.join(f'{value}L' for value in spread)})"), position)
-    return cluster_compound(df.withColumn("_curve", curve), ["_curve"]).drop("_curve")
+        quantiles = (position * ranks // (len(cuts) + 1) for position in range(len(cuts) + 1))
+        spread = ", ".join(f"{_spread_bits(quantile, len(columns)) << place}L" for quantile in quantiles)
+        df = with_position(df, "_position", name, cuts).withColumn("_curve", F.expr(f"_curve + array({spread})[_position]"))
+    return cluster_compound(df.drop("_position"), ["_curve"]).drop("_curve")
 
 
 def _spread_bits(value: int, stride: int) -> int:

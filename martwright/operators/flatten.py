@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,31 +26,48 @@ def flatten_json_column(df: DataFrame, column: str, keys: Keys, prefix: str = ""
     A key is a name, for text, or a pair of a name and either a type or a list of its own keys:
     ``["page", ("cart", [("units", "bigint")])]``. A missing key or a value of another type gives
     null in its column only. Text that is not wholly one valid JSON object gives null in all.
+
+    A row is parsed once, and again only if the first pass leaves a doubt.
     """
     # Spark stops reading after the first value and keeps what it found before an error. A seal
     # behind the text, which the text cannot forge, shows that all of it was one value.
-    seal = F.xxhash64(column)
-    sealed = F.concat(F.lit('{"document":'), column, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(sealed, f"document {_parse_type(keys)}, seal bigint, trouble string", _STRICT_JSON)
-    # Trouble is either bad syntax or a mistyped value. Only such rows are read again, to tell which.
-    syntax_only = F.from_json(sealed, "seal bigint, trouble string", _STRICT_JSON)
-    well_formed = F.when(F.isnull("_parsed.trouble"), F.col("_parsed.seal") == seal).otherwise(
-        syntax_only == F.struct(seal.alias("seal"), F.lit(None).cast("string").alias("trouble"))
+    sealed = F.expr(f"""concat('{{"document":', {quoted(column)}, ',"seal":', _seal, '}}')""")
+
+    def parse(document_field: str) -> Column:
+        return F.from_json(sealed, f"{document_field} seal bigint, trouble string", _STRICT_JSON)
+
+    # Trouble is either bad syntax or a mistyped value; a pass that skips the document tells which.
+    syntax_is_sound = parse("") == F.expr("struct(_seal AS seal, string(NULL) AS trouble)")
+    well_formed = F.when(F.isnull("_parsed.trouble"), F.expr("_parsed.seal = _seal")).otherwise(syntax_is_sound)
+    with_json_types = parse(f"document {_document_type(keys, 'variant')},")["document"]
+
+    def leaf(path: tuple[str, ...], kind: str) -> Column:
+        value = ".".join(["_document", *map(quoted, path)])
+        if kind != "string":
+            return F.col(value)
+        # A string field also accepts numbers, flags and objects, as their JSON text.
+        surely_text = F.expr(f"NOT contains('-0123456789[{{', left({value}, 1)) AND {value} NOT IN ('true', 'false')")
+        is_text = F.schema_of_variant(reduce(operator.getitem, path, with_json_types)) == "STRING"
+        return F.when(surely_text, F.col(value)).when(F.isnull(value), None).when(is_text, F.col(value))
+
+    return (
+        df.withColumn("_seal", F.xxhash64(column))
+        .withColumn("_parsed", parse(f"document {_document_type(keys, 'string')},"))
+        .withColumn("_document", F.when(well_formed, F.col("_parsed.document")))
+        .withColumns({prefix + "_".join(path): leaf(path, kind) for path, kind in _leaves(keys)})
+        .drop("_seal", "_parsed", "_document")
     )
-    checked = df.withColumn("_parsed", parsed).withColumn("_document", F.when(well_formed, F.col("_parsed.document")))
-    leaves = {prefix + "_".join(path): _leaf(path, kind) for path, kind in _leaves(keys)}
-    return checked.withColumns(leaves).drop("_parsed", "_document")
 
 
 def _pairs(keys: Keys) -> list[tuple[str, str | Keys]]:
     return [(key, "string") if isinstance(key, str) else key for key in keys]
 
 
-def _parse_type(keys: str | Keys) -> str:
-    """Text is parsed as a variant, because a string field would also accept numbers and objects."""
+def _document_type(keys: str | Keys, text_type: str) -> str:
     if isinstance(keys, str):
-        return "variant" if keys == "string" else keys
-    return f"struct<{', '.join(f'{quoted(name)}: {_parse_type(kind)}' for name, kind in _pairs(keys))}>"
+        return text_type if keys == "string" else keys
+    fields = (f"{quoted(name)}: {_document_type(kind, text_type)}" for name, kind in _pairs(keys))
+    return f"struct<{', '.join(fields)}>"
 
 
 def _leaves(keys: Keys, parents: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -57,10 +76,3 @@ def _leaves(keys: Keys, parents: tuple[str, ...] = ()) -> Iterator[tuple[tuple[s
             yield (*parents, name), kind
         else:
             yield from _leaves(kind, (*parents, name))
-
-
-def _leaf(path: tuple[str, ...], kind: str) -> Column:
-    value = ".".join(["_document", *map(quoted, path)])
-    if kind != "string":
-        return F.col(value)
-    return F.expr(f"if(schema_of_variant({value}) = 'STRING', CAST({value} AS string), NULL)")

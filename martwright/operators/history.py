@@ -9,20 +9,26 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import instant
-from martwright.functions.names import Names, as_list, quoted
+from martwright.functions.names import Names, as_list, quoted, quoted_list
+from martwright.operators.hot_keys import HotKeys
 from martwright.operators.joins import rows_with_key_in
 from martwright.operators.merge import paired
-from martwright.operators.ordered import HotKeys, Running, Span, with_running, with_sequence_number
+from martwright.operators.ordered import Running, Span, with_running, with_sequence_number
+from martwright.session import concurrently
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
 IS_LATEST = "is_latest"
 
+# At equal times a version comes before the facts, which therefore see it.
+_IN_TIME = ("_time", "_is_fact")
+
 
 @dataclass(frozen=True)
 class ByUpdateTime:
@@ -84,6 +90,32 @@ def apply_extract(
     return decided.selectExpr(f"inline(array({old}, {new}))").where("valid_from IS NOT NULL")
 
 
+def versions_from_extracts(extracts: DataFrame, keys: Names, updated_at: str, taken_at: str, close_missing: bool) -> DataFrame:
+    """What ``apply_extract`` by update time gives for one extract after another, computed in one pass.
+
+    Rows of one key and extract must be copies. A key then has at most one row per extract, which bounds the windows.
+    """
+    moments = sorted(extracts.select(taken_at).distinct().collect()) if close_missing else []
+    all_extracts = f"""array({", ".join(f"TIMESTAMP_NTZ '{moment}'" for (moment,) in moments)})::array<timestamp_ntz>"""
+    taken, in_turn = quoted(taken_at), f"PARTITION BY {quoted_list(keys)} ORDER BY {quoted(taken_at)}"
+    steps = {
+        "_newest": f"max(coalesce({quoted(updated_at)}, {taken})) OVER ({in_turn})",
+        "_seen_again": f"lead({taken}) OVER ({in_turn})",
+        "_next_extract": f"array_min(filter({all_extracts}, moment -> moment > greatest({taken}, _newest)))",
+        "_vanished_at": "if(_next_extract >= _seen_again, NULL, _next_extract)",
+        "_last_gap": f"max(_vanished_at) OVER ({in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        VALID_FROM: "greatest(_newest, _last_gap)",
+        "_opens": f"valid_from IS DISTINCT FROM lag(valid_from) OVER ({in_turn})",
+        "_ends_at": f"coalesce(_vanished_at, nullif(lead(valid_from) OVER ({in_turn}), valid_from))",
+        VALID_TO: f"coalesce(_ends_at, lead(_ends_at) IGNORE NULLS OVER ({in_turn}))",
+    }
+    appearances = extracts.distinct()
+    for name, sql in steps.items():
+        appearances = appearances.selectExpr("*", f"{sql} AS {name}")
+    values = [quoted(name) for name in extracts.columns if name != taken_at]
+    return appearances.where("_opens").selectExpr(*values, VALID_FROM, VALID_TO, f"lead(valid_from) OVER ({in_turn}) IS NULL AS {IS_LATEST}")
+
+
 def versions_from_changes(changes: DataFrame, keys: Names, changed_at: str, arrived_at: str) -> DataFrame:
     """The history that a snapshot after every single arrival would have recorded, in one pass.
 
@@ -117,31 +149,57 @@ def versions_of(history: DataFrame, wanted: DataFrame, keys: Names) -> DataFrame
     return with_sequence_number(rows_with_key_in(history, wanted, keys), keys, VALID_FROM, "version_number")
 
 
-def point_in_time_join(
-    facts: DataFrame,
-    history: DataFrame,
-    keys: Names,
-    at: str,
-    columns: Mapping[str, str],
-    inclusive_end: bool = False,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Give each fact the ``columns`` (new name to history column) of the version valid at its time.
+def timeline_breaks(history: DataFrame, keys: Names) -> DataFrame:
+    """The versions that do not start where their key's earlier ones end, with that time as ``covered_until``.
+
+    The ``finding`` is an ``overlap``, which a sound history never has, or a ``gap`` in which the key was absent.
+    ``covered_until`` is null where an earlier version is still open.
+    """
+    ends = history.withColumn("_end", F.expr("struct(valid_to IS NULL AS is_open, valid_to)"))
+    covered = with_running(ends, keys, VALID_FROM, {"_covered": Running.max("_end", Span.BEFORE)})
+    breaks = covered.where("_covered IS NOT NULL AND _covered.valid_to IS DISTINCT FROM valid_from")
+    finding = "if(_covered.valid_to < valid_from, 'gap', 'overlap') AS finding"
+    return breaks.selectExpr(*map(quoted, as_list(keys)), finding, "_covered.valid_to AS covered_until", VALID_FROM)
+
+
+@dataclass(frozen=True)
+class HistoryLookup:
+    """The ``columns`` (new name to history column) to take from the versions of a history with the facts' ``keys``."""
+
+    history: DataFrame
+    keys: Names
+    columns: Mapping[str, str]
+    inclusive_end: bool = False
+
+
+def point_in_time_join(facts: DataFrame, at: str, *lookups: HistoryLookup) -> DataFrame:
+    """Give each fact the values of the versions that were valid at its time, or nulls where none was.
 
     A range join would pair every fact of a key with every version of it. Instead, facts and
     versions are put on one timeline per key and the last version is carried forward, so each fact
     comes out exactly once and the work grows with facts plus versions.
     """
-    keys = as_list(keys)
-    values = ", ".join(f"{quoted(source)} AS {quoted(name)}" for name, source in columns.items())
-    versions = history.dropna(subset=[*keys, VALID_FROM]).selectExpr(
-        *map(quoted, keys), "valid_from AS _time", "false AS _is_fact", f"struct(valid_from, valid_to, struct({values}) AS row) AS _version"
+    spreads = [partial(HotKeys.find, _timeline(facts, at, lookup), lookup.keys, _IN_TIME) for lookup in lookups]
+    for lookup, hot in zip(lookups, concurrently(facts.sparkSession, spreads), strict=True):
+        last_version = {"_last": Running.max("_version", Span.BEFORE)}
+        carried = with_running(_timeline(facts, at, lookup), lookup.keys, _IN_TIME, last_version, hot)
+        applies = _not_ended(F.col("_last.valid_to"), F.col("_time"), lookup.inclusive_end)
+        matched = carried.where("_is_fact").withColumn("_match", F.when(applies, F.col("_last.row")))
+        facts = matched.select(*map(quoted, facts.columns), "_match.*")
+    return facts
+
+
+def _timeline(facts: DataFrame, at: str, lookup: HistoryLookup) -> DataFrame:
+    keys = as_list(lookup.keys)
+    values = ", ".join(f"{quoted(source)} AS {quoted(name)}" for name, source in lookup.columns.items())
+    versions = lookup.history.dropna(subset=[*keys, VALID_FROM]).selectExpr(
+        *map(quoted, keys),
+        "valid_from AS _time",
+        "false AS _is_fact",
+        f"struct(valid_from, valid_to, struct({values}) AS row) AS _version",
     )
-    timeline = facts.selectExpr("*", f"{quoted(at)} AS _time", "true AS _is_fact").unionByName(versions, allowMissingColumns=True)
-    carried = with_running(timeline, keys, ["_time", "_is_fact"], {"_last": Running.max("_version", Span.BEFORE)}, hot)
-    applies = _not_ended(F.col("_last.valid_to"), F.col("_time"), inclusive_end)
-    matched = carried.where("_is_fact").withColumn("_match", F.when(applies, F.col("_last.row")))
-    return matched.select(*map(quoted, facts.columns), "_match.*")
+    timed_facts = facts.selectExpr("*", f"{quoted(at)} AS _time", "true AS _is_fact")
+    return timed_facts.unionByName(versions, allowMissingColumns=True)
 
 
 def shift_previous_values(

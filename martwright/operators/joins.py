@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.names import Names, as_list, quoted
+from martwright.functions.names import Names, as_list, packed, quoted
+from martwright.operators.hot_keys import HotKeys
+from martwright.session import shuffle_partitions
+
+SALTS_PER_PARTITION = 2
 
 
 def splittable(summary: DataFrame, keys: Names) -> DataFrame:
@@ -33,6 +37,23 @@ def rows_without_key_in(df: DataFrame, other: DataFrame, keys: Names) -> DataFra
     return df.join(distinct_keys(other, keys), as_list(keys), "left_anti").select(*map(quoted, df.columns))
 
 
+def left_join_children(parents: DataFrame, children: DataFrame, keys: Names, hot: HotKeys | None = None) -> DataFrame:
+    """A left join in which one key may hold much of the right side, which adaptive execution cannot split.
+
+    The children of a hot key are salted over all tasks, and its parents are repeated for each salt.
+    ``hot`` may be found on a cheaper frame, provided that all its keys occur among the children.
+    """
+    keys = as_list(keys)
+    hot = hot or HotKeys.find(children.dropna(subset=keys), keys)
+    if not hot.hashes:
+        return parents.join(children, keys, "left")
+    salts = min(len(hot.cuts), SALTS_PER_PARTITION * shuffle_partitions(parents.sparkSession))
+    salt = F.when(hot.is_hot, F.pmod(F.hash(packed(children.columns)), F.lit(salts))).otherwise(0)
+    repeated = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot.is_hot, salts - 1).otherwise(0))))
+    joined = repeated.join(children.withColumns({"_salt": salt, "_matched": F.lit(True)}), [*keys, "_salt"], "left")
+    return joined.where(F.isnotnull("_matched") | ~hot.is_hot).drop("_salt", "_matched")
+
+
 def not_in(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """SQL's ``key NOT IN (SELECT key FROM other)``, without broadcasting ``other`` as Spark would.
 

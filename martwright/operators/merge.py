@@ -19,6 +19,11 @@ def delete_insert(stored: DataFrame, batch: DataFrame, keys: Names) -> DataFrame
     return rows_without_key_in(stored, batch, keys).unionByName(batch)
 
 
+def upsert(stored: DataFrame, batch: DataFrame, keys: Names) -> DataFrame:
+    """Replace the stored row of each key that the batch holds, and insert the other keys."""
+    return batch.unionByName(stored.join(batch, as_list(keys), "left_anti")).select(*map(quoted, stored.columns))
+
+
 def merge_columns(stored: DataFrame, batch: DataFrame, keys: Names, update_columns: Sequence[str]) -> DataFrame:
     """Insert new keys whole, and change only ``update_columns`` of stored ones, also to null."""
 

@@ -16,16 +16,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.frames import materialized
-from martwright.functions.names import ColumnOrName, Names, as_list, packed, quoted_list
+from martwright.functions.names import ColumnOrName, Names, as_list
+from martwright.operators.hot_keys import HotKeys
 from martwright.operators.joins import null_safe_join
-from martwright.operators.sampling import cut_points, position_among, sample_for_cuts
-from martwright.session import shuffle_partitions
-
-SLICES_PER_PARTITION = 8
-# Bounds the sample, the cut points and the broadcast carries, whatever the size of the table.
-MAX_SLICES = 16_384
-MIN_SLICE_SETTING = "spark.martwright.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 5_000
+from martwright.operators.sampling import with_position
 
 _SLICE = "_slice"
 _TIE_BREAK = "_tie_break"
@@ -61,38 +55,6 @@ class Running:
         return cls(F.max, F.greatest, value, span)
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The keys too large for one task, by hash, and the points at which to cut their rows."""
-
-    keys: list[str]
-    hashes: list[int]
-    cuts: list[str]
-
-    @classmethod
-    def find(cls, df: DataFrame, keys: Names, order_by: Names = ()) -> HotKeys:
-        keys, spark = as_list(keys), df.sparkSession
-        total = df.count()
-        slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
-        slice_rows = max(total / slices, int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
-        if total < 2 * slice_rows:
-            return cls(keys, [], [])
-        position = [*keys, *as_list(order_by)]
-        sample = sample_for_cuts(df.select(*position), slice_rows)
-        per_key = sample.groupBy(F.xxhash64(*keys).alias("hash")).agg(cut_points(packed(position)).alias("cuts"))
-        hot = per_key.where("size(cuts) >= 2").collect()
-        return cls(keys, [row.hash for row in hot], [cut for row in hot for cut in row.cuts])
-
-    @property
-    def is_hot(self) -> Column:
-        return F.expr(f"xxhash64({quoted_list(self.keys)}) IN ({str(self.hashes)[1:-1]})" if self.hashes else "false")
-
-    @property
-    def has_large_tie(self) -> bool:
-        """Whether more than a slice of rows is equal in key and order, so that no cut can part them."""
-        return len(set(self.cuts)) < len(self.cuts)
-
-
 def with_running(
     df: DataFrame, keys: Names, order_by: Names, measures: Mapping[str, Running], hot: HotKeys | None = None
 ) -> DataFrame:
@@ -113,9 +75,9 @@ def with_running(
     return df
 
 
-def with_sequence_number(df: DataFrame, keys: Names, order_by: Names, name: str) -> DataFrame:
+def with_sequence_number(df: DataFrame, keys: Names, order_by: Names, name: str, hot: HotKeys | None = None) -> DataFrame:
     """Number each key's rows consecutively from 1."""
-    counted = with_running(df, keys, order_by, {name: Running.sum(F.lit(1), Span.BEFORE)})
+    counted = with_running(df, keys, order_by, {name: Running.sum(F.lit(1), Span.BEFORE)}, hot)
     return counted.withColumn(name, F.zeroifnull(name) + 1)
 
 
@@ -140,9 +102,7 @@ def _aggregated(df: DataFrame, by: list[str], measures: Mapping[str, Running]) -
 def _sliced(
     df: DataFrame, keys: list[str], order_by: list[str], measures: Mapping[str, Running], hot: HotKeys
 ) -> DataFrame:
-    position = [*keys, *order_by]
-    slice_number = position_among(packed(position), hot.cuts, df.select(*position).schema)
-    sliced = df.withColumn(_SLICE, F.when(hot.is_hot, slice_number))
+    sliced = with_position(df, _SLICE, [*keys, *order_by], hot.cuts, where=hot.is_hot)
     within_slice = _windowed([*keys, _SLICE], order_by, measures)
 
     carried, results = {}, {}
@@ -150,12 +110,13 @@ def _sliced(
         whole, carry = measure.span is Span.WHOLE, f"_carry_{name}"
         carried[carry] = measure.aggregate(name).over(_frame(keys, [_SLICE], Span.WHOLE if whole else Span.BEFORE))
         results[name] = (F.coalesce if whole else measure.combine)(F.col(carry), F.col(name))
+    # One row per slice, so its size is bounded by the number of cut points.
     carries = _aggregated(sliced.where(hot.is_hot), [*keys, _SLICE], measures).withColumns(carried).drop(*measures)
 
     partial = sliced.withColumns(within_slice)
     types = {name: partial.schema[name].dataType for name in measures}
     joined = null_safe_join(partial, F.broadcast(carries), [*keys, _SLICE], "left")
-    return joined.withColumns({name: result.cast(types[name]) for name, result in results.items()}).drop(*carried)
+    return joined.withColumns({name: result.cast(types[name]) for name, result in results.items()}).drop(_SLICE, *carried)
 
 
 def _once_per_tie(df: DataFrame, keys: list[str], order_by: list[str], measures: Mapping[str, Running]) -> DataFrame:

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, StructType
+
+from martwright.functions.names import Names, as_list, packed
 
 SAMPLES_PER_CUT = 32
 
@@ -31,14 +33,21 @@ def cut_points(value: Column, every: int = SAMPLES_PER_CUT) -> Column:
     return F.transform(cuts, lambda cut: F.to_json(cut, _TO_THE_MICROSECOND))
 
 
-def position_among(value: Column, cuts: Sequence[str], value_type: DataType) -> Column:
-    """How many of the cut points are at or below the value, found by binary search."""
-    if not cuts:
-        return F.lit(0)
-    ordered = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(value_type), _TO_THE_MICROSECOND))
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(cuts).bit_length())))
+def sorted_literal(values: Sequence[str], value_type: StructType) -> Column:
+    """The JSON texts of ``cut_points`` as one constant, sorted array."""
+    return F.sort_array(F.from_json(F.lit(f"[{','.join(values)}]"), ArrayType(value_type), _TO_THE_MICROSECOND))
+
 
-    def advance(position: Column, stride: Column) -> Column:
-        return F.when(F.try_element_at(ordered, position + stride) <= value, position + stride).otherwise(position)
+def with_position(df: DataFrame, name: str, columns: Names, cuts: Sequence[str], where: Column | None = None) -> DataFrame:
+    """Add how many of the cut points are at or below a row's ``columns``; null on rows outside ``where``.
 
-    return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)
+    It is a binary search with one projection per step, which unlike a loop over an array is compiled.
+    """
+    where = F.lit(True) if where is None else where
+    ordered = sorted_literal(cuts, df.select(*as_list(columns)).schema)
+    value, position = F.col("_searched"), F.col(name)
+    df = df.withColumns({"_searched": F.when(where, packed(columns)), name: F.when(where, 0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = F.expr(f"{name} + {1 << bit}")
+        df = df.withColumn(name, F.when(F.try_element_at(ordered, further) <= value, further).otherwise(position))
+    return df.drop("_searched")

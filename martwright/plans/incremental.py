@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from martwright.functions.dates import instant
 from martwright.operators.schema_change import SchemaDifference, reshape
 from martwright.plans.strategies import Strategy
+from martwright.session import shuffle_partitions
 from martwright.sources.layout import PLAIN, Layout
 from martwright.sources.tables import Properties, Table
 
@@ -139,5 +140,6 @@ class DailyRefresh:
         if self.run_column:
             summary = summary.withColumn(self.run_column, F.expr(f"{run}L"))
         progress = {"loaded_through": max(last_load_by_day.values())} if last_load_by_day else {}
-        table.overwrite_partitions(summary, Layout(partition_by=self.day, date_field=self.day), {"runs": run, **progress})
+        one_file_per_day = summary.repartition(shuffle_partitions(table.spark), self.day)
+        table.overwrite_partitions(one_file_per_day, Layout(partition_by=self.day), {"runs": run, **progress})
         return table

@@ -9,6 +9,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -23,14 +24,16 @@ from martwright.operators.history import (
     IS_LATEST,
     VALID_FROM,
     VALID_TO,
+    ByUpdateTime,
     ChangeTest,
     apply_extract,
     shift_previous_values,
     versions_from_changes,
+    versions_from_extracts,
 )
 from martwright.operators.joins import rows_with_key_in
-from martwright.operators.merge import delete_insert
-from martwright.plans.incremental import align_columns
+from martwright.operators.merge import upsert
+from martwright.plans.incremental import align_columns, runs_so_far
 from martwright.plans.strategies import InsertNew
 from martwright.sources.layout import Layout
 from martwright.sources.tables import Properties, Table
@@ -103,7 +106,7 @@ class Overwrite(Dimension):
     def _apply(self, extract: DataFrame, table: Table, as_of: datetime, properties: Properties) -> None:
         if table.exists():
             extract = align_columns(table, extract, "append_new_columns")
-            extract = delete_insert(table.read(), extract, self.keys)
+            extract = upsert(table.read(), extract, self.keys)
         table.replace(extract, properties=properties)
 
 
@@ -128,18 +131,29 @@ class Snapshot(Dimension):
     test: ChangeTest
     close_missing: bool = False
 
-    def _apply(self, extract: DataFrame, table: Table, as_of: datetime, properties: Properties) -> None:
-        def versions(latest: DataFrame | None, rows: DataFrame) -> DataFrame:
-            advanced = apply_extract(latest, rows, self.keys, self.test, as_of, self.close_missing)
-            return _for_storage(advanced, self.keys, f"if({IS_LATEST}, 'latest', '{SUPERSEDED}')").drop(IS_LATEST)
+    def backfill(self, extracts: DataFrame, taken_at: str, table: Table) -> Table:
+        """Like ``catch_up``, but a missing table that goes by update time is built from all extracts in one pass.
+
+        That pass trusts each extract to hold a key once, apart from copies.
+        """
+        if table.exists() or not isinstance(self.test, ByUpdateTime):
+            return self.catch_up(extracts, taken_at, table)
+        (last,) = extracts.agg(F.max(taken_at)).first()
+        versions = versions_from_extracts(extracts, self.keys, self.test.updated_at, taken_at, self.close_missing)
+        return table.replace(self._stored(versions), _HISTORY_LAYOUT, properties={"last_extract": last or datetime.min})
 
+    def _apply(self, extract: DataFrame, table: Table, as_of: datetime, properties: Properties) -> None:
+        advance = partial(apply_extract, keys=self.keys, test=self.test, as_of=as_of, close_missing=self.close_missing)
         if not table.exists():
-            table.replace(versions(None, extract), _HISTORY_LAYOUT, properties=properties)
+            table.replace(self._stored(advance(None, extract)), _HISTORY_LAYOUT, properties=properties)
             return
         extract = _align_with_history(table, extract)
         latest = [partition for partition in table.partitions() if partition.value != SUPERSEDED]
-        stored = table.read(latest).drop(VERSION_ID, HISTORY_PART)
-        table.patch(add=versions(stored, extract), drop=latest, properties=properties)
+        versions = advance(table.read(latest).drop(VERSION_ID, HISTORY_PART), extract)
+        table.patch(add=self._stored(versions), drop=latest, properties=properties)
+
+    def _stored(self, versions: DataFrame) -> DataFrame:
+        return _for_storage(versions, self.keys, f"if({IS_LATEST}, 'latest', '{SUPERSEDED}')").drop(IS_LATEST)
 
 
 @dataclass(frozen=True)
@@ -157,11 +171,13 @@ class ChangeHistory:
     by_month: bool = False
 
     def run(self, changes: DataFrame, table: Table) -> Table:
+        properties = {"runs": runs_so_far(table) + 1}
         if not table.exists():
-            return table.replace(self._versions(changes), _HISTORY_LAYOUT)
+            return table.replace(self._versions(changes), _HISTORY_LAYOUT, properties=properties)
         changes = _align_with_history(table, changes)
         touched = table.partitions_of(rows_with_key_in(table.read_with_load().where(OPEN_VERSIONS), changes, self.keys))
-        table.patch(add=self._versions(table.read(touched).drop(*_BOOKKEEPING).unionByName(changes)), drop=touched)
+        open_versions = table.read(touched).drop(*_BOOKKEEPING)
+        table.patch(add=self._versions(open_versions.unionByName(changes)), drop=touched, properties=properties)
         return table
 
     def catch_up(self, feed: DataFrame, table: Table) -> Table:

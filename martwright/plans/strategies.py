@@ -18,7 +18,7 @@ from martwright.functions.logic import flag
 from martwright.functions.names import Names, as_list, packed, quoted
 from martwright.operators.dedupe import newest_per_key, only_row_per_key
 from martwright.operators.joins import rows_with_key_in, rows_without_key_in
-from martwright.operators.merge import delete_insert, merge_columns
+from martwright.operators.merge import delete_insert, merge_columns, upsert
 from martwright.sources.tables import Properties, Table
 
 
@@ -77,6 +77,9 @@ class DeleteInsert(Strategy):
     keys: Names
     match_where: str | None = None
 
+    def matched(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return rows_with_key_in(stored, batch, self.keys)
+
     def combine(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         return delete_insert(stored, batch, self.keys)
 
@@ -85,7 +88,7 @@ class DeleteInsert(Strategy):
         with cached(batch):
             if layout.takes_loads:
                 candidates = table.read_with_load().where(self.match_where or "true")
-                touched = table.partitions_of(rows_with_key_in(candidates, batch, self.keys))
+                touched = table.partitions_of(self.matched(candidates, batch))
                 rows = self._next_state(table.read(touched), batch) if touched else batch
                 table.patch(add=rows, drop=touched, properties=properties)
             else:
@@ -132,11 +135,14 @@ class Merge(DeleteInsert):
             return newest_per_key(batch, identity, self.order_by).drop("_keyless_row")
         return only_row_per_key(batch, identity, allow_null=True).drop("_keyless_row")
 
+    def matched(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return stored.join(batch, as_list(self.keys), "left_semi")
+
     def combine(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         if self.keep_newer:
             return self.reduce(stored.unionByName(batch))
         if self._listed_columns is None:
-            return super().combine(stored, batch)
+            return upsert(stored, batch, self.keys)
         if unknown := [name for name in self._listed_columns if name not in stored.columns]:
             raise ValueError(f"The table has no columns {unknown}.")
         listed_are_updated = self.update_columns is not None

@@ -46,6 +46,29 @@ def column_tests(
     return [ColumnTest(table, column, kind, rule) for kind, column, rule in rules]
 
 
+LOOKUP_TESTS = [
+    *column_tests("country_codes", unique="country_code", not_null="country_code country_name"),
+    *column_tests(
+        "order_status_mapping",
+        unique="status_code",
+        not_null="status_code status_name",
+        accepted={"status_category": ("In Progress", "Completed", "Cancelled")},
+    ),
+    *column_tests("payment_methods", unique="payment_method_code", not_null="payment_method_code payment_method_name"),
+]
+
+SEED_TESTS = [
+    *LOOKUP_TESTS,
+    *column_tests("raw_customers", unique="customer_id email", not_null="customer_id email"),
+    *column_tests("raw_products", unique="product_id", not_null="product_id price_cents"),
+    *column_tests(
+        "raw_orders",
+        unique="order_id",
+        not_null="order_id customer_id product_id",
+        parents={"customer_id": "raw_customers", "product_id": "raw_products"},
+    ),
+]
+
 SOURCE_TESTS = [
     *column_tests(
         "raw_customers",
@@ -99,6 +122,11 @@ MART_TESTS = [
     ),
 ]
 
+BUSINESS_TESTS = [
+    ColumnTest("fct_orders", "customer_id", "no_orphans", HasParent("customer_id", "dim_customers", required=True)),
+    ColumnTest("fct_orders", "net_revenue", "non_negative", positive("net_revenue")),
+]
+
 
 def run_tests(tests: Sequence[ColumnTest], tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Run tests, replace their tables of failing rows, and report them by table, column and kind."""
@@ -112,6 +140,11 @@ def run_tests(tests: Sequence[ColumnTest], tables: Tables, warehouse: Warehouse)
     return labels.join(results, "check_name").select("table_name", "column_name", "test", "failures", "status")
 
 
+def seed_tests(spark: SparkSession, source_dir: str, target: Target = None) -> DataFrame:
+    """Test the keys and required values of the six tables that can be loaded from CSV, lookups included."""
+    return run_tests(SEED_TESTS, staged_tables(spark, source_dir), open_warehouse(spark, target))
+
+
 def source_tests(spark: SparkSession, source_dir: str, target: Target = None) -> DataFrame:
     """Test the three raw exports as they arrive, and keep the failing rows."""
     return run_tests(SOURCE_TESTS, staged_tables(spark, source_dir), open_warehouse(spark, target))
@@ -147,4 +180,4 @@ def assert_no_orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def assert_revenue_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order facts that are completed with a negative total."""
     tables = staged_tables(spark, source_dir)
-    return negative_revenue(labelled_orders(tables("stg_orders"), tables))
+    return negative_revenue(labelled_orders(tables("stg_orders").where("order_total_cents < 0"), tables))

@@ -7,8 +7,10 @@ from datetime import datetime, timedelta
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martwright.frames import union_all
+from martwright.functions.dates import instant
 from martwright.quality import rules
 from martwright.quality.contracts import Constraint, Contract, Field
 from martwright.quality.suite import Check, raise_on_error, run_checks
@@ -155,3 +157,9 @@ def check_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders that were shipped on a day before they were placed."""
     dates = ORDERS.read(raw_source(spark, source_dir)).selectExpr("order_id", "order_date", "date(shipped_at) AS ship_date")
     return rules.in_order("order_date", "ship_date").violations(dates)
+
+
+def assert_recent_orders_exist(spark: SparkSession, source_dir: str, as_of: datetime = YEAR_END, hours: int = 24) -> DataFrame:
+    """Whether any order was placed in the hours before ``as_of``. Silence means that the export has stopped."""
+    placed = ORDERS.read(raw_source(spark, source_dir)).where(F.col("ordered_at") <= instant(as_of))
+    return rules.measure_table(placed, {"recent_orders_exist": rules.Recent("ordered_at", timedelta(hours=hours), as_of)})

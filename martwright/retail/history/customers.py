@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.history import ByColumns, ByUpdateTime
+from martwright.operators.history import ByColumns, ByUpdateTime, timeline_breaks
 from martwright.plans.snapshots import OPEN_VERSIONS, VERSION_ID, KeepFirst, Overwrite, PreviousValue, Snapshot
 from martwright.quality.rules import NotNull, Unique
 from martwright.quality.suite import Check, raise_on_error, run_checks
@@ -19,32 +19,40 @@ KEY = "customer_id"
 PROFILE = ("customer_name", "email", "city", "segment")
 VALIDITY = ("valid_from", "valid_to")
 
+VERSIONED_COLUMNS = (*PROFILE, "updated_at AS scd_updated_at")
+CUSTOMER_HISTORY = Snapshot(KEY, ByUpdateTime("scd_updated_at"), close_missing=True)
 VERSION_ID_CHECKS = (
     Check("unique_version_id", "history", Unique(VERSION_ID)),
     Check("not_null_version_id", "history", NotNull(VERSION_ID)),
 )
 
 
-def update_customer_history(spark: SparkSession, source_dir: str, target: Target = None) -> Table:
-    snapshot = Snapshot(KEY, ByUpdateTime("scd_updated_at"), close_missing=True)
-    extracts = _extracts(spark, source_dir, *PROFILE, "updated_at AS scd_updated_at")
-    return snapshot.catch_up(extracts, "extracted_at", _table(spark, target, "snap_customers"))
+def customer_history(spark: SparkSession, source_dir: str, target: Target = None) -> Table:
+    """The table of ``snap_customers``, brought up to date, or built in one pass if the target lacks it."""
+    extracts = _extracts(spark, source_dir, *VERSIONED_COLUMNS)
+    return CUSTOMER_HISTORY.backfill(extracts, "extracted_at", _table(spark, target, "snap_customers"))
 
 
 def snap_customers(spark: SparkSession, source_dir: str, target: Target = None) -> DataFrame:
     """Keep every version of each customer, going by its update time and closing customers that disappear."""
-    history = update_customer_history(spark, source_dir, target).read()
+    extracts = _extracts(spark, source_dir, *VERSIONED_COLUMNS)
+    history = CUSTOMER_HISTORY.catch_up(extracts, "extracted_at", _table(spark, target, "snap_customers")).read()
     raise_on_error(run_checks(spark, VERSION_ID_CHECKS, lambda _: history))
     return history.select(VERSION_ID, KEY, *PROFILE, "scd_updated_at", *VALIDITY)
 
 
 def scd2_current(spark: SparkSession, source_dir: str, target: Target = None) -> DataFrame:
     """Publish the current customers as a view of the open versions, which never reads superseded ones."""
-    history = update_customer_history(spark, source_dir, target)
+    history = customer_history(spark, source_dir, target)
     query = f"SELECT customer_id, customer_name, email, city, valid_from FROM {history.sql_name} WHERE {OPEN_VERSIONS}"
     return history.schema.create_view("current_customers", query, "The open version of each customer.")
 
 
+def check_history_timeline(spark: SparkSession, source_dir: str, target: Target = None) -> DataFrame:
+    """Gaps and overlaps in the customer history. An order placed in a gap finds no version of its customer."""
+    return timeline_breaks(customer_history(spark, source_dir, target).read(), KEY)
+
+
 def scd2_check(spark: SparkSession, source_dir: str, target: Target = None) -> DataFrame:
     """Keep the moves and segment changes of live customers by comparing values, as update times can be wrong."""
     snapshot = Snapshot(KEY, ByColumns(("city", "segment")), close_missing=True)

@@ -7,12 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.history import point_in_time_join, versions_at, versions_from_changes, versions_of
+from martwright.frames import materialized
+from martwright.operators.history import HistoryLookup, point_in_time_join, versions_at, versions_from_changes, versions_of
 from martwright.operators.joins import rows_with_key_in
 from martwright.plans.snapshots import VERSION_ID, ChangeHistory
-from martwright.retail.history.customers import VALIDITY, update_customer_history
+from martwright.retail.history.customers import VALIDITY, customer_history
 from martwright.retail.raw import DECEMBER_LOADS, raw_source, seen_by_runs
 from martwright.retail.staging.views import ORDERS
+from martwright.session import concurrently
 from martwright.sources.warehouse import Target, open_warehouse
 
 PRICE_HISTORY = ChangeHistory("product_id", changed_at="price_updated_at")
@@ -28,7 +30,7 @@ def snap_product_prices(
 ) -> DataFrame:
     """Keep every version of each product's price, extending the stored history by what was loaded since."""
     table = open_warehouse(spark, target).table("snapshots", "snap_product_prices")
-    for seen in seen_by_runs(raw_source(spark, source_dir).read("catalog_prices"), earlier_loads):
+    for seen in seen_by_runs(raw_source(spark, source_dir).read("catalog_prices"), earlier_loads, table):
         PRICE_HISTORY.catch_up(seen, table)
     return table.read().select(VERSION_ID, "product_id", "product_name", "category_id", "price", "unit_cost", *VALIDITY)
 
@@ -43,17 +45,23 @@ def scd2_key_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The numbered price history of the products that were withdrawn from sale."""
     source = raw_source(spark, source_dir)
     withdrawn = source.read("raw_products").where("NOT is_available")
-    history = price_versions(rows_with_key_in(source.read("catalog_prices"), withdrawn, "product_id"))
+    history = materialized(price_versions(rows_with_key_in(source.read("catalog_prices"), withdrawn, "product_id")))
     return versions_of(history, withdrawn, "product_id").select("product_id", "version_number", "price", *VALIDITY)
 
 
 def orders_point_in_time(spark: SparkSession, source_dir: str, target: Target = None) -> DataFrame:
     """Each order with its customer's name and city and its product's price at the time it was placed."""
-    source = raw_source(spark, source_dir)
-    customers = update_customer_history(spark, source_dir, target).read()
-    prices = price_versions(source.read("catalog_prices"))
-    orders = ORDERS.read(source).select("order_id", "ordered_at", "customer_id", "product_id")
-    located = point_in_time_join(
-        orders, customers, "customer_id", "ordered_at", {"customer_name": "customer_name", "customer_city_at_order": "city"}
+    warehouse = open_warehouse(spark, target)
+    customers, prices = concurrently(
+        spark,
+        [
+            lambda: customer_history(spark, source_dir, warehouse).read(),
+            lambda: snap_product_prices(spark, source_dir, warehouse, earlier_loads=()),
+        ],
+    )
+    return point_in_time_join(
+        ORDERS.read(raw_source(spark, source_dir)).select("order_id", "ordered_at", "customer_id", "product_id"),
+        "ordered_at",
+        HistoryLookup(customers, "customer_id", {"customer_name": "customer_name", "customer_city_at_order": "city"}),
+        HistoryLookup(prices, "product_id", {"product_price_at_order": "price"}),
     )
-    return point_in_time_join(located, prices, "product_id", "ordered_at", {"product_price_at_order": "price"})

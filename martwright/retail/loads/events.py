@@ -1,7 +1,6 @@
 """Incremental tables of site events.
 
-Each job first replays the runs of ``earlier_loads`` and then makes one over the whole feed.
-Scheduled against a lasting target, it is given no earlier loads and makes that one run.
+Each job makes one run over the feed. A table that is new first gets the runs of ``earlier_loads``.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import date_of
 from martwright.plans.incremental import DailyRefresh, Incremental
 from martwright.plans.strategies import Merge
-from martwright.retail.raw import DECEMBER_LOADS, YEAR_END, raw_source, seen_by_runs
+from martwright.retail.raw import DECEMBER_LOADS, YEAR_END, loads_to_replay, raw_source, seen_by_runs
 from martwright.sources.layout import Layout
 from martwright.sources.warehouse import Target, open_warehouse
 
@@ -35,7 +34,7 @@ def fct_events_incremental(
     """
     events = raw_source(spark, source_dir).read("raw_events")
     table = open_warehouse(spark, target).table("product", "fct_events")
-    for seen in seen_by_runs(events, earlier_loads):
+    for seen in seen_by_runs(events, earlier_loads, table):
         EVENT_FACTS.run(seen, table)
     return table.read().select(*events.columns, "event_date", "run_number")
 
@@ -55,7 +54,8 @@ def incremental_merge_predicates(
     events = raw_source(spark, source_dir).read("raw_events")
     table = open_warehouse(spark, target).table("product", "event_versions")
     by_week = Layout(partition_by="event_week", date_field="event_timestamp", granularity="week")
-    for run_time, seen in zip([*sorted(earlier_loads), as_of], seen_by_runs(events, earlier_loads), strict=True):
+    run_times = [*loads_to_replay(earlier_loads, table), as_of]
+    for run_time, seen in zip(run_times, seen_by_runs(events, earlier_loads, table), strict=True):
         previous_run = datetime.fromisoformat(table.properties().get("run_time", run_time.isoformat()))
         window = by_week.since(previous_run - timedelta(days=window_days))
         plan = Incremental(Merge("event_id", window, order_by="loaded_at"), cursor="loaded_at", layout=by_week)
@@ -78,6 +78,6 @@ def incremental_insert_overwrite(
     """Keep exact daily counts of events and users per type, rebuilding only the days that new rows touch."""
     events = raw_source(spark, source_dir).read("raw_events").withColumn("event_date", date_of("event_timestamp"))
     table = open_warehouse(spark, target).table("product", "daily_event_counts")
-    for seen in seen_by_runs(events, earlier_loads):
+    for seen in seen_by_runs(events, earlier_loads, table):
         DAILY_EVENT_COUNTS.run(seen, table)
     return table.read().select("event_date", "event_type", "event_count", "user_count", "run_number")

@@ -1,7 +1,6 @@
 """Incremental tables of the storefront's order feed.
 
-Each job first replays the runs of ``earlier_loads`` and then makes one over the whole feed.
-Scheduled against a lasting target, it is given no earlier loads and makes that one run.
+Each job makes one run over the feed. A table that is new first gets the runs of ``earlier_loads``.
 Orders stop changing after some weeks, so merged tables are stored by the month of the last
 update and a run leaves the settled months alone.
 """
@@ -39,7 +38,7 @@ def incremental_append(
     """Keep a log of order versions by appending those updated after all stored ones. Nothing is matched."""
     plan = Incremental(Append(), cursor="updated_at", run_column="run_number")
     table = open_warehouse(spark, target).table("storefront", "order_log")
-    for seen in seen_by_runs(_feed(spark, source_dir), earlier_loads):
+    for seen in seen_by_runs(_feed(spark, source_dir), earlier_loads, table):
         plan.run(seen, table)
     return table.read()
 
@@ -55,7 +54,7 @@ def incremental_merge_lookback(
     """Keep one row per order, starting each run some hours behind the cursor to recover late versions."""
     plan = replace(CURRENT_ORDERS, lookback=timedelta(hours=lookback_hours))
     table = open_warehouse(spark, target).table("storefront", "orders")
-    for seen in seen_by_runs(_feed(spark, source_dir).where("id IS NOT NULL"), () if full_refresh else earlier_loads):
+    for seen in seen_by_runs(_feed(spark, source_dir).where("id IS NOT NULL"), () if full_refresh else earlier_loads, table):
         plan.run(seen, table, full_refresh)
     return table.read().select(*ORDER_COLUMNS)
 
@@ -68,7 +67,7 @@ def incremental_merge_columns(
     feed = raw_source(spark, source_dir).read("shop_orders").where("id IS NOT NULL").select(*columns, "loaded_at")
     plan = replace(CURRENT_ORDERS, strategy=Merge("id", order_by=NEWEST_VERSION, update_columns=("status", "updated_at")))
     table = open_warehouse(spark, target).table("storefront", "booked_orders")
-    for seen in seen_by_runs(feed, earlier_loads):
+    for seen in seen_by_runs(feed, earlier_loads, table):
         plan.run(seen, table)
     return table.read().select(*columns)
 
@@ -80,7 +79,7 @@ def incremental_delete_insert(
     by_load_month = Layout(partition_by="load_month", date_field="loaded_at", granularity="month")
     plan = Incremental(DeleteInsert("id"), cursor="loaded_at", layout=by_load_month, run_column="batch_number")
     table = open_warehouse(spark, target).table("storefront", "last_order_batches")
-    for seen in seen_by_runs(_feed(spark, source_dir), earlier_loads):
+    for seen in seen_by_runs(_feed(spark, source_dir), earlier_loads, table):
         plan.run(seen, table)
     return table.read().select(*ORDER_COLUMNS, "batch_number")
 
@@ -94,7 +93,7 @@ def incremental_full_refresh(
     """
     feed = _feed(spark, source_dir).where("id IS NOT NULL")
     table = open_warehouse(spark, target).table("storefront", "current_orders")
-    for seen in seen_by_runs(feed, earlier_loads):
+    for seen in seen_by_runs(feed, earlier_loads, table):
         CURRENT_ORDERS.run(seen, table)
     before = materialized(table.read().selectExpr("id", "loaded_at AS load_before"))
     rebuilt = CURRENT_ORDERS.run(feed, table, full_refresh=True).read()
@@ -108,7 +107,7 @@ def incremental_customer_metrics(
     """Keep order counts per customer equal to a full rebuild while orders change their status or owner."""
     schema = open_warehouse(spark, target).schema("storefront")
     orders, metrics = schema.table("order_owners"), schema.table("customer_metrics")
-    for seen in seen_by_runs(_feed(spark, source_dir).where("id IS NOT NULL").drop("total_price"), earlier_loads):
+    for seen in seen_by_runs(_feed(spark, source_dir).where("id IS NOT NULL").drop("total_price"), earlier_loads, orders):
         update_customer_metrics(seen, orders, metrics)
     return metrics.read()
 

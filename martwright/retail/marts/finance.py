@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import instant, truncate
-from martwright.functions.numbers import exact_sum, sum_or_zero
+from martwright.functions.logic import map_values
+from martwright.functions.numbers import exact_sum, filtered_metric, safe_divide, sum_or_zero
 from martwright.operators.calendars import calendar, fill_missing_days
 from martwright.operators.joins import splittable
 from martwright.operators.pivot import pivot_listed
@@ -18,12 +19,12 @@ from martwright.retail.staging.intermediate import completed_orders, distinct_pa
 from martwright.retail.staging.views import ORDERS, PRODUCTS
 from martwright.sources.warehouse import Target, open_warehouse
 
-MAIN_PAYMENT_METHODS = ("credit_card", "wallet", "bank_transfer")
+MAIN_PAYMENT_METHODS = {"credit_card": "Card", "wallet": "Wallet", "bank_transfer": "Bank"}
 
 METHOD_LABELS = Helper(
     "payment_method_labels()",
     "TABLE (payment_method string, label string)",
-    "SELECT * FROM VALUES ('credit_card', 'Card'), ('wallet', 'Wallet'), ('bank_transfer', 'Bank')",
+    "SELECT * FROM VALUES " + ", ".join(f"('{method}', '{label}')" for method, label in MAIN_PAYMENT_METHODS.items()),
 )
 
 DAILY_COLLECTIONS = SqlModel(
@@ -96,4 +97,22 @@ def date_dimension(
 def pivot_payment_methods(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order's payment amounts in cents, in one column per main payment method."""
     payments = distinct_payments(raw_source(spark, source_dir), "order_id", "payment_method", "amount")
-    return pivot_listed(payments, "order_id", "payment_method", MAIN_PAYMENT_METHODS, "amount", suffix="_amount")
+    return pivot_listed(payments, "order_id", "payment_method", list(MAIN_PAYMENT_METHODS), "amount", suffix="_amount")
+
+
+def payment_method_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month and payment method: how many charges succeed, and how much of the money is refunded."""
+    payments = distinct_payments(raw_source(spark, source_dir), "payment_method", "payment_status", "amount", "paid_at")
+    method = map_values("payment_method", MAIN_PAYMENT_METHODS, "Unknown").alias("method_label")
+    monthly = payments.where("paid_at IS NOT NULL").groupBy(truncate("paid_at", "month").alias("paid_month"), method).agg(
+        filtered_metric(F.count, "amount", "amount > 0").alias("charges"),
+        filtered_metric(F.count, "amount", "amount > 0 AND payment_status = 'succeeded'").alias("succeeded"),
+        filtered_metric(F.sum, "amount", "amount > 0 AND payment_status = 'succeeded'").alias("collected_cents"),
+        filtered_metric(F.sum, F.abs("amount"), "amount < 0 AND payment_status = 'succeeded'").alias("refunded_cents"),
+    )
+    return monthly.where("charges > 0").withColumns(
+        {
+            "success_rate": safe_divide("succeeded", "charges"),
+            "refund_rate": safe_divide(F.zeroifnull("refunded_cents"), "collected_cents", default=None),
+        }
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import instant, midnight
 from martwright.functions.logic import tier
-from martwright.operators.joins import splittable
+from martwright.operators.joins import not_in, splittable
 from martwright.operators.ordered import Running, Span, with_running
 from martwright.retail.raw import YEAR_END, raw_source
 from martwright.retail.staging.intermediate import completed_orders, order_metrics
@@ -56,3 +56,10 @@ def top_customers(spark: SparkSession, source_dir: str, count: int = 10) -> Data
     best_first = [F.desc("revenue_cents"), F.asc("customer_id")]
     rank = F.row_number().over(Window.orderBy(*best_first)).cast("bigint")
     return revenue.orderBy(*best_first).limit(count).select(rank.alias("revenue_rank"), "*")
+
+
+def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that have never ordered: the audience of a first-purchase campaign."""
+    source = raw_source(spark, source_dir)
+    accounts = CUSTOMERS.read(source).selectExpr("customer_id", "email", "created_at AS customer_since")
+    return not_in(accounts, ORDERS.read(source).where("customer_id IS NOT NULL"), "customer_id")

@@ -6,8 +6,12 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.functions.dates import instant
+from martwright.plans.incremental import runs_so_far
 from martwright.sources.raw import Source
+from martwright.sources.tables import Table
 
 # The close of the 2024 books, and the times of the two loads before it.
 YEAR_END = datetime(2025, 1, 1)
@@ -48,12 +52,17 @@ def raw_source(spark: SparkSession, source_dir: str) -> Source:
     return Source(spark, source_dir, COLUMNS, identifiers={"order_headers": "orders", "order_lines": "lineitem"})
 
 
-def seen_by_runs(feed: DataFrame, earlier_loads: Sequence[datetime]) -> Iterator[DataFrame]:
-    """What a run at each of the earlier times saw of a feed, and then all of it.
+def loads_to_replay(earlier_loads: Sequence[datetime], table: Table) -> list[datetime]:
+    """The earlier loads that the table has not had yet: all for a new table, none for one that is running."""
+    return sorted(earlier_loads)[runs_so_far(table) :]
 
-    This is how a table is backfilled as its past runs would have built it. A scheduled job
-    passes no earlier times and so makes one run.
+
+def seen_by_runs(feed: DataFrame, earlier_loads: Sequence[datetime], table: Table) -> Iterator[DataFrame]:
+    """What each run still to be made sees of a feed: the rows loaded before its time, and at last all.
+
+    A new table is thus backfilled as its past runs would have built it, a stopped backfill
+    resumes, and a table that is running gets one run.
     """
-    for moment in sorted(earlier_loads):
-        yield feed.where(f"loaded_at < TIMESTAMP_NTZ '{moment}'")
+    for moment in loads_to_replay(earlier_loads, table):
+        yield feed.where(F.col("loaded_at") < instant(moment))
     yield feed

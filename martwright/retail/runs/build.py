@@ -13,7 +13,7 @@ from martwright.frames import union_all
 from martwright.functions.numbers import sum_or_zero, units_to_cents
 from martwright.plans.environments import DEVELOPMENT, DRY_RUN, PRODUCTION, Environment
 from martwright.quality.rules import Tables
-from martwright.retail.audits.declared import MART_TESTS, SOURCE_TESTS, STAGING_TESTS, run_tests
+from martwright.retail.audits.declared import BUSINESS_TESTS, MART_TESTS, SOURCE_TESTS, STAGING_TESTS, run_tests
 from martwright.retail.marts.core import MARTS, STAGING_MODELS, publish_marts
 from martwright.retail.raw import LOOKUPS, YEAR_END, raw_source
 from martwright.session import concurrently
@@ -41,7 +41,8 @@ def warehouse_build(spark: SparkSession, source_dir: str, target: Target = None,
     tables = warehouse_tables(source, warehouse)
     publish_inputs(source, warehouse, [*LOOKUPS, *STAGING_MODELS])
     publish_marts(tables, warehouse.schema("marts"), as_of)
-    warehouse.table("audit", "test_results").replace(run_tests([*SOURCE_TESTS, *STAGING_TESTS, *MART_TESTS], tables, warehouse))
+    verdicts = run_tests([*SOURCE_TESTS, *STAGING_TESTS, *MART_TESTS, *BUSINESS_TESTS], tables, warehouse)
+    warehouse.table("audit", "test_results").replace(verdicts)
     return union_all(_control_totals(name, tables(name)) for name in CONTROL_COLUMNS)
 
 

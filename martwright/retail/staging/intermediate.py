@@ -13,6 +13,8 @@ from martwright.functions.numbers import exact_sum
 from martwright.functions.text import clean_email, looks_like_email
 from martwright.operators.dedupe import first_per_key, newest_per_key
 from martwright.operators.flatten import flatten_json_column
+from martwright.operators.hot_keys import HotKeys
+from martwright.operators.joins import left_join_children
 from martwright.retail.raw import YEAR_END, raw_source
 from martwright.retail.staging.views import CUSTOMERS, ORDERS
 from martwright.sources.raw import Source
@@ -76,7 +78,9 @@ def orders_with_payments(spark: SparkSession, source_dir: str) -> DataFrame:
         "customer_id", "full_name AS customer_name", "email AS customer_email", "created_at AS customer_created_at"
     )
     payments = distinct_payments(source, "order_id", "payment_method", "paid_at", "payment_status")
-    joined = orders.join(customers, F.expr("buyer = customer_id"), "left").join(payments, "order_id", "left")
+    much_retried = HotKeys.find(source.read("raw_payments").where("order_id IS NOT NULL"), "order_id")
+    with_customer = orders.join(customers, F.expr("buyer = customer_id"), "left")
+    joined = left_join_children(with_customer, payments, "order_id", much_retried)
     return joined.drop("buyer").withColumns(
         {
             "hours_to_payment": boundaries_between("ordered_at", "paid_at", "hour"),

@@ -11,7 +11,7 @@ from martwright.frames import union_all
 from martwright.functions.dates import date_of
 from martwright.functions.numbers import sum_or_zero
 from martwright.functions.text import clean_code
-from martwright.operators.ordered import HotKeys
+from martwright.operators.hot_keys import HotKeys
 from martwright.retail.raw import raw_source
 from martwright.session import concurrently, shuffle_partitions
 from martwright.sources.layout import Layout

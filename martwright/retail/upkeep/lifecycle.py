@@ -6,21 +6,25 @@ the target does not hold it yet.
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections import Counter
+from collections.abc import Sequence
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.frames import materialized, union_all
+from martwright.frames import literal_rows, materialized, union_all
 from martwright.functions.dates import instant
 from martwright.functions.numbers import sum_or_zero
-from martwright.retail.raw import DECEMBER_LOADS, YEAR_END, raw_source
+from martwright.plans.incremental import Incremental
+from martwright.plans.strategies import Append
+from martwright.retail.raw import DECEMBER_LOADS, YEAR_END, raw_source, seen_by_runs
 from martwright.retail.staging.views import ORDERS
 from martwright.session import concurrently
 from martwright.sources import maintenance
 from martwright.sources.layout import PLAIN, Layout
-from martwright.sources.tables import Table
+from martwright.sources.tables import LOAD, Table
 from martwright.sources.warehouse import Target, open_warehouse
 
 ORDERS_BY_QUARTER = Layout(partition_by="order_quarter", date_field="ordered_at", granularity="quarter")
@@ -87,6 +91,25 @@ def partition_expiry(
     )
 
 
+def compact_partitions(
+    spark: SparkSession, source_dir: str, target: Target = None, earlier_loads: Sequence[datetime] = DECEMBER_LOADS
+) -> DataFrame:
+    """Append newly loaded order versions by month, then merge the months that late rows have spread over loads.
+
+    Returns each month's rows, and the number of loads that held them before and after.
+    """
+    layout = Layout(partition_by="updated_month", date_field="updated_at", granularity="month")
+    table = open_warehouse(spark, target).table("working", "order_versions")
+    for seen in seen_by_runs(raw_source(spark, source_dir).read("shop_orders"), earlier_loads, table):
+        Incremental(Append(), cursor="loaded_at", layout=layout).run(seen, table)
+    loads = Counter(date.fromisoformat(partition.value) for partition in table.partitions())
+    maintenance.compact(table)
+    after = table.read_with_load().groupBy("updated_month").agg(
+        F.count_distinct(LOAD).alias("loads_after"), F.expr("count(*) AS row_count")
+    )
+    return literal_rows(spark, list(loads.items()), "updated_month date, loads_before bigint").join(after, "updated_month")
+
+
 def update_where(spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END) -> DataFrame:
     """Book the bank transfers that are still open as paid at ``as_of``, and return all payments."""
     table = open_warehouse(spark, target).table("working", "raw_payments")
