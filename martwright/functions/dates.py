@@ -7,6 +7,7 @@ which moves times that fall into a daylight-saving gap. Nothing here depends on
 from __future__ import annotations
 
 from datetime import UTC, date, datetime, time, timedelta
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +44,11 @@ def instant(moment: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{to_utc(moment) if isinstance(moment, datetime) else moment}'")
 
 
+def literal(value: Any) -> Column:
+    """Like ``F.lit``, but a ``datetime`` becomes an ``instant``."""
+    return instant(value) if isinstance(value, datetime) else F.lit(value)
+
+
 def date_of(value: ColumnOrName) -> Column:
     return as_column(value).cast("date")
 

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import literal
 from martwright.functions.names import ColumnOrName, as_column, as_expression
 
 
@@ -39,7 +40,7 @@ def first_match(rules: Mapping[Any, Column | str], default: Any = None) -> Colum
 def tier(value: ColumnOrName, floors: Mapping[str, Any], default: Any = None) -> Column:
     """The first label whose floor the value reaches. List the floors from highest to lowest."""
     value = as_column(value)
-    return first_match({label: value >= floor for label, floor in floors.items()}, default)
+    return first_match({label: value >= literal(floor) for label, floor in floors.items()}, default)
 
 
 def map_values(value: ColumnOrName, labels: Mapping[Any, Any], default: Any = None) -> Column:

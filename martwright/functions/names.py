@@ -35,10 +35,10 @@ def quoted_list(names: Names) -> str:
 
 
 def sql_text(value: str | None) -> str:
-    """A SQL string literal, or NULL."""
+    """A SQL string literal, or NULL. ``${`` is escaped too, since Spark would substitute a setting for it."""
     if value is None:
         return "NULL"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def packed(names: Names) -> Column:

@@ -13,11 +13,7 @@ from martwright.functions.names import quoted
 
 type Keys = Sequence[str | tuple[str, str | Keys]]
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "trouble",
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def flatten_json_column(df: DataFrame, column: str, keys: Keys, prefix: str = "") -> DataFrame:
@@ -29,17 +25,21 @@ def flatten_json_column(df: DataFrame, column: str, keys: Keys, prefix: str = ""
 
     A row is parsed once, and again only if the first pass leaves a doubt.
     """
-    # Spark stops reading after the first value and keeps what it found before an error. A seal
-    # behind the text, which the text cannot forge, shows that all of it was one value.
-    sealed = F.expr(f"""concat('{{"document":', {quoted(column)}, ',"seal":', _seal, '}}')""")
+    # Spark stops reading after the first value and keeps what it found before an error. So the text is
+    # read as the first of two array elements, the second being a seal that the text cannot forge.
+    sealed = F.expr(f"""concat('[', {quoted(column)}, ',{{"_seal":"', _seal, '"}}]')""")
 
-    def parse(document_field: str) -> Column:
-        return F.from_json(sealed, f"{document_field} seal bigint, trouble string", _STRICT_JSON)
+    def parse_sealed(wanted: Keys) -> Column:
+        return F.from_json(sealed, f"array<{_document_type([*wanted, '_seal'], 'string')}>", _STRICT_JSON)
 
-    # Trouble is either bad syntax or a mistyped value; a pass that skips the document tells which.
-    syntax_is_sound = parse("") == F.expr("struct(_seal AS seal, string(NULL) AS trouble)")
-    well_formed = F.when(F.isnull("_parsed.trouble"), F.expr("_parsed.seal = _seal")).otherwise(syntax_is_sound)
-    with_json_types = parse(f"document {_document_type(keys, 'variant')},")["document"]
+    def is_whole(pair: Column) -> Column:
+        return F.array_position(pair["_seal"], F.col("_seal")) == 2
+
+    def parse(text_type: str) -> Column:
+        return F.from_json(column, _document_type(keys, text_type), _STRICT_JSON)
+
+    # The first pass fails on bad syntax and on a mistyped value alike; a pass that skips all keys tells which.
+    document = F.when(is_whole(F.col("_pair")), F.get("_pair", 0)).when(is_whole(parse_sealed([])), parse("string"))
 
     def leaf(path: tuple[str, ...], kind: str) -> Column:
         value = ".".join(["_document", *map(quoted, path)])
@@ -47,15 +47,15 @@ def flatten_json_column(df: DataFrame, column: str, keys: Keys, prefix: str = ""
             return F.col(value)
         # A string field also accepts numbers, flags and objects, as their JSON text.
         surely_text = F.expr(f"NOT contains('-0123456789[{{', left({value}, 1)) AND {value} NOT IN ('true', 'false')")
-        is_text = F.schema_of_variant(reduce(operator.getitem, path, with_json_types)) == "STRING"
+        is_text = F.schema_of_variant(reduce(operator.getitem, path, parse("variant"))) == "STRING"
         return F.when(surely_text, F.col(value)).when(F.isnull(value), None).when(is_text, F.col(value))
 
     return (
         df.withColumn("_seal", F.xxhash64(column))
-        .withColumn("_parsed", parse(f"document {_document_type(keys, 'string')},"))
-        .withColumn("_document", F.when(well_formed, F.col("_parsed.document")))
+        .withColumn("_pair", parse_sealed(keys))
+        .withColumn("_document", document)
         .withColumns({prefix + "_".join(path): leaf(path, kind) for path, kind in _leaves(keys)})
-        .drop("_seal", "_parsed", "_document")
+        .drop("_seal", "_pair", "_document")
     )
 
 

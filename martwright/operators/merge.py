@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import literal
 from martwright.functions.names import Names, as_expression, as_list, packed, quoted
 from martwright.operators.joins import rows_without_key_in
 
@@ -46,7 +47,7 @@ def update_rows(df: DataFrame, condition: Column | str, assignments: Mapping[str
     condition = as_expression(condition)
     return df.withColumns(
         {
-            name: F.when(condition, F.lit(value).cast(df.schema[name].dataType)).otherwise(F.col(quoted(name)))
+            name: F.when(condition, literal(value).cast(df.schema[name].dataType)).otherwise(F.col(quoted(name)))
             for name, value in assignments.items()
         }
     )

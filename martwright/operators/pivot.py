@@ -60,7 +60,7 @@ def pivot_counts(df: DataFrame, keys: Names, column: str, suffix: str = "_count"
     if not names:
         return labelled.select(*keys).distinct()
     counts = labelled.groupBy(*keys).pivot("_label", names).count()
-    return counts.selectExpr(*map(quoted, keys), *(f"zeroifnull({quoted(name)}) AS {quoted(name)}" for name in names))
+    return counts.withColumns({name: F.zeroifnull(quoted(name)) for name in names})
 
 
 def cells_of(wide: DataFrame, keys: Names, name_column: str, value_column: str) -> DataFrame:

@@ -176,8 +176,7 @@ class ChangeHistory:
             return table.replace(self._versions(changes), _HISTORY_LAYOUT, properties=properties)
         changes = _align_with_history(table, changes)
         touched = table.partitions_of(rows_with_key_in(table.read_with_load().where(OPEN_VERSIONS), changes, self.keys))
-        open_versions = table.read(touched).drop(*_BOOKKEEPING)
-        table.patch(add=self._versions(open_versions.unionByName(changes)), drop=touched, properties=properties)
+        table.patch(add=self._versions(changes, table.read(touched).drop(*_BOOKKEEPING)), drop=touched, properties=properties)
         return table
 
     def catch_up(self, feed: DataFrame, table: Table) -> Table:
@@ -187,9 +186,13 @@ class ChangeHistory:
             feed = feed.where(F.col(self.arrived_at) >= instant(position or datetime.min))
         return self.run(feed, table)
 
-    def _versions(self, changes: DataFrame) -> DataFrame:
+    def _versions(self, changes: DataFrame, open_versions: DataFrame | None = None) -> DataFrame:
+        """Stored versions count as having arrived first, even before a batch that is older than they are."""
+        rows = changes.withColumn("_arrived", F.col(self.arrived_at))
+        if open_versions is not None:
+            rows = rows.unionByName(open_versions, allowMissingColumns=True)
+        versions = versions_from_changes(rows, self.keys, self.changed_at, "_arrived").drop("_arrived")
         latest = f"concat('latest_', trunc(CAST({VALID_FROM} AS date), 'month'))" if self.by_month else "'latest'"
-        versions = versions_from_changes(changes, self.keys, self.changed_at, self.arrived_at)
         return _for_storage(versions, self.keys, f"if({VALID_TO} IS NULL, {latest}, '{SUPERSEDED}')")
 
 

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.functions.dates import instant
+from martwright.functions.dates import literal
 
 
 @dataclass(frozen=True)
@@ -49,5 +48,5 @@ class SqlModel:
         """Parameters are bound as values, never pasted into the text."""
         for helper in self.helpers:
             helper.define(spark)
-        bound = {name: instant(value) if isinstance(value, datetime) else value for name, value in (parameters or {}).items()}
+        bound = {name: literal(value) for name, value in (parameters or {}).items()}
         return spark.sql(self.text, args=bound, **inputs)

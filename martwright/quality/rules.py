@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.frames import union_all
 from martwright.functions import text
-from martwright.functions.dates import instant, is_recent
+from martwright.functions.dates import instant, is_recent, literal
 from martwright.functions.logic import any_of
 from martwright.functions.names import Names, as_expression, as_list, quoted, sql_text
 from martwright.operators.joins import distinct_keys, splittable
@@ -158,9 +158,9 @@ class InRange(Predicate):
     def fails(self) -> Column:
         value, beyond = F.expr(self.column), []
         if self.low is not None:
-            beyond.append(value < self.low if self.inclusive else value <= self.low)
+            beyond.append(value < literal(self.low) if self.inclusive else value <= literal(self.low))
         if self.high is not None:
-            beyond.append(value > self.high if self.inclusive else value >= self.high)
+            beyond.append(value > literal(self.high) if self.inclusive else value >= literal(self.high))
         return any_of(beyond)
 
 

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import instant, midnight
+from martwright.functions.dates import midnight
 from martwright.functions.logic import tier
 from martwright.operators.joins import not_in, splittable
 from martwright.operators.ordered import Running, Span, with_running
@@ -26,7 +26,7 @@ def customer_segments(spark: SparkSession, source_dir: str, target: Target = Non
     source = raw_source(spark, source_dir)
     customers = CUSTOMERS.read(source).selectExpr("customer_id", "email", "created_at AS customer_since")
     metrics = order_metrics(ORDERS.read(source)).drop("customer_lifespan_days")
-    ordered_since = {label: instant(midnight(as_of) - timedelta(days=days)) for label, days in STATUS_DAYS.items()}
+    ordered_since = {label: midnight(as_of) - timedelta(days=days) for label, days in STATUS_DAYS.items()}
     segments = customers.join(splittable(metrics, "customer_id"), "customer_id", "left").withColumns(
         {
             "customer_segment": tier("lifetime_value", SEGMENT_FLOORS, "New"),

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import boundaries_between, instant, midnight
+from martwright.functions.dates import boundaries_between, midnight
 from martwright.functions.logic import flag, tier
 from martwright.functions.numbers import exact_sum
 from martwright.operators.joins import splittable
@@ -56,7 +56,7 @@ def customers_with_metrics(
     measured = customers.join(splittable(_purchases(tables), "customer_id"), "customer_id", "left").fillna(
         0, ["total_orders", "completed_orders", "cancelled_orders", "lifetime_value"]
     )
-    engaged_since = {label: instant(midnight(as_of) - timedelta(days=days)) for label, days in ENGAGEMENT_DAYS.items()}
+    engaged_since = {label: midnight(as_of) - timedelta(days=days) for label, days in ENGAGEMENT_DAYS.items()}
     return measured.withColumns(
         {
             "customer_lifespan_days": boundaries_between("first_order_at", "last_order_at", "day"),

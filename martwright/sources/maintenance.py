@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
@@ -94,10 +95,7 @@ def read_lookup(table: Table, limit_bytes: int = REPLICATION_LIMIT_BYTES) -> Dat
 
 
 def table_statistics(tables: Sequence[Table]) -> DataFrame:
-    """Refresh the optimizer's statistics, and report each table's rows, size and last change, largest first.
-
-    Size and last change are those of the data files that hold rows.
-    """
+    """Refresh the optimizer's statistics, and report each table's rows, size and last change."""
     spark = tables[0].spark
     concurrently(spark, [partial(spark.sql, f"ANALYZE TABLE {table.sql_name} COMPUTE STATISTICS") for table in tables])
     largest_first = Window.orderBy(F.desc("size_mb"), "table_name")
@@ -106,13 +104,17 @@ def table_statistics(tables: Sequence[Table]) -> DataFrame:
 
 
 def _measure(table: Table) -> DataFrame:
-    file_facts = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
-    per_file = table.read_with_load().groupBy(*file_facts).count()
-    return per_file.selectExpr(
+    """Sizes and times come from a listing of the table's folders; no file's content is read for them."""
+    rows = table.read()
+    locations = [unquote(file) for file in rows.inputFiles()]
+    if len(locations) > 1:
+        locations = sorted({posixpath.dirname(file) for file in locations})
+    listing = table.spark.read.format("binaryFile").load(locations).select("length", "modificationTime")
+    return listing.unionByName(rows.groupBy().count(), allowMissingColumns=True).selectExpr(
         f"{sql_text(table.name)} AS table_name",
-        "zeroifnull(sum(count)) AS row_count",
-        f"zeroifnull(sum(file_size)) / {BYTES_PER_MB} AS size_mb",
-        "timestampadd(MICROSECOND, unix_micros(max(file_modification_time)), TIMESTAMP_NTZ '1970-01-01') AS last_altered",
+        "sum(count) AS row_count",
+        f"zeroifnull(sum(length)) / {BYTES_PER_MB} AS size_mb",
+        "timestampadd(MICROSECOND, unix_micros(max(modificationTime)), TIMESTAMP_NTZ '1970-01-01') AS last_altered",
     )
 
 

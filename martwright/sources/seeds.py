@@ -26,22 +26,18 @@ ROWS_PER_FILE = 1_000_000
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Write rows to a new folder as CSV that ``read_seed`` reads back unchanged, but for empty text."""
     rows.write.options(**_DIALECT).options(
-        lineSep="\n", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=ROWS_PER_FILE
+        lineSep="\n", nullValue='""', timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=ROWS_PER_FILE
     ).csv(folder)
 
 
-def read_seed(
-    spark: SparkSession, location: str, columns: StructType | str | Mapping[str, str], line_end: str | None = None
-) -> DataFrame:
+def read_seed(spark: SparkSession, location: str, columns: StructType | str | Mapping[str, str]) -> DataFrame:
     """Read CSV files strictly: a wrong header or a field that does not fit its type fails the read.
 
     ``columns`` is either the whole schema, or the types of some columns by name, in which case
     the others are inferred. Types are settled before parsing, so codes keep their leading zeros.
-    Empty fields are null. Line ends are detected unless ``line_end`` is given.
+    Empty fields are null.
     """
     options = _DIALECT | {"multiLine": "true", "mode": "FAILFAST", "emptyValue": "", "enforceSchema": "false"}
-    if line_end:
-        options["lineSep"] = line_end
     if isinstance(columns, Mapping):
         inferred = spark.read.options(**options).csv(location, inferSchema=True).schema
         columns = _with_declared_types(inferred, columns)

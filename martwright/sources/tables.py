@@ -283,7 +283,15 @@ def _rename(old: str, new: str) -> str:
 
 
 def _column_list(columns: StructType) -> str:
-    return StructType([StructField(field.name, field.dataType, True, field.metadata) for field in columns]).toDDL()
+    """Names and descriptions go in as string literals, because they may come from the data."""
+    declared = []
+    for field in columns:
+        kind = field.dataType.simpleString()
+        if "struct" in kind:
+            kind = StructType([StructField("_", field.dataType)]).toDDL().removeprefix("_ ")
+        comment = f" COMMENT {sql_text(field.metadata['comment'])}" if "comment" in field.metadata else ""
+        declared.append(f"IDENTIFIER({sql_text(quoted(field.name))}) {kind}{comment}")
+    return ", ".join(declared)
 
 
 def _property_list(properties: Properties) -> str:

@@ -14,6 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import CHECKPOINT_SETTING, build_session
 
+QUICK_START_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+)
+
 
 class Stopped(Exception):
     """Stands in for a job that is killed."""
@@ -31,7 +38,8 @@ def session_for_tests(folder: Path) -> SparkSession:
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(QUICK_START_OPTIONS),
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.ui.showConsoleProgress": "false",
         },
     )
