@@ -39,7 +39,7 @@ def flatten_json_column(df: DataFrame, column: str, keys: Keys, prefix: str = ""
         return F.from_json(column, _document_type(keys, text_type), _STRICT_JSON)
 
     # The first pass fails on bad syntax and on a mistyped value alike; a pass that skips all keys tells which.
-    document = F.when(is_whole(F.col("_pair")), F.get("_pair", 0)).when(is_whole(parse_sealed([])), parse("string"))
+    document = F.when(is_whole(F.col("_pair")), F.get("_pair", 0).dropFields("_seal")).when(is_whole(parse_sealed([])), parse("string"))
 
     def leaf(path: tuple[str, ...], kind: str) -> Column:
         value = ".".join(["_document", *map(quoted, path)])
@@ -51,7 +51,7 @@ def flatten_json_column(df: DataFrame, column: str, keys: Keys, prefix: str = ""
         return F.when(surely_text, F.col(value)).when(F.isnull(value), None).when(is_text, F.col(value))
 
     return (
-        df.withColumn("_seal", F.xxhash64(column))
+        df.withColumn("_seal", F.xxhash64(column).cast("string"))
         .withColumn("_pair", parse_sealed(keys))
         .withColumn("_document", document)
         .withColumns({prefix + "_".join(path): leaf(path, kind) for path, kind in _leaves(keys)})

@@ -20,25 +20,28 @@ DEFAULT_MIN_SLICE_ROWS = 50_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that fill at least two slices of a table, by hash, and the points at which to cut their rows."""
+    """The keys that fill at least two slices of a table, by hash, and the points at which to cut their rows.
+
+    A cut point is a value of the ``position`` columns: the keys, and then those that order a key's rows.
+    """
 
     keys: list[str]
+    position: list[str]
     hashes: list[int]
     cuts: list[str]
 
     @classmethod
     def find(cls, df: DataFrame, keys: Names, order_by: Names = ()) -> HotKeys:
         keys, spark = as_list(keys), df.sparkSession
-        total = df.count()
+        position, total = [*keys, *as_list(order_by)], df.count()
         slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
         slice_rows = max(total / slices, int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
         if total < 2 * slice_rows:
-            return cls(keys, [], [])
-        position = [*keys, *as_list(order_by)]
+            return cls(keys, position, [], [])
         sample = sample_for_cuts(df.select(*position), slice_rows)
         per_key = sample.groupBy(F.xxhash64(*keys).alias("hash")).agg(cut_points(packed(position)).alias("cuts"))
         hot = per_key.where("size(cuts) >= 2").collect()
-        return cls(keys, [row.hash for row in hot], [cut for row in hot for cut in row.cuts])
+        return cls(keys, position, [row.hash for row in hot], [cut for row in hot for cut in row.cuts])
 
     @property
     def is_hot(self) -> Column:

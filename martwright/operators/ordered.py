@@ -60,7 +60,7 @@ def with_running(
 ) -> DataFrame:
     """Add running aggregates over each key's rows in ascending order, nulls first. Null is one key.
 
-    ``hot`` may be found on a cheaper frame with a similar spread of keys; it only affects balance.
+    ``hot`` only affects balance. It may be found on a cheaper frame, or on just the first columns of the order.
     """
     keys, order_by = as_list(keys), as_list(order_by)
     hot = hot or HotKeys.find(df, keys, order_by)
@@ -102,7 +102,7 @@ def _aggregated(df: DataFrame, by: list[str], measures: Mapping[str, Running]) -
 def _sliced(
     df: DataFrame, keys: list[str], order_by: list[str], measures: Mapping[str, Running], hot: HotKeys
 ) -> DataFrame:
-    sliced = with_position(df, _SLICE, [*keys, *order_by], hot.cuts, where=hot.is_hot)
+    sliced = with_position(df, _SLICE, hot.position, hot.cuts, where=hot.is_hot)
     within_slice = _windowed([*keys, _SLICE], order_by, measures)
 
     carried, results = {}, {}

@@ -1,4 +1,4 @@
-"""Cheap statistics of large tables, from sketches that merge across tasks."""
+"""Cheap statistics of large tables, from sketches and histograms that merge across tasks."""
 
 from __future__ import annotations
 
@@ -7,23 +7,30 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.names import quoted, sql_text
+from martwright.functions.names import Names, as_list, quoted, quoted_list, sql_text
 
 # 2^14 entries give a standard error of 0.8 percent in both kinds of sketch.
 SKETCH_LOG_SIZE = 14
 
+# Sketches are merged in two steps, so that no task receives one from every task of a very large scan.
+_TASK_GROUP = "pmod(spark_partition_id(), 512) AS _task_group"
+
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Exact row and null counts and the approximate distinct count of every column, in one scan."""
-
-    def profile(name: str) -> str:
-        column = quoted(name)
+    partial, profiles = ["count(*) AS rows"], []
+    for index, name in enumerate(df.columns):
         # Hashing first admits every type, and empty text, which the sketch would skip.
-        sketch = f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {SKETCH_LOG_SIZE})"
-        return f"""struct({sql_text(name)} AS column_name, count(*) AS row_count,
-                          count_if({column} IS NULL) AS null_count, hll_sketch_estimate({sketch}) AS approx_distinct)"""
-
-    return df.selectExpr(f"array({', '.join(map(profile, df.columns))}) AS profiles").selectExpr("inline(profiles)")
+        hashed = f"if({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
+        partial.append(f"hll_sketch_agg({hashed}, {SKETCH_LOG_SIZE}) AS sketch_{index}")
+        partial.append(f"count({quoted(name)}) AS filled_{index}")
+        profiles.append(
+            f"""struct({sql_text(name)} AS column_name, zeroifnull(sum(rows)) AS row_count,
+                       zeroifnull(sum(rows - filled_{index})) AS null_count,
+                       hll_sketch_estimate(hll_union_agg(sketch_{index})) AS approx_distinct)"""
+        )
+    per_group = df.selectExpr("*", _TASK_GROUP).groupBy("_task_group").agg(*map(F.expr, partial))
+    return per_group.selectExpr(f"array({', '.join(profiles)}) AS profiles").selectExpr("inline(profiles)")
 
 
 def rolling_distinct(df: DataFrame, day: str, value: str, windows: Mapping[str, int], count_as: str) -> DataFrame:
@@ -32,11 +39,39 @@ def rolling_distinct(df: DataFrame, day: str, value: str, windows: Mapping[str,
     ``windows`` maps output columns to their length in days. The table is read once, into one sketch
     per day. A theta sketch keeps the smallest hashes, so neither repeats nor row order move an estimate.
     """
-    daily = df.groupBy(day).agg(F.count("*").alias("_rows"), F.theta_sketch_agg(value, SKETCH_LOG_SIZE).alias("_sketch"))
-    spread = daily.withColumn("_age", F.explode(F.sequence(F.lit(0), F.lit(max(windows.values()) - 1))))
+    daily = (
+        df.selectExpr("*", _TASK_GROUP)
+        .groupBy(day, "_task_group")
+        .agg(F.count("*").alias("_rows"), F.theta_sketch_agg(value, SKETCH_LOG_SIZE).alias("_sketch"))
+        .groupBy(day)
+        .agg(F.sum("_rows").alias("_rows"), F.theta_union_agg("_sketch", SKETCH_LOG_SIZE).alias("_sketch"))
+    )
     estimates = [
-        F.expr(f"theta_sketch_estimate(theta_union_agg(if(_age < {days}, _sketch, NULL), {SKETCH_LOG_SIZE}))").alias(name)
-        for name, days in windows.items()
+        F.theta_sketch_estimate(F.theta_union_agg(F.expr(f"if(_age < {days}, _sketch, NULL)"), SKETCH_LOG_SIZE))
+        for days in windows.values()
+    ]
+    return (
+        daily.withColumn("_age", F.expr(f"explode(sequence(0, {max(windows.values()) - 1}))"))
+        .groupBy(F.date_add(day, F.col("_age")))
+        .agg(F.expr("sum(if(_age = 0, _rows, NULL))"), *estimates)
+        .toDF(day, count_as, *windows)
+        .where(F.isnotnull(count_as))
+    )
+
+
+def histogram_percentiles(df: DataFrame, keys: Names, value: str, shares: Mapping[str, float], count_as: str) -> DataFrame:
+    """Per key, the number of values and the least one that each share of them does not exceed.
+
+    For a value of limited variety, such as whole hours, counting each value is cheaper than a
+    quantile sketch and exact as well. The window sees one row per distinct value.
+    """
+    keys, of_key = as_list(keys), f"PARTITION BY {quoted_list(keys)}"
+    histogram = df.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    cumulative = histogram.selectExpr(
+        "*", f"sum(_rows) OVER ({of_key} ORDER BY {quoted(value)}) AS _so_far", f"sum(_rows) OVER ({of_key}) AS _all"
+    )
+    percentiles = [
+        F.expr(f"min({quoted(value)}) FILTER (WHERE _so_far >= {share} * _all)").alias(name)
+        for name, share in shares.items()
     ]
-    own_rows = F.expr("sum(if(_age = 0, _rows, NULL))").alias(count_as)
-    return spread.groupBy(F.date_add(day, F.col("_age")).alias(day)).agg(own_rows, *estimates).where(F.isnotnull(count_as))
+    return cumulative.groupBy(*keys).agg(F.sum("_rows").alias(count_as), *percentiles)

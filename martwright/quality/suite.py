@@ -97,9 +97,9 @@ def run_checks(
 
 
 def raise_on_error(results: DataFrame) -> None:
-    """Fail if any row of a report has the status ``error``. Warnings never fail a run."""
+    """Fail if any row of a report has the status ``error``, naming it by the first column. Warnings pass."""
     if errors := results.where("status = 'error'").collect():
-        raise ChecksFailed("; ".join(str(row.asDict()) for row in errors))
+        raise ChecksFailed(", ".join(sorted(str(row[0]) for row in errors)))
 
 
 def _sharing_a_scan(checks: Sequence[Check]) -> list[list[Check]]:

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import boundaries_between, truncate
 from martwright.operators.dedupe import newest_per_key
 from martwright.operators.pivot import cells_of, pivot_counts
-from martwright.operators.profiles import rolling_distinct
+from martwright.operators.profiles import histogram_percentiles, rolling_distinct
 from martwright.operators.sessions import sessionize
 from martwright.retail.raw import raw_source
 from martwright.retail.staging.views import ORDERS
 from martwright.sources.warehouse import Target, open_warehouse
 
 ACTIVE_USER_WINDOWS = {"users_1d": 1, "users_7d": 7, "users_30d": 30}
-# A percentile's rank is off by at most the number of rows divided by this.
-PERCENTILE_ACCURACY = 2_000
+DELIVERY_PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 
 def user_sessions(spark: SparkSession, source_dir: str, pause_minutes: int = 30) -> DataFrame:
@@ -47,13 +46,10 @@ def pivot_dynamic(spark: SparkSession, source_dir: str, target: Target = None) -
 
 
 def fulfillment_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The approximate median and tail of the hours from order to delivery, per month."""
+    """The median and the slow tail of the hours from order to delivery, per month."""
     delivered = ORDERS.read(raw_source(spark, source_dir)).where("delivered_at >= ordered_at")
-    hours = boundaries_between("ordered_at", "delivered_at", "hour")
-    monthly = delivered.groupBy(truncate("ordered_at", "month").alias("order_month")).agg(
-        F.expr("count(*) AS delivered_orders"),
-        F.percentile_approx(hours, [0.5, 0.9, 0.99], PERCENTILE_ACCURACY).alias("hours"),
-    )
-    return monthly.selectExpr(
-        "order_month", "delivered_orders", "hours[0] AS p50_hours", "hours[1] AS p90_hours", "hours[2] AS p99_hours"
+    durations = delivered.select(
+        truncate("ordered_at", "month").alias("order_month"),
+        boundaries_between("ordered_at", "delivered_at", "hour").alias("hours"),
     )
+    return histogram_percentiles(durations, "order_month", "hours", DELIVERY_PERCENTILES, count_as="delivered_orders")

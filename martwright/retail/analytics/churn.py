@@ -88,8 +88,9 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
 
 
 def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
-    scored = model.transform(_vectorized(examples))
-    return scored.select(*examples.columns, vector_to_array(F.col("probability"))[1].alias("churn_probability"))
+    """Add ``churn_probability``, to six digits: further ones would depend on the order of summation in the fit."""
+    probability = F.round(vector_to_array(F.col("probability"))[1], 6)
+    return model.transform(_vectorized(examples)).select(*examples.columns, probability.alias("churn_probability"))
 
 
 def score_quality(scored: DataFrame) -> DataFrame:

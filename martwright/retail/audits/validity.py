@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import cache, partial
@@ -13,13 +14,15 @@ from martwright.frames import union_all
 from martwright.functions.dates import instant
 from martwright.quality import rules
 from martwright.quality.contracts import Constraint, Contract, Field
-from martwright.quality.suite import Check, raise_on_error, run_checks
+from martwright.quality.suite import Check, ChecksFailed, raise_on_error, run_checks
 from martwright.retail.audits.declared import FAILURES_SCHEMA
 from martwright.retail.raw import YEAR_END, raw_source
 from martwright.retail.staging.intermediate import current_catalog
 from martwright.retail.staging.views import CUSTOMERS, ORDERS
 from martwright.sources.warehouse import Target, open_warehouse
 
+logger = logging.getLogger(__name__)
+
 # The form of address that the mailing system accepts.
 EMAIL_PATTERN = r"[a-zA-Z0-9_.+-]+@[a-zA-Z0-9-]+\.[a-zA-Z0-9.-]+"
 
@@ -73,12 +76,18 @@ def check_suite_thresholds(
 ) -> DataFrame:
     """Run the intake checks, or those with one of the tags, and give each a verdict.
 
-    If ``strict``, an error fails the job once the failures are stored; a warning never does.
+    The verdicts go to ``audit.intake_results``. An error fails the suite, which is logged, or
+    raised if ``strict``; a warning never does.
     """
-    failures = open_warehouse(spark, target).schema(FAILURES_SCHEMA)
-    results = run_checks(spark, INTAKE_CHECKS, raw_source(spark, source_dir).read, failures, tags)
-    if strict:
+    warehouse = open_warehouse(spark, target)
+    verdicts = run_checks(spark, INTAKE_CHECKS, raw_source(spark, source_dir).read, warehouse.schema(FAILURES_SCHEMA), tags)
+    results = warehouse.table("audit", "intake_results").replace(verdicts).read()
+    try:
         raise_on_error(results)
+    except ChecksFailed as failure:
+        if strict:
+            raise
+        logger.error("The intake checks failed: %s", failure)
     return results
 
 

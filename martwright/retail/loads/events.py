@@ -18,6 +18,7 @@ from martwright.retail.raw import DECEMBER_LOADS, YEAR_END, loads_to_replay, raw
 from martwright.sources.layout import Layout
 from martwright.sources.warehouse import Target, open_warehouse
 
+BY_DAY = Layout(partition_by="event_date", date_field="event_timestamp")
 BY_DAY_AND_USER = Layout(partition_by="event_date", date_field="event_timestamp", cluster_by=("user_id",))
 
 EVENT_FACTS = Incremental(
@@ -53,12 +54,11 @@ def incremental_merge_predicates(
     """
     events = raw_source(spark, source_dir).read("raw_events")
     table = open_warehouse(spark, target).table("product", "event_versions")
-    by_week = Layout(partition_by="event_week", date_field="event_timestamp", granularity="week")
     run_times = [*loads_to_replay(earlier_loads, table), as_of]
     for run_time, seen in zip(run_times, seen_by_runs(events, earlier_loads, table), strict=True):
         previous_run = datetime.fromisoformat(table.properties().get("run_time", run_time.isoformat()))
-        window = by_week.since(previous_run - timedelta(days=window_days))
-        plan = Incremental(Merge("event_id", window, order_by="loaded_at"), cursor="loaded_at", layout=by_week)
+        window = BY_DAY.since(previous_run - timedelta(days=window_days))
+        plan = Incremental(Merge("event_id", window, order_by="loaded_at"), cursor="loaded_at", layout=BY_DAY)
         plan.run(seen, table, properties={"run_time": max(run_time, previous_run).isoformat()})
     return table.read().select(*events.columns)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import boundaries_between, midnight
 from martwright.functions.logic import flag, tier
 from martwright.functions.numbers import exact_sum
+from martwright.operators.hot_keys import HotKeys
 from martwright.operators.joins import splittable
 from martwright.operators.ordered import with_sequence_number
 from martwright.quality.rules import Tables
@@ -83,7 +84,9 @@ def product_dimension(tables: Tables) -> DataFrame:
 
 def order_facts(tables: Tables) -> DataFrame:
     """Orders with labels, fulfilment times and their number in the customer's sequence."""
-    numbered = with_sequence_number(tables("stg_orders"), "customer_id", ORDER_SEQUENCE, "customer_order_number")
+    orders = tables("stg_orders")
+    heavy_buyers = HotKeys.find(orders, "customer_id", ORDER_SEQUENCE[:2])
+    numbered = with_sequence_number(orders, "customer_id", ORDER_SEQUENCE, "customer_order_number", heavy_buyers)
     return labelled_orders(numbered, tables).withColumns(
         {
             "is_first_order": F.expr("customer_order_number = 1"),

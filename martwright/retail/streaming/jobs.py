@@ -14,6 +14,7 @@ from martwright.plans.incremental import Incremental
 from martwright.plans.snapshots import ChangeHistory
 from martwright.plans.strategies import Append
 from martwright.quality.rules import HasParent, Holds
+from martwright.retail.loads.events import BY_DAY
 from martwright.retail.loads.orders import NEWEST_ORDERS
 from martwright.retail.raw import COLUMNS, raw_source
 from martwright.sources.layout import Layout
@@ -42,8 +43,7 @@ def append_events(spark: SparkSession, landing_dir: str, target: Target = None,
     """Append arriving events to a table by day. Every file is taken exactly once, and late rows are kept."""
     events = Arrivals(spark, landing_dir, COLUMNS["raw_events"], files_per_batch).read()
     table = open_warehouse(spark, target).table("live", "events")
-    plan = Incremental(Append(), layout=Layout(partition_by="event_date", date_field="event_timestamp"))
-    return _catch_up(events, IntoTable(plan, table), table)
+    return _catch_up(events, IntoTable(Incremental(Append(), layout=BY_DAY), table), table)
 
 
 def merge_orders(spark: SparkSession, landing_dir: str, target: Target = None, files_per_batch: int | None = None) -> DataFrame:

@@ -67,11 +67,12 @@ class Warehouse:
     def temporary_schema(self, purpose: str) -> Iterator[Schema]:
         """A schema of its own that is dropped, with its files, when the block ends or fails."""
         folder = files.NewFolder(self.spark, f"{self.location}/{purpose}")
-        schema = Schema(self, f"{self.name}_{purpose}_{folder.name}", folder.path)
+        aside = Warehouse(self.spark, folder.path, f"{self.name}_{purpose}_{folder.name}", reopenable=False)
+        schema = Schema(aside, aside.name, aside.location)
         try:
             yield schema
         finally:
-            self.execute(f"DROP DATABASE {quoted(schema.name)} CASCADE")
+            aside.execute(f"DROP DATABASE {quoted(schema.name)} CASCADE")
             folder.remove()
 
     def execute(self, *statements: str) -> None:
