@@ -6,6 +6,7 @@ which moves times that fall into a daylight-saving gap. Nothing here depends on
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, date, datetime, time, timedelta
 from typing import Any
 
@@ -17,6 +18,9 @@ from martwright.functions.names import ColumnOrName, as_column
 CLOCK_UNITS = ("minute", "hour")
 CALENDAR_UNITS = ("day", "week", "month", "quarter", "year")
 
+_DATE_TOKENS = {"YYYY": "yyyy", "YY": "yy", "Month": "MMMM", "Mon": "MMM", "MM": "MM", "DD": "dd", "Dy": "EEE"}
+_CLOCK_TOKENS = {"HH24": F.hour, "MI": F.minute, "SS": F.second}
+
 
 def to_utc(moment: datetime) -> datetime:
     """A time in UTC without a zone. One that has no zone is taken to be in UTC already."""
@@ -80,6 +84,22 @@ def boundaries_between(start: ColumnOrName, end: ColumnOrName, unit: str) -> Col
     return crossed * 60 + F.minute(end) - F.minute(start) if unit == "minute" else crossed
 
 
+def format_date(value: ColumnOrName, pattern: str) -> Column:
+    """A date or time as text, by a pattern as SQL warehouses write it, such as ``YYYY-MM-DD HH24:MI``.
+
+    Spark's own patterns read some of these letters differently: there, ``DD`` is the day of the year.
+    """
+    parts = []
+    for token in re.split(f"({'|'.join([*_DATE_TOKENS, *_CLOCK_TOKENS])})", pattern):
+        if token in _DATE_TOKENS:
+            parts.append(F.date_format(date_of(value), _DATE_TOKENS[token]))
+        elif token in _CLOCK_TOKENS:
+            parts.append(F.lpad(_CLOCK_TOKENS[token](value).cast("string"), 2, "0"))
+        elif token:
+            parts.append(F.lit(token))
+    return F.concat(*parts)
+
+
 def is_recent(value: ColumnOrName, period: timedelta, as_of: datetime) -> Column:
     """Whether a time is at or after ``as_of`` minus the period. Future times are recent."""
     return as_column(value) >= instant(as_of - period)

@@ -19,11 +19,6 @@ def flag(condition: Column | str) -> Column:
     return F.coalesce(as_expression(condition), F.lit(False))
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    conditions = list(conditions)
-    return reduce(operator.and_, conditions) if conditions else F.lit(True)
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     conditions = list(conditions)
     return reduce(operator.or_, conditions) if conditions else F.lit(False)

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import CALENDAR_UNITS, fiscal_periods, instant, shift, truncate
+from martwright.functions.dates import CALENDAR_UNITS, fiscal_periods, format_date, instant, shift, truncate
 from martwright.functions.names import Names, as_list
 
 _SHORTEST_PERIOD = {
@@ -22,19 +22,22 @@ _SHORTEST_PERIOD = {
 _PERIODS_PER_TASK = 1_000_000
 
 
-def date_spine(spark: SparkSession, start: date, end: date, unit: str = "day", name: str = "calendar_date") -> DataFrame:
+def date_spine(
+    spark: SparkSession, start: date, end: date, unit: str = "day", name: str = "calendar_date"
+) -> DataFrame:
     """One row per period from ``start`` up to but not including ``end``."""
     at_most = max(0, (end - start) // _SHORTEST_PERIOD[unit] + 1)
     periods = spark.range(0, at_most, numPartitions=at_most // _PERIODS_PER_TASK + 1)
     period = shift(instant(start), F.col("id"), unit)
-    return periods.where(period < instant(end)).select((period.cast("date") if unit in CALENDAR_UNITS else period).alias(name))
+    shown = period.cast("date") if unit in CALENDAR_UNITS else period
+    return periods.where(period < instant(end)).select(shown.alias(name))
 
 
 def calendar(spark: SparkSession, first_day: date, last_day: date, fiscal_first_month: int = 1) -> DataFrame:
     """One row per day, both ends included, with its week, month and fiscal periods. Monday is day 1."""
     return date_spine(spark, first_day, last_day + timedelta(days=1)).withColumns(
         {
-            "date_text": F.col("calendar_date").cast("string"),
+            "date_text": format_date("calendar_date", "YYYY-MM-DD"),
             "day_of_week": F.expr("weekday(calendar_date) + 1L"),
             "week_start": truncate("calendar_date", "week"),
             "month_end": F.last_day("calendar_date"),

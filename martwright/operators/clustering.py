@@ -38,9 +38,11 @@ def cluster_interleaved(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for place, (name, cuts) in enumerate(zip(columns, cuts_by_column, strict=True)):
         quantiles = (position * ranks // (len(cuts) + 1) for position in range(len(cuts) + 1))
         spread = ", ".join(f"{_spread_bits(quantile, len(columns)) << place}L" for quantile in quantiles)
-        df = with_position(df, "_position", name, cuts).withColumn("_curve", F.expr(f"_curve + array({spread})[_position]"))
+        df = with_position(df, "_position", name, cuts)
+        df = df.withColumn("_curve", F.expr(f"_curve + array({spread})[_position]"))
     return cluster_compound(df.drop("_position"), ["_curve"]).drop("_curve")
 
 
 def _spread_bits(value: int, stride: int) -> int:
+    """Move each bit to ``stride`` times its place, which leaves room for the other columns' bits."""
     return sum(((value >> bit) & 1) << (bit * stride) for bit in range(value.bit_length()))

@@ -14,20 +14,25 @@ from martwright.operators.merge import paired
 
 def surplus_rows(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Each row that one side has more often, with that ``side`` and the ``surplus``. None means equality."""
-    counts = _occurrences(a, b, columns).where("_in_a != _in_b")
-    return counts.selectExpr("*", "if(_in_a > _in_b, 'a', 'b') AS side", "abs(_in_a - _in_b) AS surplus").drop("_in_a", "_in_b")
+    return (
+        _occurrences(a, b, columns)
+        .where("_in_a != _in_b")
+        .selectExpr("* EXCEPT (_in_a, _in_b)", "if(_in_a > _in_b, 'a', 'b') AS side", "abs(_in_a - _in_b) AS surplus")
+    )
 
 
 def agreement_summary(a: DataFrame, b: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """How many rows are on both sides, on ``a`` only and on ``b`` only. Repeated rows pair off one to one."""
-    totals = _occurrences(a, b, columns).selectExpr(
-        "sum(least(_in_a, _in_b)) AS shared", "sum(_in_a) AS all_a", "sum(_in_b) AS all_b"
-    )
-    groups = totals.selectExpr(
-        "stack(3, true, true, shared, true, false, all_a - shared, false, true, all_b - shared) AS (in_a, in_b, row_count)",
-        "all_a + all_b - shared AS total",
+    three_groups = """stack(3, true, true, shared,
+                               true, false, all_a - shared,
+                               false, true, all_b - shared) AS (in_a, in_b, row_count)"""
+    return (
+        _occurrences(a, b, columns)
+        .selectExpr("sum(least(_in_a, _in_b)) AS shared", "sum(_in_a) AS all_a", "sum(_in_b) AS all_b")
+        .selectExpr(three_groups, "all_a + all_b - shared AS total")
+        .where("row_count > 0")
+        .selectExpr("in_a", "in_b", "row_count", "row_count / total * 100 AS percent_of_total")
     )
-    return groups.where("row_count > 0").selectExpr("in_a", "in_b", "row_count", "row_count / total * 100 AS percent_of_total")
 
 
 def differences_by_key(a: DataFrame, b: DataFrame, keys: Names, columns: Sequence[str] | None = None) -> DataFrame:
@@ -38,11 +43,12 @@ def differences_by_key(a: DataFrame, b: DataFrame, keys: Names, columns: Sequenc
     keys = as_list(keys)
     columns = columns or [name for name in a.columns if name not in keys]
     a, b = (only_row_per_key(side.select(*map(quoted, [*keys, *columns])), keys) for side in (a, b))
-    differing = ", ".join(f"if(_old.{quoted(name)} <=> _new.{quoted(name)}, NULL, {sql_text(name)})" for name in columns)
-    status = """CASE WHEN _new IS NULL THEN 'only_in_a' WHEN _old IS NULL THEN 'only_in_b'
-                     WHEN _old = _new THEN 'identical' ELSE 'changed' END"""
+    differing = [f"if(_old.{quoted(name)} <=> _new.{quoted(name)}, NULL, {sql_text(name)})" for name in columns]
     return paired(a, b, keys).selectExpr(
-        *map(quoted, keys), f"{status} AS status", f"if(_old != _new, concat_ws(',', array({differing})), NULL) AS changed_columns"
+        *map(quoted, keys),
+        """CASE WHEN _new IS NULL THEN 'only_in_a' WHEN _old IS NULL THEN 'only_in_b'
+                WHEN _old = _new THEN 'identical' ELSE 'changed' END AS status""",
+        f"if(_old != _new, concat_ws(',', array({', '.join(differing)})), NULL) AS changed_columns",
     )
 
 

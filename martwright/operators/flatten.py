@@ -39,7 +39,8 @@ def flatten_json_column(df: DataFrame, column: str, keys: Keys, prefix: str = ""
         return F.from_json(column, _document_type(keys, text_type), _STRICT_JSON)
 
     # The first pass fails on bad syntax and on a mistyped value alike; a pass that skips all keys tells which.
-    document = F.when(is_whole(F.col("_pair")), F.get("_pair", 0).dropFields("_seal")).when(is_whole(parse_sealed([])), parse("string"))
+    first_pass = F.when(is_whole(F.col("_pair")), F.get("_pair", 0).dropFields("_seal"))
+    document = first_pass.when(is_whole(parse_sealed([])), parse("string"))
 
     def leaf(path: tuple[str, ...], kind: str) -> Column:
         value = ".".join(["_document", *map(quoted, path)])

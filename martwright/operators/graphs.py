@@ -46,7 +46,9 @@ def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
     leaders = sizes.withColumn(member, F.col("group_id"))
     grouped = followers.join(splittable(sizes, "group_id"), "group_id").unionByName(leaders)
     everyone = memberships.select(member).distinct().join(grouped, member, "left")
-    return everyone.selectExpr(member, f"coalesce(group_id, {member}) AS group_id", "coalesce(group_size, 1) AS group_size")
+    return everyone.selectExpr(
+        member, f"coalesce(group_id, {member}) AS group_id", "coalesce(group_size, 1) AS group_size"
+    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ def apply_extract(
     if latest is None:
         no_time = F.lit(None).cast("timestamp_ntz")
         latest = extract.limit(0).withColumns({VALID_FROM: no_time, VALID_TO: no_time})
-    opens = F.expr("_new IS NOT NULL") & (F.expr("_old IS NULL OR _old.valid_to IS NOT NULL") | test.changed(extract.columns))
+    none_open = F.expr("_old IS NULL OR _old.valid_to IS NOT NULL")
+    opens = F.isnotnull("_new") & (none_open | test.changed(extract.columns))
     vanished = F.lit(close_missing) & F.isnull("_new") & (instant(as_of) > F.col("_old.valid_from"))
     decided = paired(latest, extract, keys).withColumns(
         {
@@ -90,22 +91,29 @@ def apply_extract(
     return decided.selectExpr(f"inline(array({old}, {new}))").where("valid_from IS NOT NULL")
 
 
-def versions_from_extracts(extracts: DataFrame, keys: Names, updated_at: str, taken_at: str, close_missing: bool) -> DataFrame:
+def versions_from_extracts(
+    extracts: DataFrame, keys: Names, updated_at: str, taken_at: str, close_missing: bool
+) -> DataFrame:
     """What ``apply_extract`` by update time gives for one extract after another, computed in one pass.
 
     Rows of one key and extract must be copies. A key then has at most one row per extract, which bounds the windows.
     """
     moments = sorted(extracts.select(taken_at).distinct().collect()) if close_missing else []
-    all_extracts = f"""array({", ".join(f"TIMESTAMP_NTZ '{moment}'" for (moment,) in moments)})::array<timestamp_ntz>"""
-    taken, in_turn = quoted(taken_at), f"PARTITION BY {quoted_list(keys)} ORDER BY {quoted(taken_at)}"
+    listed = ", ".join(f"TIMESTAMP_NTZ '{moment}'" for (moment,) in moments)
+    all_extracts = f"CAST(array({listed}) AS array<timestamp_ntz>)"
+    taken = quoted(taken_at)
+    in_turn = f"PARTITION BY {quoted_list(keys)} ORDER BY {taken}"
     steps = {
+        # A key vanishes at the first extract after both this one and its newest update, unless it is back by then.
         "_newest": f"max(coalesce({quoted(updated_at)}, {taken})) OVER ({in_turn})",
         "_seen_again": f"lead({taken}) OVER ({in_turn})",
         "_next_extract": f"array_min(filter({all_extracts}, moment -> moment > greatest({taken}, _newest)))",
         "_vanished_at": "if(_next_extract >= _seen_again, NULL, _next_extract)",
+        # The version in force starts at the newest update, but not before the key last vanished.
         "_last_gap": f"max(_vanished_at) OVER ({in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
         VALID_FROM: "greatest(_newest, _last_gap)",
         "_opens": f"valid_from IS DISTINCT FROM lag(valid_from) OVER ({in_turn})",
+        # Only a version's last row knows its end, which is handed back to the row that opened it.
         "_ends_at": f"coalesce(_vanished_at, nullif(lead(valid_from) OVER ({in_turn}), valid_from))",
         VALID_TO: f"coalesce(_ends_at, lead(_ends_at) IGNORE NULLS OVER ({in_turn}))",
     }
@@ -113,7 +121,8 @@ def versions_from_extracts(extracts: DataFrame, keys: Names, updated_at: str, ta
     for name, sql in steps.items():
         appearances = appearances.selectExpr("*", f"{sql} AS {name}")
     values = [quoted(name) for name in extracts.columns if name != taken_at]
-    return appearances.where("_opens").selectExpr(*values, VALID_FROM, VALID_TO, f"lead(valid_from) OVER ({in_turn}) IS NULL AS {IS_LATEST}")
+    is_latest = f"lead(valid_from) OVER ({in_turn}) IS NULL AS {IS_LATEST}"
+    return appearances.where("_opens").selectExpr(*values, VALID_FROM, VALID_TO, is_latest)
 
 
 def versions_from_changes(changes: DataFrame, keys: Names, changed_at: str, arrived_at: str) -> DataFrame:
@@ -130,7 +139,8 @@ def versions_from_changes(changes: DataFrame, keys: Names, changed_at: str, arri
         f"struct({arrived} AS arrived, {changed} AS changed) AS _arrival",
     )
     successor = {"_next": Running.min("_arrival", Span.BEFORE)}
-    versions = with_running(marked, keys, ["_latest_first", arrived_at], successor).where("_next IS NULL OR _arrival < _next")
+    with_successor = with_running(marked, keys, ["_latest_first", arrived_at], successor)
+    versions = with_successor.where("_next IS NULL OR _arrival < _next")
     return versions.selectExpr(*map(quoted, changes.columns), f"{changed} AS valid_from", "_next.changed AS valid_to")
 
 

@@ -9,7 +9,7 @@ plain window.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -55,8 +55,11 @@ class Running:
         return cls(F.max, F.greatest, value, span)
 
 
+type Measures = Mapping[str, Running]
+
+
 def with_running(
-    df: DataFrame, keys: Names, order_by: Names, measures: Mapping[str, Running], hot: HotKeys | None = None
+    df: DataFrame, keys: Names, order_by: Names, measures: Measures, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add running aggregates over each key's rows in ascending order, nulls first. Null is one key.
 
@@ -75,7 +78,9 @@ def with_running(
     return df
 
 
-def with_sequence_number(df: DataFrame, keys: Names, order_by: Names, name: str, hot: HotKeys | None = None) -> DataFrame:
+def with_sequence_number(
+    df: DataFrame, keys: Names, order_by: Names, name: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Number each key's rows consecutively from 1."""
     counted = with_running(df, keys, order_by, {name: Running.sum(F.lit(1), Span.BEFORE)}, hot)
     return counted.withColumn(name, F.zeroifnull(name) + 1)
@@ -88,46 +93,43 @@ def _frame(partition: list[str], order_by: list[str], span: Span) -> WindowSpec:
     return ordered.rowsBetween(Window.unboundedPreceding, -1 if span is Span.BEFORE else Window.unboundedFollowing)
 
 
-def _windowed(partition: list[str], order_by: list[str], measures: Mapping[str, Running]) -> dict[str, Column]:
+def _windowed(partition: list[str], order_by: list[str], measures: Measures) -> dict[str, Column]:
     return {
         name: measure.aggregate(measure.value).over(_frame(partition, order_by, measure.span))
         for name, measure in measures.items()
     }
 
 
-def _aggregated(df: DataFrame, by: list[str], measures: Mapping[str, Running]) -> DataFrame:
+def _aggregated(df: DataFrame, by: list[str], measures: Measures) -> DataFrame:
     return df.groupBy(*by).agg(*(measure.aggregate(measure.value).alias(name) for name, measure in measures.items()))
 
 
-def _sliced(
-    df: DataFrame, keys: list[str], order_by: list[str], measures: Mapping[str, Running], hot: HotKeys
-) -> DataFrame:
+def _sliced(df: DataFrame, keys: list[str], order_by: list[str], measures: Measures, hot: HotKeys) -> DataFrame:
     sliced = with_position(df, _SLICE, hot.position, hot.cuts, where=hot.is_hot)
-    within_slice = _windowed([*keys, _SLICE], order_by, measures)
+    within_slice = sliced.withColumns(_windowed([*keys, _SLICE], order_by, measures))
 
     carried, results = {}, {}
     for name, measure in measures.items():
         whole, carry = measure.span is Span.WHOLE, f"_carry_{name}"
         carried[carry] = measure.aggregate(name).over(_frame(keys, [_SLICE], Span.WHOLE if whole else Span.BEFORE))
-        results[name] = (F.coalesce if whole else measure.combine)(F.col(carry), F.col(name))
-    # One row per slice, so its size is bounded by the number of cut points.
-    carries = _aggregated(sliced.where(hot.is_hot), [*keys, _SLICE], measures).withColumns(carried).drop(*measures)
+        combined = F.coalesce(carry, name) if whole else measure.combine(F.col(carry), F.col(name))
+        results[name] = combined.cast(within_slice.schema[name].dataType)
+    per_slice = _aggregated(sliced.where(hot.is_hot), [*keys, _SLICE], measures)
+    # One row per slice, so the number of cut points bounds the broadcast.
+    carries = F.broadcast(per_slice.withColumns(carried).drop(*measures))
 
-    partial = sliced.withColumns(within_slice)
-    types = {name: partial.schema[name].dataType for name in measures}
-    joined = null_safe_join(partial, F.broadcast(carries), [*keys, _SLICE], "left")
-    return joined.withColumns({name: result.cast(types[name]) for name, result in results.items()}).drop(_SLICE, *carried)
+    return null_safe_join(within_slice, carries, [*keys, _SLICE], "left").withColumns(results).drop(_SLICE, *carried)
 
 
-def _once_per_tie(df: DataFrame, keys: list[str], order_by: list[str], measures: Mapping[str, Running]) -> DataFrame:
+def _once_per_tie(df: DataFrame, keys: list[str], order_by: list[str], measures: Measures) -> DataFrame:
     """Tied rows share their result, so it is computed on one aggregated row per tie and joined back."""
     ties = _aggregated(df, [*keys, *order_by], measures)
-    over_ties = {name: Running(measure.aggregate, measure.combine, name, measure.span) for name, measure in measures.items()}
+    over_ties = {name: replace(measure, value=name) for name, measure in measures.items()}
     results = _sliced(ties, keys, order_by, over_ties, HotKeys.find(ties, keys, order_by))
     return null_safe_join(df, results, [*keys, *order_by], "left")
 
 
-def _with_ties_broken(df: DataFrame, keys: list[str], order_by: list[str], measures: Mapping[str, Running]) -> DataFrame:
+def _with_ties_broken(df: DataFrame, keys: list[str], order_by: list[str], measures: Measures) -> DataFrame:
     """Give tied rows a random order. It is written out, so that a retried task sees the same one."""
     df = materialized(df.withColumn(_TIE_BREAK, F.rand()))
     order_by = [*order_by, _TIE_BREAK]

@@ -59,7 +59,9 @@ def rolling_distinct(df: DataFrame, day: str, value: str, windows: Mapping[str,
     )
 
 
-def histogram_percentiles(df: DataFrame, keys: Names, value: str, shares: Mapping[str, float], count_as: str) -> DataFrame:
+def histogram_percentiles(
+    df: DataFrame, keys: Names, value: str, shares: Mapping[str, float], count_as: str
+) -> DataFrame:
     """Per key, the number of values and the least one that each share of them does not exceed.
 
     For a value of limited variety, such as whole hours, counting each value is cheaper than a

@@ -38,7 +38,9 @@ def sorted_literal(values: Sequence[str], value_type: StructType) -> Column:
     return F.sort_array(F.from_json(F.lit(f"[{','.join(values)}]"), ArrayType(value_type), _TO_THE_MICROSECOND))
 
 
-def with_position(df: DataFrame, name: str, columns: Names, cuts: Sequence[str], where: Column | None = None) -> DataFrame:
+def with_position(
+    df: DataFrame, name: str, columns: Names, cuts: Sequence[str], where: Column | None = None
+) -> DataFrame:
     """Add how many of the cut points are at or below a row's ``columns``; null on rows outside ``where``.
 
     It is a binary search with one projection per step, which unlike a loop over an array is compiled.

@@ -20,6 +20,8 @@ _RUN_COLUMNS = (
     " status string, tests_failed bigint"
 )
 _STEP_COLUMNS = "entry string, run_id string, step string, status string, measure bigint, logged_at timestamp_ntz"
+_RUN_LAYOUT = Layout(partition_by="run_id")
+_STEP_LAYOUT = Layout(partition_by="entry")
 
 
 class Step(NamedTuple):
@@ -61,7 +63,7 @@ class RunLog:
 
     def record(self, *steps: Step) -> None:
         entries = [(f"{self.run_id}_{step.name}", self.run_id, *step, utc_now()) for step in steps]
-        self._steps.overwrite_partitions(literal_rows(self._spark, entries, _STEP_COLUMNS), Layout(partition_by="entry"))
+        self._steps.overwrite_partitions(literal_rows(self._spark, entries, _STEP_COLUMNS), _STEP_LAYOUT)
 
     def steps(self) -> DataFrame:
         own = self._steps.read().where(F.col("entry").startswith(self.run_id) & (F.col("run_id") == self.run_id))
@@ -73,7 +75,7 @@ class RunLog:
 
     def _log_run(self, started_at: datetime, completed_at: datetime | None) -> None:
         entry = (self.run_id, self._run_time, started_at, completed_at, self.status, self.tests_failed)
-        self._runs.overwrite_partitions(literal_rows(self._spark, [entry], _RUN_COLUMNS), Layout(partition_by="run_id"))
+        self._runs.overwrite_partitions(literal_rows(self._spark, [entry], _RUN_COLUMNS), _RUN_LAYOUT)
 
 
 def summarize_runs(runs: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:

@@ -18,8 +18,9 @@ from martwright.functions.dates import instant
 from martwright.operators.schema_change import SchemaDifference, reshape
 from martwright.plans.strategies import Strategy
 from martwright.session import shuffle_partitions
+from martwright.sources.ddl import Properties
 from martwright.sources.layout import PLAIN, Layout
-from martwright.sources.tables import Properties, Table
+from martwright.sources.tables import Table
 
 SCHEMA_POLICIES = ("ignore", "fail", "append_new_columns", "sync_all_columns")
 
@@ -130,9 +131,10 @@ class DailyRefresh:
     run_column: str | None = None
 
     def run(self, source: DataFrame, table: Table) -> Table:
-        run, position = runs_so_far(table) + 1, table.properties().get("loaded_through")
+        run = runs_so_far(table) + 1
+        position = datetime.fromisoformat(table.properties().get("loaded_through", datetime.min.isoformat()))
         source = source.where(F.isnotnull(self.day))
-        arrived = source.where(F.col(self.loaded_at) > instant(datetime.fromisoformat(position))) if position else source
+        arrived = source.where(F.col(self.loaded_at) > instant(position))
         last_load_by_day = dict(arrived.groupBy(self.day).agg(F.max(self.loaded_at)).collect())
 
         days = ", ".join(f"DATE '{day}'" for day in last_load_by_day)

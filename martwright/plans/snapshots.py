@@ -6,6 +6,7 @@ rewrites latest versions only, so its cost does not grow with the length of the
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime
@@ -35,8 +36,9 @@ from martwright.operators.joins import rows_with_key_in
 from martwright.operators.merge import upsert
 from martwright.plans.incremental import align_columns, runs_so_far
 from martwright.plans.strategies import InsertNew
+from martwright.sources.ddl import Properties
 from martwright.sources.layout import Layout
-from martwright.sources.tables import Properties, Table
+from martwright.sources.tables import Table
 
 VERSION_ID = "scd_id"
 HISTORY_PART = "history_part"
@@ -67,9 +69,9 @@ class Dimension(ABC):
             try:
                 self._apply(only_row_per_key(extract, self.keys), table, as_of, {"last_extract": as_of.isoformat()})
             except (PySparkException, Py4JJavaError) as error:
-                if BAD_KEY_MESSAGE not in str(error):
-                    raise
-                raise BadExtract(str(error)[str(error).index(BAD_KEY_MESSAGE) :].splitlines()[0]) from error
+                if refusal := re.search(f"{BAD_KEY_MESSAGE}.*", str(error)):
+                    raise BadExtract(refusal[0]) from error
+                raise
         return table
 
     def catch_up(self, extracts: DataFrame, taken_at: str, table: Table, where: str = "true") -> Table:
@@ -176,7 +178,8 @@ class ChangeHistory:
             return table.replace(self._versions(changes), _HISTORY_LAYOUT, properties=properties)
         changes = _align_with_history(table, changes)
         touched = table.partitions_of(rows_with_key_in(table.read_with_load().where(OPEN_VERSIONS), changes, self.keys))
-        table.patch(add=self._versions(changes, table.read(touched).drop(*_BOOKKEEPING)), drop=touched, properties=properties)
+        open_versions = table.read(touched).drop(*_BOOKKEEPING)
+        table.patch(add=self._versions(changes, open_versions), drop=touched, properties=properties)
         return table
 
     def catch_up(self, feed: DataFrame, table: Table) -> Table:

@@ -1,7 +1,8 @@
 """The ways in which a batch enters a stored table.
 
 On a partitioned table, a strategy rewrites only the partitions that hold a matched key; finding
-them reads just the key columns. All other rows of the batch become new partitions.
+them reads just the key columns, and skips files outside the batch's range of keys. All other
+rows of the batch become new partitions.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from martwright.frames import cached
 from martwright.functions.logic import flag
@@ -19,7 +21,8 @@ from martwright.functions.names import Names, as_list, packed, quoted
 from martwright.operators.dedupe import newest_per_key, only_row_per_key
 from martwright.operators.joins import rows_with_key_in, rows_without_key_in
 from martwright.operators.merge import delete_insert, merge_columns, upsert
-from martwright.sources.tables import Properties, Table
+from martwright.sources.ddl import Partition, Properties
+from martwright.sources.tables import Table
 
 
 class Strategy(ABC):
@@ -87,13 +90,16 @@ class DeleteInsert(Strategy):
         layout = table.layout()
         with cached(batch):
             if layout.takes_loads:
-                candidates = table.read_with_load().where(self.match_where or "true")
-                touched = table.partitions_of(self.matched(candidates, batch))
+                touched = self._partitions_with_matches(table, batch)
                 rows = self._next_state(table.read(touched), batch) if touched else batch
                 table.patch(add=rows, drop=touched, properties=properties)
             else:
                 table.replace(self._next_state(table.read(), batch), layout, properties=properties)
 
+    def _partitions_with_matches(self, table: Table, batch: DataFrame) -> list[Partition]:
+        candidates = table.read_with_load().where(self.match_where or "true").where(_key_range(batch, self.keys))
+        return table.partitions_of(self.matched(candidates, batch))
+
     def _next_state(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         if self.match_where is None:
             return self.combine(stored, batch)
@@ -148,3 +154,12 @@ class Merge(DeleteInsert):
         listed_are_updated = self.update_columns is not None
         updated = [name for name in stored.columns if (name in self._listed_columns) == listed_are_updated]
         return merge_columns(stored, batch, self.keys, updated)
+
+
+def _key_range(batch: DataFrame, keys: Names) -> Column:
+    """Literal bounds on the first key. Where keys grow over time, they rule out most stored files by their footers."""
+    key = as_list(keys)[0]
+    if not isinstance(batch.schema[key].dataType, IntegralType | StringType):
+        return F.lit(True)
+    least, greatest = batch.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(least, greatest)

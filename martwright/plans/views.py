@@ -21,6 +21,10 @@ class Staged:
     type: str
     sql: str | None = None
 
+    @property
+    def selected(self) -> str:
+        return f"{self.sql} AS {quoted(self.name)}" if self.sql else quoted(self.name)
+
 
 @dataclass(frozen=True)
 class StagingModel:
@@ -33,7 +37,7 @@ class StagingModel:
     where: str = "true"
 
     def apply(self, raw: DataFrame) -> DataFrame:
-        return raw.where(self.where).selectExpr(*self._select_list())
+        return raw.where(self.where).selectExpr(*(column.selected for column in self.columns))
 
     def read(self, source: Source) -> DataFrame:
         """The staged rows, inlined into whatever uses them; nothing is stored."""
@@ -41,9 +45,8 @@ class StagingModel:
 
     def publish(self, source: Source, schema: Schema) -> DataFrame:
         """Create or replace the view, provided that the raw table still gives the declared types."""
-        query = f"SELECT {', '.join(self._select_list())} FROM {source.sql_name(self.raw_table)} WHERE {self.where}"
-        Contract([Field(column.name, column.type) for column in self.columns]).verify_columns(source.spark.sql(query))
+        select_list = ", ".join(column.selected for column in self.columns)
+        query = f"SELECT {select_list} FROM {source.sql_name(self.raw_table)} WHERE {self.where}"
+        declared = Contract([Field(column.name, column.type) for column in self.columns])
+        declared.verify_columns(source.spark.sql(query))
         return schema.create_view(self.name, query, self.description)
-
-    def _select_list(self) -> list[str]:
-        return [f"{column.sql} AS {quoted(column.name)}" if column.sql else quoted(column.name) for column in self.columns]

@@ -83,10 +83,14 @@ class Contract:
     def verify_columns(self, df: DataFrame) -> None:
         """Refuse missing, extra or mistyped columns, without reading any row. Their order is free."""
         difference = SchemaDifference.between(self.columns, df.schema)
-        faults = {"missing_column": difference.removed, "extra_column": difference.added, "wrong_type": difference.retyped}
+        faults = {
+            "missing_column": difference.removed,
+            "extra_column": difference.added,
+            "wrong_type": list(difference.retyped),
+        }
         for kind, names in faults.items():
             if names:
-                raise ContractBreach(kind, str(difference), column=next(iter(names)))
+                raise ContractBreach(kind, str(difference), column=names[0])
 
     def verify_rows(self, df: DataFrame, tables: Tables = no_tables) -> None:
         """Refuse rows that break a binding constraint, and log the constraints that only warn."""
@@ -94,7 +98,7 @@ class Contract:
         if not constraints:
             return
         counts = _violation_counts(df, constraints, tables).first()
-        broken = ", ".join(f"{entry.constraint_name} on {entry.violations} rows" for entry in counts.each if entry.violations)
+        broken = ", ".join(f"{name} on {rows} rows" for name, rows, _ in counts.each if rows)
         if counts.blocking:
             raise ContractBreach("constraint", broken, violations=counts.blocking)
         if broken:

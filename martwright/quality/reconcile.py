@@ -21,8 +21,11 @@ def mismatched_totals(
     Adds ``calculated_total`` and ``difference``. Headers without lines or without a total pass.
     """
     sums = lines.groupBy(*as_list(keys)).agg(F.expr(f"sum({_exact(lines, amount)}) AS calculated_total"))
-    compared = headers.join(splittable(sums, keys), as_list(keys))
-    return compared.selectExpr("*", f"{total} - calculated_total AS difference").where(f"abs(difference) > {tolerance:f}")
+    return (
+        headers.join(splittable(sums, keys), as_list(keys))
+        .selectExpr("*", f"{total} - calculated_total AS difference")
+        .where(f"abs(difference) > {tolerance:f}")
+    )
 
 
 def outside_tolerance(df: DataFrame, value: str, expected: str, percent: Decimal = Decimal(1)) -> DataFrame:

@@ -93,7 +93,9 @@ def with_verdicts(df: DataFrame, rules: Sequence[RowRule], tables: Tables = no_t
     return judged.withColumns(verdicts)
 
 
-def broken_rules(df: DataFrame, rules: Mapping[str, RowRule], tables: Tables = no_tables, name: str = "rule") -> DataFrame:
+def broken_rules(
+    df: DataFrame, rules: Mapping[str, RowRule], tables: Tables = no_tables, name: str = "rule"
+) -> DataFrame:
     """One row for each row and rule it breaks, with the rule's name added, from one scan."""
     names = ", ".join(f"if({verdict_column(index)}, {sql_text(rule)}, NULL)" for index, rule in enumerate(rules))
     failing = with_verdicts(df, list(rules.values()), tables).where(" OR ".join(map(verdict_column, range(len(rules)))))

@@ -122,11 +122,14 @@ def _failures(group: Sequence[Check], tables: Tables, store_in: Schema | None) -
     if store_in and first.store_limit is None:
         failures = _store_all(failures, group, store_in)
     elif store_in:
-        samples = {check.name: check.rule.violations(rows, tables).limit(check.store_limit) for check in group}
-        concurrently(store_in.spark, [partial(store_in.table(name).replace, sample) for name, sample in samples.items()])
+        concurrently(store_in.spark, [partial(_store_some, check, rows, tables, store_in) for check in group])
     return failures.select(_CHECK)
 
 
+def _store_some(check: Check, rows: DataFrame, tables: Tables, schema: Schema) -> None:
+    schema.table(check.name).replace(check.rule.violations(rows, tables).limit(check.store_limit))
+
+
 def _store_all(failures: DataFrame, group: Sequence[Check], schema: Schema) -> DataFrame:
     """Write the failures once, in a folder per check, and make each folder a table."""
     draft = schema.table(group[0].name).draft(failures, Layout(partition_by=_CHECK))

@@ -32,8 +32,8 @@ def user_sessions(spark: SparkSession, source_dir: str, pause_minutes: int = 30)
 
 def active_users_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate daily, weekly and monthly active users for each day with events."""
-    events = raw_source(spark, source_dir).read("raw_events").where("user_id IS NOT NULL AND event_timestamp IS NOT NULL")
-    activity = events.selectExpr("date(event_timestamp) AS activity_date", "user_id")
+    events = raw_source(spark, source_dir).read("raw_events")
+    activity = events.selectExpr("date(event_timestamp) AS activity_date", "user_id").dropna()
     return rolling_distinct(activity, "activity_date", "user_id", ACTIVE_USER_WINDOWS, count_as="event_rows")
 
 

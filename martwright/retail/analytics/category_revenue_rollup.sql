@@ -5,7 +5,8 @@ WITH RECURSIVE above(member, category_id) AS (
 ), rooted(category_id, root_id, depth) AS (
     SELECT category_id, category_id, 0::BIGINT FROM product_categories WHERE parent_category_id IS NULL
     UNION ALL
-    SELECT c.category_id, root_id, depth + 1 FROM rooted r JOIN product_categories c ON c.parent_category_id = r.category_id
+    SELECT c.category_id, root_id, depth + 1
+    FROM rooted r JOIN product_categories c ON c.parent_category_id = r.category_id
 )
 SELECT c.category_id, root_id, depth,
        count(DISTINCT member) AS subtree_categories,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -11,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.frames import literal_rows, materialized
+from martwright.frames import materialized
 from martwright.functions.dates import instant
 from martwright.retail.analytics.retention import LAST_QUARTER_START
 from martwright.retail.raw import raw_source
@@ -20,10 +19,9 @@ from martwright.session import concurrently
 from martwright.sources.files import NewFolder
 from martwright.sources.warehouse import Target, open_warehouse
 
-logger = logging.getLogger(__name__)
-
 HELD_OUT_SHARE = 0.2
 SCORE_BINS = 1_000
+MICROSECONDS_PER_DAY = 86_400_000_000
 
 # Logarithms keep a shared account with millions of orders from dominating the fit.
 FEATURES = {
@@ -48,41 +46,47 @@ def churn_prediction(
     The model learns from the period just before the cutoff, so later orders never affect a score.
     It is saved in the warehouse, and its quality on held-out customers goes to ``churn_model_quality``.
     """
-    schema = open_warehouse(spark, target).schema("marketing")
-    horizon = timedelta(days=horizon_days)
-    orders = ORDERS.read(raw_source(spark, source_dir)).where(F.isnotnull("customer_id") & (F.col("ordered_at") < instant(cutoff)))
+    warehouse, horizon = open_warehouse(spark, target), timedelta(days=horizon_days)
+    orders = ORDERS.read(raw_source(spark, source_dir))
+    past_orders = orders.where("customer_id IS NOT NULL").where(F.col("ordered_at") < instant(cutoff))
 
     held_out = F.expr(f"xxhash64(customer_id) / pow(2, 64) + 0.5 < {HELD_OUT_SHARE}")
-    examples = materialized(churn_examples(orders, cutoff - horizon, horizon).withColumn("held_out", held_out))
+    examples = materialized(churn_examples(past_orders, cutoff - horizon, horizon).withColumn("held_out", held_out))
     model = train(examples.where("NOT held_out"))
-    location = NewFolder(spark, f"{schema.warehouse.location}/models/churn").path
-    quality = score_quality(score(model, examples.where("held_out"))).withColumns({"cutoff": instant(cutoff), "model": F.lit(location)})
-    concurrently(spark, [lambda: model.save(location), lambda: schema.table("churn_model_quality").replace(quality)])
-    logger.info("Saved the churn model to %s.", location)
 
-    scored = score(LogisticRegressionModel.load(location), churn_examples(orders, cutoff, horizon))
+    location = NewFolder(spark, f"{warehouse.location}/models/churn").path
+    quality = score_quality(score(model, examples.where("held_out")))
+    report = quality.withColumns({"cutoff": instant(cutoff), "model": F.lit(location)})
+    reports = warehouse.table("marketing", "churn_model_quality")
+    concurrently(spark, [lambda: model.save(location), lambda: reports.replace(report)])
+
+    scored = score(LogisticRegressionModel.load(location), churn_examples(past_orders, cutoff, horizon))
     return scored.select("customer_id", "churn_probability")
 
 
 def churn_examples(orders: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
     """Features from each customer's orders before the cutoff, and whether the horizon after it passed without one."""
-    days = horizon / timedelta(days=1)
-    age = F.timestamp_diff("MICROSECOND", "ordered_at", instant(cutoff)) / (timedelta(days=1) / timedelta(microseconds=1))
-    history = orders.select("customer_id", age.alias("age")).groupBy("customer_id").agg(
-        F.expr("count_if(age > 0) AS orders"),
-        F.expr(f"count_if(age > 0 AND age <= {days}) AS recent_orders"),
-        F.expr("min(age) FILTER (WHERE age > 0) AS idle_days"),
-        F.expr("max(age) AS tenure_days"),
-        F.expr(f"double(NOT any(age <= 0 AND age > -{days})) AS churned"),
+    days_before_cutoff = F.timestamp_diff("MICROSECOND", "ordered_at", instant(cutoff)) / MICROSECONDS_PER_DAY
+    return (
+        orders.select("customer_id", days_before_cutoff.alias("age"))
+        .groupBy("customer_id")
+        .agg(
+            F.expr("count_if(age > 0) AS orders"),
+            F.expr(f"count_if(age > 0 AND age <= {horizon.days}) AS recent_orders"),
+            F.expr("min(age) FILTER (WHERE age > 0) AS idle_days"),
+            F.expr("max(age) AS tenure_days"),
+            F.expr(f"double(NOT any(age <= 0 AND age > -{horizon.days})) AS churned"),
+        )
+        .where("orders > 0")
+        .selectExpr("customer_id", "churned", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
     )
-    return history.where("orders > 0").selectExpr("customer_id", "churned", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
 
 
 def train(examples: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression. A faint example of each outcome keeps it defined for a young business."""
-    columns = ", ".join(f"{name} double" for name in ("churned", "weight", *FEATURES))
-    prior = literal_rows(examples.sparkSession, [(outcome, 0.01, *[0.0] * len(FEATURES)) for outcome in (0.0, 1.0)], columns)
-    weighted = examples.selectExpr("churned", "1D AS weight", *FEATURES).unionByName(prior.coalesce(1))
+    outcomes = examples.sparkSession.range(0, 2, numPartitions=1)
+    prior = outcomes.selectExpr("double(id) AS churned", "0.01D AS weight", *(f"0D AS {name}" for name in FEATURES))
+    weighted = examples.selectExpr("churned", "1D AS weight", *FEATURES).unionByName(prior)
     regression = LogisticRegression(labelCol="churned", weightCol="weight", regParam=0.01, maxIter=20, tol=1e-4)
     return regression.fit(_vectorized(weighted))
 
@@ -96,7 +100,9 @@ def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
 def score_quality(scored: DataFrame) -> DataFrame:
     """One row with the area under the ROC curve and the calibration. The curve is drawn over bins of the score."""
     bins = scored.groupBy(F.expr(f"floor(churn_probability * {SCORE_BINS}) AS bin")).agg(
-        F.expr("sum(churned) AS gone"), F.expr("sum(1 - churned) AS stayed"), F.expr("sum(churn_probability) AS expected")
+        F.expr("sum(churned) AS gone"),
+        F.expr("sum(1 - churned) AS stayed"),
+        F.expr("sum(churn_probability) AS expected"),
     )
     return bins.selectExpr("*", "sum(stayed) OVER (ORDER BY bin) - stayed / 2 AS stayed_below").selectExpr(
         "bigint(zeroifnull(sum(gone + stayed))) AS customers",

@@ -13,6 +13,7 @@ from martwright.retail.raw import raw_source
 from martwright.retail.staging.intermediate import current_catalog
 from martwright.retail.staging.views import ORDERS
 
+ACCOUNT_TABLES = ("raw_customers", "crm_customers")
 # One '@' with something before it and a '.' after it. The tills' placeholder addresses end in '.invalid'.
 USABLE_ADDRESS = r"[^@]++@[^@.]*+\.[^@]*+(?<!\.invalid)"
 
@@ -43,7 +44,7 @@ def category_revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the accounts that ever shared an e-mail address, directly or through others, in either system."""
     source = raw_source(spark, source_dir)
-    accounts = union_all(source.read(name).select("customer_id", "email") for name in ("raw_customers", "crm_customers"))
+    accounts = union_all(source.read(name).select("customer_id", "email") for name in ACCOUNT_TABLES)
     addresses = accounts.where("customer_id IS NOT NULL").selectExpr("customer_id", f"{clean_email('email')} AS email")
     links = addresses.selectExpr("customer_id", f"if({matches_whole('email', USABLE_ADDRESS)}, email, NULL) AS address")
     return linked_groups(links, "customer_id", "address")

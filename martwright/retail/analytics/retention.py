@@ -34,7 +34,9 @@ def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
         .selectExpr("*", "first(active_customers) OVER (PARTITION BY cohort_month ORDER BY order_month) AS cohort_size")
     )
     retention = F.expr("active_customers / cohort_size AS retention")
-    return cohort_months.select("cohort_month", months_since, "cohort_size", "active_customers", retention, "revenue_cents")
+    return cohort_months.select(
+        "cohort_month", months_since, "cohort_size", "active_customers", retention, "revenue_cents"
+    )
 
 
 def customer_features(
@@ -74,5 +76,6 @@ def _browsing(events: DataFrame, cutoff: datetime) -> DataFrame:
     recent = known.where(is_recent("event_timestamp", timedelta(days=30), cutoff))
     day_bit = f"shiftleft(1L, datediff(DATE '{cutoff.date()}', date(event_timestamp)))"
     return recent.groupBy(F.col("user_id").alias("customer_id")).agg(
-        F.expr("count(DISTINCT event_id) AS events_30d"), F.expr(f"bigint(bit_count(bit_or({day_bit}))) AS active_days_30d")
+        F.expr("count(DISTINCT event_id) AS events_30d"),
+        F.expr(f"bigint(bit_count(bit_or({day_bit}))) AS active_days_30d"),
     )

@@ -27,7 +27,8 @@ def check_within_tolerance(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_totals_match(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose total differs by more than a cent from the sum of their successful charges."""
     source = raw_source(spark, source_dir)
-    charges = distinct_payments(source, "order_id", "amount", "payment_status").where("payment_status = 'succeeded' AND amount > 0")
+    payments = distinct_payments(source, "order_id", "amount", "payment_status")
+    charges = payments.where("payment_status = 'succeeded' AND amount > 0")
     orders = ORDERS.read(source).selectExpr("order_id", "order_total_cents AS order_total")
     mismatches = mismatched_totals(orders, charges, "order_id", "order_total", "amount", TOLERATED_CENTS)
     return mismatches.select("order_id", *_in_units(["order_total", "calculated_total", "difference"], "decimal(20,2)"))

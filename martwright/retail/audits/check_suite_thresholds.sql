@@ -3,7 +3,8 @@ SELECT check_name, severity, failures, least(failures, 100) AS stored_rows,
             WHEN failures > warn_above THEN 'warn' ELSE 'pass' END AS status
 FROM (VALUES
     ('email_not_null', 'error', 5, 10, (SELECT count(*) FROM raw_customers WHERE email IS NULL)),
-    ('active_country_not_null', 'warn', 0, 0, (SELECT count(*) FROM raw_customers WHERE is_active AND country_code IS NULL)),
+    ('active_country_not_null', 'warn', 0, 0,
+        (SELECT count(*) FROM raw_customers WHERE is_active AND country_code IS NULL)),
     ('order_id_unique', 'error', 0, 0,
      (SELECT count(order_id)
       FROM (SELECT order_id FROM raw_orders WHERE ordered_at >= '2024-01-01' GROUP BY 1 HAVING count(*) > 1))),

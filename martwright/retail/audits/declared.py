@@ -30,6 +30,9 @@ class ColumnTest(NamedTuple):
     def name(self) -> str:
         return f"{self.kind}_{self.table}_{self.column}"
 
+    def as_check(self) -> Check:
+        return Check(self.name, self.table, self.rule, severity="warn")
+
 
 def column_tests(
     table: str,
@@ -41,8 +44,8 @@ def column_tests(
     """The tests of one table. ``unique`` and ``not_null`` list column names with spaces between."""
     rules = [("unique", column, Unique(column)) for column in unique.split()]
     rules += [("not_null", column, NotNull(column)) for column in not_null.split()]
-    rules += [("relationships", column, HasParent(column, parent)) for column, parent in (parents or {}).items()]
-    rules += [("accepted_values", column, AcceptedValues(column, values)) for column, values in (accepted or {}).items()]
+    rules += [("relationships", column, HasParent(column, parents[column])) for column in parents or {}]
+    rules += [("accepted_values", column, AcceptedValues(column, accepted[column])) for column in accepted or {}]
     return [ColumnTest(table, column, kind, rule) for kind, column, rule in rules]
 
 
@@ -80,7 +83,8 @@ SOURCE_TESTS = [
     *column_tests(
         "raw_orders",
         unique="order_id",
-        not_null="order_id customer_id product_id quantity status_code payment_method_code order_total_cents ordered_at",
+        not_null="""order_id customer_id product_id quantity status_code payment_method_code order_total_cents
+                    ordered_at""",
         parents={
             "customer_id": "raw_customers",
             "product_id": "raw_products",
@@ -130,7 +134,7 @@ BUSINESS_TESTS = [
 
 def run_tests(tests: Sequence[ColumnTest], tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Run tests, replace their tables of failing rows, and report them by table, column and kind."""
-    checks = [Check(test.name, test.table, test.rule, severity="warn") for test in tests]
+    checks = [test.as_check() for test in tests]
     results = run_checks(warehouse.spark, checks, tables, store_in=warehouse.schema(FAILURES_SCHEMA))
     labels = literal_rows(
         warehouse.spark,

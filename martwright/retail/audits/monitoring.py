@@ -17,7 +17,9 @@ from martwright.sources.warehouse import Target, open_warehouse
 DEFAULT_LIMITS = Limits(warn_after=timedelta(hours=12), error_after=timedelta(hours=24))
 
 
-def source_freshness(spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END
+) -> DataFrame:
     """How old each feed's newest load is and whether that passes, also written as a JSON report."""
     last_week = f"event_timestamp >= TIMESTAMP_NTZ '{as_of - timedelta(days=7)}'"
     feeds = (
@@ -37,5 +39,7 @@ def column_statistics(
 ) -> DataFrame:
     """Store the rows, nulls and approximate distinct values of every column of the largest tables."""
     source = raw_source(spark, source_dir)
-    profiles = union_all(profile_columns(source.read(name)).select(F.lit(name).alias("table_name"), "*") for name in tables)
+    profiles = union_all(
+        profile_columns(source.read(name)).select(F.lit(name).alias("table_name"), "*") for name in tables
+    )
     return open_warehouse(spark, target).table("audit", "column_statistics").replace(profiles).read()

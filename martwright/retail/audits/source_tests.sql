@@ -24,7 +24,8 @@ FROM (
     UNION ALL
     SELECT 'raw_orders', name, 'not_null', value
     FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM (
-        SELECT order_id, customer_id, product_id, quantity, status_code, payment_method_code, order_total_cents, ordered_at
+        SELECT order_id, customer_id, product_id, quantity, status_code, payment_method_code, order_total_cents,
+               ordered_at
         FROM raw_orders)) ON COLUMNS(*))
     UNION ALL
     SELECT 'raw_orders', 'order_id', 'unique', count(*)

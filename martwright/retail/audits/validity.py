@@ -62,7 +62,9 @@ INTAKE_CHECKS = (
     _customer_check("email_not_null", rule=rules.NotNull("email"), warn_above=5, error_above=10),
     _customer_check("active_country_not_null", rule=rules.NotNull("country_code"), where="is_active", severity="warn"),
     _customer_check("email_pattern", rule=rules.matches("email", EMAIL_PATTERN), enabled=False),
-    _order_check("order_id_unique", rule=rules.Unique("order_id", ignore_nulls=True), where="ordered_at >= '2024-01-01'"),
+    _order_check(
+        "order_id_unique", rule=rules.Unique("order_id", ignore_nulls=True), where="ordered_at >= '2024-01-01'"
+    ),
     _order_check("quantity_limit", rule=rules.InRange("quantity", high=1000)),
     _order_check(
         "delivered_needs_shipped",
@@ -79,8 +81,8 @@ def check_suite_thresholds(
     The verdicts go to ``audit.intake_results``. An error fails the suite, which is logged, or
     raised if ``strict``; a warning never does.
     """
-    warehouse = open_warehouse(spark, target)
-    verdicts = run_checks(spark, INTAKE_CHECKS, raw_source(spark, source_dir).read, warehouse.schema(FAILURES_SCHEMA), tags)
+    source, warehouse = raw_source(spark, source_dir), open_warehouse(spark, target)
+    verdicts = run_checks(spark, INTAKE_CHECKS, source.read, warehouse.schema(FAILURES_SCHEMA), tags)
     results = warehouse.table("audit", "intake_results").replace(verdicts).read()
     try:
         raise_on_error(results)
@@ -109,14 +111,15 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_products_have_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products whose current category is missing or unknown."""
     source = raw_source(spark, source_dir)
-    return rules.HasParent("category_id", "product_categories", required=True).violations(current_catalog(source), source.read)
+    has_category = rules.HasParent("category_id", "product_categories", required=True)
+    return has_category.violations(current_catalog(source), source.read)
 
 
 def check_unique_combination(spark: SparkSession, source_dir: str) -> DataFrame:
     """E-mail addresses on more than one customer row within a region."""
     source = raw_source(spark, source_dir)
-    customers = CUSTOMERS.read(source).where("email IS NOT NULL").join(source.read("country_codes"), "country_code", "left")
-    return rules.Unique(["email", "region"]).violations(customers)
+    customers = CUSTOMERS.read(source).join(source.read("country_codes"), "country_code", "left")
+    return rules.Unique(["email", "region"]).violations(customers.where("email IS NOT NULL"))
 
 
 def check_text_rules(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -164,11 +167,15 @@ def check_table_rules(spark: SparkSession, source_dir: str, as_of: datetime = YE
 
 def check_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders that were shipped on a day before they were placed."""
-    dates = ORDERS.read(raw_source(spark, source_dir)).selectExpr("order_id", "order_date", "date(shipped_at) AS ship_date")
+    orders = ORDERS.read(raw_source(spark, source_dir))
+    dates = orders.selectExpr("order_id", "order_date", "date(shipped_at) AS ship_date")
     return rules.in_order("order_date", "ship_date").violations(dates)
 
 
-def assert_recent_orders_exist(spark: SparkSession, source_dir: str, as_of: datetime = YEAR_END, hours: int = 24) -> DataFrame:
+def assert_recent_orders_exist(
+    spark: SparkSession, source_dir: str, as_of: datetime = YEAR_END, hours: int = 24
+) -> DataFrame:
     """Whether any order was placed in the hours before ``as_of``. Silence means that the export has stopped."""
     placed = ORDERS.read(raw_source(spark, source_dir)).where(F.col("ordered_at") <= instant(as_of))
-    return rules.measure_table(placed, {"recent_orders_exist": rules.Recent("ordered_at", timedelta(hours=hours), as_of)})
+    recent = rules.Recent("ordered_at", timedelta(hours=hours), as_of)
+    return rules.measure_table(placed, {"recent_orders_exist": recent})

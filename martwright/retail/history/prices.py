@@ -8,7 +8,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.frames import materialized
-from martwright.operators.history import HistoryLookup, point_in_time_join, versions_at, versions_from_changes, versions_of
+from martwright.operators.history import (
+    HistoryLookup,
+    point_in_time_join,
+    versions_at,
+    versions_from_changes,
+    versions_of,
+)
 from martwright.operators.joins import rows_with_key_in
 from martwright.plans.snapshots import VERSION_ID, ChangeHistory
 from martwright.retail.history.customers import VALIDITY, customer_history

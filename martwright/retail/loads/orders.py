@@ -14,9 +14,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.frames import materialized, union_all
+from martwright.frames import cached, materialized, union_all
 from martwright.operators.dedupe import newest_per_key
-from martwright.operators.joins import rows_with_key_in, rows_without_key_in
 from martwright.plans.incremental import Incremental
 from martwright.plans.strategies import Append, DeleteInsert, Merge
 from martwright.retail.raw import DECEMBER_LOADS, raw_source, seen_by_runs
@@ -54,7 +53,8 @@ def incremental_merge_lookback(
     """Keep one row per order, starting each run some hours behind the cursor to recover late versions."""
     plan = replace(CURRENT_ORDERS, lookback=timedelta(hours=lookback_hours))
     table = open_warehouse(spark, target).table("storefront", "orders")
-    for seen in seen_by_runs(_feed(spark, source_dir).where("id IS NOT NULL"), () if full_refresh else earlier_loads, table):
+    feed = _feed(spark, source_dir).where("id IS NOT NULL")
+    for seen in seen_by_runs(feed, () if full_refresh else earlier_loads, table):
         plan.run(seen, table, full_refresh)
     return table.read().select(*ORDER_COLUMNS)
 
@@ -65,7 +65,8 @@ def incremental_merge_columns(
     """Keep orders as first booked, with only their status and update time following later versions."""
     columns = ("id", "customer_id", "total_price", "status", "created_at", "updated_at")
     feed = raw_source(spark, source_dir).read("shop_orders").where("id IS NOT NULL").select(*columns, "loaded_at")
-    plan = replace(CURRENT_ORDERS, strategy=Merge("id", order_by=NEWEST_VERSION, update_columns=("status", "updated_at")))
+    status_only = Merge("id", order_by=NEWEST_VERSION, update_columns=("status", "updated_at"))
+    plan = replace(CURRENT_ORDERS, strategy=status_only)
     table = open_warehouse(spark, target).table("storefront", "booked_orders")
     for seen in seen_by_runs(feed, earlier_loads, table):
         plan.run(seen, table)
@@ -97,7 +98,8 @@ def incremental_full_refresh(
         CURRENT_ORDERS.run(seen, table)
     before = materialized(table.read().selectExpr("id", "loaded_at AS load_before"))
     rebuilt = CURRENT_ORDERS.run(feed, table, full_refresh=True).read()
-    repair = "CASE WHEN load_before IS NULL THEN 'added' WHEN load_before != loaded_at THEN 'corrected' ELSE 'unchanged' END"
+    repair = """CASE WHEN load_before IS NULL THEN 'added'
+                     WHEN load_before != loaded_at THEN 'corrected' ELSE 'unchanged' END"""
     return rebuilt.join(before, "id", "left").selectExpr(*ORDER_COLUMNS, f"{repair} AS repair")
 
 
@@ -107,7 +109,8 @@ def incremental_customer_metrics(
     """Keep order counts per customer equal to a full rebuild while orders change their status or owner."""
     schema = open_warehouse(spark, target).schema("storefront")
     orders, metrics = schema.table("order_owners"), schema.table("customer_metrics")
-    for seen in seen_by_runs(_feed(spark, source_dir).where("id IS NOT NULL").drop("total_price"), earlier_loads, orders):
+    feed = _feed(spark, source_dir).where("id IS NOT NULL").drop("total_price")
+    for seen in seen_by_runs(feed, earlier_loads, orders):
         update_customer_metrics(seen, orders, metrics)
     return metrics.read()
 
@@ -118,21 +121,23 @@ def update_customer_metrics(feed: DataFrame, orders: Table, metrics: Table) -> N
     The metrics are published first. The order table holds the cursor and the former owners, so
     after a stop between the two the next run finds the same customers again.
     """
-    batch = replace(NEWEST_ORDERS, cursor="loaded_at").new_rows(feed, orders)
-    if orders.exists():
-        stored = orders.read()
-        versions = batch.unionByName(rows_with_key_in(stored, batch, "id").select(*batch.columns))
-        affected = materialized(versions.select("customer_id").distinct())
-        their_orders = union_all([versions, rows_with_key_in(stored, affected, "customer_id").select(*batch.columns)])
-        metrics.replace(rows_without_key_in(metrics.read(), affected, "customer_id").unionByName(_metrics(their_orders)))
-    else:
-        metrics.replace(_metrics(batch))
-    NEWEST_ORDERS.run(batch, orders)
-
-
-def _metrics(versions: DataFrame) -> DataFrame:
-    current = newest_per_key(versions, "id", NEWEST_VERSION).where("customer_id IS NOT NULL")
-    return current.groupBy("customer_id").agg(
+    arrived = replace(NEWEST_ORDERS, cursor="loaded_at").new_rows(feed, orders)
+    with cached(newest_per_key(arrived, "id", NEWEST_VERSION)) as batch:
+        if orders.exists():
+            stored = orders.read().select(*batch.columns)
+            former = stored.join(batch, "id", "left_semi")
+            affected = materialized(arrived.unionByName(former).select("customer_id").distinct())
+            versions = union_all([batch, former, stored.join(affected, "customer_id", "left_semi")])
+            recomputed = _metrics(newest_per_key(versions, "id", NEWEST_VERSION))
+            metrics.replace(metrics.read().join(affected, "customer_id", "left_anti").unionByName(recomputed))
+        else:
+            metrics.replace(_metrics(batch))
+        NEWEST_ORDERS.run(batch, orders)
+
+
+def _metrics(current_orders: DataFrame) -> DataFrame:
+    owned = current_orders.where("customer_id IS NOT NULL")
+    return owned.groupBy("customer_id").agg(
         F.expr("count(*) AS total_orders"),
         F.expr("count_if(status = 'completed') AS completed_orders"),
         F.expr("count_if(status = 'cancelled') AS cancelled_orders"),

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import instant, truncate
+from martwright.functions.dates import truncate
 from martwright.functions.logic import map_values
 from martwright.functions.numbers import exact_sum, filtered_metric, safe_divide, sum_or_zero
 from martwright.operators.calendars import calendar, fill_missing_days
@@ -69,7 +69,7 @@ def daily_revenue_by_category(
     """
     source = raw_source(spark, source_dir)
     categories = PRODUCTS.read(source).groupBy("product_id").agg(F.expr("min(product_category) AS listed_category"))
-    orders = completed_orders(source).where((F.col("ordered_at") >= instant(start)) & (F.col("ordered_at") < instant(end)))
+    orders = completed_orders(source).where((F.col("order_date") >= start) & (F.col("order_date") < end))
     daily = (
         orders.join(splittable(categories, "product_id"), "product_id", "left")
         .groupBy("order_date", F.expr("coalesce(listed_category, 'Unknown') AS product_category"))
@@ -104,7 +104,8 @@ def payment_method_performance(spark: SparkSession, source_dir: str) -> DataFram
     """Per month and payment method: how many charges succeed, and how much of the money is refunded."""
     payments = distinct_payments(raw_source(spark, source_dir), "payment_method", "payment_status", "amount", "paid_at")
     method = map_values("payment_method", MAIN_PAYMENT_METHODS, "Unknown").alias("method_label")
-    monthly = payments.where("paid_at IS NOT NULL").groupBy(truncate("paid_at", "month").alias("paid_month"), method).agg(
+    settled = payments.where("paid_at IS NOT NULL")
+    monthly = settled.groupBy(truncate("paid_at", "month").alias("paid_month"), method).agg(
         filtered_metric(F.count, "amount", "amount > 0").alias("charges"),
         filtered_metric(F.count, "amount", "amount > 0 AND payment_status = 'succeeded'").alias("succeeded"),
         filtered_metric(F.sum, "amount", "amount > 0 AND payment_status = 'succeeded'").alias("collected_cents"),

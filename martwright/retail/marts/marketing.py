@@ -21,7 +21,9 @@ SEGMENT_FLOORS = {"VIP": 1000, "Regular": 500, "Occasional": 100}
 STATUS_DAYS = {"Active": 90, "At Risk": 180}
 
 
-def customer_segments(spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END) -> DataFrame:
+def customer_segments(
+    spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END
+) -> DataFrame:
     """Publish the mart that segments customers by the value and recency of all their orders."""
     source = raw_source(spark, source_dir)
     customers = CUSTOMERS.read(source).selectExpr("customer_id", "email", "created_at AS customer_since")
@@ -39,7 +41,8 @@ def customer_segments(spark: SparkSession, source_dir: str, target: Target = Non
 
 def customer_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order with its customer's total so far and overall. Orders tied in time and id share one value."""
-    orders = ORDERS.read(raw_source(spark, source_dir)).select("order_id", "customer_id", "ordered_at", "order_total_cents")
+    source = raw_source(spark, source_dir)
+    orders = ORDERS.read(source).select("order_id", "customer_id", "ordered_at", "order_total_cents")
     totals = {
         "customer_total_cents": Running.sum("order_total_cents", Span.WHOLE),
         "running_total_cents": Running.sum("order_total_cents", Span.THROUGH),
@@ -49,7 +52,7 @@ def customer_running_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
     """The customers with the highest completed revenue, ranked from 1."""
-    orders = completed_orders(raw_source(spark, source_dir)).where("customer_id IS NOT NULL AND order_total_cents IS NOT NULL")
+    orders = completed_orders(raw_source(spark, source_dir)).dropna(subset=["customer_id", "order_total_cents"])
     revenue = orders.groupBy("customer_id").agg(
         F.expr("sum(order_total_cents) AS revenue_cents"), F.expr("count(DISTINCT order_id) AS completed_orders")
     )

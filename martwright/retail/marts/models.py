@@ -42,7 +42,9 @@ ORDER_SEQUENCE = (
 )
 
 
-def customer_dimension(tables: Tables, as_of: datetime, segment_floors: Mapping[str, int] = SEGMENT_FLOORS) -> DataFrame:
+def customer_dimension(
+    tables: Tables, as_of: datetime, segment_floors: Mapping[str, int] = SEGMENT_FLOORS
+) -> DataFrame:
     """Customers with their country, order metrics, segment and engagement."""
     countries = tables("country_codes").selectExpr(
         "country_code", "country_name", "region AS country_region", "currency_code AS country_currency"
@@ -58,11 +60,13 @@ def customers_with_metrics(
         0, ["total_orders", "completed_orders", "cancelled_orders", "lifetime_value"]
     )
     engaged_since = {label: midnight(as_of) - timedelta(days=days) for label, days in ENGAGEMENT_DAYS.items()}
+    below_floors = F.expr("if(lifetime_value > 0, 'New', 'Prospect')")
+    not_engaged = F.expr("if(total_orders > 0, 'Churned', 'Never Ordered')")
     return measured.withColumns(
         {
             "customer_lifespan_days": boundaries_between("first_order_at", "last_order_at", "day"),
-            "customer_segment": tier("lifetime_value", segment_floors, F.expr("if(lifetime_value > 0, 'New', 'Prospect')")),
-            "engagement_status": tier("last_order_at", engaged_since, F.expr("if(total_orders > 0, 'Churned', 'Never Ordered')")),
+            "customer_segment": tier("lifetime_value", segment_floors, below_floors),
+            "engagement_status": tier("last_order_at", engaged_since, not_engaged),
             "is_high_value": F.col("lifetime_value") >= HIGH_VALUE_FLOOR,
             "is_first_order_same_day": flag("date(customer_since) = date(first_order_at)"),
         }
@@ -167,4 +171,8 @@ def _sales(tables: Tables) -> DataFrame:
         F.expr("max(ordered_at) AS last_sold_at"),
     )
     buyers = tables("stg_orders").groupBy("product_id").agg(F.expr("count(DISTINCT customer_id) AS unique_customers"))
-    return sales.join(buyers, "product_id").withColumn("avg_order_value", F.try_divide("total_revenue", "totals")).drop("totals")
+    return (
+        sales.join(buyers, "product_id")
+        .withColumn("avg_order_value", F.try_divide("total_revenue", "totals"))
+        .drop("totals")
+    )

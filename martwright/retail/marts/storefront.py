@@ -14,7 +14,8 @@ def completed_order_revenue(
     spark: SparkSession, source_dir: str, target: Target = None, exclude_test_orders: bool = True
 ) -> DataFrame:
     """Publish the revenue after discount of each storefront order whose newest version is completed."""
-    orders = current_shop_orders(raw_source(spark, source_dir), "customer_id", "status", "is_test", "total_price", "discount_amount")
+    source = raw_source(spark, source_dir)
+    orders = current_shop_orders(source, "customer_id", "status", "is_test", "total_price", "discount_amount")
     completed = orders.where("status = 'completed'")
     if exclude_test_orders:
         completed = completed.where("is_test IS NOT TRUE")

@@ -31,7 +31,9 @@ CONTROL_COLUMNS = {
 }
 
 
-def warehouse_build(spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END) -> DataFrame:
+def warehouse_build(
+    spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END
+) -> DataFrame:
     """Load the lookups, publish the staging views and the marts, and test every layer.
 
     Returns control totals per model, measured on what was stored. Failed tests only warn: their

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.quality.suite import Check, run_checks
+from martwright.quality.suite import run_checks
 from martwright.retail.audits.declared import MART_TESTS
 from martwright.retail.marts.contracts import DIM_CUSTOMERS
 from martwright.retail.marts.core import publish_mart
@@ -38,27 +39,28 @@ def ci_preview_build(
     """
     source, warehouse = raw_source(spark, source_dir), open_warehouse(spark, target)
     production = warehouse_tables(source, warehouse)
-    publish_inputs(source, warehouse, [name for name in PARENTS if not warehouse.table(layer_of(name), name).exists()])
+    missing = [name for name in (*PARENTS, MODEL) if not warehouse.table(layer_of(name), name).exists()]
+    publish_inputs(source, warehouse, [name for name in PARENTS if name in missing])
+    if MODEL in missing:
+        publish_mart(MODEL, production, warehouse.schema("marts"), as_of)
 
+    audit = warehouse.schema("audit")
     with warehouse.temporary_schema("preview") as preview:
-        builds = [lambda: DIM_CUSTOMERS.publish(customer_dimension(production, as_of, segment_floors), preview.table(MODEL))]
-        if not warehouse.table("marts", MODEL).exists():
-            builds.append(lambda: publish_mart(MODEL, production, warehouse.schema("marts"), as_of))
-        concurrently(spark, builds)
-
-        checks = [Check(test.name, MODEL, test.rule, severity="warn") for test in MART_TESTS if test.table == MODEL]
-        verdicts, movements = (warehouse.table("audit", name) for name in ("preview_test_results", "preview_movements"))
-        concurrently(
-            spark,
-            [
-                lambda: verdicts.replace(run_checks(spark, checks, preview.read)),
-                lambda: movements.replace(_segment_movements(production(MODEL), preview.read(MODEL))),
-            ],
-        )
-    return movements.read()
+        DIM_CUSTOMERS.publish(customer_dimension(production, as_of, segment_floors), preview.table(MODEL))
+        checks = [test.as_check() for test in MART_TESTS if test.table == MODEL]
+        reports = {
+            "preview_test_results": run_checks(spark, checks, preview.read),
+            "preview_movements": _segment_movements(production(MODEL), preview.read(MODEL)),
+        }
+        concurrently(spark, [partial(audit.table(name).replace, rows) for name, rows in reports.items()])
+    return audit.read("preview_movements")
 
 
 def _segment_movements(production: DataFrame, preview: DataFrame) -> DataFrame:
     before = production.selectExpr("customer_id", "customer_segment AS production_segment").distinct()
     after = preview.selectExpr("customer_id", "customer_segment AS preview_segment").distinct()
-    return before.join(after, "customer_id").groupBy("production_segment", "preview_segment").agg(F.expr("count(*) AS customers"))
+    return (
+        before.join(after, "customer_id")
+        .groupBy("production_segment", "preview_segment")
+        .agg(F.expr("count(*) AS customers"))
+    )

@@ -20,6 +20,5 @@ def load_seeds(spark: SparkSession, seed_dir: str, target: Target = None, names:
     """Replace each seed table with ``<name>.csv``, read with its declared types, and report the rows loaded."""
     schema = open_warehouse(spark, target).schema("seeds")
     loads = [partial(load_seed, f"{seed_dir}/{name}.csv", schema.table(name), COLUMNS[name]) for name in names]
-    return union_all(
-        table.read().selectExpr(f"'{table.name}' AS seed", "count(*) AS row_count") for table in concurrently(spark, loads)
-    )
+    loaded = concurrently(spark, loads)
+    return union_all(table.read().selectExpr(f"'{table.name}' AS seed", "count(*) AS row_count") for table in loaded)

@@ -49,7 +49,8 @@ def current_shop_orders(source: Source, *columns: str) -> DataFrame:
 def current_catalog(source: Source) -> DataFrame:
     """Each product's name and category as of its latest price change."""
     changes = source.read("catalog_prices").drop("price", "unit_cost")
-    return newest_per_key(changes, "product_id", ["price_updated_at", "loaded_at"]).drop("price_updated_at", "loaded_at")
+    times = ["price_updated_at", "loaded_at"]
+    return newest_per_key(changes, "product_id", times).drop(*times)
 
 
 def order_metrics(orders: DataFrame) -> DataFrame:
@@ -97,7 +98,8 @@ def active_customer_orders(
     orders = ORDERS.read(source).where(F.col("ordered_at") >= instant(start))
     customers = CUSTOMERS.read(source).where("is_active").selectExpr("customer_id", "full_name AS customer_name")
     recent = is_recent("ordered_at", timedelta(hours=24), as_of).alias("is_recent")
-    return orders.join(customers, "customer_id").select("order_id", "customer_id", "customer_name", "ordered_at", recent)
+    theirs = orders.join(customers, "customer_id")
+    return theirs.select("order_id", "customer_id", "customer_name", "ordered_at", recent)
 
 
 def order_line_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,11 +113,14 @@ def order_line_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def deduplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The oldest account of each e-mail address. Accounts without a usable address stand for themselves."""
-    email = clean_email("email")
-    accounts = raw_source(spark, source_dir).read("raw_customers").where("customer_id IS NOT NULL")
-    accounts = accounts.selectExpr(
-        "customer_id", f"if({looks_like_email('email')}, {email}, NULL) AS email", "first_name", "last_name", "created_at"
-    ).withColumn("own_group", F.expr("if(email IS NULL, customer_id, NULL)"))
+    usable_email = f"if({looks_like_email('email')}, {clean_email('email')}, NULL)"
+    accounts = (
+        raw_source(spark, source_dir)
+        .read("raw_customers")
+        .where("customer_id IS NOT NULL")
+        .selectExpr("customer_id", f"{usable_email} AS email", "first_name", "last_name", "created_at")
+        .withColumn("own_group", F.expr("if(email IS NULL, customer_id, NULL)"))
+    )
     oldest_first = ["created_at", "customer_id", "first_name", "last_name"]
     return first_per_key(accounts, ["email", "own_group"], oldest_first, count_as="source_rows").drop("own_group")
 

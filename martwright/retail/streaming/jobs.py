@@ -39,14 +39,18 @@ HOURLY_MEASURES = {
 }
 
 
-def append_events(spark: SparkSession, landing_dir: str, target: Target = None, files_per_batch: int | None = None) -> DataFrame:
+def append_events(
+    spark: SparkSession, landing_dir: str, target: Target = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Append arriving events to a table by day. Every file is taken exactly once, and late rows are kept."""
     events = Arrivals(spark, landing_dir, COLUMNS["raw_events"], files_per_batch).read()
     table = open_warehouse(spark, target).table("live", "events")
     return _catch_up(events, IntoTable(Incremental(Append(), layout=BY_DAY), table), table)
 
 
-def merge_orders(spark: SparkSession, landing_dir: str, target: Target = None, files_per_batch: int | None = None) -> DataFrame:
+def merge_orders(
+    spark: SparkSession, landing_dir: str, target: Target = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Keep the newest state of each storefront order, in whatever order its changes arrive."""
     columns = ("id", "customer_id", "email", "status", "total_price", "updated_at", "loaded_at")
     changes = Arrivals(spark, landing_dir, COLUMNS["shop_orders"], files_per_batch).read().where("id IS NOT NULL")
@@ -73,9 +77,12 @@ def ingest_payments(
     payments = Arrivals(spark, landing_dir, COLUMNS["raw_payments"], files_per_batch).read()
     schema = open_warehouse(spark, target).schema("live")
     accepted, quarantine = schema.table("payments"), schema.table("quarantined_payments")
-    loader = CheckedIngest("payment_id", PAYMENT_RULES, accepted, quarantine, BY_LOAD_MONTH, raw_source(spark, source_dir).read)
+    raw_tables = raw_source(spark, source_dir).read
+    loader = CheckedIngest("payment_id", PAYMENT_RULES, accepted, quarantine, BY_LOAD_MONTH, raw_tables)
+    _catch_up(payments, loader, accepted)
+
     columns = ("payment_id", "order_id", "amount", "payment_status")
-    clean = _catch_up(payments, loader, accepted).selectExpr(*columns, "'accepted' AS destination", "string(NULL) AS reason")
+    clean = accepted.read().selectExpr(*columns, "'accepted' AS destination", "string(NULL) AS reason")
     return clean.unionByName(quarantine.read().selectExpr(*columns, "'quarantine' AS destination", "reason"))
 
 
@@ -83,7 +90,8 @@ def count_hourly_events(
     spark: SparkSession, landing_dir: str, target: Target = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep event counts per hour and type, with how many came over an hour late. Exact copies count once."""
-    events = Arrivals(spark, landing_dir, COLUMNS["raw_events"], files_per_batch).read().where("event_timestamp IS NOT NULL")
+    events = Arrivals(spark, landing_dir, COLUMNS["raw_events"], files_per_batch).read()
+    timed = events.where("event_timestamp IS NOT NULL").select("event_id", "loaded_at", "event_timestamp", "event_type")
     schema = open_warehouse(spark, target).schema("live")
     loader = RunningSummary(
         keys=("event_id", "loaded_at"),
@@ -93,7 +101,7 @@ def count_hourly_events(
         ledger_layout=BY_LOAD_MONTH,
         summary=schema.table("hourly_events"),
     )
-    return _catch_up(events.select("event_id", "loaded_at", "event_timestamp", "event_type"), loader, loader.summary)
+    return _catch_up(timed, loader, loader.summary)
 
 
 def _catch_up(stream: DataFrame, load: BatchLoader, table: Table) -> DataFrame:

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from martwright.frames import union_all
 from martwright.functions.dates import date_of
+from martwright.functions.logic import any_of
 from martwright.functions.numbers import sum_or_zero
 from martwright.functions.text import clean_code
 from martwright.operators.hot_keys import HotKeys
+from martwright.operators.joins import splittable
 from martwright.retail.raw import raw_source
 from martwright.session import concurrently, shuffle_partitions
 from martwright.sources.layout import Layout
 from martwright.sources.maintenance import read_lookup
+from martwright.sources.tables import Table
 from martwright.sources.warehouse import Target, open_warehouse
 
 ORDER_LAYOUTS = {
@@ -33,7 +36,8 @@ def write_clustered(spark: SparkSession, source_dir: str, target: Target = None)
     schema = open_warehouse(spark, target).schema("archive")
 
     def store(name: str) -> DataFrame:
-        return schema.table(f"orders_{name}").replace(orders, ORDER_LAYOUTS[name]).read().withColumn("layout", F.lit(name))
+        table = schema.table(f"orders_{name}").replace(orders, ORDER_LAYOUTS[name])
+        return table.read().withColumn("layout", F.lit(name))
 
     stored = union_all(concurrently(spark, [partial(store, name) for name in ORDER_LAYOUTS]))
     return stored.groupBy("layout", "order_date").agg(
@@ -43,34 +47,51 @@ def write_clustered(spark: SparkSession, source_dir: str, target: Target = None)
     )
 
 
-def write_distributed(spark: SparkSession, source_dir: str, target: Target = None, buckets: int | None = None) -> DataFrame:
+def write_distributed(
+    spark: SparkSession, source_dir: str, target: Target = None, buckets: int | None = None
+) -> DataFrame:
     """Store orders and customers in the same buckets by customer, and report sales per country from them.
 
     A bucket is read by one task, so customers that dominate either table go to a partition of their
     own. The others are joined bucket by bucket without a shuffle; those few are reduced in parallel.
     """
     source, schema = raw_source(spark, source_dir), open_warehouse(spark, target).schema("archive")
-    large = {"orders_by_customer": source.read("raw_orders"), "customers_by_customer": source.read("raw_customers")}
-    in_orders, in_customers = concurrently(spark, [partial(HotKeys.find, rows, "customer_id") for rows in large.values()])
-    volume = F.when(in_orders.is_hot | in_customers.is_hot, "heavy").otherwise("usual")
-    layout = Layout("volume", distribution="key", bucket_by=("customer_id",), buckets=buckets or shuffle_partitions(spark))
-
-    writes = [partial(schema.table(name).replace, rows.withColumn("volume", volume), layout) for name, rows in large.items()]
-    writes.append(partial(schema.table("country_codes").replace, source.read("country_codes"), Layout(distribution="all")))
-    orders, customers, countries = concurrently(spark, writes)
-
-    usual = [table.read().where("volume = 'usual'") for table in (orders, customers)]
-    # Under a computed key Spark no longer reads bucket by bucket, but splits the files over tasks.
-    unbucketed = F.greatest("customer_id", "customer_id")
-    heavy = [table.read().where("volume = 'heavy'").withColumn("customer_id", unbucketed) for table in (orders, customers)]
-    pairs = _order_pairs(*usual).unionByName(_order_pairs(*heavy))
-    return pairs.join(read_lookup(countries), "country_code", "left").groupBy("country_name").agg(
-        F.expr("sum(orders * accounts) AS order_rows"),
-        F.expr("count(DISTINCT customer_id) AS customers"),
-        sum_or_zero(F.expr("cents * accounts")).alias("total_cents"),
+    large = [source.read("raw_orders"), source.read("raw_customers")]
+    hot = concurrently(spark, [partial(HotKeys.find, rows, "customer_id") for rows in large])
+    volume = F.when(any_of(keys.is_hot for keys in hot), "heavy").otherwise("usual")
+    order_rows, customer_rows = (rows.withColumn("volume", volume) for rows in large)
+    buckets = buckets or shuffle_partitions(spark)
+    by_customer = Layout(partition_by="volume", distribution="key", bucket_by=("customer_id",), buckets=buckets)
+    orders, customers, countries = concurrently(
+        spark,
+        [
+            lambda: schema.table("orders_by_customer").replace(order_rows, by_customer),
+            lambda: schema.table("customers").replace(customer_rows, by_customer),
+            lambda: schema.table("country_codes").replace(source.read("country_codes"), Layout(distribution="all")),
+        ],
+    )
+
+    pairs = union_all(_order_pairs(read(orders), read(customers)) for read in (_usual_rows, _heavy_rows))
+    return (
+        pairs.join(read_lookup(countries), "country_code", "left")
+        .groupBy("country_name")
+        .agg(
+            F.expr("sum(orders * accounts) AS order_rows"),
+            F.expr("count(DISTINCT customer_id) AS customers"),
+            sum_or_zero(F.expr("cents * accounts")).alias("total_cents"),
+        )
     )
 
 
+def _usual_rows(table: Table) -> DataFrame:
+    return table.read().where("volume = 'usual'")
+
+
+def _heavy_rows(table: Table) -> DataFrame:
+    """With the bucketing hidden, Spark splits these rows' files over tasks instead of reading bucket by bucket."""
+    return splittable(table.read().where("volume = 'heavy'"), "customer_id")
+
+
 def _order_pairs(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer and country, the order rows and account rows, whose product is the number of pairs."""
     ordered = orders.groupBy("customer_id").agg(F.expr("count(*) AS orders"), F.expr("sum(order_total_cents) AS cents"))

@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 from martwright.frames import literal_rows, materialized, union_all
 from martwright.functions.dates import instant
 from martwright.functions.numbers import sum_or_zero
+from martwright.operators.joins import null_safe_join
 from martwright.plans.incremental import Incremental
 from martwright.plans.strategies import Append
 from martwright.retail.raw import DECEMBER_LOADS, YEAR_END, raw_source, seen_by_runs
 from martwright.retail.staging.views import ORDERS
 from martwright.session import concurrently
 from martwright.sources import maintenance
+from martwright.sources.ddl import LOAD
 from martwright.sources.layout import PLAIN, Layout
-from martwright.sources.tables import LOAD, Table
+from martwright.sources.tables import Table
 from martwright.sources.warehouse import Target, open_warehouse
 
 ORDERS_BY_QUARTER = Layout(partition_by="order_quarter", date_field="ordered_at", granularity="quarter")
@@ -38,7 +40,8 @@ def swap_tables(
 
     Returns monthly totals of the ``live`` and the ``previous`` table, read by name after the swap.
     """
-    payments, schema = raw_source(spark, source_dir).read("raw_payments"), open_warehouse(spark, target).schema("working")
+    payments = raw_source(spark, source_dir).read("raw_payments")
+    schema = open_warehouse(spark, target).schema("working")
     slots = {"live": schema.table("payments"), "previous": schema.table("payments_previous")}
     first_load = payments.where(F.col("loaded_at") < instant(first_built_at))
     concurrently(
@@ -50,7 +53,9 @@ def swap_tables(
     )
     slots["live"].swap_with(slots["previous"])
     both = union_all(table.read().withColumn("slot", F.lit(slot)) for slot, table in slots.items())
-    return both.groupBy("slot", "load_month").agg(F.expr("count(*) AS row_count"), sum_or_zero("amount").alias("total_amount"))
+    return both.groupBy("slot", "load_month").agg(
+        F.expr("count(*) AS row_count"), sum_or_zero("amount").alias("total_amount")
+    )
 
 
 def backup_table(spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END) -> DataFrame:
@@ -86,8 +91,9 @@ def partition_expiry(
     events = _loaded(table, raw_source(spark, source_dir).read("raw_events"), layout)
     before = materialized(events.read().groupBy("event_date").agg(F.expr("count(*) AS rows_before")))
     maintenance.expire_partitions(events, days, as_of)
-    return before.join(events.read().groupBy(F.col("event_date").alias("kept")).count(), F.expr("event_date <=> kept"), "left").selectExpr(
-        "event_date", "count IS NULL AS expired", "rows_before", "zeroifnull(count) AS rows_after"
+    after = events.read().groupBy("event_date").agg(F.expr("count(*) AS rows_left"))
+    return null_safe_join(before, after, "event_date", "left").selectExpr(
+        "event_date", "rows_left IS NULL AS expired", "rows_before", "zeroifnull(rows_left) AS rows_after"
     )
 
 
@@ -107,7 +113,8 @@ def compact_partitions(
     after = table.read_with_load().groupBy("updated_month").agg(
         F.count_distinct(LOAD).alias("loads_after"), F.expr("count(*) AS row_count")
     )
-    return literal_rows(spark, list(loads.items()), "updated_month date, loads_before bigint").join(after, "updated_month")
+    before = literal_rows(spark, list(loads.items()), "updated_month date, loads_before bigint")
+    return before.join(after, "updated_month")
 
 
 def update_where(spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END) -> DataFrame:
@@ -123,7 +130,8 @@ def table_stats(spark: SparkSession, source_dir: str, target: Target = None) ->
     """Register the raw exports where they lie, refresh their statistics, and report rows, size and last change."""
     source, schema = raw_source(spark, source_dir), open_warehouse(spark, target).schema("raw")
     names = ("raw_customers", "raw_products", "raw_orders", "raw_payments", "raw_events")
-    return maintenance.table_statistics([schema.table(name).attach(source.location(name), source.read(name).schema) for name in names])
+    tables = [schema.table(name).attach(source.location(name), source.read(name).schema) for name in names]
+    return maintenance.table_statistics(tables)
 
 
 def _loaded(table: Table, rows: DataFrame, layout: Layout = PLAIN) -> Table:

@@ -62,6 +62,10 @@ class Layout:
     def partition_columns(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
 
+    @property
+    def bucket_order(self) -> tuple[str, ...]:
+        return self.cluster_by or self.bucket_by
+
     def derive(self, df: DataFrame) -> DataFrame:
         """Add or recompute the partition column where it is derived from a time."""
         if not self.date_field:

@@ -20,7 +20,8 @@ from martwright.functions.names import as_expression, quoted, sql_text
 from martwright.operators.merge import update_rows
 from martwright.session import concurrently
 from martwright.sources import files
-from martwright.sources.tables import Partition, Table
+from martwright.sources.ddl import Partition
+from martwright.sources.tables import Table
 from martwright.sources.warehouse import Schema
 
 BYTES_PER_MB = 1024 * 1024
@@ -130,9 +131,8 @@ def unused_folders(schema: Schema) -> list[str]:
     They are safe to delete once running readers and writers have finished. The library only
     lists them; deleting is left to the storage's lifecycle rules or to an operator.
     """
-    in_use = {
-        level for table in stored_tables(schema) for file in table.read().inputFiles() for level in unquote(file).split("/")
-    }
+    live_files = (unquote(file) for table in stored_tables(schema) for file in table.read().inputFiles())
+    in_use = {folder for file in live_files for folder in file.split("/")[:-1]}
     return [
         f"{schema.location}/{table_folder}/{write}"
         for table_folder in files.list_names(schema.spark, schema.location)

@@ -13,38 +13,22 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from typing import TYPE_CHECKING, NamedTuple
-from urllib.parse import unquote
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from martwright.functions.names import quoted, quoted_list, sql_text
-from martwright.sources import files
+from martwright.functions.names import quoted, sql_text
+from martwright.sources import ddl, files
+from martwright.sources.ddl import LOAD, Partition, Properties
 from martwright.sources.layout import PLAIN, Layout
 
 if TYPE_CHECKING:
     from martwright.sources.warehouse import Schema
 
-# Each load of a partitioned table gets partitions of its own, so late rows never rewrite an old day.
-LOAD = "_load"
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PROPERTY_PREFIX = "martwright."
 _PARKED = "__parked"
-_PATCH_SCRIPT = "_patch.json"
-
-type Properties = Mapping[str, object]
-
-
-class Partition(NamedTuple):
-    """The rows that one load wrote for one value of the partition column."""
-
-    value: str | None
-    load: int
 
 
 @dataclass(frozen=True)
@@ -63,7 +47,7 @@ class Draft:
         if not self.layout.partition_by:
             return {None: self.folder.path}
         names = [name for name in files.list_names(self.folder.spark, self.folder.path) if "=" in name]
-        return {_partition_value(name): f"{self.folder.path}/{name}" for name in names}
+        return {ddl.partition_value(name): f"{self.folder.path}/{name}" for name in names}
 
 
 class Table:
@@ -74,49 +58,48 @@ class Table:
         self.spark = schema.spark
         self.name = name.lower()
         self.sql_name = schema.sql_name(self.name)
-        self.folder = f"{schema.location}/{self.name}"
-        self._warehouse = schema.warehouse
+        self._lock = schema.warehouse.lock
         self._last_seen: dict[str, str] = {}
 
     def exists(self) -> bool:
-        with self._warehouse.lock:
+        with self._lock:
             return self.spark.catalog.tableExists(self.sql_name) or self._unpark()
 
     def properties(self) -> dict[str, str]:
         """The notes that were published together with the rows, such as the last run applied."""
-        with self._warehouse.lock:
+        with self._lock:
             if not self.exists():
                 return {}
-            stored = self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect()
-            notes = {key.removeprefix(_PROPERTY_PREFIX): value for key, value in stored if _PROPERTY_PREFIX in key}
-            if unfinished := notes.get("pending"):
-                self._execute(*json.loads(files.read_text(self.spark, unfinished)))
+            stored = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect())
+            own_keys = [key for key in stored if key.startswith(ddl.PROPERTY_PREFIX)]
+            notes = {key.removeprefix(ddl.PROPERTY_PREFIX): stored[key] for key in own_keys}
+            if unfinished_patch := notes.get("pending"):
+                self._execute(*json.loads(files.read_text(self.spark, unfinished_patch)))
                 return self.properties()
             self._last_seen = notes
             return notes
 
     def layout(self) -> Layout:
-        return Layout.from_json((self._last_seen or self.properties()).get("layout", "{}"))
+        return Layout.from_json(self._settled_properties().get("layout", "{}"))
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of the table, or of some of its partitions."""
         rows = self.read_with_load()
         if partitions is not None:
-            rows = rows.where(_partition_filter(self.layout(), partitions))
+            rows = rows.where(ddl.partition_filter(self.layout(), partitions))
         return rows.drop(LOAD)
 
     def read_with_load(self) -> DataFrame:
         """The rows together with the load column that ``partitions_of`` needs."""
-        with self._warehouse.lock:
-            if not self._last_seen:
-                self.properties()
+        with self._lock:
+            self._settled_properties()
             return self.spark.table(self.sql_name)
 
     def partitions(self) -> list[Partition]:
         """All partitions, from the catalog alone."""
         by_value = self.layout().partition_by is not None
         listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()
-        values = [[_partition_value(level) for level in row.partition.split("/")] for row in listed]
+        values = [[ddl.partition_value(level) for level in row.partition.split("/")] for row in listed]
         return [Partition(levels[0] if by_value else None, int(levels[-1])) for levels in values]
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
@@ -127,7 +110,7 @@ class Table:
 
     def draft(self, rows: DataFrame, layout: Layout = PLAIN) -> Draft:
         """Write rows aside, without changing what readers of the table see."""
-        folder = files.NewFolder(self.spark, self.folder)
+        folder = self._new_folder()
         rows = layout.arrange(rows)
         writer = rows.write.format("parquet").option("path", folder.path)
         if layout.partition_by:
@@ -135,16 +118,19 @@ class Table:
         if layout.bucket_by:
             # Spark writes bucketed files only through a catalog table.
             carrier = self.schema.sql_name(f"{self.name}__{folder.name}")
-            writer.bucketBy(layout.buckets, *layout.bucket_by).sortBy(*_bucket_order(layout)).saveAsTable(carrier)
-            self.spark.sql(f"DROP TABLE {carrier}")
+            writer.bucketBy(layout.buckets, *layout.bucket_by).sortBy(*layout.bucket_order).saveAsTable(carrier)
+            self.spark.sql(ddl.drop_if_exists(carrier))
         else:
             writer.save()
         return Draft(folder, rows.schema, layout)
 
     def publish(self, draft: Draft, description: str | None = None, properties: Properties | None = None) -> None:
-        """Make a draft the whole content of the table."""
+        """Make a draft the whole content of the table. Its description and properties stay unless given anew."""
+        notes = dict(properties or {})
+        if description is not None:
+            notes["description"] = description
         folders = draft.partition_folders() if draft.layout.takes_loads else {}
-        self._point_at(draft.folder.path, draft.columns, draft.layout, folders, description, properties)
+        self._point_at(draft.folder.path, folders, draft.columns, draft.layout, notes)
 
     def replace(
         self,
@@ -153,16 +139,13 @@ class Table:
         description: str | None = None,
         properties: Properties | None = None,
     ) -> Table:
-        """Rebuild the table. ``rows`` may be computed from the table itself.
-
-        The description and earlier properties stay unless new ones are given.
-        """
+        """Rebuild the table. ``rows`` may be computed from the table itself."""
         self.publish(self.draft(rows, layout), description, properties)
         return self
 
     def attach(self, location: str, columns: StructType) -> Table:
         """Make existing Parquet files the content of the table, without copying them."""
-        self._point_at(files.qualified(self.spark, location), columns, PLAIN, {}, None, None)
+        self._point_at(files.qualified(self.spark, location), {}, columns, PLAIN, {})
         return self
 
     def patch(
@@ -177,23 +160,24 @@ class Table:
         if not layout.takes_loads:
             raise ValueError(f"{self.sql_name} is missing, or neither partitioned nor appendable.")
         draft = self.draft(add, layout) if isinstance(add, DataFrame) else add
-        folders = draft.partition_folders() if draft else {}
-        script = f"{(draft.folder if draft else files.NewFolder(self.spark, self.folder)).path}/{_PATCH_SCRIPT}"
-        with self._warehouse.lock:
+        folder, added = (draft.folder, draft.partition_folders()) if draft else (self._new_folder(), {})
+        script = f"{folder.path}/_patch.json"
+        with self._lock:
             load = int(self.properties()["load"]) + 1
-            dropped = ", ".join(_partition_spec(layout, partition) for partition in drop)
-            statements = [f"ALTER TABLE {self.sql_name} DROP IF EXISTS {dropped}"] if dropped else []
-            statements += _add_partitions(self.sql_name, layout, folders, load)
-            statements.append(self._set_properties({**(properties or {}), "load": load, "pending": ""}))
+            statements = [
+                *ddl.drop_partitions(self.sql_name, layout, drop),
+                *ddl.add_partitions(self.sql_name, layout, added, load),
+                ddl.set_properties(self.sql_name, {**(properties or {}), "load": load, "pending": ""}),
+            ]
             files.write_new_text(self.spark, script, json.dumps(statements))
-            self._execute(self._set_properties({"pending": script}), *statements)
+            self._execute(ddl.set_properties(self.sql_name, {"pending": script}), *statements)
 
     def overwrite_partitions(self, rows: DataFrame, layout: Layout, properties: Properties | None = None) -> None:
         """Replace the partitions in which ``rows`` has rows, creating the table if it is missing."""
         if not layout.partition_by:
             raise ValueError("Overwriting partitions needs a layout with partition_by.")
         draft = self.draft(rows, layout)
-        with self._warehouse.lock:
+        with self._lock:
             if self.exists():
                 written = draft.partition_folders()
                 self.patch(draft, [old for old in self.partitions() if old.value in written], properties)
@@ -202,148 +186,84 @@ class Table:
 
     def add_columns(self, columns: StructType) -> None:
         """Add columns without rewriting any file; stored rows read them as null."""
-        self._execute(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({_column_list(columns)})")
+        self._execute(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({ddl.column_list(columns)})")
 
     def swap_with(self, other: Table) -> None:
         """Exchange the names of two tables of one schema. No data moves, and a stop loses neither."""
         if other.schema.name != self.schema.name or other.name == self.name:
             raise ValueError("Only two different tables of one schema can be swapped.")
         parked = self.schema.sql_name(f"{self.name}{_PARKED}__{other.name}")
-        with self._warehouse.lock:
-            if not (self.properties() or self.exists()) or not (other.properties() or other.exists()):
-                raise LookupError(f"Both {self.sql_name} and {other.sql_name} must exist.")
+        with self._lock:
+            for table in (self, other):
+                if not table.exists():
+                    raise LookupError(f"{table.sql_name} does not exist.")
+                # An unfinished patch names its table, so it must end before that name moves.
+                table.properties()
             other._last_seen = {}
             self._execute(
-                _rename(self.sql_name, parked), _rename(other.sql_name, self.sql_name), _rename(parked, other.sql_name)
+                ddl.rename(self.sql_name, parked),
+                ddl.rename(other.sql_name, self.sql_name),
+                ddl.rename(parked, other.sql_name),
             )
 
     def drop(self) -> None:
         """Remove the table from the catalog. Its files stay."""
         if self.exists():
             parked = self.schema.sql_name(self.name + _PARKED)
-            self._execute(f"DROP TABLE IF EXISTS {parked}", f"DROP TABLE {self.sql_name}")
+            self._execute(ddl.drop_if_exists(parked), ddl.drop_if_exists(self.sql_name))
 
     def _point_at(
-        self,
-        location: str,
-        columns: StructType,
-        layout: Layout,
-        folders: Mapping[str | None, str],
-        description: str | None,
-        properties: Properties | None,
+        self, location: str, folders: Mapping[str | None, str], columns: StructType, layout: Layout, notes: Properties
     ) -> None:
-        with self._warehouse.lock:
+        """Use a single, atomic statement where one will do; otherwise prepare the table under another name."""
+        with self._lock:
             existed = self.exists()
             before = self.properties() if existed else {}
-            notes = before | {key: str(value) for key, value in (properties or {}).items()}
-            if description is not None:
-                notes["description"] = description
+            after = before | {key: str(value) for key, value in notes.items()}
+            load = int(after.get("load", 0)) + 1
             if layout.takes_loads:
-                notes["load"] = str(int(before.get("load", 0)) + 1)
-            definition = _definition(columns, layout, notes.get("description", ""))
-            notes |= {"layout": layout.to_json(), "definition": hashlib.sha256(definition.encode()).hexdigest()}
-            definition += f" LOCATION {sql_text(location)} TBLPROPERTIES {_property_list(notes)}"
+                after["load"] = str(load)
+            shape = ddl.table_definition(columns, layout, after.get("description", ""))
+            after |= {"layout": layout.to_json(), "shape": hashlib.sha256(shape.encode()).hexdigest()}
+            definition = f"{shape} LOCATION {sql_text(location)} TBLPROPERTIES {ddl.property_list(after)}"
 
-            if notes == before:
+            if after == before and self.read().columns == columns.names:
                 self._execute(f"ALTER TABLE {self.sql_name} SET LOCATION {sql_text(location)}")
             elif not existed and not folders:
                 self._execute(f"CREATE TABLE {self.sql_name} {definition}")
             else:
                 staged = self.schema.sql_name(f"{self.name}__staged")
                 self._execute(
-                    f"DROP TABLE IF EXISTS {staged}",
+                    ddl.drop_if_exists(staged),
                     f"CREATE TABLE {staged} {definition}",
-                    *_add_partitions(staged, layout, folders, int(notes.get("load", 0))),
-                    *(self._give_way_to(staged) if existed else [_rename(staged, self.sql_name)]),
+                    *ddl.add_partitions(staged, layout, folders, load),
+                    *(self._give_way_to(staged) if existed else [ddl.rename(staged, self.sql_name)]),
                 )
 
     def _give_way_to(self, successor: str) -> list[str]:
         parked = self.schema.sql_name(self.name + _PARKED)
-        drop_parked = f"DROP TABLE IF EXISTS {parked}"
-        return [drop_parked, _rename(self.sql_name, parked), _rename(successor, self.sql_name), drop_parked]
+        return [
+            ddl.drop_if_exists(parked),
+            ddl.rename(self.sql_name, parked),
+            ddl.rename(successor, self.sql_name),
+            ddl.drop_if_exists(parked),
+        ]
 
     def _unpark(self) -> bool:
         """Give this name to the table that a stopped rebuild or swap left under a parking name."""
         parked = self.schema.names(f"{self.name}{_PARKED}*|*{_PARKED}__{self.name}")
         if parked:
             # A swap's parking name is longer than that of a leftover from an earlier rebuild.
-            self._execute(_rename(self.schema.sql_name(max(parked, key=len)), self.sql_name))
+            self._execute(ddl.rename(self.schema.sql_name(max(parked, key=len)), self.sql_name))
         return bool(parked)
 
-    def _execute(self, *statements: str) -> None:
-        self._last_seen = {}
-        self._warehouse.execute(*statements)
-
-    def _set_properties(self, properties: Properties) -> str:
-        return f"ALTER TABLE {self.sql_name} SET TBLPROPERTIES {_property_list(properties)}"
-
-
-def _rename(old: str, new: str) -> str:
-    return f"ALTER TABLE {old} RENAME TO {new}"
-
-
-def _column_list(columns: StructType) -> str:
-    """Names and descriptions go in as string literals, because they may come from the data."""
-    declared = []
-    for field in columns:
-        kind = field.dataType.simpleString()
-        if "struct" in kind:
-            kind = StructType([StructField("_", field.dataType)]).toDDL().removeprefix("_ ")
-        comment = f" COMMENT {sql_text(field.metadata['comment'])}" if "comment" in field.metadata else ""
-        declared.append(f"IDENTIFIER({sql_text(quoted(field.name))}) {kind}{comment}")
-    return ", ".join(declared)
+    def _settled_properties(self) -> dict[str, str]:
+        """The properties once any unfinished change is settled, asking the catalog only after a change."""
+        return self._last_seen or self.properties()
 
+    def _new_folder(self) -> files.NewFolder:
+        return files.NewFolder(self.spark, f"{self.schema.location}/{self.name}")
 
-def _property_list(properties: Properties) -> str:
-    pairs = (f"{sql_text(_PROPERTY_PREFIX + key)} = {sql_text(str(value))}" for key, value in properties.items())
-    return f"({', '.join(pairs)})"
-
-
-def _bucket_order(layout: Layout) -> tuple[str, ...]:
-    return layout.cluster_by or layout.bucket_by
-
-
-def _definition(columns: StructType, layout: Layout, description: str) -> str:
-    load_column = f", {LOAD} bigint" if layout.takes_loads else ""
-    clauses = [f"({_column_list(columns)}{load_column}) USING parquet"]
-    if layout.takes_loads:
-        clauses.append(f"PARTITIONED BY ({quoted_list([*layout.partition_columns, LOAD])})")
-    if layout.bucket_by:
-        clauses.append(f"CLUSTERED BY ({quoted_list(layout.bucket_by)})")
-        clauses.append(f"SORTED BY ({quoted_list(_bucket_order(layout))}) INTO {layout.buckets} BUCKETS")
-    if description:
-        clauses.append(f"COMMENT {sql_text(description)}")
-    return " ".join(clauses)
-
-
-def _partition_value(folder_name: str) -> str | None:
-    value = unquote(folder_name.partition("=")[2])
-    return None if value == _NULL_PARTITION else value
-
-
-def _partition_spec(layout: Layout, partition: Partition) -> str:
-    by_value = f"{quoted(layout.partition_by)} = {sql_text(partition.value)}, " if layout.partition_by else ""
-    return f"PARTITION ({by_value}{LOAD} = {partition.load})"
-
-
-def _add_partitions(table: str, layout: Layout, folders: Mapping[str | None, str], load: int) -> list[str]:
-    added = [
-        f"{_partition_spec(layout, Partition(value, load))} LOCATION {sql_text(folder)}"
-        for value, folder in folders.items()
-    ]
-    return [f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(added)}"] if added else []
-
-
-def _partition_filter(layout: Layout, partitions: Iterable[Partition]) -> str:
-    values_by_load = defaultdict(list)
-    for partition in partitions:
-        values_by_load[partition.load].append(partition.value)
-    alternatives = []
-    for load, values in values_by_load.items():
-        condition = f"{LOAD} = {load}"
-        if layout.partition_by:
-            column = quoted(layout.partition_by)
-            or_null = f" OR {column} IS NULL" if None in values else ""
-            condition += f" AND ({column} IN ({', '.join(map(sql_text, values))}){or_null})"
-        alternatives.append(f"({condition})")
-    return " OR ".join(alternatives) or "false"
+    def _execute(self, *statements: str) -> None:
+        self._last_seen = {}
+        self.schema.warehouse.execute(*statements)

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from martwright.frames import cached, union_all
 from martwright.functions.logic import first_match
 from martwright.functions.names import Names, as_list, quoted
-from martwright.operators.joins import rows_without_key_in
 from martwright.plans.incremental import Incremental, runs_so_far
 from martwright.plans.snapshots import ChangeHistory
 from martwright.plans.strategies import Append
 from martwright.quality.rules import RowRule, Tables, no_tables, verdict_column, with_verdicts
 from martwright.session import concurrently
+from martwright.sources.ddl import LOAD
 from martwright.sources.layout import Layout
-from martwright.sources.tables import LOAD, Table
+from martwright.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -65,16 +65,10 @@ class CheckedIngest:
         reason = first_match({rule: verdict_column(index) for index, rule in enumerate(self.rules)})
         judged = with_verdicts(fresh, list(self.rules.values()), self.tables)
         with cached(judged.select(*map(quoted, fresh.columns), reason.alias("reason"))) as routed:
-            parts = {
-                self.accepted: routed.where("reason IS NULL").drop("reason"),
-                self.quarantine: routed.where("reason IS NOT NULL"),
-            }
-            drafts = concurrently(self.accepted.spark, [partial(table.draft, rows, self.layout) for table, rows in parts.items()])
-        for table, draft in zip(parts, drafts, strict=True):
-            if table.exists():
-                table.patch(add=draft)
-            else:
-                table.publish(draft)
+            clean, failing = routed.where("reason IS NULL").drop("reason"), routed.where("reason IS NOT NULL")
+            append = Incremental(Append(), layout=self.layout).run
+            writes = [partial(append, clean, self.accepted), partial(append, failing, self.quarantine)]
+            concurrently(self.accepted.spark, writes)
 
 
 @dataclass(frozen=True)
@@ -116,12 +110,14 @@ class RunningSummary:
 
 def first_deliveries(batch: DataFrame, keys: Names, layout: Layout, stores: Sequence[Table]) -> DataFrame:
     """Each key of a batch once, unless one of the tables holds it. Only the batch's own partitions are searched."""
-    batch = layout.derive(batch)
-    fresh = batch.dropDuplicates(as_list(keys))
-    if not (stores := [table for table in stores if table.exists()]):
+    keys, batch = as_list(keys), layout.derive(batch)
+    fresh = batch.dropDuplicates(keys)
+    stores = [table for table in stores if table.exists()]
+    if not stores:
         return fresh
-    if not layout.partition_by:
-        return rows_without_key_in(fresh, union_all(table.read().select(*as_list(keys)) for table in stores), keys)
-    values = {value for (value,) in batch.select(F.col(layout.partition_by).cast("string")).distinct().collect()}
-    nearby = [table.read(part for part in table.partitions() if part.value in values) for table in stores]
-    return rows_without_key_in(fresh, union_all(rows.select(*as_list(keys)) for rows in nearby), keys)
+    if layout.partition_by:
+        values = {value for (value,) in batch.select(F.col(layout.partition_by).cast("string")).distinct().collect()}
+        stored = [table.read(part for part in table.partitions() if part.value in values) for table in stores]
+    else:
+        stored = [table.read() for table in stores]
+    return fresh.join(union_all(rows.select(*keys) for rows in stored), keys, "left_anti")

@@ -27,7 +27,9 @@ NAMES += ["null", "NaN", "#1", "\\N", "😀", "～", "it's", "x" * 100, "é" * 1
 EMAILS = ["", " ", "a@b.test", " A@B.test ", "a@b.test\n", "a@@b.test", "@b.test", "a.b@c", "x@till.invalid"]
 EMAILS += ["x@.invalid", "É@b.test", "é@b.test", *(f"user{number}@post.example" for number in range(40))]
 CENTS = [0, 1, -1, -250, 99, 100, 101, 102, 4999, 5000, 10000, 20000, 50000, 1000000, 1000001]
-MONEY = ["12.50", " 25 ", "25.01", "-3.5", "0", "0.00", "99999999.99", "123456789", "1e3", "1.234", "5.", "\t7", "7\n", "٣"]
+MONEY = [
+    "12.50", " 25 ", "25.01", "-3.5", "0", "0.00", "99999999.99", "123456789", "1e3", "1.234", "5.", "\t7", "7\n", "٣"
+]
 ORDER_TIMES = _around("2023-01-01", "2024-01-01", "2024-07-03", "2024-07-05", "2024-10-01", "2024-10-03", "2024-12-02")
 ORDER_TIMES += _around("1969-12-31 23:00", "2024-03-10 02:00", "2024-11-03 01:00", "2024-12-31", "2025-01-01")
 FEED_TIMES = _around("2024-09-01", "2024-09-30", "2024-10-03", "2024-11-28", "2024-12-01", "2024-12-13", "2024-12-16")
@@ -35,7 +37,9 @@ FEED_TIMES += _around("2024-12-25", "2024-12-31 11:00")
 ISO_TIMES = ["2024-10-05T14:30:00Z", "2024-03-10T02:30:00-05:00", "2024-01-01T00:10:00+05:45", "2024-02-30T10:00:00Z"]
 ISO_TIMES += ["2024-10-05T24:00:00Z", "2024-10-05T14:30:00", "2024-10-05 14:30:00Z", "2024-10-05T14:30:00Z\n", ""]
 PROPERTIES = ["", "{}", "[]", "null", '{"page":"/a"} x', '{"page":"/a","device":{"os":', '[{"page":"/a"}]']
-PROPERTIES += ['{"page":7,"term":"7","device":{"os":"\\u00e9","screen":{"width":1.0}},"cart":{"units":"2","value_cents":-3}}']
+PROPERTIES += [
+    '{"page":7,"term":"7","device":{"os":"\\u00e9","screen":{"width":1.0}},"cart":{"units":"2","value_cents":-3}}'
+]
 PROPERTIES += ['{"Page":"/a","term":"","device":"kiosk","cart":{"units":9223372036854775808,"value_cents":9}}']
 
 LOOKUPS = {
@@ -86,35 +90,65 @@ def write_odd_tables(folder: Path, seed: int = 0, rows: int = 240) -> str:
     draw("raw_customers", rows // 5, customers)
 
     products = {"product_id": IDS[4:], "product_name": NAMES, "category": ["Toys", " toys", "", "😀", "～"]}
-    draw("raw_products", rows // 12, products | {"price_cents": CENTS, "currency_code": [" usd", "EUR"], "is_available": FLAGS})
-
-    orders = {"order_id": order_ids, "customer_id": IDS, "product_id": IDS, "quantity": [1, 1, 1, 2, 0, -1, 1001, 2**50]}
-    orders |= {"status_code": ["DLV", " dlv ", "COL", "VOI", "NEW", "ODD", "\tDLV"], "payment_method_code": ["07", "w2", "7"]}
+    draw(
+        "raw_products",
+        rows // 12,
+        products | {"price_cents": CENTS, "currency_code": [" usd", "EUR"], "is_available": FLAGS},
+    )
+
+    orders = {
+        "order_id": order_ids, "customer_id": IDS, "product_id": IDS, "quantity": [1, 1, 1, 2, 0, -1, 1001, 2**50]
+    }
+    orders |= {
+        "status_code": ["DLV", " dlv ", "COL", "VOI", "NEW", "ODD", "\tDLV"], "payment_method_code": ["07", "w2", "7"]
+    }
     orders |= {"order_total_cents": [*CENTS * 4, 10**13], "ordered_at": ORDER_TIMES}
     draw("raw_orders", rows, orders | {"shipped_at": ORDER_TIMES, "delivered_at": ORDER_TIMES})
 
     payments = {"payment_id": [f"pay_{number}" for number in range(300)], "order_id": range(1, 140)}
     payments |= {"payment_method": ["credit_card", "wallet", "bank_transfer", "Wallet"], "amount": CENTS}
-    payments |= {"currency": ["usd", "Chf", "usd ", ""], "payment_status": ["succeeded", "succeeded", "pending", "failed", "FAILED"]}
+    payments |= {
+        "currency": ["usd", "Chf", "usd ", ""],
+        "payment_status": ["succeeded", "succeeded", "pending", "failed", "FAILED"],
+    }
     payments |= {"paid_at": [*ORDER_TIMES, *[None] * 9], "loaded_at": FEED_TIMES}
     draw("raw_payments", rows, payments, "payment_id loaded_at", "payment_id")
 
     shop = {"id": [*IDS, *range(16, 60)], "customer_id": IDS, "email": EMAILS, "currency": ["usd ", "EUR"]}
-    shop |= {"status": ["completed", "cancelled", "paid", "Completed"], "subtotal_price": MONEY, "discount_amount": MONEY}
+    shop |= {
+        "status": ["completed", "cancelled", "paid", "Completed"], "subtotal_price": MONEY, "discount_amount": MONEY
+    }
     shop |= {"total_price": MONEY, "cancelled": ["true", "TRUE", "false"], "is_test": FLAGS, "created_at": ISO_TIMES}
-    draw("shop_orders", rows, shop | {"updated_at": FEED_TIMES, "loaded_at": FEED_TIMES}, "updated_at loaded_at", "id loaded_at")
-
-    events = {"event_id": order_ids, "user_id": IDS, "event_type": ["purchase", "Page View", "page_view ", "", "a.b`c,d", "null"]}
+    draw(
+        "shop_orders",
+        rows,
+        shop | {"updated_at": FEED_TIMES, "loaded_at": FEED_TIMES},
+        "updated_at loaded_at",
+        "id loaded_at",
+    )
+
+    events = {
+        "event_id": order_ids,
+        "user_id": IDS,
+        "event_type": ["purchase", "Page View", "page_view ", "", "a.b`c,d", "null"],
+    }
     events |= {"event_timestamp": FEED_TIMES, "event_properties": PROPERTIES, "loaded_at": FEED_TIMES}
     draw("raw_events", rows, events, "event_id loaded_at", "event_id loaded_at")
 
     extracts = [datetime(2024, month, 1) for month in (2, 4, 6, 8, 10)]
-    crm = {"customer_id": range(1, 40), "customer_name": NAMES[:3], "email": EMAILS, "phone": ["", "x204", "+9 (99) 12-345\n", "١٢٣٤٥6"]}
+    crm = {
+        "customer_id": range(1, 40),
+        "customer_name": NAMES[:3],
+        "email": EMAILS,
+        "phone": ["", "x204", "+9 (99) 12-345\n", "١٢٣٤٥6"],
+    }
     crm |= {"city": ["Aa", "aa"], "segment": ["trade"], "is_deleted": [False, False, True]}
     crm |= {"updated_at": [datetime(2024, month, 1) for month in range(1, 12)], "extracted_at": extracts}
     draw("crm_customers", rows * 3 // 4, crm, "customer_id updated_at extracted_at", "customer_id extracted_at")
 
-    catalog = {"product_id": IDS, "product_name": NAMES, "category_id": range(1, 45), "price": prices, "unit_cost": prices}
+    catalog = {
+        "product_id": IDS, "product_name": NAMES, "category_id": range(1, 45), "price": prices, "unit_cost": prices
+    }
     catalog |= {"price_updated_at": [*ORDER_TIMES, *_around("2023-06-15")], "loaded_at": FEED_TIMES}
     draw("catalog_prices", rows, catalog, "product_id price_updated_at loaded_at", "product_id loaded_at")
 

@@ -16,7 +16,9 @@ COLUMNS = "id int, rank int, note string"
 
 
 def test_the_newest_row_wins_whole_even_with_nulls(frame):
-    rows = frame(COLUMNS, [(1, 1, "old"), (1, 2, None), (1, None, "undated"), (2, None, "only"), (None, 1, "a"), (None, 2, "b")])
+    rows = frame(
+        COLUMNS, [(1, 1, "old"), (1, 2, None), (1, None, "undated"), (2, None, "only"), (None, 1, "a"), (None, 2, "b")]
+    )
     assert bag(newest_per_key(rows, "id", "rank")) == Counter([(1, 2, None), (2, None, "only"), (None, 2, "b")])
 
 
@@ -36,7 +38,9 @@ def test_conflicting_and_null_keys_fail(frame, rows):
 
 
 def test_a_null_key_matches_nothing_in_an_upsert(frame):
-    stored, batch = frame(COLUMNS, [(1, 1, "a"), (2, 1, "b"), (None, 1, "c")]), frame(COLUMNS, [(1, 2, None), (None, 2, "d")])
+    stored, batch = (
+        frame(COLUMNS, [(1, 1, "a"), (2, 1, "b"), (None, 1, "c")]), frame(COLUMNS, [(1, 2, None), (None, 2, "d")])
+    )
     assert bag(upsert(stored, batch, "id")) == Counter([(1, 2, None), (2, 1, "b"), (None, 1, "c"), (None, 2, "d")])
 
 
@@ -51,7 +55,9 @@ def test_merged_columns_may_become_null_while_others_stay(frame):
 
 
 def test_all_assignments_see_the_old_values(frame):
-    swapped = update_rows(frame("a int, b int", [(1, 2), (5, 4), (None, 3)]), "a < b", {"a": F.col("b"), "b": F.col("a")})
+    swapped = update_rows(
+        frame("a int, b int", [(1, 2), (5, 4), (None, 3)]), "a < b", {"a": F.col("b"), "b": F.col("a")}
+    )
     assert bag(swapped) == Counter([(2, 1), (5, 4), (None, 3)])
 
 

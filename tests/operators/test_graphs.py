@@ -10,7 +10,9 @@ from tests.support import bag
 
 
 def test_ancestors_follow_deep_chains_and_stop_at_loops_and_unknown_parents(frame):
-    parents = {0: None, **{node: node - 1 for node in range(1, 20)}, 30: 31, 31: 32, 32: 30, 33: 30, 40: 40, 50: 99, 51: 50}
+    parents = {
+        0: None, **{node: node - 1 for node in range(1, 20)}, 30: 31, 31: 32, 32: 30, 33: 30, 40: 40, 50: 99, 51: 50
+    }
     expected = Counter()
     for node in parents:
         chain, current = [], node

@@ -5,8 +5,6 @@ from collections import Counter
 from datetime import datetime
 from itertools import pairwise
 
-import pytest
-
 from martwright.operators.history import (
     HistoryLookup,
     current_versions,
@@ -24,7 +22,10 @@ MOVES = [(1, "a", day(1), day(5)), (1, None, day(5), day(7)), (1, "c", day(9), N
 
 def test_versions_from_a_feed_equal_a_snapshot_after_every_arrival(frame, small_slices):
     chance = random.Random(1)
-    feed = [(chance.choice([1, 1, chance.randrange(20)]), day(step + chance.randrange(-9, 3)), day(step)) for step in range(400)]
+    feed = [
+        (chance.choice([1, 1, chance.randrange(20)]), day(step + chance.randrange(-9, 3)), day(step))
+        for step in range(400)
+    ]
     opened = {}
     for key, changed, arrived in feed:
         if key not in opened or changed > opened[key][-1][0]:
@@ -43,7 +44,9 @@ def test_point_in_time_join_equals_a_range_join(frame, small_slices):
     busy = [(7, f"v{step}", day(step), day(step + chance.choice([0.5, 1]))) for step in range(100)]
     history = [*MOVES, *busy, (None, "keyless", day(0), None)]
     times = [None, *(day(step / 4) for step in range(-4, 420))]
-    facts = [(7, chance.choice(times)) for _ in range(300)] + [(key, at) for key in (1, 2, 3, None) for at in times[:50]]
+    facts = (
+        [(7, chance.choice(times)) for _ in range(300)] + [(key, at) for key in (1, 2, 3, None) for at in times[:50]]
+    )
 
     def city(key, at):
         valid = (row for row in history if key and at and row[0] == key and row[2] <= at < (row[3] or datetime.max))
@@ -73,7 +76,18 @@ def test_versions_of_wanted_keys_are_numbered_in_time(frame):
 
 
 def test_gaps_and_overlaps_are_found(frame):
-    broken = [(3, "x", day(1), None), (3, "y", day(2), None), (4, "x", day(1), day(9)), (4, "y", day(2), day(3)), (4, "z", day(3), None)]
+    broken = [
+        (3, "x", day(1), None),
+        (3, "y", day(2), None),
+        (4, "x", day(1), day(9)),
+        (4, "y", day(2), day(3)),
+        (4, "z", day(3), None),
+    ]
     assert bag(timeline_breaks(frame(HISTORY, MOVES + broken), "id")) == Counter(
-        [(1, "gap", day(7), day(9)), (3, "overlap", None, day(2)), (4, "overlap", day(9), day(2)), (4, "overlap", day(9), day(3))]
+        [
+            (1, "gap", day(7), day(9)),
+            (3, "overlap", None, day(2)),
+            (4, "overlap", day(9), day(2)),
+            (4, "overlap", day(9), day(3)),
+        ]
     )

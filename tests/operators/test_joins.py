@@ -25,7 +25,9 @@ def test_not_in_follows_sql(spark, frame, listed):
 
 
 def test_null_equals_null_in_a_null_safe_join(frame):
-    joined = null_safe_join(frame("id int", [(None,), (1,)]), frame("id int, name string", [(None, "none")]), "id", "left")
+    joined = null_safe_join(
+        frame("id int", [(None,), (1,)]), frame("id int, name string", [(None, "none")]), "id", "left"
+    )
     assert bag(joined) == Counter([(None, "none"), (1, None)])
 
 
@@ -42,7 +44,9 @@ def test_adaptive_execution_splits_a_hot_key_against_distinct_keys(spark):
 
 
 def test_a_parent_with_most_of_the_children_is_joined_in_several_tasks(spark, frame, small_slices):
-    parents = frame("id int, name string", [(1, "hot"), (1, "hot again"), (2, "cold"), (3, "childless"), (None, "none")])
+    parents = frame(
+        "id int, name string", [(1, "hot"), (1, "hot again"), (2, "cold"), (3, "childless"), (None, "none")]
+    )
     children = frame("id int, line int", [(1, line) for line in range(300)] + [(2, 0)] + [(None, 0)] * 100)
     with settings(spark, NO_BROADCAST):
         joined = left_join_children(parents, children, "id")

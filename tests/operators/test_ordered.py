@@ -39,7 +39,9 @@ def test_running_totals_equal_brute_force(frame, small_slices, shape):
     rows = skewed_rows(shape)
 
     def total(key, until):
-        amounts = [amount for other, at, amount in rows if other == key and position(at) <= until and amount is not None]
+        amounts = [
+            amount for other, at, amount in rows if other == key and position(at) <= until and amount is not None
+        ]
         return sum(amounts) if amounts else None
 
     measures = {"so_far": Running.sum("amount", Span.THROUGH), "overall": Running.sum("amount", Span.WHOLE)}

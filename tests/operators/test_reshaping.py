@@ -22,7 +22,9 @@ from tests.support import bag, day, settings, values
 def test_a_listed_pivot_fills_other_rows_as_asked(frame):
     rows = frame("id int, kind string, amount int", [(1, "Gift Card", 6), (1, "cash", 2), (1, None, 4)])
     assert bag(pivot_listed(rows, "id", "kind", ["Gift Card"], "amount", F.avg), "gift_card") == Counter([(2,)])
-    assert bag(pivot_listed(rows, "id", "kind", ["Gift Card"], "amount", F.avg, fill=None), "gift_card") == Counter([(6,)])
+    assert bag(
+        pivot_listed(rows, "id", "kind", ["Gift Card"], "amount", F.avg, fill=None), "gift_card"
+    ) == Counter([(6,)])
     with pytest.raises(ValueError, match="same column name"):
         pivot_listed(rows, "id", "kind", ["a b", "A_B"], "amount")
 
@@ -43,18 +45,33 @@ def test_too_many_pivot_values_are_an_error_rather_than_cut_off(spark):
 
 def test_flattening_agrees_with_a_strict_json_parser(frame):
     chance = random.Random(4)
-    scalars = ["", "x", "12", "-", "true", "{}", "[1]", "null", 'é"\\\n', 7, -(2**63), 2**63, 1.0, 1e3, True, False, None]
+    scalars = [
+        "", "x", "12", "-", "true", "{}", "[1]", "null", 'é"\\\n', 7, -(2**63), 2**63, 1.0, 1e3, True, False, None
+    ]
 
     def value(depth):
         if depth and chance.random() < 0.6:
-            return {key: value(depth - 1 if key == "b" else chance.random() < 0.1) for key in chance.sample(["a", "b", "n", "A"], 3)}
+            return {
+                key: value(depth - 1 if key == "b" else chance.random() < 0.1)
+                for key in chance.sample(["a", "b", "n", "A"], 3)
+            }
         return [value(depth)] if chance.random() < 0.1 else chance.choice(scalars)
 
     # The documents are made up for the test, and some are then corrupted on purpose.
     texts = [json.dumps(value(3)) for _ in range(600)]
-    texts += [text[: chance.randrange(len(text))] + chance.choice(["", "}", "}}", '"}', ",", "]"]) for text in texts[:300]]
+    texts += [
+        text[: chance.randrange(len(text))] + chance.choice(["", "}", "}}", '"}', ",", "]"]) for text in texts[:300]
+    ]
     texts += [text[:cut] + text[cut + 1 :] for text in texts[:300] for cut in [chance.randrange(len(text))]]
-    texts += ['{"a":"x"} y', '{"a":"x"}{}', '{"a":"x"},{"_seal":"1"}]', '{"a":"x"},{}', '{"a":"x"},"z":1', "{'a':'x'}", '{"a":"x","z":NaN}']
+    texts += [
+        '{"a":"x"} y',
+        '{"a":"x"}{}',
+        '{"a":"x"},{"_seal":"1"}]',
+        '{"a":"x"},{}',
+        '{"a":"x"},"z":1',
+        "{'a':'x'}",
+        '{"a":"x","z":NaN}',
+    ]
     texts += [' {"a":"x"}\n', '{"a":"x","a":"x"}', '{"a":"x","z":01}', '{"a":"x"},"document":{"a":"y"}', None]
 
     def expected(text):

@@ -14,7 +14,9 @@ from martwright.quality.contracts import ContractBreach
 from martwright.sources.raw import Source
 from tests.support import Stopped, bag, day, plan_of, values
 
-DOUBLED = StagingModel("stg_things", "things", "Doubled.", [Staged("id", "bigint"), Staged("twice", "bigint", "id * 2")], "id > 0")
+DOUBLED = StagingModel(
+    "stg_things", "things", "Doubled.", [Staged("id", "bigint"), Staged("twice", "bigint", "id * 2")], "id > 0"
+)
 
 
 def test_a_view_follows_its_source_and_pushes_filters_down(spark, warehouse, tmp_path):

@@ -93,13 +93,17 @@ def test_superseded_versions_are_never_rewritten_and_new_columns_join_the_histor
     settled = {file for file in table.read().inputFiles() if "=superseded" in file}
     snapshot.run(frame("id int, city string, tier int", [(1, "b", 7)]), table, day(3))
     assert settled and settled < set(table.read().inputFiles())
-    assert bag(table.read(), "city", "tier", "valid_to") == Counter([("a", None, day(2)), ("b", None, day(3)), ("b", 7, None)])
+    assert bag(table.read(), "city", "tier", "valid_to") == Counter(
+        [("a", None, day(2)), ("b", None, day(3)), ("b", 7, None)]
+    )
 
 
 @pytest.mark.parametrize("by_month", [False, True])
 def test_a_change_history_does_not_depend_on_batches_or_repeats(frame, warehouse, by_month):
     chance, plan = random.Random(7), ChangeHistory("id", "updated", "taken", by_month)
-    feed = [(step // 20 + chance.randrange(3), "a", day(step + chance.randrange(-9, 2)), day(step)) for step in range(120)]
+    feed = [
+        (step // 20 + chance.randrange(3), "a", day(step + chance.randrange(-9, 2)), day(step)) for step in range(120)
+    ]
     whole = plan.run(frame(EXTRACTS, feed), warehouse.table("main", "whole"))
     for batch in (feed[:70], feed[70:90], feed[70:90], feed[60:]):
         pieces = plan.run(frame(EXTRACTS, batch), warehouse.table("main", "pieces"))

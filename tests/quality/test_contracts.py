@@ -13,7 +13,9 @@ from tests.support import bag
 COLUMNS = "id bigint, code string"
 CODES = Contract(
     fields=(Field("id", "bigint", "The item's number."), Field("code", "varchar(2)")),
-    constraints=(Constraint("id_key", Key("id", primary=True)), Constraint("has_code", NotNull("code"), severity="warn")),
+    constraints=(
+        Constraint("id_key", Key("id", primary=True)), Constraint("has_code", NotNull("code"), severity="warn")
+    ),
     description="Item codes.",
 )
 

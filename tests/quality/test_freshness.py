@@ -15,7 +15,9 @@ def test_limits_are_strict_and_fractions_of_a_second_are_dropped(frame):
     ages = {"future": -1.5, "on_limit": 10.9, "late": 11, "on_error_limit": 20, "stale": 21}
     tables = {name: frame("loaded_at timestamp_ntz", [(NOW - timedelta(seconds=age),)]) for name, age in ages.items()}
     results = check_freshness(map(Freshness, ages), tables.get, DEFAULTS, NOW)
-    assert bag(results, "age_seconds", "status") == Counter([(-1, "pass"), (10, "pass"), (11, "warn"), (20, "warn"), (21, "error")])
+    assert bag(results, "age_seconds", "status") == Counter(
+        [(-1, "pass"), (10, "pass"), (11, "warn"), (20, "warn"), (21, "error")]
+    )
 
 
 def test_a_table_inherits_overrides_or_switches_off_the_limits(frame, tmp_path):

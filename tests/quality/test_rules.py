@@ -93,6 +93,9 @@ def test_headers_without_lines_or_within_a_cent_pass(frame):
 
 
 def test_only_posted_entries_must_balance(frame):
-    journal = frame("entry_type string, amount int, is_posted boolean", [("debit", 5, True), ("credit", 5, True), ("debit", 9, None)])
+    journal = frame(
+        "entry_type string, amount int, is_posted boolean",
+        [("debit", 5, True), ("credit", 5, True), ("debit", 9, None)],
+    )
     assert reconcile.ledger_imbalance(journal).isEmpty()
     assert bag(reconcile.ledger_imbalance(journal.where("entry_type = 'credit'"))) == Counter([(0, 5, -5)])

@@ -39,7 +39,10 @@ def test_thresholds_severity_and_filters_decide_the_status(spark, tables):
 
 
 def test_tags_select_checks_and_only_errors_fail_the_run(spark, tables):
-    checks = [Check("soft", "numbers", THREE_FAIL, severity="warn", tags=("a",)), Check("hard", "numbers", THREE_FAIL, tags=("b",))]
+    checks = [
+        Check("soft", "numbers", THREE_FAIL, severity="warn", tags=("a",)),
+        Check("hard", "numbers", THREE_FAIL, tags=("b",)),
+    ]
     raise_on_error(run_checks(spark, checks, tables, tags=["a"]))
     assert run_checks(spark, checks, tables, tags=["c"]).isEmpty()
     with pytest.raises(ChecksFailed, match="hard"):
@@ -48,9 +51,15 @@ def test_tags_select_checks_and_only_errors_fail_the_run(spark, tables):
 
 def test_failures_are_stored_per_check_and_replaced_by_the_next_run(spark, warehouse, tables):
     schema = warehouse.schema("failures")
-    checks = [Check("high", "numbers", THREE_FAIL), Check("filled", "numbers", NotNull("id")), Check("once", "numbers", Unique("id"))]
+    checks = [
+        Check("high", "numbers", THREE_FAIL),
+        Check("filled", "numbers", NotNull("id")),
+        Check("once", "numbers", Unique("id")),
+    ]
     run_checks(spark, checks, tables, schema)
-    assert {name: sorted(values(schema.read(name))) for name in schema.names()} == {"high": [7, 8, 9], "filled": [], "once": []}
+    assert {name: sorted(values(schema.read(name))) for name in schema.names()} == {
+        "high": [7, 8, 9], "filled": [], "once": []
+    }
     run_checks(spark, checks, lambda _: spark.range(2).union(spark.range(1)), schema)
     assert schema.read("high").isEmpty() and bag(schema.read("once")) == Counter([(0, 2)])
 

@@ -34,19 +34,24 @@ def test_column_statistics(spark, folder):
     profiles, database = column_statistics(spark, folder).collect(), duckdb_over(folder)
     assert len(profiles) == 16
     for table, column, *measured in profiles:
-        rows, filled, distinct = database.execute(f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}").fetchone()
+        rows, filled, distinct = database.execute(
+            f"SELECT count(*), count({column}), count(DISTINCT {column}) FROM {table}"
+        ).fetchone()
         assert measured == [rows, rows - filled, close_to(distinct)]
 
 
 def test_active_users(spark, folder):
-    visits = duckdb_over(folder).sql("SELECT event_timestamp::DATE AS day, user_id FROM raw_events WHERE day NOTNULL AND user_id NOTNULL")
+    visits = duckdb_over(folder).sql(
+        "SELECT event_timestamp::DATE AS day, user_id FROM raw_events WHERE day NOTNULL AND user_id NOTNULL"
+    )
     visits = visits.fetchall()
 
     def active(day, days):
         return close_to(len({user for seen, user in visits if 0 <= (day - seen).days < days}))
 
     assert {row[0]: row[1:] for row in active_users_approx(spark, folder).collect()} == {
-        day: (sum(seen == day for seen, _ in visits), active(day, 1), active(day, 7), active(day, 30)) for day in dict(visits)
+        day: (sum(seen == day for seen, _ in visits), active(day, 1), active(day, 7), active(day, 30))
+        for day in dict(visits)
     }
 
 
@@ -56,7 +61,9 @@ def test_fulfillment_percentiles(spark, folder):
            FROM raw_orders WHERE order_id NOTNULL AND delivered_at >= ordered_at GROUP BY 1"""
     )
     hours_by_month, result = dict(monthly.fetchall()), fulfillment_percentiles(spark, folder).collect()
-    assert {month: count for month, count, *_ in result} == {month: len(hours) for month, hours in hours_by_month.items()}
+    assert {month: count for month, count, *_ in result} == {
+        month: len(hours) for month, hours in hours_by_month.items()
+    }
     for month, count, *percentiles in result:
         for share, found in zip((0.5, 0.9, 0.99), percentiles, strict=True):
             places = [place for place, hours in enumerate(hours_by_month[month], start=1) if hours == found]

@@ -38,7 +38,9 @@ def test_building_twice_replaces_everything(spark, sample_dir, odd_dir, warehous
     assert_matches_sql(verdicts.where("table_name LIKE 'stg%'"), statement("staging_tests"), sample_dir)
     assert {entry.tableType for entry in spark.catalog.listTables(warehouse.schema("staging").name)} == {"VIEW"}
     facts = warehouse.table("marts", "fct_orders").sql_name
-    assert spark.catalog.getTable(facts).description and all(column.description for column in spark.catalog.listColumns(facts))
+    assert spark.catalog.getTable(facts).description and all(
+        column.description for column in spark.catalog.listColumns(facts)
+    )
 
 
 def test_a_retried_daily_run_repeats_only_what_is_missing(spark, sample_dir, warehouse):
@@ -48,7 +50,9 @@ def test_a_retried_daily_run_repeats_only_what_is_missing(spark, sample_dir, war
     assert values(runs.read().select("status")) == ["failed"]
     files = customers.read().inputFiles()
 
-    assert_matches_sql(daily_production_run(spark, sample_dir, warehouse), statement("daily_production_run"), sample_dir)
+    assert_matches_sql(
+        daily_production_run(spark, sample_dir, warehouse), statement("daily_production_run"), sample_dir
+    )
     assert values(runs.read().where("completed_at >= started_at").select("status")) == ["completed"]
     assert customers.read().inputFiles() == files
 
@@ -74,7 +78,9 @@ def test_a_preview_leaves_production_as_it_was_and_no_schema_even_if_it_fails(sp
 def test_customer_metrics_recover_from_a_stop_between_their_two_tables(spark, odd_dir, warehouse):
     with pytest.raises(Stopped), stopping(spark, on="`order_owners` SET"):
         incremental_customer_metrics(spark, odd_dir, warehouse)
-    assert_matches_sql(incremental_customer_metrics(spark, odd_dir, warehouse), statement("incremental_customer_metrics"), odd_dir)
+    assert_matches_sql(
+        incremental_customer_metrics(spark, odd_dir, warehouse), statement("incremental_customer_metrics"), odd_dir
+    )
 
 
 @pytest.mark.parametrize(
@@ -105,7 +111,9 @@ def test_every_seed_keeps_its_rows_when_loaded_twice(spark, odd_dir, warehouse,
     for name, rows in originals.items():
         export_csv(rows, str(tmp_path / f"{name}.csv"))
     load_seeds(spark, str(tmp_path), warehouse)
-    assert dict(load_seeds(spark, str(tmp_path), warehouse).collect()) == {name: rows.count() for name, rows in originals.items()}
+    assert dict(load_seeds(spark, str(tmp_path), warehouse).collect()) == {
+        name: rows.count() for name, rows in originals.items()
+    }
     assert bag(warehouse.table("seeds", "payment_methods").read()) == bag(originals["payment_methods"])
 
 
@@ -130,14 +138,28 @@ def test_options_follow_the_jobs_parameters():
     parse = cli.build_parser().parse_args
     merge = parse(["incremental_merge_lookback", "raw", "--lookback-hours", "5", "--full-refresh", "--earlier-loads"])
     assert (merge.lookback_hours, merge.full_refresh, merge.earlier_loads) == (5, True, [])
-    assert parse(["ci_preview_build", "raw", "--segment-floors", "VIP=9", "Regular=3"]).segment_floors == {"VIP": 9, "Regular": 3}
+    assert parse(["ci_preview_build", "raw", "--segment-floors", "VIP=9", "Regular=3"]).segment_floors == {
+        "VIP": 9, "Regular": 3
+    }
 
 
 def test_another_process_continues_the_stored_tables(spark, odd_dir, sample_dir, warehouse, tmp_path):
     incremental_append(spark, odd_dir, warehouse)
     scd2_check(spark, odd_dir, warehouse)
-    command = [sys.executable, "-m", "martwright", "incremental_append", sample_dir, "--target", warehouse.location, "--show", "999"]
-    finished = subprocess.run(command, cwd=Path(martwright.__file__).parents[1], capture_output=True, text=True, timeout=300)
+    command = [
+        sys.executable,
+        "-m",
+        "martwright",
+        "incremental_append",
+        sample_dir,
+        "--target",
+        warehouse.location,
+        "--show",
+        "999",
+    ]
+    finished = subprocess.run(
+        command, cwd=Path(martwright.__file__).parents[1], capture_output=True, text=True, timeout=300
+    )
     assert finished.returncode == 0, finished.stderr
     run_numbers = {line.split("|")[-2].strip() for line in finished.stdout.splitlines() if line.endswith("|")}
     assert run_numbers == {"run_number", "1", "2", "3", "4"}

@@ -12,7 +12,9 @@ SIXTEEN_FILES = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coale
 
 @pytest.fixture
 def grid(spark):
-    return spark.range(10_000).selectExpr("DATE '2024-01-01' + int(id DIV 100) AS day", "concat('c', 100 + id % 100) AS who")
+    return spark.range(10_000).selectExpr(
+        "DATE '2024-01-01' + int(id DIV 100) AS day", "concat('c', 100 + id % 100) AS who"
+    )
 
 
 def files_that_may_hold(table, column, value) -> int:
@@ -63,7 +65,9 @@ def test_an_even_distribution_gives_files_of_one_size(spark, table):
     assert values(table.read().groupBy(F.input_file_name()).count().select("count")) == [100] * 16
 
 
-@pytest.mark.parametrize("wrong", [{"granularity": "decade"}, {"distribution": "key"}, {"date_field": "at"}, {"interleaved": True}])
+@pytest.mark.parametrize(
+    "wrong", [{"granularity": "decade"}, {"distribution": "key"}, {"date_field": "at"}, {"interleaved": True}]
+)
 def test_contradictory_layouts_are_refused(wrong):
     with pytest.raises(ValueError):
         Layout(**wrong)

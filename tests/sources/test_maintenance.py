@@ -58,19 +58,28 @@ def test_backups_share_no_file_with_the_table_and_are_never_replaced(frame, ware
 
 def test_statistics_match_the_files(spark, warehouse):
     schema = warehouse.schema("main")
-    tables = [schema.table(name).replace(spark.range(0, rows, numPartitions=1)) for name, rows in [("a", 0), ("b", 9), ("c", 900)]]
+    tables = [
+        schema.table(name).replace(spark.range(0, rows, numPartitions=1))
+        for name, rows in [("a", 0), ("b", 9), ("c", 900)]
+    ]
     schema.create_view("d", "SELECT 1 AS one")
     report = maintenance.table_statistics(maintenance.stored_tables(schema)).orderBy("table_name").collect()
-    assert [(row.table_name, row.row_count, row.size_rank) for row in report] == [("a", 0, 3), ("b", 9, 2), ("c", 900, 1)]
+    assert [(row.table_name, row.row_count, row.size_rank) for row in report] == [
+        ("a", 0, 3), ("b", 9, 2), ("c", 900, 1)
+    ]
     for table, row in zip(tables, report, strict=True):
         file = os.stat(table.read().inputFiles()[0].removeprefix("file://"))
         assert row.size_mb * maintenance.BYTES_PER_MB == file.st_size
-        assert abs(row.last_altered.replace(tzinfo=UTC) - datetime.fromtimestamp(file.st_mtime, UTC)).total_seconds() < 1
+        assert abs(
+            row.last_altered.replace(tzinfo=UTC) - datetime.fromtimestamp(file.st_mtime, UTC)
+        ).total_seconds() < 1
     assert "900 rows" in str(spark.sql(f"DESCRIBE EXTENDED {tables[2].sql_name}").collect())
 
 
 def test_only_superseded_folders_are_listed_as_unused(frame, warehouse, table):
     (superseded,) = table.replace(frame(COLUMNS, ROWS).coalesce(1)).read().inputFiles()
-    table.replace(frame(COLUMNS, ROWS), BY_MONTH).swap_with(warehouse.table("main", "spare").replace(frame(COLUMNS, [])))
+    table.replace(frame(COLUMNS, ROWS), BY_MONTH).swap_with(
+        warehouse.table("main", "spare").replace(frame(COLUMNS, []))
+    )
     (unused,) = maintenance.unused_folders(table.schema)
     assert unused.removeprefix("file:") in superseded

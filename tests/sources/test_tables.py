@@ -53,7 +53,9 @@ def test_a_stopped_partition_overwrite_leaves_the_old_or_the_new_rows(spark, fra
 
 @pytest.mark.parametrize("layout", [PLAIN, BY_DAY])
 def test_swapping_moves_no_files_and_twice_restores(frame, warehouse, layout):
-    live, spare = (warehouse.table("main", name).replace(frame(COLUMNS, rows), layout) for name, rows in [("a", OLD), ("b", NEW)])
+    live, spare = (
+        warehouse.table("main", name).replace(frame(COLUMNS, rows), layout) for name, rows in [("a", OLD), ("b", NEW)]
+    )
     files = set(spare.read().inputFiles())
     live.swap_with(spare)
     assert (ids(live), ids(spare)) == ([4, 5, 6], [1, 2, 3]) and set(live.read().inputFiles()) == files
@@ -63,7 +65,9 @@ def test_swapping_moves_no_files_and_twice_restores(frame, warehouse, layout):
 
 @pytest.mark.parametrize("statements", [1, 2])
 def test_a_stopped_swap_loses_neither_table(spark, frame, warehouse, statements):
-    live, spare = (warehouse.table("main", name).replace(frame(COLUMNS, rows), BY_DAY) for name, rows in [("a", OLD), ("b", NEW)])
+    live, spare = (
+        warehouse.table("main", name).replace(frame(COLUMNS, rows), BY_DAY) for name, rows in [("a", OLD), ("b", NEW)]
+    )
     with pytest.raises(Stopped), stopping(spark, after=statements):
         live.swap_with(spare)
     assert sorted([ids(live), ids(spare)]) == [[1, 2, 3], [4, 5, 6]]

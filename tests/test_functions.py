@@ -62,7 +62,9 @@ def test_a_filtered_sum_over_nothing_is_null_and_a_count_is_zero(frame):
 
 
 @pytest.mark.parametrize(
-    ("unit", "crossed"), [("minute", 2), ("hour", 1), ("day", 1), ("week", 1), ("month", 1), ("quarter", 1), ("year", 1)]
+    ("unit", "crossed"), [
+        ("minute", 2), ("hour", 1), ("day", 1), ("week", 1), ("month", 1), ("quarter", 1), ("year", 1)
+    ]
 )
 def test_boundaries_are_counted_rather_than_full_periods(frame, unit, crossed):
     before, after = datetime(2023, 12, 31, 23, 59, 59), datetime(2024, 1, 1, 0, 1)
@@ -71,7 +73,10 @@ def test_boundaries_are_counted_rather_than_full_periods(frame, unit, crossed):
 
 
 def test_truncation_ignores_the_sessions_daylight_saving_gap(applied):
-    expected = {datetime(2024, 3, 10, 2, 30): datetime(2024, 3, 10, 2), datetime(1969, 12, 31, 23, 5): datetime(1969, 12, 31, 23)}
+    expected = {
+        datetime(2024, 3, 10, 2, 30): datetime(2024, 3, 10, 2),
+        datetime(1969, 12, 31, 23, 5): datetime(1969, 12, 31, 23),
+    }
     assert applied(dates.truncate("x", "hour"), "timestamp_ntz", expected) == expected
 
 
@@ -81,6 +86,11 @@ def test_period_starts_agree_between_python_and_spark(applied, unit):
     assert applied(dates.truncate("x", unit), "date", days) == {day: dates.period_start(day, unit) for day in days}
 
 
+def test_dates_are_formatted_by_warehouse_patterns(applied):
+    expected = {datetime(2024, 3, 10, 2, 5, 9): "Sun 10 Mar 2024 (24-03) 02:05:09", None: None}
+    assert applied(dates.format_date("x", "Dy DD Mon YYYY (YY-MM) HH24:MI:SS"), "timestamp_ntz", expected) == expected
+
+
 def test_a_zoned_literal_is_converted_to_utc(spark):
     noon_in_the_east = datetime(2024, 6, 1, 12, tzinfo=timezone(timedelta(hours=2)))
     assert values(spark.range(1).select(dates.instant(noon_in_the_east))) == [datetime(2024, 6, 1, 10)]
@@ -107,9 +117,14 @@ def test_money_is_parsed_strictly(applied):
 
 
 def test_times_are_parsed_strictly_into_utc(applied):
-    expected = {"2024-03-10T02:30:00Z": datetime(2024, 3, 10, 2, 30), "2024-01-01T00:10:00+05:45": datetime(2023, 12, 31, 18, 25)}
+    expected = {
+        "2024-03-10T02:30:00Z": datetime(2024, 3, 10, 2, 30),
+        "2024-01-01T00:10:00+05:45": datetime(2023, 12, 31, 18, 25),
+    }
     expected |= {"2024-01-01T00:10:00-00:30": datetime(2024, 1, 1, 0, 40)}
-    expected |= dict.fromkeys(["2023-02-29T00:00:00Z", "2024-01-01T00:00:60Z", "2024-01-01T00:00:00+25:00", "2024-01-01"])
+    expected |= dict.fromkeys(
+        ["2023-02-29T00:00:00Z", "2024-01-01T00:00:60Z", "2024-01-01T00:00:00+25:00", "2024-01-01"]
+    )
     assert applied(text.parse_utc_time("x"), "string", expected) == expected
 
 

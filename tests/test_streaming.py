@@ -53,7 +53,9 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, frame, table, tmp_
     for attempt in ("first", "second"):
         frame(COLUMNS, [(1, 5, day(1))]).write.parquet(str(tmp_path / attempt))
         arrivals = Arrivals(spark, str(tmp_path / attempt), COLUMNS).read()
-        start(arrivals, IntoTable(Incremental(Append()), table), str(tmp_path / f"{attempt}_checkpoint")).awaitTermination()
+        start(
+            arrivals, IntoTable(Incremental(Append()), table), str(tmp_path / f"{attempt}_checkpoint")
+        ).awaitTermination()
     assert table.read().count() == 2
 
 
