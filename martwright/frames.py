@@ -44,3 +44,9 @@ def materialized(df: DataFrame) -> DataFrame:
     folder = scratch_folder(df.sparkSession, "step")
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def is_broadcast_by_spark(df: DataFrame) -> bool:
+    """Whether the planner's estimate of a frame's size is within the session's limit for broadcast joins."""
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.frames import materialized
-from martwright.operators.joins import splittable
+from martwright.operators.joins import balanced_join, splittable
 
 
 def ancestors(nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -37,9 +37,10 @@ def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
     The members of a link are tied to its least member rather than to each other, so a link
     that millions share costs millions of edges and not their square.
     """
-    linked = memberships.where(F.isnotnull(link)).select(link, member)
-    least = splittable(linked.groupBy(link).agg(F.min(member).alias("low")), link)
-    edges = linked.join(least, link).selectExpr(f"{member} AS high", "low").where("high != low").distinct()
+    memberships = materialized(memberships.select(member, link).distinct())
+    linked = memberships.where(F.isnotnull(link))
+    least = linked.groupBy(link).agg(F.min(member).alias("low"))
+    edges = balanced_join(linked, least, link).selectExpr(f"{member} AS high", "low").where("high != low").distinct()
     followers = connected_components(edges).selectExpr(f"high AS {member}", "low AS group_id")
 
     sizes = followers.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.names import Names, as_list, packed, quoted_list
+from martwright.functions.names import Names, as_list, packed, quoted
 from martwright.operators.sampling import cut_points, sample_for_cuts
 from martwright.session import shuffle_partitions
 
@@ -25,30 +25,47 @@ class HotKeys:
     A cut point is a value of the ``position`` columns: the keys, and then those that order a key's rows.
     """
 
-    keys: list[str]
+    key_hash: str
     position: list[str]
-    hashes: list[int]
-    cuts: list[str]
+    cuts_by_hash: dict[int, list[str]]
 
     @classmethod
     def find(cls, df: DataFrame, keys: Names, order_by: Names = ()) -> HotKeys:
         keys, spark = as_list(keys), df.sparkSession
         position, total = [*keys, *as_list(order_by)], df.count()
+        key_hash = _key_hash(df, keys)
         slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
         slice_rows = max(total / slices, int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
         if total < 2 * slice_rows:
-            return cls(keys, position, [], [])
+            return cls(key_hash, position, {})
         sample = sample_for_cuts(df.select(*position), slice_rows)
-        per_key = sample.groupBy(F.xxhash64(*keys).alias("hash")).agg(cut_points(packed(position)).alias("cuts"))
-        hot = per_key.where("size(cuts) >= 2").collect()
-        return cls(keys, position, [row.hash for row in hot], [cut for row in hot for cut in row.cuts])
+        per_key = sample.groupBy(F.expr(key_hash)).agg(cut_points(packed(position)).alias("cuts"))
+        return cls(key_hash, position, dict(per_key.where("size(cuts) >= 2").collect()))
+
+    def __bool__(self) -> bool:
+        return bool(self.cuts_by_hash)
 
     @property
     def is_hot(self) -> Column:
-        listed = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"xxhash64({quoted_list(self.keys)}) IN ({listed})" if listed else "false")
+        listed = ", ".join(f"{value}L" for value in self.cuts_by_hash)
+        return F.expr(f"{self.key_hash} IN ({listed})" if listed else "false")
+
+    @property
+    def cuts(self) -> list[str]:
+        return [cut for cuts in self.cuts_by_hash.values() for cut in cuts]
+
+    @property
+    def most_slices(self) -> int:
+        """How many slices the hottest key fills."""
+        return 1 + max(map(len, self.cuts_by_hash.values()), default=0)
 
     @property
     def has_large_tie(self) -> bool:
         """Whether more than a slice of rows is equal in key and order, so that no cut can part them."""
         return len(set(self.cuts)) < len(self.cuts)
+
+
+def _key_hash(df: DataFrame, keys: list[str]) -> str:
+    """The casts give a key the same hash in another table that stores it in a wider or narrower type."""
+    types = dict(df.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({quoted(key)} AS {types[key]})' for key in keys)})"

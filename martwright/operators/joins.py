@@ -1,61 +1,81 @@
-"""Joins with null-aware keys, and joins that adaptive execution can split on a hot key."""
+"""Joins that stay balanced when one key holds much of a table, and joins with null-aware keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.names import Names, as_list, packed, quoted
+from martwright.frames import is_broadcast_by_spark
+from martwright.functions.names import Names, as_list, quoted
 from martwright.operators.hot_keys import HotKeys
-from martwright.session import shuffle_partitions
 
-SALTS_PER_PARTITION = 2
+SALTS_PER_SLICE = 4
 
+_SALT = "_salt"
 
-def splittable(summary: DataFrame, keys: Names) -> DataFrame:
-    """Prepare a per-key aggregate to be joined to rows among which one key may dominate.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
-    aggregate would bring its own partitioning instead. Passing the key through an expression that
-    changes nothing hides that partitioning. This costs nothing where the aggregate is broadcast.
+def balanced_join(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Names,
+    how: str = "inner",
+    spread_by: Names = (),
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner, left, semi or anti join in which one key may hold much of ``rows``.
+
+    The rows of a hot key are salted over many tasks, and its partners in ``other`` are repeated for
+    each salt. Where Spark broadcasts ``other``, or no key is hot, this is the plain join.
+
+    Args:
+        spread_by: Columns that vary within a key, which make the spread more even.
+        like: A cheaper frame with about the same keys as ``rows``, in which to look for hot ones.
     """
-    return summary.withColumns({key: F.greatest(quoted(key), quoted(key)) for key in as_list(keys)})
+    keys = as_list(keys)
+    hot = None if is_broadcast_by_spark(other) else HotKeys.find(like or rows, keys)
+    if not hot:
+        return rows.join(other, keys, how)
+    return _salted(rows, hot, spread_by).join(_repeated(other, hot), [*keys, _SALT], how).drop(_SALT)
+
+
+def left_join_children(
+    parents: DataFrame, children: DataFrame, keys: Names, spread_by: Names = (), like: DataFrame | None = None
+) -> DataFrame:
+    """The mirror of ``balanced_join``: a left join in which one key may hold much of the right side.
 
+    ``like`` must have the same keys as the children, because a hot key is taken to have a child.
+    """
+    keys = as_list(keys)
+    hot = None if is_broadcast_by_spark(children) else HotKeys.find((like or children).dropna(subset=keys), keys)
+    if not hot:
+        return parents.join(children, keys, "left")
+    salted = _salted(children, hot, spread_by).withColumn("_matched", F.lit(True))
+    joined = _repeated(parents, hot).join(salted, [*keys, _SALT], "left")
+    return joined.where(F.isnotnull("_matched") | ~hot.is_hot).drop(_SALT, "_matched")
 
-def distinct_keys(df: DataFrame, keys: Names) -> DataFrame:
-    """Each key of a frame once, ready to be the right side of a join."""
-    return splittable(df.select(*as_list(keys)).distinct(), keys)
+
+def splittable(summary: DataFrame, keys: Names) -> DataFrame:
+    """Prepare a per-key aggregate for a join whose skew, if any, is left to adaptive execution.
+
+    That splits a skewed join only if both sides come straight from a shuffle, and an aggregate
+    would bring its own partitioning instead. Passing the key through an expression that changes
+    nothing hides that partitioning. This costs nothing where the aggregate is broadcast.
+    """
+    return summary.withColumns({key: F.greatest(quoted(key), quoted(key)) for key in as_list(keys)})
 
 
 def rows_with_key_in(df: DataFrame, other: DataFrame, keys: Names) -> DataFrame:
     """The rows whose key occurs in ``other``. A null key matches nothing."""
-    return df.join(distinct_keys(other, keys), as_list(keys), "left_semi").select(*map(quoted, df.columns))
+    return _filtered_by_keys(df, other, keys, "left_semi")
 
 
 def rows_without_key_in(df: DataFrame, other: DataFrame, keys: Names) -> DataFrame:
     """The rows whose key is null or absent from ``other``."""
-    return df.join(distinct_keys(other, keys), as_list(keys), "left_anti").select(*map(quoted, df.columns))
-
-
-def left_join_children(parents: DataFrame, children: DataFrame, keys: Names, hot: HotKeys | None = None) -> DataFrame:
-    """A left join in which one key may hold much of the right side, which adaptive execution cannot split.
-
-    The children of a hot key are salted over all tasks, and its parents are repeated for each salt.
-    ``hot`` may be found on a cheaper frame, provided that all its keys occur among the children.
-    """
-    keys = as_list(keys)
-    hot = hot or HotKeys.find(children.dropna(subset=keys), keys)
-    if not hot.hashes:
-        return parents.join(children, keys, "left")
-    salts = min(len(hot.cuts), SALTS_PER_PARTITION * shuffle_partitions(parents.sparkSession))
-    salt = F.when(hot.is_hot, F.pmod(F.hash(packed(children.columns)), F.lit(salts))).otherwise(0)
-    repeated = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot.is_hot, salts - 1).otherwise(0))))
-    joined = repeated.join(children.withColumns({"_salt": salt, "_matched": F.lit(True)}), [*keys, "_salt"], "left")
-    return joined.where(F.isnotnull("_matched") | ~hot.is_hot).drop("_salt", "_matched")
+    return _filtered_by_keys(df, other, keys, "left_anti")
 
 
 def not_in(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
-    """SQL's ``key NOT IN (SELECT key FROM other)``, without broadcasting ``other`` as Spark would.
+    """SQL's ``key NOT IN (SELECT key FROM other)``, without broadcasting ``other`` whatever its size, as Spark would.
 
     An empty list keeps every row. Otherwise a null key is dropped, and a null in the list drops all.
     """
@@ -69,3 +89,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Names, how: str = "i
     renamed = {key: f"_right_{index}" for index, key in enumerate(as_list(keys))}
     condition = F.expr(" AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def _filtered_by_keys(df: DataFrame, other: DataFrame, keys: Names, how: str) -> DataFrame:
+    return balanced_join(df, other.select(*as_list(keys)).distinct(), keys, how).select(*map(quoted, df.columns))
+
+
+def _salted(df: DataFrame, hot: HotKeys, spread_by: Names) -> DataFrame:
+    """The task's number parts even exact copies and, unlike a random number, is the same when the task is retried."""
+    salt = F.pmod(F.hash(F.spark_partition_id(), *as_list(spread_by)), F.lit(SALTS_PER_SLICE * hot.most_slices))
+    return df.withColumn(_SALT, F.when(hot.is_hot, salt).otherwise(0))
+
+
+def _repeated(df: DataFrame, hot: HotKeys) -> DataFrame:
+    last_salt = F.when(hot.is_hot, SALTS_PER_SLICE * hot.most_slices - 1).otherwise(0)
+    return df.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))

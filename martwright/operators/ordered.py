@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martwright.frames import materialized
-from martwright.functions.names import ColumnOrName, Names, as_list
+from martwright.functions.logic import any_of
+from martwright.functions.names import ColumnOrName, Names, as_column, as_list
 from martwright.operators.hot_keys import HotKeys
 from martwright.operators.joins import null_safe_join
-from martwright.operators.sampling import with_position
+from martwright.operators.sampling import sorted_literal, with_position
 
 _SLICE = "_slice"
 _TIE_BREAK = "_tie_break"
@@ -66,8 +67,9 @@ def with_running(
     ``hot`` only affects balance. It may be found on a cheaper frame, or on just the first columns of the order.
     """
     keys, order_by = as_list(keys), as_list(order_by)
-    hot = hot or HotKeys.find(df, keys, order_by)
-    if not hot.hashes:
+    if hot is None:
+        hot = HotKeys.find(df, keys, order_by)
+    if not hot:
         return df.withColumns(_windowed(keys, order_by, measures))
     if not hot.has_large_tie:
         return _sliced(df, keys, order_by, measures, hot)
@@ -114,18 +116,35 @@ def _sliced(df: DataFrame, keys: list[str], order_by: list[str], measures: Measu
         carried[carry] = measure.aggregate(name).over(_frame(keys, [_SLICE], Span.WHOLE if whole else Span.BEFORE))
         combined = F.coalesce(carry, name) if whole else measure.combine(F.col(carry), F.col(name))
         results[name] = combined.cast(within_slice.schema[name].dataType)
-    per_slice = _aggregated(sliced.where(hot.is_hot), [*keys, _SLICE], measures)
+    per_slice = _per_slice(sliced, keys, measures, hot)
     # One row per slice, so the number of cut points bounds the broadcast.
     carries = F.broadcast(per_slice.withColumns(carried).drop(*measures))
 
     return null_safe_join(within_slice, carries, [*keys, _SLICE], "left").withColumns(results).drop(_SLICE, *carried)
 
 
+def _per_slice(sliced: DataFrame, keys: list[str], measures: Measures, hot: HotKeys) -> DataFrame:
+    """The aggregates of every slice. Only rows with a value are read; the cut points name the remaining slices."""
+    has_value = any_of(F.isnotnull(measure.value) for measure in measures.values())
+    values = [as_column(measure.value).alias(name) for name, measure in measures.items()]
+    filled = sliced.where(hot.is_hot & has_value).select(*keys, _SLICE, *values)
+
+    cuts = sorted_literal(hot.cuts, sliced.select(*hot.position).schema)
+    numbered_cuts = sliced.sparkSession.range(0, 1, numPartitions=1).select(F.posexplode(cuts).alias("_index", "_cut"))
+    beside_cuts = numbered_cuts.selectExpr("_cut.*", f"explode(array(_index, _index + 1)) AS {_SLICE}")
+
+    every_slice = filled.unionByName(beside_cuts.select(*keys, _SLICE), allowMissingColumns=True)
+    return _aggregated(every_slice, [*keys, _SLICE], _by_own_name(measures))
+
+
+def _by_own_name(measures: Measures) -> Measures:
+    return {name: replace(measure, value=name) for name, measure in measures.items()}
+
+
 def _once_per_tie(df: DataFrame, keys: list[str], order_by: list[str], measures: Measures) -> DataFrame:
     """Tied rows share their result, so it is computed on one aggregated row per tie and joined back."""
     ties = _aggregated(df, [*keys, *order_by], measures)
-    over_ties = {name: replace(measure, value=name) for name, measure in measures.items()}
-    results = _sliced(ties, keys, order_by, over_ties, HotKeys.find(ties, keys, order_by))
+    results = _sliced(ties, keys, order_by, _by_own_name(measures), HotKeys.find(ties, keys, order_by))
     return null_safe_join(df, results, [*keys, *order_by], "left")
 
 

@@ -20,7 +20,7 @@ from martwright.functions import text
 from martwright.functions.dates import instant, is_recent, literal
 from martwright.functions.logic import any_of
 from martwright.functions.names import Names, as_expression, as_list, quoted, sql_text
-from martwright.operators.joins import distinct_keys, splittable
+from martwright.operators.joins import balanced_join
 
 # The values that the two ready-made rules accept.
 CURRENCY_CODES = ("USD", "EUR", "GBP", "JPY", "CAD", "AUD", "CHF")
@@ -89,7 +89,7 @@ def with_verdicts(df: DataFrame, rules: Sequence[RowRule], tables: Tables = no_t
         marker = f"_found_{index}"
         keys, verdicts[verdict_column(index)] = rule.judge(df, tables, marker)
         if keys is not None:
-            judged = judged.join(keys.withColumn(marker, F.lit(True)), keys.columns, "left")
+            judged = balanced_join(judged, keys.withColumn(marker, F.lit(True)), keys.columns, "left", like=df)
     return judged.withColumns(verdicts)
 
 
@@ -229,17 +229,17 @@ class HasParent(RowRule):
 
     def judge(self, df: DataFrame, tables: Tables, marker: str) -> tuple[DataFrame, Column]:
         exempt = "false" if self.required else f"{self.column} IS NULL"
-        return distinct_keys(self._parent_keys(tables), self.column), F.expr(f"{marker} IS NULL AND NOT {exempt}")
+        return self._parent_keys(tables), F.expr(f"{marker} IS NULL AND NOT {exempt}")
 
     def orphan_values(self, df: DataFrame, tables: Tables) -> DataFrame:
         """Each ``orphan_value`` with its ``row_count``. Counting comes first, so only distinct keys are joined."""
         children = df if self.required else df.where(F.isnotnull(self.column))
         counts = children.groupBy(self.column).agg(F.count("*").alias("row_count"))
-        orphans = counts.join(self._parent_keys(tables).distinct(), self.column, "left_anti")
+        orphans = counts.join(self._parent_keys(tables), self.column, "left_anti")
         return orphans.withColumnRenamed(self.column, "orphan_value")
 
     def _parent_keys(self, tables: Tables) -> DataFrame:
-        return tables(self.parent).selectExpr(f"{self.field or self.column} AS {self.column}")
+        return tables(self.parent).selectExpr(f"{self.field or self.column} AS {self.column}").distinct()
 
 
 @dataclass(frozen=True)
@@ -270,7 +270,7 @@ class Key(RowRule):
         columns = as_list(self.columns)
         repeated = Unique(columns, ignore_nulls=True).violations(df).select(*columns)
         missing = [f"{name} IS NULL" for name in columns if self.primary]
-        return splittable(repeated, columns), F.expr(" OR ".join([f"{marker} IS NOT NULL", *missing]))
+        return repeated, F.expr(" OR ".join([f"{marker} IS NOT NULL", *missing]))
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,8 @@ WITH latest AS (
     FROM latest
     WHERE user_id IS NOT NULL AND event_timestamp IS NOT NULL
 ), numbered AS (
-    SELECT *, 1 + count(*) FILTER (after_pause) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS session_number
+    SELECT *,
+           1 + count(nullif(after_pause, false)) OVER (PARTITION BY user_id ORDER BY event_timestamp) AS session_number
     FROM paused
 )
 SELECT user_id, session_number, min(event_timestamp) AS started_at, max(event_timestamp) AS ended_at,

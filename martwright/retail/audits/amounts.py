@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.numbers import cents_to_units
 from martwright.functions.text import parse_money
+from martwright.operators.joins import balanced_join
 from martwright.quality.reconcile import above_share, ledger_imbalance, mismatched_totals, outside_tolerance
 from martwright.retail.raw import raw_source
 from martwright.retail.staging.intermediate import current_shop_orders, distinct_payments
@@ -18,7 +19,8 @@ TOLERATED_CENTS = 1
 def check_within_tolerance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders whose total (``value1``) is over one percent away from quantity times list price (``value2``)."""
     source = raw_source(spark, source_dir)
-    priced = ORDERS.read(source).join(PRODUCTS.read(source), "product_id").selectExpr(
+    prices = PRODUCTS.read(source).select("product_id", "price_cents")
+    priced = balanced_join(ORDERS.read(source), prices, "product_id", spread_by="order_id").selectExpr(
         "order_id", "product_id", "order_total_cents AS value1", "try_multiply(quantity, price_cents) AS value2"
     )
     return outside_tolerance(priced, "value1", "value2")

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.frames import literal_rows
-from martwright.operators.joins import rows_without_key_in
+from martwright.operators.joins import balanced_join, rows_without_key_in
 from martwright.quality.rules import AcceptedValues, HasParent, NotNull, Rule, Tables, Unique, positive
 from martwright.quality.suite import Check, run_checks
 from martwright.retail.marts.core import publish_marts, staged_tables
@@ -178,7 +178,9 @@ def negative_revenue(facts: DataFrame) -> DataFrame:
 def assert_no_orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order facts whose customer is missing or unknown, which reports by customer would silently lose."""
     tables = staged_tables(spark, source_dir)
-    return orphan_orders(labelled_orders(tables("stg_orders"), tables), tables("stg_customers"))
+    orphans = rows_without_key_in(tables("stg_orders"), tables("stg_customers"), "customer_id")
+    once_per_listing = balanced_join(orphans, tables("stg_products"), "product_id", "left", like=tables("stg_orders"))
+    return once_per_listing.select("order_id", "customer_id")
 
 
 def assert_revenue_non_negative(spark: SparkSession, source_dir: str) -> DataFrame:

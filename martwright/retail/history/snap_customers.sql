@@ -13,6 +13,7 @@ latest(customer_id, run, valid_from, valid_to) AS (
     WHERE valid_from IS NOT NULL
     GROUP BY 1, 2
 )
-SELECT md5(length(customer_id::VARCHAR) || ':' || customer_id || length(valid_from::VARCHAR) || ':' || valid_from) AS scd_id,
+SELECT md5(length(customer_id::VARCHAR) || ':' || customer_id || length(valid_from::VARCHAR) || ':' || valid_from)
+       AS scd_id,
        customer_id, customer_name, email, city, segment, updated_at AS scd_updated_at, valid_from, valid_to
 FROM versions JOIN seen USING (customer_id, run)

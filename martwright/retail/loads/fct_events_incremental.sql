@@ -5,7 +5,8 @@ after_1 AS (
 ), after_2 AS (
     FROM (FROM after_1 UNION ALL
           SELECT *, 2 FROM feed
-          WHERE batch <= 2 AND event_timestamp > ALL (SELECT max(event_timestamp) AS t FROM after_1 HAVING t IS NOT NULL))
+          WHERE batch <= 2
+              AND event_timestamp > ALL (SELECT max(event_timestamp) AS t FROM after_1 HAVING t IS NOT NULL))
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY run_number DESC, loaded_at DESC) = 1
 ), after_3 AS (
     FROM (FROM after_2 UNION ALL

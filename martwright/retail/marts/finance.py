@@ -11,7 +11,6 @@ from martwright.functions.dates import truncate
 from martwright.functions.logic import map_values
 from martwright.functions.numbers import exact_sum, filtered_metric, safe_divide, sum_or_zero
 from martwright.operators.calendars import calendar, fill_missing_days
-from martwright.operators.joins import splittable
 from martwright.operators.pivot import pivot_listed
 from martwright.plans.sql_models import AMOUNT_IF, CENTS_TO_UNITS, SAFE_DIVIDE, Helper, SqlModel
 from martwright.retail.raw import raw_source
@@ -71,9 +70,11 @@ def daily_revenue_by_category(
     categories = PRODUCTS.read(source).groupBy("product_id").agg(F.expr("min(product_category) AS listed_category"))
     orders = completed_orders(source).where((F.col("order_date") >= start) & (F.col("order_date") < end))
     daily = (
-        orders.join(splittable(categories, "product_id"), "product_id", "left")
+        orders.groupBy("product_id", "order_date")
+        .agg(F.expr("count(*) AS orders"), F.expr("sum(order_total_cents) AS cents"))
+        .join(categories, "product_id", "left")
         .groupBy("order_date", F.expr("coalesce(listed_category, 'Unknown') AS product_category"))
-        .agg(F.expr("count(*) AS order_rows"), sum_or_zero("order_total_cents").alias("revenue_cents"))
+        .agg(F.expr("sum(orders) AS order_rows"), sum_or_zero("cents").alias("revenue_cents"))
     )
     return fill_missing_days(daily, "product_category", "order_date", start, end)
 

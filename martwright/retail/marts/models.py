@@ -16,7 +16,7 @@ from martwright.functions.dates import boundaries_between, midnight
 from martwright.functions.logic import flag, tier
 from martwright.functions.numbers import exact_sum
 from martwright.operators.hot_keys import HotKeys
-from martwright.operators.joins import splittable
+from martwright.operators.joins import balanced_join, splittable
 from martwright.operators.ordered import with_sequence_number
 from martwright.quality.rules import Tables
 
@@ -124,7 +124,7 @@ def labelled_orders(orders: DataFrame, tables: Tables) -> DataFrame:
         ),
     }
     for key, labels in labels_by_key.items():
-        orders = orders.join(labels, key, "left")
+        orders = balanced_join(orders, labels, key, "left", spread_by="order_id", like=tables("stg_orders"))
     return orders.selectExpr(
         "*",
         "status_category <=> 'Completed' AS is_completed",

@@ -1,5 +1,6 @@
 WITH accounts AS (
-    SELECT customer_id, if(email LIKE '%@%.%', lower(trim(email, ' ')), NULL) AS email, first_name, last_name, created_at
+    SELECT customer_id, if(email LIKE '%@%.%', lower(trim(email, ' ')), NULL) AS email, first_name, last_name,
+           created_at
     FROM raw_customers
     WHERE customer_id IS NOT NULL
 )

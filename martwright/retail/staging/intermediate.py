@@ -13,8 +13,7 @@ from martwright.functions.numbers import exact_sum
 from martwright.functions.text import clean_email, looks_like_email
 from martwright.operators.dedupe import first_per_key, newest_per_key
 from martwright.operators.flatten import flatten_json_column
-from martwright.operators.hot_keys import HotKeys
-from martwright.operators.joins import left_join_children
+from martwright.operators.joins import balanced_join, left_join_children
 from martwright.retail.raw import YEAR_END, raw_source
 from martwright.retail.staging.views import CUSTOMERS, ORDERS
 from martwright.sources.raw import Source
@@ -74,14 +73,17 @@ def customer_order_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 def orders_with_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each order with its customer, once per payment attempt, and the hours until that payment."""
     source = raw_source(spark, source_dir)
-    orders = ORDERS.read(source).selectExpr("order_id", "ordered_at", "order_total", "customer_id AS buyer")
+    orders = ORDERS.read(source).select("order_id", "ordered_at", "order_total", F.col("customer_id").alias("buyer"))
     customers = CUSTOMERS.read(source).selectExpr(
-        "customer_id", "full_name AS customer_name", "email AS customer_email", "created_at AS customer_created_at"
+        "customer_id AS buyer",
+        "customer_id",
+        "full_name AS customer_name",
+        "email AS customer_email",
+        "created_at AS customer_created_at",
     )
     payments = distinct_payments(source, "order_id", "payment_method", "paid_at", "payment_status")
-    much_retried = HotKeys.find(source.read("raw_payments").where("order_id IS NOT NULL"), "order_id")
-    with_customer = orders.join(customers, F.expr("buyer = customer_id"), "left")
-    joined = left_join_children(with_customer, payments, "order_id", much_retried)
+    with_customer = balanced_join(orders, customers, "buyer", "left", spread_by="order_id")
+    joined = left_join_children(with_customer, payments, "order_id", "payment_id", like=source.read("raw_payments"))
     return joined.drop("buyer").withColumns(
         {
             "hours_to_payment": boundaries_between("ordered_at", "paid_at", "hour"),
@@ -98,7 +100,7 @@ def active_customer_orders(
     orders = ORDERS.read(source).where(F.col("ordered_at") >= instant(start))
     customers = CUSTOMERS.read(source).where("is_active").selectExpr("customer_id", "full_name AS customer_name")
     recent = is_recent("ordered_at", timedelta(hours=24), as_of).alias("is_recent")
-    theirs = orders.join(customers, "customer_id")
+    theirs = balanced_join(orders, customers, "customer_id", spread_by="order_id")
     return theirs.select("order_id", "customer_id", "customer_name", "ordered_at", recent)
 
 

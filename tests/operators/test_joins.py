@@ -5,7 +5,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.operators.joins import left_join_children, not_in, null_safe_join, rows_with_key_in, rows_without_key_in
+from martwright.operators.joins import (
+    balanced_join,
+    left_join_children,
+    not_in,
+    null_safe_join,
+    rows_with_key_in,
+    rows_without_key_in,
+    splittable,
+)
 from tests.support import bag, plan_of, settings, values
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -38,17 +46,40 @@ def test_adaptive_execution_splits_a_hot_key_against_distinct_keys(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, NO_BROADCAST | sensitive):
-        orphans = rows_without_key_in(rows, spark.range(59_990).selectExpr("abs(id) AS key"), "key")
+        known = spark.range(59_990).selectExpr("abs(id) AS key").distinct()
+        orphans = rows.join(splittable(known, "key"), "key", "left_anti")
         assert len(orphans.collect()) == 10
         assert "skew=true" in plan_of(orphans)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_balanced_join_equals_the_plain_one_whatever_the_width_of_the_key(spark, frame, small_slices, how):
+    keys = [1] * 150 + [None] * 100 + [7] * 100 + list(range(2, 6))
+    rows = frame("id int, line int", zip(keys, range(len(keys)), strict=True))
+    other = frame("id bigint, name string", [(1, "hot"), (1, "hot again"), (2, "cold"), (2**40, "far"), (None, "none")])
+    with settings(spark, NO_BROADCAST):
+        joined = balanced_join(rows, other, "id", how, spread_by="line")
+        assert "_salt" in plan_of(joined)
+        assert bag(joined) == bag(rows.join(other, "id", how))
+
+
+def test_copies_of_one_row_are_joined_in_several_tasks(spark, small_slices):
+    copies = spark.range(0, 3_000, numPartitions=30).selectExpr("id DIV 3000 AS id")
+    with settings(spark, NO_BROADCAST):
+        per_task = balanced_join(copies, spark.range(5), "id").groupBy(F.spark_partition_id()).count()
+        assert max(values(per_task.select("count"))) < 2_000
+
+
+def test_a_side_that_spark_broadcasts_needs_no_salt(spark, small_slices):
+    assert "_salt" not in plan_of(balanced_join(spark.range(900).selectExpr("id DIV 900 AS id"), spark.range(5), "id"))
+
+
 def test_a_parent_with_most_of_the_children_is_joined_in_several_tasks(spark, frame, small_slices):
     parents = frame(
         "id int, name string", [(1, "hot"), (1, "hot again"), (2, "cold"), (3, "childless"), (None, "none")]
     )
     children = frame("id int, line int", [(1, line) for line in range(300)] + [(2, 0)] + [(None, 0)] * 100)
     with settings(spark, NO_BROADCAST):
-        joined = left_join_children(parents, children, "id")
+        joined = left_join_children(parents, children, "id", spread_by="line")
         assert bag(joined) == bag(parents.join(children, "id", "left"))
         assert joined.withColumn("task", F.spark_partition_id()).where("id = 1").select("task").distinct().count() > 1

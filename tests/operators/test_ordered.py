@@ -23,6 +23,7 @@ def skewed_rows(shape: str) -> list[tuple]:
         "hot_key": [(7, chance.choice(times), chance.choice([None, 1, 2])) for _ in range(200)],
         "hot_null_key": [(None, chance.choice(times), None if index < 150 else 1) for index in range(200)],
         "copies": [(7, day(20), 2)] * 200,
+        "slices_without_values": [(99, at, 1 if index in (0, 300) else None) for index, at in enumerate(times)],
     }
     return rows + heavy[shape]
 
@@ -31,7 +32,7 @@ def position(at):
     return at is not None, at or day(0)
 
 
-SHAPES = pytest.mark.parametrize("shape", ["even", "hot_key", "hot_null_key", "copies"])
+SHAPES = pytest.mark.parametrize("shape", ["even", "hot_key", "hot_null_key", "copies", "slices_without_values"])
 
 
 @SHAPES
@@ -64,7 +65,7 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark, small_sl
     rows = spark.range(30_000).selectExpr("if(id < 10000, 0, id) AS key", "string(hash(id)) AS at")
     hot = HotKeys.find(rows, "key", "at")
     sizes = with_position(rows, "slice", ["key", "at"], hot.cuts, hot.is_hot).groupBy("key", "slice").count()
-    assert len(hot.hashes) == 1
+    assert len(hot.cuts_by_hash) == 1
     assert sizes.agg(F.max("count")).first()[0] < 2_500
 
 
