@@ -25,7 +25,8 @@ from martwright.sources.tables import Table
 from martwright.sources.warehouse import Target, open_warehouse
 
 ORDER_COLUMNS = ("id", "customer_id", "status", "total_price", "updated_at", "loaded_at")
-BY_UPDATE_MONTH = Layout(partition_by="updated_month", date_field="updated_at", granularity="month")
+BY_UPDATE_MONTH = Layout.by_month("updated_month", "updated_at")
+BY_LOAD_MONTH = Layout.by_month("load_month", "loaded_at")
 
 CURRENT_ORDERS = Incremental(Merge("id", order_by=NEWEST_VERSION), cursor="updated_at", layout=BY_UPDATE_MONTH)
 NEWEST_ORDERS = Incremental(Merge("id", order_by=NEWEST_VERSION, keep_newer=True), layout=BY_UPDATE_MONTH)
@@ -77,8 +78,7 @@ def incremental_delete_insert(
     spark: SparkSession, source_dir: str, target: Target = None, earlier_loads: Sequence[datetime] = DECEMBER_LOADS
 ) -> DataFrame:
     """Keep, for each order, all of its rows from the last batch that mentioned it."""
-    by_load_month = Layout(partition_by="load_month", date_field="loaded_at", granularity="month")
-    plan = Incremental(DeleteInsert("id"), cursor="loaded_at", layout=by_load_month, run_column="batch_number")
+    plan = Incremental(DeleteInsert("id"), cursor="loaded_at", layout=BY_LOAD_MONTH, run_column="batch_number")
     table = open_warehouse(spark, target).table("storefront", "last_order_batches")
     for seen in seen_by_runs(_feed(spark, source_dir), earlier_loads, table):
         plan.run(seen, table)

@@ -24,7 +24,8 @@ from martwright.streaming.arrivals import Arrivals, BatchLoader, start
 from martwright.streaming.loaders import CheckedIngest, IntoHistory, IntoTable, Measure, RunningSummary
 
 # Copies of a row share its load time, so a search for earlier deliveries stays within that month.
-BY_LOAD_MONTH = Layout(partition_by="load_month", date_field="loaded_at", granularity="month")
+PAYMENT_LAYOUT = Layout(partition_by="load_month", date_field="loaded_at", granularity="month")
+LEDGER_LAYOUT = Layout.by_month("load_month", "loaded_at")
 
 PAYMENT_RULES = {
     "missing_value": Holds("order_id IS NOT NULL AND amount IS NOT NULL"),
@@ -78,7 +79,7 @@ def ingest_payments(
     schema = open_warehouse(spark, target).schema("live")
     accepted, quarantine = schema.table("payments"), schema.table("quarantined_payments")
     raw_tables = raw_source(spark, source_dir).read
-    loader = CheckedIngest("payment_id", PAYMENT_RULES, accepted, quarantine, BY_LOAD_MONTH, raw_tables)
+    loader = CheckedIngest("payment_id", PAYMENT_RULES, accepted, quarantine, PAYMENT_LAYOUT, raw_tables)
     _catch_up(payments, loader, accepted)
 
     columns = ("payment_id", "order_id", "amount", "payment_status")
@@ -98,7 +99,7 @@ def count_hourly_events(
         groups={"hour_start": truncate("event_timestamp", "hour"), "event_type": F.col("event_type")},
         measures=HOURLY_MEASURES,
         ledger=schema.table("event_deliveries"),
-        ledger_layout=BY_LOAD_MONTH,
+        ledger_layout=LEDGER_LAYOUT,
         summary=schema.table("hourly_events"),
     )
     return _catch_up(timed, loader, loader.summary)

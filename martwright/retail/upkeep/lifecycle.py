@@ -20,6 +20,7 @@ from martwright.functions.numbers import sum_or_zero
 from martwright.operators.joins import null_safe_join
 from martwright.plans.incremental import Incremental
 from martwright.plans.strategies import Append
+from martwright.retail.loads.orders import BY_UPDATE_MONTH
 from martwright.retail.raw import DECEMBER_LOADS, YEAR_END, raw_source, seen_by_runs
 from martwright.retail.staging.views import ORDERS
 from martwright.session import concurrently
@@ -29,7 +30,7 @@ from martwright.sources.layout import PLAIN, Layout
 from martwright.sources.tables import Table
 from martwright.sources.warehouse import Target, open_warehouse
 
-ORDERS_BY_QUARTER = Layout(partition_by="order_quarter", date_field="ordered_at", granularity="quarter")
+ORDERS_BY_QUARTER = Layout(partition_by="order_quarter", date_field="ordered_at", granularity="quarter", gather=False)
 PAYMENTS_BY_MONTH = Layout(partition_by="load_month", date_field="loaded_at", granularity="month")
 
 
@@ -104,10 +105,9 @@ def compact_partitions(
 
     Returns each month's rows, and the number of loads that held them before and after.
     """
-    layout = Layout(partition_by="updated_month", date_field="updated_at", granularity="month")
     table = open_warehouse(spark, target).table("working", "order_versions")
     for seen in seen_by_runs(raw_source(spark, source_dir).read("shop_orders"), earlier_loads, table):
-        Incremental(Append(), cursor="loaded_at", layout=layout).run(seen, table)
+        Incremental(Append(), cursor="loaded_at", layout=BY_UPDATE_MONTH).run(seen, table)
     loads = Counter(date.fromisoformat(partition.value) for partition in table.partitions())
     maintenance.compact(table)
     after = table.read_with_load().groupBy("updated_month").agg(

@@ -23,6 +23,8 @@ class Layout:
         partition_by: The column whose values name the partitions.
         date_field: If set, ``partition_by`` is derived as the start of this column's period.
         granularity: The length of that period, from ``day`` to ``year``.
+        gather: Shuffle rows by period before writing, so that each gets few files. Where a load
+            falls into only a few periods anyway, turning it off saves the shuffle.
         cluster_by: Columns to sort by, so that filters on them skip files and row groups.
         interleaved: Give the ``cluster_by`` columns equal weight instead of sorting by one after another.
         distribution: ``key`` stores equal ``bucket_by`` values in the same one of ``buckets`` buckets,
@@ -34,6 +36,7 @@ class Layout:
     partition_by: str | None = None
     date_field: str | None = None
     granularity: str = "day"
+    gather: bool = True
     cluster_by: tuple[str, ...] = ()
     interleaved: bool = False
     distribution: str = "auto"
@@ -53,6 +56,11 @@ class Layout:
         if self.interleaved and (self.partition_by or self.distribution != "auto" or not self.cluster_by):
             raise ValueError("Interleaving needs cluster_by and arranges the whole table by itself.")
 
+    @classmethod
+    def by_month(cls, name: str, date_field: str) -> Layout:
+        """Monthly partitions for a table whose loads fall into few months."""
+        return cls(partition_by=name, date_field=date_field, granularity="month", gather=False)
+
     @property
     def takes_loads(self) -> bool:
         """Whether parts of the table can be added and dropped without rewriting the rest."""
@@ -86,7 +94,7 @@ class Layout:
         if self.distribution == "key":
             bucket = F.pmod(F.hash(*self.bucket_by), F.lit(self.buckets))
             df = df.withColumn("_bucket", bucket).hint("rebalance", *self.partition_columns, "_bucket").drop("_bucket")
-        elif self.date_field or self.distribution in ("even", "all"):
+        elif (self.date_field and self.gather) or self.distribution in ("even", "all"):
             df = df.hint("rebalance", *self.partition_columns)
         elif self.interleaved:
             return cluster_interleaved(df, self.cluster_by)
