@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martwright.session import scratch_folder
+from martwright.session import scratch_folder, settings
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -28,8 +28,12 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Da
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Cache a frame for the length of a block. Lost partitions are recomputed from their lineage."""
-    df.persist()
+    """Cache a frame for the length of a block. Lost partitions are recomputed from their lineage.
+
+    Small partitions are coalesced as they would be without the cache, so they do not become tiny files.
+    """
+    with settings(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        df.persist()
     try:
         yield df
     finally:
@@ -46,7 +50,11 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's estimate of a frame's size, which for stored rows comes from the size of their files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_broadcast_by_spark(df: DataFrame) -> bool:
-    """Whether the planner's estimate of a frame's size is within the session's limit for broadcast joins."""
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether a frame's estimated size is within the session's limit for broadcast joins."""
+    return estimated_bytes(df) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

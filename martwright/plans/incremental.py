@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from martwright.functions.dates import instant
 from martwright.operators.schema_change import SchemaDifference, reshape
-from martwright.plans.strategies import Strategy
+from martwright.plans.strategies import InsertOverwrite, Strategy
 from martwright.session import shuffle_partitions
 from martwright.sources.ddl import Properties
 from martwright.sources.layout import PLAIN, Layout
@@ -131,17 +131,14 @@ class DailyRefresh:
     run_column: str | None = None
 
     def run(self, source: DataFrame, table: Table) -> Table:
-        run = runs_so_far(table) + 1
         position = datetime.fromisoformat(table.properties().get("loaded_through", datetime.min.isoformat()))
-        source = source.where(F.isnotnull(self.day))
-        arrived = source.where(F.col(self.loaded_at) > instant(position))
+        arrived = source.where(F.isnotnull(self.day) & (F.col(self.loaded_at) > instant(position)))
         last_load_by_day = dict(arrived.groupBy(self.day).agg(F.max(self.loaded_at)).collect())
 
         days = ", ".join(f"DATE '{day}'" for day in last_load_by_day)
         summary = self.summarize(source.where(f"{self.day} IN ({days or 'NULL'})"))
-        if self.run_column:
-            summary = summary.withColumn(self.run_column, F.expr(f"{run}L"))
-        progress = {"loaded_through": max(last_load_by_day.values())} if last_load_by_day else {}
         one_file_per_day = summary.repartition(shuffle_partitions(table.spark), self.day)
-        table.overwrite_partitions(one_file_per_day, Layout(partition_by=self.day), {"runs": run, **progress})
-        return table
+
+        overwrite = Incremental(InsertOverwrite(), layout=Layout(partition_by=self.day), run_column=self.run_column)
+        progress = {"loaded_through": max(last_load_by_day.values(), default=position)}
+        return overwrite.run(one_file_per_day, table, properties=progress)

@@ -19,7 +19,7 @@ from martwright.frames import cached
 from martwright.functions.logic import flag
 from martwright.functions.names import Names, as_list, packed, quoted
 from martwright.operators.dedupe import newest_per_key, only_row_per_key
-from martwright.operators.joins import rows_with_key_in, rows_without_key_in
+from martwright.operators.joins import rows_with_key_in
 from martwright.operators.merge import delete_insert, merge_columns, upsert
 from martwright.sources.ddl import Partition, Properties
 from martwright.sources.tables import Table
@@ -58,7 +58,7 @@ class InsertNew(Strategy):
         return only_row_per_key(batch, self.keys)
 
     def apply(self, table: Table, batch: DataFrame, properties: Properties | None = None) -> None:
-        table.patch(add=rows_without_key_in(batch, table.read(), self.keys), properties=properties)
+        table.patch(add=batch.join(table.read(), as_list(self.keys), "left_anti"), properties=properties)
 
 
 @dataclass(frozen=True)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from martwright.functions.names import quoted
 from martwright.quality.contracts import Contract, Field
-from martwright.sources.raw import Source
+from martwright.sources.raw import CatalogSource, Source
 from martwright.sources.warehouse import Schema
 
 
@@ -39,11 +39,11 @@ class StagingModel:
     def apply(self, raw: DataFrame) -> DataFrame:
         return raw.where(self.where).selectExpr(*(column.selected for column in self.columns))
 
-    def read(self, source: Source) -> DataFrame:
+    def read(self, source: Source | CatalogSource) -> DataFrame:
         """The staged rows, inlined into whatever uses them; nothing is stored."""
         return self.apply(source.read(self.raw_table))
 
-    def publish(self, source: Source, schema: Schema) -> DataFrame:
+    def publish(self, source: Source | CatalogSource, schema: Schema) -> DataFrame:
         """Create or replace the view, provided that the raw table still gives the declared types."""
         select_list = ", ".join(column.selected for column in self.columns)
         query = f"SELECT {select_list} FROM {source.sql_name(self.raw_table)} WHERE {self.where}"

@@ -132,7 +132,7 @@ def _store_some(check: Check, rows: DataFrame, tables: Tables, schema: Schema) -
 
 def _store_all(failures: DataFrame, group: Sequence[Check], schema: Schema) -> DataFrame:
     """Write the failures once, in a folder per check, and make each folder a table."""
-    draft = schema.table(group[0].name).draft(failures, Layout(partition_by=_CHECK))
+    draft = schema.table(group[0].name).draft(failures, Layout(partition_by=_CHECK, distribution="even"))
     columns = failures.drop(_CHECK).schema
     for check in group:
         folder = f"{draft.folder.path}/{_CHECK}={check.name}"

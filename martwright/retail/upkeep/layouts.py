@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.frames import union_all
+from martwright.frames import estimated_bytes, union_all
 from martwright.functions.dates import date_of
 from martwright.functions.logic import any_of
 from martwright.functions.numbers import sum_or_zero
@@ -15,12 +15,13 @@ from martwright.functions.text import clean_code
 from martwright.operators.hot_keys import HotKeys
 from martwright.operators.joins import splittable
 from martwright.retail.raw import raw_source
-from martwright.session import concurrently, shuffle_partitions
+from martwright.session import concurrently
 from martwright.sources.layout import Layout
 from martwright.sources.maintenance import read_lookup
 from martwright.sources.tables import Table
 from martwright.sources.warehouse import Target, open_warehouse
 
+BYTES_PER_BUCKET = 2**30
 ORDER_LAYOUTS = {
     "compound": Layout(cluster_by=("order_date", "customer_id")),
     "interleaved": Layout(cluster_by=("order_date", "customer_id"), interleaved=True),
@@ -60,7 +61,7 @@ def write_distributed(
     hot = concurrently(spark, [partial(HotKeys.find, rows, "customer_id") for rows in large])
     volume = F.when(any_of(keys.is_hot for keys in hot), "heavy").otherwise("usual")
     order_rows, customer_rows = (rows.withColumn("volume", volume) for rows in large)
-    buckets = buckets or shuffle_partitions(spark)
+    buckets = buckets or max(spark.sparkContext.defaultParallelism, estimated_bytes(order_rows) // BYTES_PER_BUCKET)
     by_customer = Layout(partition_by="volume", distribution="key", bucket_by=("customer_id",), buckets=buckets)
     orders, customers, countries = concurrently(
         spark,

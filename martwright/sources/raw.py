@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.names import quoted
+from martwright.sources import files
 
 
 @dataclass(frozen=True)
@@ -31,5 +32,20 @@ class Source:
         return reader.parquet(self.location(name))
 
     def sql_name(self, name: str) -> str:
-        """How SQL text names the table."""
-        return f"parquet.{quoted(self.location(name))}"
+        """How SQL text names the table. The path is absolute, so a view on it works from anywhere."""
+        return f"parquet.{quoted(files.qualified(self.spark, self.location(name)))}"
+
+
+@dataclass(frozen=True)
+class CatalogSource:
+    """Raw tables of any format that a loader keeps in a schema of the catalog."""
+
+    spark: SparkSession
+    schema: str
+    identifiers: Mapping[str, str] = field(default_factory=dict)
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.table(self.sql_name(name))
+
+    def sql_name(self, name: str) -> str:
+        return f"{self.schema}.{quoted(self.identifiers.get(name, name))}"

@@ -8,6 +8,8 @@ import logging
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
+from itertools import count, takewhile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +51,7 @@ class Warehouse:
         self._schemas: dict[str, Schema] = {}
         forgetful = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
         self._scripts = f"{self.location}/_ddl/{self.name}" if reopenable and forgetful else None
+        self._next_script = 0
         if self._scripts and not spark.catalog.databaseExists(self.name):
             self._run_saved_scripts()
             spark.sql(f"CREATE DATABASE {quoted(self.name)} LOCATION {sql_text(self.location)}")
@@ -85,15 +88,19 @@ class Warehouse:
                     done.append(statement)
             finally:
                 if done and self._scripts:
-                    location = f"{self._scripts}/{len(self._saved_scripts()):08d}.json"
-                    files.write_new_text(self.spark, location, json.dumps(done))
+                    self._save_script(done)
 
-    def _saved_scripts(self) -> list[str]:
-        return [name for name in files.list_names(self.spark, self._scripts) if name.endswith(".json")]
+    def _script(self, number: int) -> str:
+        return f"{self._scripts}/{number:08d}.json"
+
+    def _save_script(self, statements: list[str]) -> None:
+        while files.exists(self.spark, self._script(self._next_script)):
+            self._next_script += 1
+        files.write_new_text(self.spark, self._script(self._next_script), json.dumps(statements))
 
     def _run_saved_scripts(self) -> None:
-        for script in self._saved_scripts():
-            for statement in json.loads(files.read_text(self.spark, f"{self._scripts}/{script}")):
+        for script in takewhile(partial(files.exists, self.spark), map(self._script, count())):
+            for statement in json.loads(files.read_text(self.spark, script)):
                 try:
                     self.spark.sql(statement)
                 except AnalysisException as error:

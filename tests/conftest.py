@@ -7,9 +7,10 @@ import pytest
 
 from martwright.frames import literal_rows
 from martwright.operators.hot_keys import MIN_SLICE_SETTING
+from martwright.session import settings
 from martwright.sources.warehouse import Warehouse
 from tests.odd_tables import write_odd_tables
-from tests.support import session_for_tests, settings
+from tests.support import session_for_tests
 
 
 @pytest.fixture(scope="session")

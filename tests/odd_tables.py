@@ -32,6 +32,7 @@ MONEY = [
 ]
 ORDER_TIMES = _around("2023-01-01", "2024-01-01", "2024-07-03", "2024-07-05", "2024-10-01", "2024-10-03", "2024-12-02")
 ORDER_TIMES += _around("1969-12-31 23:00", "2024-03-10 02:00", "2024-11-03 01:00", "2024-12-31", "2025-01-01")
+ORDER_TIMES += [datetime.min, datetime(1582, 10, 10), datetime.max]
 FEED_TIMES = _around("2024-09-01", "2024-09-30", "2024-10-03", "2024-11-28", "2024-12-01", "2024-12-13", "2024-12-16")
 FEED_TIMES += _around("2024-12-25", "2024-12-31 11:00")
 ISO_TIMES = ["2024-10-05T14:30:00Z", "2024-03-10T02:30:00-05:00", "2024-01-01T00:10:00+05:45", "2024-02-30T10:00:00Z"]
@@ -132,7 +133,11 @@ def write_odd_tables(folder: Path, seed: int = 0, rows: int = 240) -> str:
         "user_id": IDS,
         "event_type": ["purchase", "Page View", "page_view ", "", "a.b`c,d", "null"],
     }
-    events |= {"event_timestamp": FEED_TIMES, "event_properties": PROPERTIES, "loaded_at": FEED_TIMES}
+    events |= {
+        "event_timestamp": [*FEED_TIMES, datetime.min, datetime(1582, 10, 10)],
+        "event_properties": PROPERTIES,
+        "loaded_at": FEED_TIMES,
+    }
     draw("raw_events", rows, events, "event_id loaded_at", "event_id loaded_at")
 
     extracts = [datetime(2024, month, 1) for month in (2, 4, 6, 8, 10)]

@@ -14,7 +14,8 @@ from martwright.operators.joins import (
     rows_without_key_in,
     splittable,
 )
-from tests.support import bag, plan_of, settings, values
+from martwright.session import settings
+from tests.support import bag, plan_of, values
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 

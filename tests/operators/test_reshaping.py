@@ -16,7 +16,8 @@ from martwright.operators.flatten import flatten_json_column
 from martwright.operators.pivot import cells_of, pivot_counts, pivot_listed
 from martwright.operators.privacy import MaskingPolicy, hash_columns, masked_columns
 from martwright.operators.sessions import sessionize
-from tests.support import bag, day, settings, values
+from martwright.session import settings
+from tests.support import bag, day, values
 
 
 def test_a_listed_pivot_fills_other_rows_as_asked(frame):

@@ -11,7 +11,7 @@ from martwright.plans.environments import Environment
 from martwright.plans.sql_models import SAFE_DIVIDE, Helper, SqlModel
 from martwright.plans.views import Staged, StagingModel
 from martwright.quality.contracts import ContractBreach
-from martwright.sources.raw import Source
+from martwright.sources.raw import CatalogSource, Source
 from tests.support import Stopped, bag, day, plan_of, values
 
 DOUBLED = StagingModel(
@@ -27,6 +27,12 @@ def test_a_view_follows_its_source_and_pushes_filters_down(spark, warehouse, tmp
     assert bag(warehouse.schema("staging").read("stg_things")) == Counter([(1, 2), (5, 10)])
 
 
+def test_a_raw_table_may_live_in_the_catalog_under_another_name(spark, warehouse):
+    loaded = warehouse.table("landing", "tbl_7").replace(spark.range(2))
+    source = CatalogSource(spark, loaded.schema.name, {"things": "tbl_7"})
+    assert bag(DOUBLED.publish(source, warehouse.schema("staging"))) == bag(DOUBLED.read(source)) == Counter([(1, 2)])
+
+
 def test_a_source_that_changed_type_is_not_published(spark, warehouse, tmp_path):
     spark.range(2).selectExpr("double(id) AS id").write.parquet(str(tmp_path / "things.parquet"))
     with pytest.raises(ContractBreach, match="id is double instead of bigint"):

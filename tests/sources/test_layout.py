@@ -3,9 +3,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.session import settings
 from martwright.sources.layout import Layout
 from martwright.sources.maintenance import read_lookup
-from tests.support import plan_of, settings, values
+from tests.support import plan_of, values
 
 SIXTEEN_FILES = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
