@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from martwright.frames import materialized
 from martwright.functions.logic import any_of
-from martwright.functions.names import ColumnOrName, Names, as_column, as_list
+from martwright.functions.names import ColumnOrName, Names, as_column, as_list, packed
 from martwright.operators.hot_keys import HotKeys
-from martwright.operators.joins import null_safe_join
+from martwright.operators.joins import balanced_join, null_safe_join
 from martwright.operators.sampling import sorted_literal, with_position
 
 _SLICE = "_slice"
@@ -145,7 +145,8 @@ def _once_per_tie(df: DataFrame, keys: list[str], order_by: list[str], measures:
     """Tied rows share their result, so it is computed on one aggregated row per tie and joined back."""
     ties = _aggregated(df, [*keys, *order_by], measures)
     results = _sliced(ties, keys, order_by, _by_own_name(measures), HotKeys.find(ties, keys, order_by))
-    return null_safe_join(df, results, [*keys, *order_by], "left")
+    tie = packed([*keys, *order_by]).alias("_tie")
+    return balanced_join(df.select("*", tie), results.select(tie, *measures), "_tie").drop("_tie")
 
 
 def _with_ties_broken(df: DataFrame, keys: list[str], order_by: list[str], measures: Measures) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from martwright.functions.names import quoted, sql_text
+from martwright.functions.types import spark_type
 from martwright.operators.schema_change import SchemaDifference, reshape
 from martwright.quality.rules import RowRule, Tables, length_between, no_tables, verdict_column, with_verdicts
 from martwright.sources.layout import PLAIN, Layout
@@ -35,7 +36,7 @@ class ContractBreach(Exception):
 
 @dataclass(frozen=True)
 class Field:
-    """A column with its Spark type. ``varchar(n)`` is text with a constraint on its length."""
+    """A column with its type. ``varchar(n)`` is text with a constraint on its length."""
 
     name: str
     type: str
@@ -49,7 +50,7 @@ class Field:
     @property
     def ddl(self) -> str:
         comment = f" COMMENT {sql_text(self.description)}" if self.description else ""
-        return f"{quoted(self.name)} {'string' if self.max_length else self.type}{comment}"
+        return f"{quoted(self.name)} {spark_type(self.type)}{comment}"
 
 
 @dataclass(frozen=True)
@@ -141,5 +142,5 @@ def _violation_counts(df: DataFrame, constraints: Sequence[Constraint], tables:
         for index, constraint in enumerate(constraints)
     )
     binding = [verdict_column(index) for index, constraint in enumerate(constraints) if constraint.severity != "warn"]
-    judged = with_verdicts(df, [constraint.rule for constraint in constraints], tables)
-    return judged.selectExpr(f"array({each}) AS each", f"count_if({' OR '.join(binding) or 'false'}) AS blocking")
+    evaluated = with_verdicts(df, [constraint.rule for constraint in constraints], tables)
+    return evaluated.selectExpr(f"array({each}) AS each", f"count_if({' OR '.join(binding) or 'false'}) AS blocking")

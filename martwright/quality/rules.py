@@ -1,7 +1,7 @@
 """Rules that data must obey. Each gives its violations as a DataFrame, and holds if there are none.
 
-Null passes every rule that is not about nulls. Row rules judge each row, so any number of them
-share one scan of a table. Table rules judge one aggregate of it.
+Null passes every rule that is not about nulls. Row rules look at each row, so any number of them
+share one scan of a table. Table rules look at one aggregate of it.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ class RowRule(Rule):
     """A rule whose violations are rows of the table."""
 
     @abstractmethod
-    def judge(self, df: DataFrame, tables: Tables, marker: str) -> tuple[DataFrame | None, Column]:
+    def evaluate(self, df: DataFrame, tables: Tables, marker: str) -> tuple[DataFrame | None, Column]:
         """The condition under which a row fails, and the keys to look up for it, if any.
 
         The keys are left-joined to the rows by their like-named columns, and bring the column ``marker``.
@@ -59,7 +59,7 @@ class Predicate(RowRule):
     @abstractmethod
     def fails(self) -> Column: ...
 
-    def judge(self, df: DataFrame, tables: Tables, marker: str) -> tuple[None, Column]:
+    def evaluate(self, df: DataFrame, tables: Tables, marker: str) -> tuple[None, Column]:
         return None, self.fails()
 
 
@@ -84,13 +84,13 @@ def verdict_column(index: int) -> str:
 
 def with_verdicts(df: DataFrame, rules: Sequence[RowRule], tables: Tables = no_tables) -> DataFrame:
     """Add a ``verdict_column`` per rule, which is true on the rows that break it."""
-    judged, verdicts = df, {}
+    evaluated, verdicts = df, {}
     for index, rule in enumerate(rules):
         marker = f"_found_{index}"
-        keys, verdicts[verdict_column(index)] = rule.judge(df, tables, marker)
+        keys, verdicts[verdict_column(index)] = rule.evaluate(df, tables, marker)
         if keys is not None:
-            judged = balanced_join(judged, keys.withColumn(marker, F.lit(True)), keys.columns, "left", like=df)
-    return judged.withColumns(verdicts)
+            evaluated = balanced_join(evaluated, keys.withColumn(marker, F.lit(True)), keys.columns, "left", like=df)
+    return evaluated.withColumns(verdicts)
 
 
 def broken_rules(
@@ -215,31 +215,38 @@ def in_order(earlier: str, later: str) -> Holds:
     return Holds(f"{earlier} <= {later}")
 
 
+def _all_filled(columns: Names) -> str:
+    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in as_list(columns))
+
+
 @dataclass(frozen=True)
 class HasParent(RowRule):
-    """A value occurs in the table ``parent``, in a column of the same name unless ``field`` names another.
+    """A key occurs in the table ``parent``, in columns of the same names unless ``fields`` names others.
 
-    Null or repeated parent keys change nothing. A null value passes unless ``required``.
+    Null or repeated parent keys change nothing. A key with a null in it passes unless ``required``.
     """
 
-    column: str
+    columns: Names
     parent: str
-    field: str | None = None
+    fields: Names | None = None
     required: bool = False
 
-    def judge(self, df: DataFrame, tables: Tables, marker: str) -> tuple[DataFrame, Column]:
-        exempt = "false" if self.required else f"{self.column} IS NULL"
-        return self._parent_keys(tables), F.expr(f"{marker} IS NULL AND NOT {exempt}")
+    def evaluate(self, df: DataFrame, tables: Tables, marker: str) -> tuple[DataFrame, Column]:
+        return self._parent_keys(tables), F.expr(f"{marker} IS NULL AND {self._applies}")
+
+    def orphan_keys(self, df: DataFrame, tables: Tables) -> DataFrame:
+        """Each key without a parent, with its ``row_count``. Counting comes first, so only distinct keys are joined."""
+        columns = as_list(self.columns)
+        counts = df.where(self._applies).groupBy(*columns).agg(F.count("*").alias("row_count"))
+        return counts.join(self._parent_keys(tables), columns, "left_anti")
 
-    def orphan_values(self, df: DataFrame, tables: Tables) -> DataFrame:
-        """Each ``orphan_value`` with its ``row_count``. Counting comes first, so only distinct keys are joined."""
-        children = df if self.required else df.where(F.isnotnull(self.column))
-        counts = children.groupBy(self.column).agg(F.count("*").alias("row_count"))
-        orphans = counts.join(self._parent_keys(tables), self.column, "left_anti")
-        return orphans.withColumnRenamed(self.column, "orphan_value")
+    @property
+    def _applies(self) -> str:
+        return "true" if self.required else _all_filled(self.columns)
 
     def _parent_keys(self, tables: Tables) -> DataFrame:
-        return tables(self.parent).selectExpr(f"{self.field or self.column} AS {self.column}").distinct()
+        keys = tables(self.parent).select(*as_list(self.fields or self.columns))
+        return keys.toDF(*as_list(self.columns)).distinct()
 
 
 @dataclass(frozen=True)
@@ -255,7 +262,7 @@ class Unique(Rule):
     def violations(self, df: DataFrame, tables: Tables = no_tables) -> DataFrame:
         columns = as_list(self.columns)
         if self.ignore_nulls:
-            df = df.where(" AND ".join(f"{name} IS NOT NULL" for name in columns))
+            df = df.where(_all_filled(columns))
         return df.groupBy(*columns).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
 
 
@@ -266,7 +273,7 @@ class Key(RowRule):
     columns: Names
     primary: bool = False
 
-    def judge(self, df: DataFrame, tables: Tables, marker: str) -> tuple[DataFrame, Column]:
+    def evaluate(self, df: DataFrame, tables: Tables, marker: str) -> tuple[DataFrame, Column]:
         columns = as_list(self.columns)
         repeated = Unique(columns, ignore_nulls=True).violations(df).select(*columns)
         missing = [f"{name} IS NULL" for name in columns if self.primary]

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH evaluated AS (
     SELECT DISTINCT payment_id,
            payment_status NOT IN ('succeeded', 'pending', 'failed') AS accepted_status,
            upper(currency) NOT IN ('USD', 'EUR', 'GBP', 'JPY', 'CAD', 'AUD', 'CHF') AS valid_currency,
@@ -9,4 +9,4 @@ WITH judged AS (
            paid_at > loaded_at AS paid_before_load
     FROM raw_payments
 )
-SELECT payment_id, rule FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE payment_id) INTO NAME rule VALUE broken) WHERE broken
+SELECT payment_id, rule FROM (UNPIVOT evaluated ON COLUMNS(* EXCLUDE payment_id) INTO NAME rule VALUE broken) WHERE broken

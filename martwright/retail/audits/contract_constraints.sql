@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH evaluated AS (
     SELECT customer_id IS NULL OR count(*) OVER (PARTITION BY customer_id) > 1 AS id_primary_key,
            first_name IS NULL AS first_name_not_null,
            is_active IS NULL AS is_active_not_null,
@@ -11,5 +11,5 @@ WITH judged AS (
 )
 SELECT *, CASE WHEN violations = 0 THEN 'pass' WHEN constraint_name = 'is_active_not_null' THEN 'warn'
        ELSE 'error' END AS status
-FROM (UNPIVOT (SELECT count(nullif(COLUMNS(*), false)) FROM judged)
+FROM (UNPIVOT (SELECT count(nullif(COLUMNS(*), false)) FROM evaluated)
     ON COLUMNS(*) INTO NAME constraint_name VALUE violations)

@@ -30,8 +30,8 @@ FOREIGN_KEYS = (
     ("raw_orders", rules.HasParent("customer_id", "raw_customers")),
     ("raw_orders", rules.HasParent("product_id", "raw_products")),
     ("raw_payments", rules.HasParent("order_id", "raw_orders")),
-    ("raw_events", rules.HasParent("user_id", "crm_customers", field="customer_id")),
-    ("product_categories", rules.HasParent("parent_category_id", "product_categories", field="category_id")),
+    ("raw_events", rules.HasParent("user_id", "crm_customers", fields="customer_id")),
+    ("product_categories", rules.HasParent("parent_category_id", "product_categories", fields="category_id")),
 )
 
 ACCOUNT_EXPORT = Contract(
@@ -103,7 +103,9 @@ def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """Foreign key values without a parent, and how many rows carry each."""
     tables = cache(raw_source(spark, source_dir).read)
     return union_all(
-        key.orphan_values(tables(child), tables).selectExpr(f"'{child}.{key.column}' AS relation", "*")
+        key.orphan_keys(tables(child), tables).selectExpr(
+            f"'{child}.{key.columns}' AS relation", f"{key.columns} AS orphan_value", "row_count"
+        )
         for child, key in FOREIGN_KEYS
     )
 

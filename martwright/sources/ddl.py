@@ -13,7 +13,7 @@ from martwright.functions.names import quoted, quoted_list, sql_text
 from martwright.sources.layout import Layout
 
 # Each load of a partitioned table gets partitions of its own, so late rows never rewrite an old day.
-LOAD = "_load"
+LOAD = "table_load"
 PROPERTY_PREFIX = "martwright."
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
+from martwright.functions.types import spark_type
 from martwright.sources.layout import PLAIN, Layout
 from martwright.sources.tables import Table
 
@@ -56,4 +57,4 @@ def _with_declared_types(inferred: StructType, declared: Mapping[str, str]) -> S
         raise ValueError(f"Types are declared for columns that the file lacks: {unknown}.")
     types = {field.name: field.dataType.simpleString() for field in inferred}
     types = {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in types.items()} | dict(declared)
-    return StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in types.items()])
+    return StructType([StructField(name, DataType.fromDDL(spark_type(kind))) for name, kind in types.items()])

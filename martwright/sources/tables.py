@@ -70,7 +70,7 @@ class Table:
         with self._lock:
             if not self.exists():
                 return {}
-            stored = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name}").collect())
+            stored = self.schema.current_properties(self.name)
             own_keys = [key for key in stored if key.startswith(ddl.PROPERTY_PREFIX)]
             notes = {key.removeprefix(ddl.PROPERTY_PREFIX): stored[key] for key in own_keys}
             if unfinished_patch := notes.get("pending"):

@@ -115,8 +115,9 @@ class Schema:
     def __init__(self, warehouse: Warehouse, name: str, location: str):
         self.warehouse = warehouse
         self.spark = warehouse.spark
-        self.name = name
+        self.name = name.lower()
         self.location = location
+        self._locations: dict[str, str] = {}
         if not self.spark.catalog.databaseExists(name):
             warehouse.execute(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {sql_text(location)}")
 
@@ -132,6 +133,18 @@ class Schema:
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)} LIKE {sql_text(pattern)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
+    def current_properties(self, name: str) -> dict[str, str]:
+        """A table's properties as the catalog has them now. If the table has moved, its cached files are dropped.
+
+        ``SHOW TBLPROPERTIES`` will not do, as it redacts every value with a word such as "url" or "token" in it.
+        """
+        entry = self.spark._jsparkSession.sharedState().externalCatalog().getTable(self.name, name)
+        location = entry.storage().locationUri().toString()
+        if self._locations.get(name) != location:
+            self.spark.catalog.refreshTable(self.sql_name(name))
+            self._locations[name] = location
+        return dict(getattr(self.spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava(entry.properties()))
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 

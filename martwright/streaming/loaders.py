@@ -63,8 +63,8 @@ class CheckedIngest:
     def __call__(self, batch: DataFrame, name: str) -> None:
         fresh = first_deliveries(batch, self.keys, self.layout, [self.accepted, self.quarantine])
         reason = first_match({rule: verdict_column(index) for index, rule in enumerate(self.rules)})
-        judged = with_verdicts(fresh, list(self.rules.values()), self.tables)
-        with cached(judged.select(*map(quoted, fresh.columns), reason.alias("reason"))) as routed:
+        evaluated = with_verdicts(fresh, list(self.rules.values()), self.tables)
+        with cached(evaluated.select(*map(quoted, fresh.columns), reason.alias("reason"))) as routed:
             clean, failing = routed.where("reason IS NULL").drop("reason"), routed.where("reason IS NOT NULL")
             append = Incremental(Append(), layout=self.layout).run
             writes = [partial(append, clean, self.accepted), partial(append, failing, self.quarantine)]

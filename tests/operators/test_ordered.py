@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from martwright.operators.hot_keys import HotKeys
 from martwright.operators.ordered import Running, Span, with_running, with_sequence_number
 from martwright.operators.sampling import with_position
+from martwright.session import settings
 from tests.support import bag, day, plan_of
 
 COLUMNS = "key bigint, at timestamp_ntz, amount bigint"
@@ -36,7 +37,7 @@ SHAPES = pytest.mark.parametrize("shape", ["even", "hot_key", "hot_null_key", "c
 
 
 @SHAPES
-def test_running_totals_equal_brute_force(frame, small_slices, shape):
+def test_running_totals_equal_brute_force(spark, frame, small_slices, shape):
     rows = skewed_rows(shape)
 
     def total(key, until):
@@ -47,7 +48,8 @@ def test_running_totals_equal_brute_force(frame, small_slices, shape):
 
     measures = {"so_far": Running.sum("amount", Span.THROUGH), "overall": Running.sum("amount", Span.WHOLE)}
     expected = [(key, at, amount, total(key, position(at)), total(key, position(day(999)))) for key, at, amount in rows]
-    assert bag(with_running(frame(COLUMNS, rows), "key", "at", measures)) == Counter(expected)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(with_running(frame(COLUMNS, rows), "key", "at", measures)) == Counter(expected)
 
 
 @SHAPES

@@ -50,6 +50,12 @@ def test_the_report_covers_every_constraint(frame):
     assert bag(report) == Counter([("id_key", 2, "error"), ("has_code", 1, "warn"), ("code_length", 0, "pass")])
 
 
+def test_types_may_be_named_as_sql_warehouses_do(frame):
+    declared = {"a": "NUMBER(12,2)", "b": "number", "c": "int64", "d": "text", "e": "varchar", "f": "array<int>"}
+    contract = Contract([Field(name, kind) for name, kind in declared.items()])
+    contract.verify_columns(frame("a decimal(12,2), b decimal(38,0), c bigint, d string, e string, f array<int>", []))
+
+
 def test_conforming_casts_but_invents_no_column(frame):
     contract = Contract([Field("amount", "decimal(4,2)")])
     conformed = contract.conform(frame("extra int, amount double", [(1, 12.5), (2, 100.0)]))

@@ -51,12 +51,18 @@ def test_uniqueness_counts_values_and_keys_count_rows(frame):
 
 def test_a_null_parent_hides_no_orphan(frame):
     tree = frame("id int, parent int", [(1, None), (1, 1), (None, 9), (2, 9)])
-    rule = rules.HasParent("parent", "tree", field="id")
+    rule = rules.HasParent("parent", "tree", fields="id")
     assert bag(rule.violations(tree, {"tree": tree}.get)) == Counter([(None, 9), (2, 9)])
-    assert bag(rule.orphan_values(tree, {"tree": tree}.get)) == Counter([(9, 2)])
+    assert bag(rule.orphan_keys(tree, {"tree": tree}.get)) == Counter([(9, 2)])
     assert rules.HasParent("parent", "tree", "id", required=True).violations(tree, {"tree": tree}.get).count() == 3
 
 
+def test_a_composite_key_must_match_as_a_whole(frame):
+    parents = {"lines": frame("id int, line int", [(1, 1), (2, 2)])}
+    rows = frame("id int, line int", [(1, 1), (1, 2), (9, None)])
+    assert bag(rules.HasParent(["id", "line"], "lines").violations(rows, parents.get)) == Counter([(1, 2)])
+
+
 def test_many_row_rules_share_one_scan_with_pushed_filters(spark, table):
     rows = table.replace(spark.range(10)).read()
     broken = rules.broken_rules(rows, {"small": rules.InRange("id", high=7), "tiny": rules.InRange("id", high=8)})

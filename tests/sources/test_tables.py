@@ -82,6 +82,19 @@ def test_awkward_partition_values_and_locations_survive(spark, frame, tmp_path):
         assert values(table.read([partition]).select("kind")) == [partition.value]
 
 
+def test_properties_survive_words_that_spark_redacts_in_listings(frame, table):
+    layout = Layout(cluster_by=("page_url",))
+    table.replace(frame("page_url string", []), layout, properties={"schedule": "hourly"})
+    assert (table.properties()["schedule"], table.layout()) == ("hourly", layout)
+
+
+def test_a_rebuild_by_another_session_is_seen_by_the_next_run(spark, frame, warehouse, table):
+    assert table.replace(frame(COLUMNS, OLD)).read().count() == 3
+    elsewhere = Warehouse(spark.newSession(), warehouse.location)
+    elsewhere.table("main", table.name).replace(elsewhere.spark.range(7, 9))
+    assert ids(table) == [7, 8]
+
+
 def test_an_empty_partitioned_table_takes_loads(frame, table):
     table.replace(frame(COLUMNS, []), BY_DAY).patch(add=frame(COLUMNS, NEW))
     assert ids(table) == [4, 5, 6]
