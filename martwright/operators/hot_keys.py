@@ -55,9 +55,10 @@ class HotKeys:
         return [cut for cuts in self.cuts_by_hash.values() for cut in cuts]
 
     @property
-    def most_slices(self) -> int:
-        """How many slices the hottest key fills."""
-        return 1 + max(map(len, self.cuts_by_hash.values()), default=0)
+    def slices(self) -> Column:
+        """How many slices a row's key fills, or null if it is not hot."""
+        by_hash = ", ".join(f"{value}L, {len(cuts) + 1}" for value, cuts in self.cuts_by_hash.items())
+        return F.when(self.is_hot, F.expr(f"map({by_hash})[{self.key_hash}]"))
 
     @property
     def has_large_tie(self) -> bool:

@@ -97,10 +97,10 @@ def _filtered_by_keys(df: DataFrame, other: DataFrame, keys: Names, how: str) ->
 
 def _salted(df: DataFrame, hot: HotKeys, spread_by: Names) -> DataFrame:
     """The task's number parts even exact copies and, unlike a random number, is the same when the task is retried."""
-    salt = F.pmod(F.hash(F.spark_partition_id(), *as_list(spread_by)), F.lit(SALTS_PER_SLICE * hot.most_slices))
-    return df.withColumn(_SALT, F.when(hot.is_hot, salt).otherwise(0))
+    salt = F.pmod(F.hash(F.spark_partition_id(), *as_list(spread_by)), SALTS_PER_SLICE * hot.slices)
+    return df.withColumn(_SALT, F.zeroifnull(salt))
 
 
 def _repeated(df: DataFrame, hot: HotKeys) -> DataFrame:
-    last_salt = F.when(hot.is_hot, SALTS_PER_SLICE * hot.most_slices - 1).otherwise(0)
+    last_salt = F.zeroifnull(SALTS_PER_SLICE * hot.slices - 1)
     return df.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt)))

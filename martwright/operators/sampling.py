@@ -28,14 +28,13 @@ def sample_for_cuts(df: DataFrame, rows_per_cut: float) -> DataFrame:
 
 
 def cut_points(value: Column, every: int = SAMPLES_PER_CUT) -> Column:
-    """Aggregate a struct column of a sample to every so-manyth of its sorted values, as JSON texts."""
-    cuts = F.filter(F.sort_array(F.collect_list(value)), lambda _, index: index % every == every - 1)
-    return F.transform(cuts, lambda cut: F.to_json(cut, _TO_THE_MICROSECOND))
+    """Aggregate a struct column of a sample to one in ``every`` of its sorted values, as JSON texts."""
+    return _as_json(F.filter(F.sort_array(F.collect_list(value)), lambda _, index: index % every == every - 1))
 
 
-def sorted_literal(values: Sequence[str], value_type: StructType) -> Column:
+def sorted_literal(cuts: Sequence[str], value_type: StructType) -> Column:
     """The JSON texts of ``cut_points`` as one constant, sorted array."""
-    return F.sort_array(F.from_json(F.lit(f"[{','.join(values)}]"), ArrayType(value_type), _TO_THE_MICROSECOND))
+    return F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(value_type), _TO_THE_MICROSECOND))
 
 
 def with_position(
@@ -43,13 +42,20 @@ def with_position(
 ) -> DataFrame:
     """Add how many of the cut points are at or below a row's ``columns``; null on rows outside ``where``.
 
-    It is a binary search with one projection per step, which unlike a loop over an array is compiled.
+    It is a binary search that finds one bit of the answer per projection, which unlike a loop over
+    an array is compiled. Each step holds only the cut points that it can reach, to keep the plan small.
     """
     where = F.lit(True) if where is None else where
-    ordered = sorted_literal(cuts, df.select(*as_list(columns)).schema)
-    value, position = F.col("_searched"), F.col(name)
+    value_type = df.select(*as_list(columns)).schema
+    (ordered,) = df.sparkSession.sql("VALUES (1)").select(_as_json(sorted_literal(cuts, value_type))).first()
+
     df = df.withColumns({"_searched": F.when(where, packed(columns)), name: F.when(where, 0)})
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = F.expr(f"{name} + {1 << bit}")
-        df = df.withColumn(name, F.when(F.try_element_at(ordered, further) <= value, further).otherwise(position))
+    for stride in (1 << bit for bit in reversed(range(len(ordered).bit_length()))):
+        midpoints = sorted_literal(ordered[stride - 1 :: 2 * stride], value_type)
+        next_bit = F.when(F.get(midpoints, F.col(name)) <= F.col("_searched"), 1).otherwise(0)
+        df = df.withColumn(name, F.col(name) * 2 + next_bit)
     return df.drop("_searched")
+
+
+def _as_json(structs: Column) -> Column:
+    return F.transform(structs, lambda value: F.to_json(value, _TO_THE_MICROSECOND))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from bisect import bisect_right
 from collections import Counter
 
 import pytest
@@ -71,5 +72,12 @@ def test_a_key_with_a_third_of_the_rows_is_cut_into_small_slices(spark, small_sl
     assert sizes.agg(F.max("count")).first()[0] < 2_500
 
 
+@pytest.mark.parametrize("cut_count", [0, 1, 2, 7, 8, 21])
+def test_positions_equal_a_bisection(spark, cut_count):
+    cuts = random.Random(cut_count).choices(range(30), k=cut_count)
+    found = with_position(spark.range(-1, 31), "position", "id", [f'{{"id": {cut}}}' for cut in cuts])
+    assert dict(found.collect()) == {value: bisect_right(sorted(cuts), value) for value in range(-1, 31)}
+
+
 def test_without_a_hot_key_the_plan_is_one_window(frame, small_slices):
     assert "Join" not in plan_of(with_sequence_number(frame(COLUMNS, skewed_rows("even")), "key", "at", "number"))
