@@ -7,10 +7,13 @@ from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from martwright.functions.dates import MICROSECOND_JSON
+from martwright.functions.names import Names, as_list, packed
 from martwright.session import scratch_folder, settings
 
 
@@ -50,6 +53,12 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def comparable(df: DataFrame, names: Names) -> Column:
+    """The columns as one value that can be sorted and hashed: a struct, or its JSON if it holds maps or variants."""
+    types = " ".join(kind for name, kind in df.dtypes if name in as_list(names))
+    return F.to_json(packed(names), MICROSECOND_JSON) if "map<" in types or "variant" in types else packed(names)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The planner's estimate of a frame's size, which for stored rows comes from the size of their files."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

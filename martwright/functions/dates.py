@@ -17,6 +17,11 @@ from martwright.functions.names import ColumnOrName, as_column
 
 CLOCK_UNITS = ("minute", "hour")
 CALENDAR_UNITS = ("day", "week", "month", "quarter", "year")
+# Options without which Spark's JSON cuts times to the millisecond.
+MICROSECOND_JSON = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 _DATE_TOKENS = {"YYYY": "yyyy", "YY": "yy", "Month": "MMMM", "Mon": "MMM", "MM": "MM", "DD": "dd", "Dy": "EEE"}
 _CLOCK_TOKENS = {"HH24": F.hour, "MI": F.minute, "SS": F.second}

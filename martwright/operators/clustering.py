@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.frames import comparable
 from martwright.functions.names import packed
 from martwright.operators.sampling import SAMPLES_PER_CUT, cut_points, sample_for_cuts, with_position
 
@@ -18,7 +19,7 @@ def cluster_compound(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A hash of the row comes last, so that a value with more rows than a task should take is divided.
     """
-    return df.repartitionByRange(*columns, F.xxhash64(packed(df.columns))).sortWithinPartitions(*columns)
+    return df.repartitionByRange(*columns, F.xxhash64(comparable(df, df.columns))).sortWithinPartitions(*columns)
 
 
 def cluster_interleaved(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.frames import comparable
 from martwright.functions.names import Names, as_list, packed, quoted, quoted_list
 
 BAD_KEY_MESSAGE = "Null or conflicting key: "
@@ -14,32 +13,37 @@ BAD_KEY_MESSAGE = "Null or conflicting key: "
 
 def newest_per_key(df: DataFrame, keys: Names, order_by: Names) -> DataFrame:
     """Each key's row with the greatest ``order_by`` values. Null is the least value, and one key."""
-    row = _other_columns(df, keys)
-    return _unpacked(df.groupBy(*as_list(keys)).agg(F.max_by(row, packed(order_by)).alias("_row")), df, keys)
+    newest = F.max_by(packed(_values(df, keys)), packed(order_by))
+    return df.groupBy(*as_list(keys)).agg(newest.alias("_row")).select(*_unpacked(df, keys))
 
 
 def first_per_key(df: DataFrame, keys: Names, order_by: Names, count_as: str | None = None) -> DataFrame:
     """Each key's first row in ascending order, nulls last, optionally with the number of rows it stands for."""
     rank = ", ".join(f"{quoted(name)} IS NULL, {quoted(name)}" for name in as_list(order_by))
-    first = F.min_by(_other_columns(df, keys), F.expr(f"struct({rank})")).alias("_row")
-    if count_as is None:
-        return _unpacked(df.groupBy(*as_list(keys)).agg(first), df, keys)
-    return _unpacked(df.groupBy(*as_list(keys)).agg(first, F.count("*").alias(count_as)), df, keys, [count_as])
+    first = F.min_by(packed(_values(df, keys)), F.expr(f"struct({rank})"))
+    grouped = df.groupBy(*as_list(keys)).agg(first.alias("_row"), F.count("*").alias("_rows"))
+    return grouped.select(*_unpacked(df, keys), *([F.col("_rows").alias(count_as)] if count_as else []))
 
 
 def only_row_per_key(df: DataFrame, keys: Names, allow_null: bool = False) -> DataFrame:
     """Drop exact copies. The job that reads the result fails on a key with differing rows, or a null one."""
-    keys, row = as_list(keys), _other_columns(df, keys)
-    extremes = df.groupBy(*keys).agg(F.min(row).alias("_row"), F.max(row).alias("_last"))
-    sound = " AND ".join([*(f"{quoted(key)} IS NOT NULL" for key in keys if not allow_null), "_row = _last"])
+    keys, values = as_list(keys), _values(df, keys)
+    # The hash skips nulls, so their places are hashed too.
+    fingerprint = F.xxhash64(comparable(df, values), *(F.isnull(quoted(name)) for name in values))
+    grouped = (
+        df.withColumn("_fingerprint", fingerprint)
+        .groupBy(*keys)
+        .agg(F.first(packed(values)).alias("_row"), F.expr("min(_fingerprint) = max(_fingerprint) AS _all_copies"))
+    )
+    sound = " AND ".join(["_all_copies", *(f"{quoted(key)} IS NOT NULL" for key in keys if not allow_null)])
     refusal = f"raise_error(concat('{BAD_KEY_MESSAGE}', CAST(struct({quoted_list(keys)}) AS string)))"
-    return _unpacked(extremes.where(f"if({sound}, true, {refusal})"), df, keys)
+    return grouped.where(f"if({sound}, true, {refusal})").select(*_unpacked(df, keys))
 
 
-def _other_columns(df: DataFrame, keys: Names) -> Column:
-    return packed([name for name in df.columns if name not in as_list(keys)] or keys)
+def _values(df: DataFrame, keys: Names) -> list[str]:
+    return [name for name in df.columns if name not in as_list(keys)] or as_list(keys)
 
 
-def _unpacked(grouped: DataFrame, original: DataFrame, keys: Names, extra: Sequence[str] = ()) -> DataFrame:
-    columns = [quoted(name) if name in as_list(keys) else f"_row.{quoted(name)}" for name in original.columns]
-    return grouped.select(*columns, *extra)
+def _unpacked(df: DataFrame, keys: Names) -> list[str]:
+    """The frame's columns, taken from the keys and the struct ``_row``."""
+    return [quoted(name) if name in as_list(keys) else f"_row.{quoted(name)}" for name in df.columns]

@@ -11,15 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from martwright.functions.dates import MICROSECOND_JSON
 from martwright.functions.names import Names, as_list, packed
 
 SAMPLES_PER_CUT = 32
 
 _SEED = 1
-_TO_THE_MICROSECOND = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
 
 
 def sample_for_cuts(df: DataFrame, rows_per_cut: float) -> DataFrame:
@@ -34,7 +31,7 @@ def cut_points(value: Column, every: int = SAMPLES_PER_CUT) -> Column:
 
 def sorted_literal(cuts: Sequence[str], value_type: StructType) -> Column:
     """The JSON texts of ``cut_points`` as one constant, sorted array."""
-    return F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(value_type), _TO_THE_MICROSECOND))
+    return F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(value_type), MICROSECOND_JSON))
 
 
 def with_position(
@@ -58,4 +55,4 @@ def with_position(
 
 
 def _as_json(structs: Column) -> Column:
-    return F.transform(structs, lambda value: F.to_json(value, _TO_THE_MICROSECOND))
+    return F.transform(structs, lambda value: F.to_json(value, MICROSECOND_JSON))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.functions.dates import instant
+from martwright.functions.dates import instant, truncate
 from martwright.operators.schema_change import SchemaDifference, reshape
 from martwright.plans.strategies import InsertOverwrite, Strategy
 from martwright.session import shuffle_partitions
@@ -46,6 +46,8 @@ class Incremental:
         cursor: A run takes the source rows strictly after this column's greatest stored value, or all
             while there is none. Without a cursor, the caller passes just the batch.
         lookback: Start this far behind the cursor, to recover rows that arrived late.
+        source_layout: Where the source is partitioned by periods of the cursor, naming its layout
+            lets a run skip the older partitions.
         on_schema_change: What to do when a batch's columns differ from the table's. ``ignore`` keeps
             the table's columns, ``fail`` refuses the batch, ``append_new_columns`` adds new ones,
             and ``sync_all_columns`` takes exactly the batch's.
@@ -56,6 +58,7 @@ class Incremental:
     cursor: str | None = None
     lookback: timedelta | int | None = None
     layout: Layout = PLAIN
+    source_layout: Layout = PLAIN
     on_schema_change: str = "ignore"
     run_column: str | None = None
 
@@ -84,7 +87,11 @@ class Incremental:
         position = greatest_stored(table, self.cursor) if self.cursor and table.exists() else None
         if position is None:
             return source
-        return source.where(F.col(self.cursor) > (position - F.lit(self.lookback) if self.lookback else position))
+        start = position - F.lit(self.lookback) if self.lookback else position
+        if self.source_layout.date_field == self.cursor:
+            first_partition = truncate(start, self.source_layout.granularity)
+            source = source.where(F.col(self.source_layout.partition_by) >= first_partition)
+        return source.where(F.col(self.cursor) > start)
 
 
 def greatest_stored(table: Table, column: str) -> Column | None:

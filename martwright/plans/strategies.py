@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from martwright.frames import cached
+from martwright.frames import cached, comparable
 from martwright.functions.logic import flag
-from martwright.functions.names import Names, as_list, packed, quoted
+from martwright.functions.names import Names, as_list, quoted
 from martwright.operators.dedupe import newest_per_key, only_row_per_key
 from martwright.operators.joins import rows_with_key_in
 from martwright.operators.merge import delete_insert, merge_columns, upsert
@@ -135,7 +135,7 @@ class Merge(DeleteInsert):
 
     def reduce(self, batch: DataFrame) -> DataFrame:
         lacks_key = F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in as_list(self.keys)))
-        batch = batch.withColumn("_keyless_row", F.when(lacks_key, packed(batch.columns)))
+        batch = batch.withColumn("_keyless_row", F.when(lacks_key, comparable(batch, batch.columns)))
         identity = [*as_list(self.keys), "_keyless_row"]
         if self.order_by:
             return newest_per_key(batch, identity, self.order_by).drop("_keyless_row")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.frames import union_all
-from martwright.functions.dates import instant
+from martwright.functions.dates import MICROSECOND_JSON, instant
 from martwright.functions.names import sql_text
 from martwright.quality.rules import Tables
 from martwright.sources.files import NewFolder
@@ -62,9 +62,8 @@ def write_report(results: DataFrame, reports_folder: str) -> DataFrame:
     """Write freshness results as one JSON file in a new folder, for monitoring tools, and read them back."""
     spark = results.sparkSession
     folder = NewFolder(spark, reports_folder).path
-    time_format = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    results.coalesce(1).write.options(ignoreNullFields="false", **time_format).json(folder)
-    return spark.read.schema(results.schema).options(**time_format).json(folder)
+    results.coalesce(1).write.options(ignoreNullFields="false", **MICROSECOND_JSON).json(folder)
+    return spark.read.schema(results.schema).options(**MICROSECOND_JSON).json(folder)
 
 
 def _newest_load(source: Freshness, tables: Tables, limits: Limits) -> DataFrame:

@@ -1,7 +1,8 @@
 """Streaming jobs. Each takes the files that have arrived in a landing folder since its last run.
 
 A job's checkpoint lies in the warehouse beside its tables, so calling it again with the same
-target resumes where it stopped.
+target resumes where it stopped. With ``every``, such as ``"1 minute"``, a job keeps looking for
+files until it is stopped.
 """
 
 from __future__ import annotations
@@ -41,38 +42,55 @@ HOURLY_MEASURES = {
 
 
 def append_events(
-    spark: SparkSession, landing_dir: str, target: Target = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    target: Target = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Append arriving events to a table by day. Every file is taken exactly once, and late rows are kept."""
     events = Arrivals(spark, landing_dir, COLUMNS["raw_events"], files_per_batch).read()
     table = open_warehouse(spark, target).table("live", "events")
-    return _catch_up(events, IntoTable(Incremental(Append(), layout=BY_DAY), table), table)
+    return _follow(events, IntoTable(Incremental(Append(), layout=BY_DAY), table), table, every)
 
 
 def merge_orders(
-    spark: SparkSession, landing_dir: str, target: Target = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    target: Target = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep the newest state of each storefront order, in whatever order its changes arrive."""
     columns = ("id", "customer_id", "email", "status", "total_price", "updated_at", "loaded_at")
     changes = Arrivals(spark, landing_dir, COLUMNS["shop_orders"], files_per_batch).read().where("id IS NOT NULL")
     table = open_warehouse(spark, target).table("live", "orders")
-    return _catch_up(changes.select(*columns), IntoTable(NEWEST_ORDERS, table), table).select(*columns)
+    return _follow(changes.select(*columns), IntoTable(NEWEST_ORDERS, table), table, every).select(*columns)
 
 
 def track_order_history(
-    spark: SparkSession, landing_dir: str, target: Target = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    target: Target = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep every version of each storefront order, from changes that arrive in the order they were loaded."""
     columns = ("id", "customer_id", "status", "total_price")
     changes = Arrivals(spark, landing_dir, COLUMNS["shop_orders"], files_per_batch).read().where("id IS NOT NULL")
     table = open_warehouse(spark, target).table("live", "order_history")
     loader = IntoHistory(ChangeHistory("id", changed_at="updated_at", by_month=True), table)
-    history = _catch_up(changes.select(*columns, "updated_at", "loaded_at"), loader, table)
+    history = _follow(changes.select(*columns, "updated_at", "loaded_at"), loader, table, every)
     return history.select(*columns, "valid_from", "valid_to")
 
 
 def ingest_payments(
-    spark: SparkSession, landing_dir: str, source_dir: str, target: Target = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    source_dir: str,
+    target: Target = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Take each arriving payment once, into a clean table or, with the reason, into quarantine. Returns both."""
     payments = Arrivals(spark, landing_dir, COLUMNS["raw_payments"], files_per_batch).read()
@@ -80,7 +98,7 @@ def ingest_payments(
     accepted, quarantine = schema.table("payments"), schema.table("quarantined_payments")
     raw_tables = raw_source(spark, source_dir).read
     loader = CheckedIngest("payment_id", PAYMENT_RULES, accepted, quarantine, PAYMENT_LAYOUT, raw_tables)
-    _catch_up(payments, loader, accepted)
+    _follow(payments, loader, accepted, every)
 
     columns = ("payment_id", "order_id", "amount", "payment_status")
     clean = accepted.read().selectExpr(*columns, "'accepted' AS destination", "string(NULL) AS reason")
@@ -88,7 +106,11 @@ def ingest_payments(
 
 
 def count_hourly_events(
-    spark: SparkSession, landing_dir: str, target: Target = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    target: Target = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep event counts per hour and type, with how many came over an hour late. Exact copies count once."""
     events = Arrivals(spark, landing_dir, COLUMNS["raw_events"], files_per_batch).read()
@@ -102,12 +124,13 @@ def count_hourly_events(
         ledger_layout=LEDGER_LAYOUT,
         summary=schema.table("hourly_events"),
     )
-    return _catch_up(timed, loader, loader.summary)
+    return _follow(timed, loader, loader.summary, every)
 
 
-def _catch_up(stream: DataFrame, load: BatchLoader, table: Table) -> DataFrame:
-    """Take all that has arrived, and return the table, which exists afterwards even if nothing has."""
-    start(stream, load, f"{table.schema.warehouse.location}/_checkpoints/{table.name}").awaitTermination()
+def _follow(stream: DataFrame, load: BatchLoader, table: Table, every: str | None) -> DataFrame:
+    """Run a stream to its end, and return the table, which exists afterwards even if nothing has arrived."""
+    checkpoint = f"{table.schema.warehouse.location}/_checkpoints/{table.schema.name}/{table.name}"
+    start(stream, load, checkpoint, every).awaitTermination()
     if not table.exists():
         load(table.spark.createDataFrame([], stream.schema), "empty")
     return table.read()

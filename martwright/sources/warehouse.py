@@ -53,8 +53,7 @@ class Warehouse:
         self._scripts = f"{self.location}/_ddl/{self.name}" if reopenable and forgetful else None
         self._next_script = 0
         if self._scripts and not spark.catalog.databaseExists(self.name):
-            self._run_saved_scripts()
-            spark.sql(f"CREATE DATABASE {quoted(self.name)} LOCATION {sql_text(self.location)}")
+            self._reopen()
 
     def schema(self, name: str) -> Schema:
         """The schema of that name, created if it is new."""
@@ -98,6 +97,14 @@ class Warehouse:
             self._next_script += 1
         files.write_new_text(self.spark, self._script(self._next_script), json.dumps(statements))
 
+    def _reopen(self) -> None:
+        """Restore the saved tables, and mark this as done with an empty database of the warehouse's name."""
+        saved_names = files.list_names(self.spark, f"{self.location}/_ddl")
+        if saved_names and self.name not in saved_names:
+            raise ValueError(f"{self.location} holds the warehouse {saved_names[0]!r}; open it under that name.")
+        self._run_saved_scripts()
+        self.spark.sql(f"CREATE DATABASE {quoted(self.name)} LOCATION {sql_text(f'{self.location}/_opened')}")
+
     def _run_saved_scripts(self) -> None:
         for script in takewhile(partial(files.exists, self.spark), map(self._script, count())):
             for statement in json.loads(files.read_text(self.spark, script)):

@@ -16,15 +16,21 @@ type BatchLoader = Callable[[DataFrame, str], None]
 
 @dataclass(frozen=True)
 class Arrivals:
-    """Parquet files with declared ``columns`` that arrive in a folder and are taken oldest first."""
+    """Parquet files with declared ``columns`` that arrive in a folder and are taken oldest first.
+
+    Spark remembers the files it took for ``max_file_age`` and ignores older ones. Its own default of a
+    week would lose a file that is copied in with an old time.
+    """
 
     spark: SparkSession
     folder: str
     columns: str
     files_per_batch: int | None = None
+    max_file_age: str = "3650d"
 
     def read(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.columns).option("recursiveFileLookup", "true")
+        reader = self.spark.readStream.schema(self.columns)
+        reader = reader.options(recursiveFileLookup="true", maxFileAge=self.max_file_age)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)

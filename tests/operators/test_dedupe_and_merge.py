@@ -37,6 +37,11 @@ def test_conflicting_and_null_keys_fail(frame, rows):
         only_row_per_key(frame(COLUMNS, rows), "id").count()
 
 
+def test_a_null_in_another_place_is_a_conflict(frame):
+    with pytest.raises(PySparkException, match="Null or conflicting key"):
+        only_row_per_key(frame("id int, a int, b int", [(1, 5, None), (1, None, 5)]), "id").count()
+
+
 def test_a_null_key_matches_nothing_in_an_upsert(frame):
     stored, batch = (
         frame(COLUMNS, [(1, 1, "a"), (2, 1, "b"), (None, 1, "c")]), frame(COLUMNS, [(1, 2, None), (None, 2, "d")])

@@ -22,10 +22,8 @@ from tests.support import bag, day, values
 
 def test_a_listed_pivot_fills_other_rows_as_asked(frame):
     rows = frame("id int, kind string, amount int", [(1, "Gift Card", 6), (1, "cash", 2), (1, None, 4)])
-    assert bag(pivot_listed(rows, "id", "kind", ["Gift Card"], "amount", F.avg), "gift_card") == Counter([(2,)])
-    assert bag(
-        pivot_listed(rows, "id", "kind", ["Gift Card"], "amount", F.avg, fill=None), "gift_card"
-    ) == Counter([(6,)])
+    for fill, mean in [(0, 2), (None, 6)]:
+        assert pivot_listed(rows, "id", "kind", ["Gift Card"], "amount", F.avg, fill=fill).first().gift_card == mean
     with pytest.raises(ValueError, match="same column name"):
         pivot_listed(rows, "id", "kind", ["a b", "A_B"], "amount")
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 from contextlib import suppress
 from dataclasses import replace
@@ -75,6 +76,21 @@ def test_the_cursor_reaches_the_scan(spark, warehouse, table):
     assert "GreaterThan(id,4)" in plan_of(plan.new_rows(source, plan.run(spark.range(5), table)))
 
 
+def test_older_partitions_of_a_source_are_skipped(frame, warehouse, table):
+    plan = Incremental(Append(), cursor="at", lookback=timedelta(hours=1), source_layout=BY_DAY)
+    source = warehouse.table("main", "source").replace(frame(COLUMNS, FIRST + SECOND), BY_DAY).read()
+    new_rows = plan.new_rows(source, plan.run(frame(COLUMNS, FIRST), table))
+    assert re.search(r"PartitionFilters: .*>= 2024-01-03", plan_of(new_rows))
+    assert bag(new_rows.drop("day")) == Counter([FIRST[2], *SECOND])
+
+
+def test_rows_with_json_and_maps_can_be_merged(spark, table):
+    for version in (1, 2):
+        rows = spark.range(version).selectExpr("id", f"parse_json('[{version}]') AS doc", "map('a', id) AS tags")
+        Incremental(Merge("id"), layout=Layout(cluster_by=("id",))).run(rows.union(rows), table)
+    assert bag(table.read().selectExpr("id", "to_json(doc)")) == Counter([(0, "[2]"), (1, "[2]")])
+
+
 def test_a_failed_full_refresh_keeps_the_old_table(frame, table):
     plan = Incremental(Merge("id"))
     plan.run(frame(COLUMNS, FIRST), table)

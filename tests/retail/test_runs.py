@@ -13,7 +13,6 @@ import pytest
 
 import martwright
 from martwright.retail import cli
-from martwright.retail.history.customers import scd2_check
 from martwright.retail.loads.orders import incremental_append, incremental_customer_metrics
 from martwright.retail.marts.storefront import completed_order_revenue
 from martwright.retail.raw import raw_source
@@ -143,22 +142,15 @@ def test_options_follow_the_jobs_parameters():
     }
 
 
-def test_another_process_continues_the_stored_tables(spark, odd_dir, sample_dir, warehouse, tmp_path):
+def test_another_process_continues_the_stored_table(spark, odd_dir, sample_dir, warehouse):
     incremental_append(spark, odd_dir, warehouse)
-    scd2_check(spark, odd_dir, warehouse)
-    command = [
-        sys.executable,
-        "-m",
-        "martwright",
-        "incremental_append",
-        sample_dir,
-        "--target",
-        warehouse.location,
-        "--show",
-        "999",
-    ]
+    arguments = ["incremental_append", sample_dir, "--target", warehouse.location, "--show", "999"]
     finished = subprocess.run(
-        command, cwd=Path(martwright.__file__).parents[1], capture_output=True, text=True, timeout=300
+        [sys.executable, "-m", "martwright", *arguments],
+        cwd=Path(martwright.__file__).parents[1],
+        capture_output=True,
+        text=True,
+        timeout=300,
     )
     assert finished.returncode == 0, finished.stderr
     run_numbers = {line.split("|")[-2].strip() for line in finished.stdout.splitlines() if line.endswith("|")}

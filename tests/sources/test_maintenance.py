@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from datetime import UTC, date, datetime
+from datetime import UTC, date
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,9 +70,7 @@ def test_statistics_match_the_files(spark, warehouse):
     for table, row in zip(tables, report, strict=True):
         file = os.stat(table.read().inputFiles()[0].removeprefix("file://"))
         assert row.size_mb * maintenance.BYTES_PER_MB == file.st_size
-        assert abs(
-            row.last_altered.replace(tzinfo=UTC) - datetime.fromtimestamp(file.st_mtime, UTC)
-        ).total_seconds() < 1
+        assert row.last_altered.replace(tzinfo=UTC).timestamp() == pytest.approx(file.st_mtime, abs=1)
     assert "900 rows" in str(spark.sql(f"DESCRIBE EXTENDED {tables[2].sql_name}").collect())
 
 

@@ -95,6 +95,12 @@ def test_a_rebuild_by_another_session_is_seen_by_the_next_run(spark, frame, ware
     assert ids(table) == [7, 8]
 
 
+def test_a_warehouse_is_not_taken_for_a_new_one_under_another_name(spark, frame, warehouse, table):
+    table.replace(frame(COLUMNS, OLD))
+    with pytest.raises(ValueError, match=warehouse.name):
+        Warehouse(spark, warehouse.location, name="another")
+
+
 def test_an_empty_partitioned_table_takes_loads(frame, table):
     table.replace(frame(COLUMNS, []), BY_DAY).patch(add=frame(COLUMNS, NEW))
     assert ids(table) == [4, 5, 6]

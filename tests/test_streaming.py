@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import os
+import time
 from collections import Counter
 
 import pytest
@@ -53,9 +55,25 @@ def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, frame, table, tmp_
     for attempt in ("first", "second"):
         frame(COLUMNS, [(1, 5, day(1))]).write.parquet(str(tmp_path / attempt))
         arrivals = Arrivals(spark, str(tmp_path / attempt), COLUMNS).read()
-        start(
-            arrivals, IntoTable(Incremental(Append()), table), str(tmp_path / f"{attempt}_checkpoint")
-        ).awaitTermination()
+        loader = IntoTable(Incremental(Append()), table)
+        start(arrivals, loader, str(tmp_path / f"{attempt}_checkpoint")).awaitTermination()
+    assert table.read().count() == 2
+
+
+def test_a_running_stream_takes_a_file_that_arrives_with_an_old_time(spark, frame, table, tmp_path):
+    for folder in ("landing", "archive"):
+        frame(COLUMNS, [(1, 5, day(1))]).write.parquet(str(tmp_path / folder))
+    (archived,) = (tmp_path / "archive").glob("*.parquet")
+    os.utime(archived, (time.time() - 30 * 86_400,) * 2)
+
+    arrivals = Arrivals(spark, str(tmp_path / "landing"), COLUMNS).read()
+    query = start(arrivals, IntoTable(Incremental(Append()), table), str(tmp_path / "checkpoint"), every="0.1 seconds")
+    try:
+        query.processAllAvailable()
+        os.link(archived, tmp_path / "landing" / archived.name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
     assert table.read().count() == 2
 
 
