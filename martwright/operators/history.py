@@ -6,6 +6,7 @@ while the version is open. A time on a boundary therefore belongs to the newer v
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -20,6 +21,7 @@ from martwright.operators.hot_keys import HotKeys
 from martwright.operators.joins import rows_with_key_in
 from martwright.operators.merge import paired
 from martwright.operators.ordered import Running, Span, with_running, with_sequence_number
+from martwright.operators.sampling import sorted_literal, with_position
 from martwright.session import concurrently
 
 VALID_FROM = "valid_from"
@@ -98,33 +100,47 @@ def versions_from_extracts(
 
     Rows of one key and extract must be copies. A key then has at most one row per extract, which bounds the windows.
     """
-    moments = sorted(extracts.select(taken_at).distinct().collect()) if close_missing else []
-    listed = ", ".join(f"TIMESTAMP_NTZ '{moment}'" for (moment,) in moments)
-    all_extracts = f"CAST(array({listed}) AS array<timestamp_ntz>)"
+    moments = sorted(row[0] for row in extracts.select(taken_at).distinct().collect()) if close_missing else []
     taken = quoted(taken_at)
     in_turn = f"PARTITION BY {quoted_list(keys)} ORDER BY {taken}"
-    steps = {
-        # A key vanishes at the first extract after both this one and its newest update, unless it is back by then.
-        "_newest": f"max(coalesce({quoted(updated_at)}, {taken})) OVER ({in_turn})",
-        "_seen_again": f"lead({taken}) OVER ({in_turn})",
-        "_next_extract": f"array_min(filter({all_extracts}, moment -> moment > greatest({taken}, _newest)))",
-        "_vanished_at": "if(_next_extract >= _seen_again, NULL, _next_extract)",
+
+    # A key vanishes at the first extract after both this one and its newest update, unless it is back by then.
+    appearances = _with_steps(
+        extracts.distinct(),
+        _newest=f"max(coalesce({quoted(updated_at)}, {taken})) OVER ({in_turn})",
+        _seen_again=f"lead({taken}) OVER ({in_turn})",
+        _known_until=f"greatest({taken}, _newest)",
+    )
+    appearances = _with_steps(
+        _with_next_moment(appearances, "_next_extract", "_known_until", moments),
+        _vanished_at="if(_next_extract >= _seen_again, NULL, _next_extract)",
         # The version in force starts at the newest update, but not before the key last vanished.
-        "_last_gap": f"max(_vanished_at) OVER ({in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
-        VALID_FROM: "greatest(_newest, _last_gap)",
-        "_opens": f"valid_from IS DISTINCT FROM lag(valid_from) OVER ({in_turn})",
+        _last_gap=f"max(_vanished_at) OVER ({in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        valid_from="greatest(_newest, _last_gap)",
+        _opens=f"valid_from IS DISTINCT FROM lag(valid_from) OVER ({in_turn})",
         # Only a version's last row knows its end, which is handed back to the row that opened it.
-        "_ends_at": f"coalesce(_vanished_at, nullif(lead(valid_from) OVER ({in_turn}), valid_from))",
-        VALID_TO: f"coalesce(_ends_at, lead(_ends_at) IGNORE NULLS OVER ({in_turn}))",
-    }
-    appearances = extracts.distinct()
-    for name, sql in steps.items():
-        appearances = appearances.selectExpr("*", f"{sql} AS {name}")
+        _ends_at=f"coalesce(_vanished_at, nullif(lead(valid_from) OVER ({in_turn}), valid_from))",
+        valid_to=f"coalesce(_ends_at, lead(_ends_at) IGNORE NULLS OVER ({in_turn}))",
+    )
     values = [quoted(name) for name in extracts.columns if name != taken_at]
     is_latest = f"lead(valid_from) OVER ({in_turn}) IS NULL AS {IS_LATEST}"
     return appearances.where("_opens").selectExpr(*values, VALID_FROM, VALID_TO, is_latest)
 
 
+def _with_steps(df: DataFrame, **steps: str) -> DataFrame:
+    """Add columns one after another, so that each may use those before it."""
+    for name, sql in steps.items():
+        df = df.selectExpr("*", f"{sql} AS {name}")
+    return df
+
+
+def _with_next_moment(df: DataFrame, name: str, after: str, moments: Sequence[datetime]) -> DataFrame:
+    """Add the first of the sorted moments that is later than the column ``after``, or null."""
+    cuts = [json.dumps({after: moment.isoformat(timespec="microseconds")}) for moment in moments]
+    in_order = sorted_literal(cuts, df.select(after).schema)
+    return with_position(df, name, after, cuts).withColumn(name, F.get(in_order, F.col(name))[after])
+
+
 def versions_from_changes(changes: DataFrame, keys: Names, changed_at: str, arrived_at: str) -> DataFrame:
     """The history that a snapshot after every single arrival would have recorded, in one pass.
 

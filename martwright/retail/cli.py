@@ -42,22 +42,24 @@ _OPTION_BY_TYPE = {
     "Sequence[str]": {"nargs": "+"},
     "Sequence[datetime]": {"type": _time, "nargs": "*", "metavar": "TIME"},
     "Mapping[str, int]": {"action": _Floors, "nargs": "+", "metavar": "LABEL=FLOOR"},
-    "Target": {"metavar": "WAREHOUSE_DIR"},
 }
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the retail packages that take a session and return a DataFrame."""
     found = {}
-    for entry in pkgutil.walk_packages(martwright.retail.__path__, "martwright.retail."):
-        for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-            hints = function.__annotations__
-            if not name.startswith("_") and function.__module__ == entry.name:
-                if next(iter(hints), None) == "spark" and hints.get("return") == "DataFrame":
-                    found[name] = function
+    for module in pkgutil.walk_packages(martwright.retail.__path__, "martwright.retail."):
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+            if function.__module__ == module.name and not name.startswith("_") and _is_job(function):
+                found[name] = function
     return found
 
 
+def _is_job(function: Callable) -> bool:
+    hints = function.__annotations__
+    return next(iter(hints), None) == "spark" and hints.get("return") == "DataFrame"
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="martwright", description="Run a job of the retail warehouse.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -67,17 +69,24 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            settings = _OPTION_BY_TYPE[parameter.annotation.removesuffix(" | None")]
-            if parameter.default is inspect.Parameter.empty:
-                command.add_argument(parameter.name, **settings)
-            else:
-                option = "--" + parameter.name.replace("_", "-")
-                command.add_argument(option, default=parameter.default, help="default: %(default)s", **settings)
-            if parameter.name == "target":
-                command.add_argument("--warehouse-name", help="prefix of the target's schemas in the catalog")
+            _add_parameter(command, parameter)
     return parser
 
 
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.name == "target":
+        command.add_argument("--target", metavar="WAREHOUSE_DIR", help="default: a new scratch folder")
+        command.add_argument("--warehouse-name", help="prefix of the target's schemas in the catalog")
+        return
+    settings, default = _OPTION_BY_TYPE[parameter.annotation.removesuffix(" | None")], parameter.default
+    if default is inspect.Parameter.empty:
+        command.add_argument(parameter.name, **settings)
+    else:
+        shown = ", ".join(map(str, default)) if isinstance(default, tuple) else default
+        option = "--" + parameter.name.replace("_", "-")
+        command.add_argument(option, default=default, help=f"default: {shown}", **settings)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit code is 1 if a check or a freshness limit ends in an error; warnings pass."""
     options = vars(build_parser().parse_args(arguments))
