@@ -17,9 +17,11 @@ RANK_BITS = 8
 def cluster_compound(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Order rows by one column after another, across partitions.
 
-    A hash of the row comes last, so that a value with more rows than a task should take is divided.
+    A hash of the row and its task comes last, so that a value with more rows than a task should take
+    is divided, even if those rows are exact copies.
     """
-    return df.repartitionByRange(*columns, F.xxhash64(comparable(df, df.columns))).sortWithinPartitions(*columns)
+    tie_break = F.xxhash64(comparable(df, df.columns), F.spark_partition_id())
+    return df.repartitionByRange(*columns, tie_break).sortWithinPartitions(*columns)
 
 
 def cluster_interleaved(df: DataFrame, columns: Sequence[str]) -> DataFrame:

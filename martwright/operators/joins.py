@@ -12,6 +12,7 @@ from martwright.operators.hot_keys import HotKeys
 SALTS_PER_SLICE = 4
 
 _SALT = "_salt"
+_SHARE = "_share_of_children"
 
 
 def balanced_join(
@@ -39,19 +40,31 @@ def balanced_join(
 
 
 def left_join_children(
-    parents: DataFrame, children: DataFrame, keys: Names, spread_by: Names = (), like: DataFrame | None = None
+    parents: DataFrame,
+    children: DataFrame,
+    keys: Names,
+    spread_by: Names = (),
+    parents_like: DataFrame | None = None,
+    children_like: DataFrame | None = None,
 ) -> DataFrame:
-    """The mirror of ``balanced_join``: a left join in which one key may hold much of the right side.
+    """A left ``balanced_join`` in which one key may also hold much of the right side.
 
-    ``like`` must have the same keys as the children, because a hot key is taken to have a child.
+    ``spread_by`` names columns of the children. ``children_like`` must have exactly their keys,
+    because a hot key is taken to have a child.
     """
-    keys = as_list(keys)
-    hot = None if is_broadcast_by_spark(children) else HotKeys.find((like or children).dropna(subset=keys), keys)
-    if not hot:
+    keys, parents_like = as_list(keys), parents_like or parents
+    if is_broadcast_by_spark(children):
         return parents.join(children, keys, "left")
-    salted = _salted(children, hot, spread_by).withColumn("_matched", F.lit(True))
-    joined = _repeated(parents, hot).join(salted, [*keys, _SALT], "left")
-    return joined.where(F.isnotnull("_matched") | ~hot.is_hot).drop(_SALT, "_matched")
+    hot = HotKeys.find((children_like or children).dropna(subset=keys), keys)
+    if not hot:
+        return balanced_join(parents, children, keys, "left", like=parents_like)
+    parents, parents_like, children = (
+        side.withColumnRenamed(_SALT, _SHARE)
+        for side in (_repeated(parents, hot), _repeated(parents_like, hot), _salted(children, hot, spread_by))
+    )
+    marked = children.withColumn("_matched", F.lit(True))
+    joined = balanced_join(parents, marked, [*keys, _SHARE], "left", like=parents_like)
+    return joined.where(F.isnotnull("_matched") | ~hot.is_hot).drop(_SHARE, "_matched")
 
 
 def splittable(summary: DataFrame, keys: Names) -> DataFrame:

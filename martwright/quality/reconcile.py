@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.names import Names, as_list
-from martwright.operators.joins import splittable
+from martwright.operators.joins import balanced_join
 
 ONE_CENT = Decimal("0.01")
 
@@ -22,7 +22,7 @@ def mismatched_totals(
     """
     sums = lines.groupBy(*as_list(keys)).agg(F.expr(f"sum({_exact(lines, amount)}) AS calculated_total"))
     return (
-        headers.join(splittable(sums, keys), as_list(keys))
+        balanced_join(headers, sums, keys)
         .selectExpr("*", f"{total} - calculated_total AS difference")
         .where(f"abs(difference) > {tolerance:f}")
     )

@@ -83,7 +83,14 @@ def orders_with_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     payments = distinct_payments(source, "order_id", "payment_method", "paid_at", "payment_status")
     with_customer = balanced_join(orders, customers, "buyer", "left", spread_by="order_id")
-    joined = left_join_children(with_customer, payments, "order_id", "payment_id", like=source.read("raw_payments"))
+    joined = left_join_children(
+        with_customer,
+        payments,
+        "order_id",
+        spread_by="payment_id",
+        parents_like=orders,
+        children_like=source.read("raw_payments"),
+    )
     return joined.drop("buyer").withColumns(
         {
             "hours_to_payment": boundaries_between("ordered_at", "paid_at", "hour"),

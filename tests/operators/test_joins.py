@@ -84,3 +84,11 @@ def test_a_parent_with_most_of_the_children_is_joined_in_several_tasks(spark, fr
         joined = left_join_children(parents, children, "id", spread_by="line")
         assert bag(joined) == bag(parents.join(children, "id", "left"))
         assert joined.withColumn("task", F.spark_partition_id()).where("id = 1").select("task").distinct().count() > 1
+
+
+@pytest.mark.parametrize("copied_parent", [1, 2, 3])
+def test_both_sides_of_a_left_join_may_have_a_hot_key(spark, frame, small_slices, copied_parent):
+    parents = frame("id int", [(1,), (2,), (3,)] + [(copied_parent,)] * 60)
+    children = frame("id int, line int", [(1, line) for line in range(60)] + [(2, 0)])
+    with settings(spark, NO_BROADCAST):
+        assert bag(left_join_children(parents, children, "id")) == bag(parents.join(children, "id", "left"))
