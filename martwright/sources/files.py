@@ -1,4 +1,4 @@
-"""Folder listings and small text files, on any file system that Spark is set up for."""
+"""Folder listings and small files, on any file system that Spark is set up for."""
 
 from __future__ import annotations
 
@@ -42,22 +42,30 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
-def read_text(spark: SparkSession, location: str) -> str:
+def read_bytes(spark: SparkSession, location: str) -> bytes:
     file_system, path = _resolve(spark, location)
     stream = file_system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    return read_bytes(spark, location).decode()
+
+
 def write_new_text(spark: SparkSession, location: str, text: str) -> None:
+    write_new(spark, location, text.encode())
+
+
+def write_new(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a file that appears either whole or not at all. An existing file is never replaced."""
     file_system, path = _resolve(spark, location)
     draft = path.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(path) or not file_system.rename(draft, path):
