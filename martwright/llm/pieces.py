@@ -11,6 +11,7 @@ import codecs
 import math
 from array import array
 from functools import lru_cache, partial
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -174,6 +175,7 @@ class PieceDecoder:
             _Piece.CONTROL: lambda _: b"",
         }
         self._surfaces = pa.array([surfaces[piece.type](piece.piece) for piece in model.pieces], pa.large_binary())
+        self._is_control = np.array([piece.type == _Piece.CONTROL for piece in model.pieces])
         self._has_prefix = [
             model.normalizer_spec.add_dummy_prefix and piece.piece.startswith(SPACE_MARK) for piece in model.pieces
         ]
@@ -185,9 +187,12 @@ class PieceDecoder:
         content, offsets = binary_parts(self._surfaces.take(ids))
         content, bounds, texts = content.tobytes(), offsets[first], []
         first_visible = np.searchsorted(offsets, bounds[:-1], "right") - 1
+        # A control id leaves no text, but the bytes on either side of it do not join to one character.
+        breaks = offsets[np.flatnonzero(self._is_control.take(ids))]
         for start, end, leading in zip(bounds[:-1].tolist(), bounds[1:].tolist(), first_visible.tolist()):
-            added = start < end and self._has_prefix[ids[leading]]
-            texts.append(content[start + added : end].decode(errors=_EACH_BAD_BYTE))
+            start += start < end and self._has_prefix[ids[leading]]
+            cuts = [start, *breaks[slice(*np.searchsorted(breaks, [start, end]))].tolist(), end]
+            texts.append("".join(content[slice(*part)].decode(errors=_EACH_BAD_BYTE) for part in pairwise(cuts)))
         return texts
 
 
