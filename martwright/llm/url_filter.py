@@ -23,7 +23,8 @@ ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # Wildcards start with "#", which no path can hold. These two are recognised by their form, in this order.
 WILDCARDS_BY_FORM = {"#id": r"(?<![^/])(?=[0-9-]*+[a-fA-F])[0-9a-fA-F-]{16,}+", "#number": r"[0-9]+"}
-RARE, ALIKE = "#any", "#alike"
+# These stand for rare segments, and for merged branches whose labels are like their parent's, worse or better.
+RARE, ALIKE, WORSE, BETTER = "#any", "#alike", "#worse", "#better"
 
 _COUNTS = ("urls", "labelled", "bad")
 
@@ -52,7 +53,7 @@ class TemplateTree:
     Attributes:
         min_support: A segment is rare if fewer URLs of its host have it at that depth.
         min_variants: Rare segments become a wildcard where there are at least this many of them.
-        max_z: Siblings merge if their share of bad labels is within so many standard errors of their parent's.
+        max_z: Siblings merge if their shares of bad labels are within so many standard errors of their pooled one.
         prior, prior_weight: Every template starts with ``prior_weight`` imagined labels, this share of them bad.
         reject_at: The smoothed share of bad labels from which a template is rejected.
     """
@@ -78,18 +79,23 @@ class TemplateTree:
     def _generalise(self, shapes: DataFrame) -> DataFrame:
         steps, level = materialized(_steps(shapes).drop("segments")), ["host", "depth"]
         rare = _totals(steps, [*level, "segment"]).where(F.col("urls") < self.min_support)
-        return _renamed(steps, _in_company(rare, level, self.min_variants), RARE)
+        return _renamed(steps, _in_company(rare.withColumn("wildcard", F.lit(RARE)), level, self.min_variants))
 
     def _merge_siblings(self, shapes: DataFrame) -> DataFrame:
-        """A binomial score test of each labelled branch against the pooled labels under its parent."""
+        """Sort labelled branches by how they compare with their parent, and merge those typical of their kind."""
         parent = F.xxhash64(F.slice("segments", 1, F.col("depth")))
         steps, family = materialized(_steps(shapes).withColumn("parent", parent).drop("segments")), ["host", "parent"]
-        branches = materialized(_totals(steps, [*family, "segment"]).where("labelled > 0"))
-        pooled = materialized(branches.groupBy(*family).agg(F.expr("sum(bad) / sum(labelled) AS rate")))
-        alike = balanced_join(branches, pooled, family, spread_by="segment").where(
-            F.expr("abs(bad - labelled * rate)") <= self.max_z * F.expr("sqrt(labelled * rate * (1 - rate))")
-        )
-        return _renamed(steps, _in_company(alike, family, 2), ALIKE)
+        branches = self._compared(_totals(steps, [*family, "segment"]).where("labelled > 0"), family, "wildcard")
+        typical = self._compared(branches, [*family, "wildcard"], "among_kind").where(F.col("among_kind") == ALIKE)
+        return _renamed(steps, _in_company(typical, family, 2))
+
+    def _compared(self, branches: DataFrame, group: list[str], outcome: str) -> DataFrame:
+        """Add the outcome of a binomial score test of each branch against the pooled labels of its group."""
+        branches = materialized(branches)
+        pooled = materialized(branches.groupBy(*group).agg(F.expr("sum(bad) / sum(labelled) AS rate")))
+        excess, allowed = F.expr("bad - labelled * rate"), self.max_z * F.expr("sqrt(labelled * rate * (1 - rate))")
+        side = F.when(excess > allowed, WORSE).when(excess < -allowed, BETTER).otherwise(ALIKE)
+        return balanced_join(branches, pooled, group, spread_by="segment").withColumn(outcome, side).drop("rate")
 
 
 def judge_urls(
@@ -138,14 +144,15 @@ def _totals(steps: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _in_company(segments: DataFrame, place: list[str], at_least: int) -> DataFrame:
-    """The segments whose place has at least so many of them."""
-    segments = materialized(segments.select(*place, "segment"))
-    crowded = materialized(segments.groupBy(*place).count().where(F.col("count") >= at_least).drop("count"))
-    return balanced_join(segments, crowded, place, "left_semi", spread_by="segment")
+    """The segments whose place has at least so many that would take the same ``wildcard``."""
+    company = [*place, "wildcard"]
+    segments = materialized(segments.select(*company, "segment"))
+    crowded = segments.groupBy(*company).count().where(F.col("count") >= at_least).drop("count")
+    return balanced_join(segments, crowded, company, "left_semi", spread_by="segment")
 
 
-def _renamed(steps: DataFrame, chosen: DataFrame, wildcard: str) -> DataFrame:
-    """Put the shapes together again, with the chosen segments replaced by a wildcard."""
-    marked = balanced_join(steps, chosen.withColumn("wildcard", F.lit(wildcard)), chosen.columns, "left", "shape")
+def _renamed(steps: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Put the shapes together again, with the chosen segments replaced by their ``wildcard``."""
+    marked = balanced_join(steps, chosen, chosen.drop("wildcard").columns, "left", spread_by="shape")
     step = F.struct("depth", F.coalesce("wildcard", "segment").alias("segment"))
     return marked.groupBy("host", "shape", *_COUNTS).agg(F.sort_array(F.collect_list(step))["segment"].alias("segments"))
