@@ -5,20 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.names import quoted
 
-def text_or_empty(text: str = "text") -> Column:
-    return F.coalesce(F.col(text).cast("string"), F.lit(""))
 
+def text_or_empty() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
-def identified_texts(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id`` and ``text``, neither of them null, and the given expressions."""
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *more).where(F.isnotnull("doc_id"))
+
+def identified_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, neither of them null."""
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).where(F.isnotnull("doc_id"))
+
+
+def with_text_hash(docs: DataFrame) -> DataFrame:
+    """``identified_texts`` with a ``text_hash``, which tells a repeated row from another text under the same id."""
+    return identified_texts(docs).withColumn("text_hash", F.xxhash64("text"))
 
 
 def with_ids_in(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The documents whose id occurs in ``chosen``, with all their columns. A repeated row is returned once."""
-    kept = docs.join(chosen.select(F.col("doc_id").alias("_chosen")), F.expr("doc_id = _chosen"), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    kept = docs.join(chosen.select("doc_id"), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]).select(*map(quoted, docs.columns))
 
 
 def in_fold(fold: int, folds: int) -> Column:

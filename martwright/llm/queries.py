@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martwright.llm.documents import identified_texts, in_fold
 from martwright.llm.embedding_dedup import find_similar_vectors
 from martwright.llm.exact_dedup import find_exact_copies
+from martwright.llm.lm_scoring import score_documents
 from martwright.llm.packing import pack_documents
 from martwright.llm.pieces import decode_ids, encode_texts
 from martwright.llm.quality import score_quality, train_quality_model
@@ -39,7 +40,7 @@ URL_RULES = (
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the one that stays of its group of equal texts."""
-    return find_exact_copies(_documents(spark, sf_dir))
+    return find_exact_copies(_documents(spark, sf_dir)).drop("n_chunks")
 
 
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,6 +98,12 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("doc_id", in_fold(*QUALITY_TEST_FOLD).alias("held_out"), "score", "predicted")
 
 
+def language_scores(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's log probability under the attention model, beside that under word counts alone."""
+    tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
+    return score_documents(_documents(spark, sf_dir), in_fold(*LANGUAGE_TEST_FOLD), tokenizer)
+
+
 def quality_model(spark: SparkSession, sf_dir: str) -> RuleEnsemble:
     """The rules learnt from the labelled documents outside the test fold."""
     labels = Source(spark, sf_dir).read("labels").where(~in_fold(*QUALITY_TEST_FOLD))

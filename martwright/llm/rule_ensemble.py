@@ -140,7 +140,8 @@ class RuleLearner:
 
         weights = ahead = np.zeros(design.shape[1], np.float32)
         for number in range(self.max_steps):
-            moved = ahead - step * ((share * (_sigmoid(design @ ahead) - target)) @ design)
+            errors = share * (_sigmoid(np.einsum("pr,r->p", design, ahead)) - target)
+            moved = ahead - step * np.einsum("p,pr->r", errors, design)
             moved = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
             change, weights = moved - weights, moved
             if np.abs(change).max() < TOLERANCE:
