@@ -1,8 +1,8 @@
-"""The text of the catalog statements that define and re-point external Parquet tables."""
+"""The text of the catalog statements that define external Parquet tables and their views."""
 
 from __future__ import annotations
 
-from collections import defaultdict
+import json
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -14,7 +14,8 @@ from martwright.sources.layout import Layout
 
 # Each load of a partitioned table gets partitions of its own, so late rows never rewrite an old day.
 LOAD = "table_load"
-PROPERTY_PREFIX = "martwright."
+NOTES = "martwright.notes"
+STORAGE_MARK = "__rows_"
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -28,18 +29,23 @@ class Partition(NamedTuple):
     load: int
 
 
-def table_definition(columns: StructType, layout: Layout, description: str) -> str:
-    """What follows the name in ``CREATE TABLE``, up to the location."""
+def create_table(
+    table: str, columns: StructType, layout: Layout, location: str, folders: Mapping[Partition, str]
+) -> list[str]:
+    """The statements that define an external table and its partitions."""
     load_column = f", {LOAD} bigint" if layout.takes_loads else ""
-    clauses = [f"({column_list(columns)}{load_column}) USING parquet"]
+    clauses = [f"CREATE TABLE {table} ({column_list(columns)}{load_column}) USING parquet"]
     if layout.takes_loads:
         clauses.append(f"PARTITIONED BY ({quoted_list([*layout.partition_columns, LOAD])})")
     if layout.bucket_by:
         clauses.append(f"CLUSTERED BY ({quoted_list(layout.bucket_by)})")
         clauses.append(f"SORTED BY ({quoted_list(layout.bucket_order)}) INTO {layout.buckets} BUCKETS")
-    if description:
-        clauses.append(f"COMMENT {sql_text(description)}")
-    return " ".join(clauses)
+    return [" ".join([*clauses, f"LOCATION {sql_text(location)}"]), *add_partitions(table, layout, folders)]
+
+
+def create_view(view: str, query: str, description: str, notes: Mapping[str, str]) -> str:
+    properties = f"TBLPROPERTIES ('{NOTES}' = {sql_text(json.dumps(notes))})"
+    return f"CREATE OR REPLACE VIEW {view} COMMENT {sql_text(description)} {properties} AS {query}"
 
 
 def column_list(columns: StructType) -> str:
@@ -51,52 +57,44 @@ def column_list(columns: StructType) -> str:
     return ", ".join(declared)
 
 
-def property_list(properties: Properties) -> str:
-    pairs = (f"{sql_text(PROPERTY_PREFIX + key)} = {sql_text(str(value))}" for key, value in properties.items())
-    return f"({', '.join(pairs)})"
-
-
-def set_properties(table: str, properties: Properties) -> str:
-    return f"ALTER TABLE {table} SET TBLPROPERTIES {property_list(properties)}"
-
-
-def rename(old: str, new: str) -> str:
-    return f"ALTER TABLE {old} RENAME TO {new}"
-
-
-def drop_if_exists(table: str) -> str:
+def drop_table(table: str) -> str:
     return f"DROP TABLE IF EXISTS {table}"
 
 
-def add_partitions(table: str, layout: Layout, folders: Mapping[str | None, str], load: int) -> list[str]:
-    """The statement, if one is needed, that adds each value's folder as a partition of a load."""
-    added = " ".join(
-        f"{_partition_spec(layout, Partition(value, load))} LOCATION {sql_text(folder)}"
-        for value, folder in folders.items()
-    )
-    return [f"ALTER TABLE {table} ADD IF NOT EXISTS {added}"] if added else []
+def add_partitions(table: str, layout: Layout, folders: Mapping[Partition, str]) -> list[str]:
+    """The statement, if one is needed, that adds the partitions with their folders."""
+    added = " ".join(f"{_partition_clause(layout, part)} LOCATION {sql_text(folder)}" for part, folder in folders.items())
+    return [f"ALTER TABLE {table} ADD {added}"] if added else []
 
 
 def drop_partitions(table: str, layout: Layout, partitions: Iterable[Partition]) -> list[str]:
     """The statement, if one is needed, that drops the partitions."""
-    dropped = ", ".join(_partition_spec(layout, partition) for partition in partitions)
+    dropped = ", ".join(_partition_clause(layout, partition) for partition in partitions)
     return [f"ALTER TABLE {table} DROP IF EXISTS {dropped}"] if dropped else []
 
 
 def partition_filter(layout: Layout, partitions: Iterable[Partition]) -> str:
-    """The condition that selects exactly these partitions."""
-    values_by_load = defaultdict(list)
-    for partition in partitions:
-        values_by_load[partition.load].append(partition.value)
-    alternatives = []
-    for load, values in values_by_load.items():
-        condition = f"{LOAD} = {load}"
-        if layout.partition_by:
-            column = quoted(layout.partition_by)
-            or_null = f" OR {column} IS NULL" if None in values else ""
-            condition += f" AND ({column} IN ({', '.join(map(sql_text, values))}){or_null})"
-        alternatives.append(f"({condition})")
-    return " OR ".join(alternatives) or "false"
+    """The condition that selects exactly these partitions. It has three terms at most, however many they are."""
+    if not (partitions := list(partitions)):
+        return "false"
+    loads = f"{LOAD} IN ({', '.join(map(str, sorted({partition.load for partition in partitions})))})"
+    if not layout.partition_by:
+        return loads
+    names = ", ".join(sql_text(str(load) if value is None else f"{load}/{value}") for value, load in partitions)
+    exactly = f"concat_ws('/', string({LOAD}), string({quoted(layout.partition_by)})) IN ({names})"
+    return f"{loads} AND {value_filter(layout, (partition.value for partition in partitions))} AND {exactly}"
+
+
+def value_filter(layout: Layout, values: Iterable[str | None]) -> str:
+    """The condition that selects the partitions with these values, of all loads."""
+    column, values = quoted(layout.partition_by), dict.fromkeys(values)
+    or_null = f" OR {column} IS NULL" if None in values else ""
+    return f"({column} IN ({', '.join(map(sql_text, values))}){or_null})" if values else "false"
+
+
+def partition_spec(layout: Layout, partition: Partition) -> dict[str, str]:
+    """A partition as the catalog names it."""
+    return dict.fromkeys(layout.partition_columns, partition.value or _NULL_PARTITION) | {LOAD: str(partition.load)}
 
 
 def partition_value(level: str) -> str | None:
@@ -111,6 +109,6 @@ def _type_name(data_type: DataType) -> str:
     return StructType([StructField("_", data_type)]).toDDL().removeprefix("_ ") if "struct" in name else name
 
 
-def _partition_spec(layout: Layout, partition: Partition) -> str:
+def _partition_clause(layout: Layout, partition: Partition) -> str:
     by_value = f"{quoted(layout.partition_by)} = {sql_text(partition.value)}, " if layout.partition_by else ""
     return f"PARTITION ({by_value}{LOAD} = {partition.load})"

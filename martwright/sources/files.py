@@ -25,8 +25,9 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
     file_system, path = _resolve(spark, location)
-    return file_system.getFileStatus(path).getLen()
+    return file_system.getContentSummary(path).getLength()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -37,6 +38,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def parquet_columns(spark: SparkSession, location: str) -> list[str]:
+    """The column names in a Parquet file's footer."""
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
+    return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)

@@ -6,7 +6,7 @@ import json
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import CALENDAR_UNITS, period_start, truncate
@@ -78,7 +78,15 @@ class Layout:
         """Add or recompute the partition column where it is derived from a time."""
         if not self.date_field:
             return df
-        return df.withColumn(self.partition_by, truncate(self.date_field, self.granularity))
+        period = truncate(self.date_field, self.granularity)
+        described = period.alias(self.partition_by, metadata={"comment": f"The {self.granularity} of {self.date_field}."})
+        return df.drop(self.partition_by).select("*", described)
+
+    def from_period_of(self, df: DataFrame, column: str, start: Column) -> DataFrame:
+        """If ``column`` sets the partitions of a frame, skip those that end before ``start``."""
+        if column != self.date_field:
+            return df
+        return df.where(F.col(self.partition_by) >= truncate(start, self.granularity))
 
     def since(self, moment: datetime) -> str:
         """The SQL condition for rows whose ``date_field`` is at or after a moment, such that it prunes partitions."""

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 from martwright.frames import union_all
 from martwright.functions.dates import instant, period_start
 from martwright.functions.logic import flag
-from martwright.functions.names import as_expression, quoted, sql_text
+from martwright.functions.names import as_expression, sql_text
 from martwright.operators.merge import update_rows
 from martwright.session import concurrently
 from martwright.sources import files
@@ -26,6 +24,7 @@ from martwright.sources.warehouse import Schema
 
 BYTES_PER_MB = 1024 * 1024
 REPLICATION_LIMIT_BYTES = 16 * BYTES_PER_MB
+MAX_LOADS_PER_VALUE = 16
 
 
 def update_where(table: Table, condition: Column | str, assignments: Mapping[str, Column]) -> None:
@@ -50,9 +49,11 @@ def delete_older_than(table: Table, column: str, days: int, as_of: datetime) ->
 
 def _rewrite_where(table: Table, condition: Column | str, change: Callable[[DataFrame], DataFrame]) -> None:
     layout = table.layout()
+    matching = table.read_with_load().where(as_expression(condition))
     if not layout.takes_loads:
-        table.replace(change(table.read()), layout)
-    elif touched := table.partitions_of(table.read_with_load().where(as_expression(condition))):
+        if not matching.isEmpty():
+            table.replace(change(table.read()), layout)
+    elif touched := table.partitions_of(matching):
         table.patch(add=change(table.read(touched)), drop=touched)
 
 
@@ -78,6 +79,25 @@ def compact(table: Table, min_loads: int = 2) -> list[Partition]:
     return scattered
 
 
+def merge_small_loads(table: Table, max_loads: int = MAX_LOADS_PER_VALUE) -> None:
+    """Keep each partition value within so many loads. It is cheap enough to follow every batch of a stream.
+
+    A load that outweighs all smaller ones together is left alone, so a row is rewritten only a few times.
+    """
+    if not table.layout().takes_loads:
+        return
+    partitions, small = table.partitions(), []
+    for value, loads in Counter(partition.value for partition in partitions).items():
+        if loads > max_loads:
+            folders = table.folders(partition for partition in partitions if partition.value == value)
+            sized = sorted((files.size(table.spark, folder), partition) for partition, folder in folders.items())
+            while len(sized) > loads - max_loads + 1 and sized[-1][0] > sum(size for size, _ in sized[:-1]):
+                sized.pop()
+            small += [partition for _, partition in sized]
+    if small:
+        table.patch(add=table.read(small), drop=small)
+
+
 def backup(table: Table, backups: Schema, as_of: datetime) -> Table:
     """Copy a table to ``<name>_backup_<date>_<time>``. A backup that already exists is left as it is."""
     copy = backups.table(f"{table.name}_backup_{as_of:%Y%m%d_%H%M%S}")
@@ -91,14 +111,14 @@ def read_lookup(table: Table, limit_bytes: int = REPLICATION_LIMIT_BYTES) -> Dat
     rows = table.read()
     if table.layout().distribution != "all":
         return rows
-    running_size = accumulate(files.size(table.spark, unquote(file)) for file in rows.inputFiles())
+    running_size = accumulate(files.size(table.spark, folder) for folder in table.folders().values())
     return F.broadcast(rows) if all(size <= limit_bytes for size in running_size) else rows
 
 
 def table_statistics(tables: Sequence[Table]) -> DataFrame:
     """Refresh the optimizer's statistics, and report each table's rows, size and last change."""
     spark = tables[0].spark
-    concurrently(spark, [partial(spark.sql, f"ANALYZE TABLE {table.sql_name} COMPUTE STATISTICS") for table in tables])
+    concurrently(spark, [partial(spark.sql, f"ANALYZE TABLE {table.storage_name} COMPUTE STATISTICS") for table in tables])
     largest_first = Window.orderBy(F.desc("size_mb"), "table_name")
     one_row_per_table = union_all(map(_measure, tables))
     return one_row_per_table.withColumn("size_rank", F.row_number().over(largest_first).cast("bigint"))
@@ -107,10 +127,8 @@ def table_statistics(tables: Sequence[Table]) -> DataFrame:
 def _measure(table: Table) -> DataFrame:
     """Sizes and times come from a listing of the table's folders; no file's content is read for them."""
     rows = table.read()
-    locations = [unquote(file) for file in rows.inputFiles()]
-    if len(locations) > 1:
-        locations = sorted({posixpath.dirname(file) for file in locations})
-    listing = table.spark.read.format("binaryFile").load(locations).select("length", "modificationTime")
+    folders = list(table.folders().values())
+    listing = table.spark.read.format("binaryFile").load(folders).select("length", "modificationTime")
     return listing.unionByName(rows.groupBy().count(), allowMissingColumns=True).selectExpr(
         f"{sql_text(table.name)} AS table_name",
         "sum(count) AS row_count",
@@ -121,21 +139,21 @@ def _measure(table: Table) -> DataFrame:
 
 def stored_tables(schema: Schema) -> list[Table]:
     """The tables of a schema, without its views."""
-    views = {row.viewName for row in schema.spark.sql(f"SHOW VIEWS IN {quoted(schema.name)}").collect()}
-    return [schema.table(name) for name in schema.names() if name not in views]
+    return [table for table in map(schema.table, schema.names()) if "storage" in table.properties()]
 
 
 def unused_folders(schema: Schema) -> list[str]:
-    """Folders of superseded or abandoned writes, from which no table of the schema reads any more.
+    """The folders from which no table of the schema reads any more: whole writes, or single partitions of one.
 
-    They are safe to delete once running readers and writers have finished. The library only
-    lists them; deleting is left to the storage's lifecycle rules or to an operator.
+    They hold all replaced, deleted and expired rows, and are safe to delete once running readers and writers
+    have finished. The library only lists them; deleting is left to the storage's lifecycle rules or to an operator.
     """
-    live_files = (unquote(file) for table in stored_tables(schema) for file in table.read().inputFiles())
-    in_use = {folder for file in live_files for folder in file.split("/")[:-1]}
-    return [
-        f"{schema.location}/{table_folder}/{write}"
-        for table_folder in files.list_names(schema.spark, schema.location)
-        for write in files.list_names(schema.spark, f"{schema.location}/{table_folder}")
-        if write not in in_use
-    ]
+
+    def inside(folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in files.list_names(schema.spark, folder) if name[0] not in "._"]
+
+    live = {folder for table in stored_tables(schema) for folder in table.folders().values()}
+    partly_live = {folder.rpartition("/")[0] for folder in live}
+    writes = [write for table_folder in inside(schema.location) for write in inside(table_folder) if write not in live]
+    candidates = [folder for write in writes for folder in (inside(write) if write in partly_live else [write])]
+    return [folder for folder in candidates if folder not in live]

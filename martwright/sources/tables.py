@@ -1,18 +1,18 @@
-"""External Parquet tables that change by writing aside and re-pointing the catalog.
+"""Parquet tables that change by writing aside and then switching a view.
 
 Parquet tables have no ``MERGE``, ``UPDATE`` or ``DELETE``, and cannot be overwritten while they
-are read. Every change therefore writes its rows to a new folder first, and only then points the
-table, or some of its partitions, at that folder. A job that stops at any moment leaves either the
-old or the new rows to the next one, and running readers keep their files. Superseded files are
-left in place; ``maintenance.unused_folders`` lists them.
+are read. So a table's name is a view of an external table that stores its rows. A change writes
+to a new folder and prepares the storage out of sight; replacing the view is the one statement
+that makes it count. Wherever a job stops, ``spark.table(name)`` shows the old or the new rows.
+Superseded files are left in place; ``maintenance.unused_folders`` lists them.
 
-One job at a time may write to a table. Others read it by name through ``spark.table``.
+One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
@@ -20,15 +20,15 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from martwright.functions.names import quoted, sql_text
-from martwright.sources import ddl, files
-from martwright.sources.ddl import LOAD, Partition, Properties
+from martwright.functions.names import quoted
+from martwright.sources import catalog, ddl, files
+from martwright.sources.ddl import LOAD, STORAGE_MARK, Partition, Properties
 from martwright.sources.layout import PLAIN, Layout
 
 if TYPE_CHECKING:
     from martwright.sources.warehouse import Schema
 
-_PARKED = "__parked"
+_INCOMING = "__incoming"
 
 
 @dataclass(frozen=True)
@@ -51,36 +51,35 @@ class Draft:
 
 
 class Table:
-    """A named table of a schema, which need not exist yet."""
+    """A named table of a schema, which need not exist yet.
+
+    Its own properties say which ``storage`` it shows, up to which ``load``, and without which ``retired``
+    partitions. Those, and the ``former`` storage, stay in the catalog until the next change, for running readers.
+    """
 
     def __init__(self, schema: Schema, name: str):
         self.schema = schema
         self.spark = schema.spark
         self.name = name.lower()
         self.sql_name = schema.sql_name(self.name)
-        self._lock = schema.warehouse.lock
-        self._last_seen: dict[str, str] = {}
+        self._lock = schema.lock_for(self.name)
 
     def exists(self) -> bool:
         with self._lock:
-            return self.spark.catalog.tableExists(self.sql_name) or self._unpark()
+            return catalog.has_table(self.spark, self.schema.name, self.name)
 
     def properties(self) -> dict[str, str]:
         """The notes that were published together with the rows, such as the last run applied."""
         with self._lock:
-            if not self.exists():
-                return {}
-            stored = self.schema.current_properties(self.name)
-            own_keys = [key for key in stored if key.startswith(ddl.PROPERTY_PREFIX)]
-            notes = {key.removeprefix(ddl.PROPERTY_PREFIX): stored[key] for key in own_keys}
-            if unfinished_patch := notes.get("pending"):
-                self._execute(*json.loads(files.read_text(self.spark, unfinished_patch)))
-                return self.properties()
-            self._last_seen = notes
-            return notes
+            return catalog.notes(self.spark, self.schema.name, self.name) if self.exists() else {}
 
     def layout(self) -> Layout:
-        return Layout.from_json(self._settled_properties().get("layout", "{}"))
+        return _layout(self.properties())
+
+    @property
+    def storage_name(self) -> str:
+        """How SQL text names the external table that holds the rows now."""
+        return self.schema.sql_name(self.properties().get("storage", self.name))
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The rows of the table, or of some of its partitions."""
@@ -91,16 +90,15 @@ class Table:
 
     def read_with_load(self) -> DataFrame:
         """The rows together with the load column that ``partitions_of`` needs."""
-        with self._lock:
-            self._settled_properties()
-            return self.spark.table(self.sql_name)
+        notes = self.properties()
+        rows = self.schema.read_afresh(notes.get("storage", self.name))
+        return rows.where(_live_filter(notes)) if _layout(notes).takes_loads else rows
 
     def partitions(self) -> list[Partition]:
         """All partitions, from the catalog alone."""
-        by_value = self.layout().partition_by is not None
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql_name}").collect()
-        values = [[ddl.partition_value(level) for level in row.partition.split("/")] for row in listed]
-        return [Partition(levels[0] if by_value else None, int(levels[-1])) for levels in values]
+        notes = self.properties()
+        retired = set(_retired(notes))
+        return [part for part in self._listed(notes) if part.load <= int(notes["load"]) and part not in retired]
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that hold the given rows of ``read_with_load``."""
@@ -108,18 +106,27 @@ class Table:
         found = rows.selectExpr(f"{quoted(column) if column else 'NULL'} AS value", LOAD).distinct()
         return [Partition(*row) for row in found.selectExpr("CAST(value AS string)", LOAD).collect()]
 
+    def folders(self, partitions: Iterable[Partition] | None = None) -> dict[Partition | None, str]:
+        """The folder of each partition, or the one folder of a table that takes no loads."""
+        notes = self.properties()
+        storage, layout = (self.spark, self.schema.name, notes["storage"]), _layout(notes)
+        if not layout.takes_loads:
+            return {None: catalog.location(*storage)}
+        partitions = self.partitions() if partitions is None else partitions
+        return {part: catalog.location(*storage, ddl.partition_spec(layout, part)) for part in partitions}
+
     def draft(self, rows: DataFrame, layout: Layout = PLAIN) -> Draft:
         """Write rows aside, without changing what readers of the table see."""
-        folder = self._new_folder()
+        folder = files.NewFolder(self.spark, f"{self.schema.location}/{self.name.removesuffix(_INCOMING)}")
         rows = layout.arrange(rows)
         writer = rows.write.format("parquet").option("path", folder.path)
         if layout.partition_by:
             writer = writer.partitionBy(layout.partition_by)
         if layout.bucket_by:
             # Spark writes bucketed files only through a catalog table.
-            carrier = self.schema.sql_name(f"{self.name}__{folder.name}")
+            carrier = self.schema.sql_name(self._new_storage())
             writer.bucketBy(layout.buckets, *layout.bucket_by).sortBy(*layout.bucket_order).saveAsTable(carrier)
-            self.spark.sql(ddl.drop_if_exists(carrier))
+            self._execute(ddl.drop_table(carrier))
         else:
             writer.save()
         return Draft(folder, rows.schema, layout)
@@ -151,26 +158,20 @@ class Table:
     def patch(
         self, add: DataFrame | Draft | None = None, drop: Iterable[Partition] = (), properties: Properties | None = None
     ) -> None:
-        """Add rows, drop whole partitions and set properties as one change, leaving other files alone.
-
-        The statements are saved and noted on the table before the first one runs. If the job stops
-        between them, the next one to open the table runs them to the end.
-        """
+        """Add rows, drop whole partitions and set properties as one change, leaving other files alone."""
         layout = self.layout()
         if not layout.takes_loads:
             raise ValueError(f"{self.sql_name} is missing, or neither partitioned nor appendable.")
         draft = self.draft(add, layout) if isinstance(add, DataFrame) else add
-        folder, added = (draft.folder, draft.partition_folders()) if draft else (self._new_folder(), {})
-        script = f"{folder.path}/_patch.json"
         with self._lock:
-            load = int(self.properties()["load"]) + 1
-            statements = [
-                *ddl.drop_partitions(self.sql_name, layout, drop),
-                *ddl.add_partitions(self.sql_name, layout, added, load),
-                ddl.set_properties(self.sql_name, {**(properties or {}), "load": load, "pending": ""}),
-            ]
-            files.write_new_text(self.spark, script, json.dumps(statements))
-            self._execute(ddl.set_properties(self.sql_name, {"pending": script}), *statements)
+            notes = self.properties()
+            storage, load = self.schema.sql_name(notes["storage"]), int(notes["load"]) + 1
+            abandoned = self._listed(notes, f"PARTITION ({LOAD} = {load})")
+            self._execute(
+                *ddl.drop_partitions(storage, layout, [*_retired(notes), *abandoned]),
+                *ddl.add_partitions(storage, layout, _of_load(draft.partition_folders() if draft else {}, load)),
+            )
+            self._show({**notes, **(properties or {}), "load": load, "retired": json.dumps(list(drop))})
 
     def overwrite_partitions(self, rows: DataFrame, layout: Layout, properties: Properties | None = None) -> None:
         """Replace the partitions in which ``rows`` has rows, creating the table if it is missing."""
@@ -186,84 +187,113 @@ class Table:
 
     def add_columns(self, columns: StructType) -> None:
         """Add columns without rewriting any file; stored rows read them as null."""
-        self._execute(f"ALTER TABLE {self.sql_name} ADD COLUMNS ({ddl.column_list(columns)})")
+        with self._lock:
+            self._execute(f"ALTER TABLE {self.storage_name} ADD COLUMNS ({ddl.column_list(columns)})")
+            self._show(self.properties())
+
+    @property
+    def incoming(self) -> Table:
+        """Where a successor waits until ``promote`` has made it live. While it exists, a swap is unfinished."""
+        return self.schema.table(self.name + _INCOMING)
+
+    def promote(self, previous: Table) -> None:
+        """Show the ``incoming`` rows under this name, and the rows that it has now under ``previous``.
+
+        No data moves, no name is ever missing, and after a stop another call does the rest.
+        """
+        self._require_sibling(previous)
+        with self._lock:
+            old, new, displaced = self.properties(), self.incoming.properties(), previous.properties()
+            if not old or not new:
+                raise LookupError(f"{self.sql_name} and its successor must both exist.")
+            if old["storage"] != new["storage"]:
+                previous._show(old)
+                self._show(new)
+            self.incoming._hide()
+            if displaced.get("storage") not in (previous.properties()["storage"], new["storage"]):
+                self._release(displaced.get("storage"), displaced.get("former"))
 
     def swap_with(self, other: Table) -> None:
-        """Exchange the names of two tables of one schema. No data moves, and a stop loses neither."""
-        if other.schema.name != self.schema.name or other.name == self.name:
-            raise ValueError("Only two different tables of one schema can be swapped.")
-        parked = self.schema.sql_name(f"{self.name}{_PARKED}__{other.name}")
+        """Exchange the names of two tables of one schema, or finish an exchange that was stopped."""
+        self._require_sibling(other)
         with self._lock:
-            for table in (self, other):
-                if not table.exists():
-                    raise LookupError(f"{table.sql_name} does not exist.")
-                # An unfinished patch names its table, so it must end before that name moves.
-                table.properties()
-            other._last_seen = {}
-            self._execute(
-                ddl.rename(self.sql_name, parked),
-                ddl.rename(other.sql_name, self.sql_name),
-                ddl.rename(parked, other.sql_name),
-            )
+            if missing := [table.sql_name for table in (self, other) if not table.exists()]:
+                raise LookupError(f"{missing[0]} does not exist.")
+            if not self.incoming.exists():
+                self.incoming._show(other.properties())
+            self.promote(other)
 
     def drop(self) -> None:
         """Remove the table from the catalog. Its files stay."""
-        if self.exists():
-            parked = self.schema.sql_name(self.name + _PARKED)
-            self._execute(ddl.drop_if_exists(parked), ddl.drop_if_exists(self.sql_name))
+        with self._lock:
+            notes = self.properties()
+            self._hide()
+            self._release(notes.get("storage"), notes.get("former"))
 
     def _point_at(
         self, location: str, folders: Mapping[str | None, str], columns: StructType, layout: Layout, notes: Properties
     ) -> None:
-        """Use a single, atomic statement where one will do; otherwise prepare the table under another name."""
         with self._lock:
-            existed = self.exists()
-            before = self.properties() if existed else {}
-            after = before | {key: str(value) for key, value in notes.items()}
-            load = int(after.get("load", 0)) + 1
-            if layout.takes_loads:
-                after["load"] = str(load)
-            shape = ddl.table_definition(columns, layout, after.get("description", ""))
-            after |= {"layout": layout.to_json(), "shape": hashlib.sha256(shape.encode()).hexdigest()}
-            definition = f"{shape} LOCATION {sql_text(location)} TBLPROPERTIES {ddl.property_list(after)}"
-
-            if after == before and self.read().columns == columns.names:
-                self._execute(f"ALTER TABLE {self.sql_name} SET LOCATION {sql_text(location)}")
-            elif not existed and not folders:
-                self._execute(f"CREATE TABLE {self.sql_name} {definition}")
-            else:
-                staged = self.schema.sql_name(f"{self.name}__staged")
-                self._execute(
-                    ddl.drop_if_exists(staged),
-                    f"CREATE TABLE {staged} {definition}",
-                    *ddl.add_partitions(staged, layout, folders, load),
-                    *(self._give_way_to(staged) if existed else [ddl.rename(staged, self.sql_name)]),
-                )
-
-    def _give_way_to(self, successor: str) -> list[str]:
-        parked = self.schema.sql_name(self.name + _PARKED)
-        return [
-            ddl.drop_if_exists(parked),
-            ddl.rename(self.sql_name, parked),
-            ddl.rename(successor, self.sql_name),
-            ddl.drop_if_exists(parked),
-        ]
-
-    def _unpark(self) -> bool:
-        """Give this name to the table that a stopped rebuild or swap left under a parking name."""
-        parked = self.schema.names(f"{self.name}{_PARKED}*|*{_PARKED}__{self.name}")
-        if parked:
-            # A swap's parking name is longer than that of a leftover from an earlier rebuild.
-            self._execute(ddl.rename(self.schema.sql_name(max(parked, key=len)), self.sql_name))
-        return bool(parked)
-
-    def _settled_properties(self) -> dict[str, str]:
-        """The properties once any unfinished change is settled, asking the catalog only after a change."""
-        return self._last_seen or self.properties()
-
-    def _new_folder(self) -> files.NewFolder:
-        return files.NewFolder(self.spark, f"{self.schema.location}/{self.name}")
+            before, storage = self.properties(), self._new_storage()
+            load = int(before.get("load", 0)) + 1
+            self._execute(*ddl.create_table(self.schema.sql_name(storage), columns, layout, location, _of_load(folders, load)))
+            own = {"storage": storage, "former": before.get("storage", ""), "load": load, "retired": "[]"}
+            self._show({**before, **notes, **own, "layout": layout.to_json()})
+            self._release(before.get("former"))
+
+    def _show(self, notes: Properties) -> None:
+        self._execute(view := self._view({key: str(value) for key, value in notes.items()}))
+        self.schema.remember(self.name, lambda: [*self._storage_definition(), view])
+
+    def _hide(self) -> None:
+        self._execute(f"DROP VIEW IF EXISTS {self.sql_name}")
+        self.schema.remember(self.name, list)
+
+    def _view(self, notes: Mapping[str, str]) -> str:
+        storage = self.schema.sql_name(notes["storage"])
+        query = f"SELECT * FROM {storage}"
+        if _layout(notes).takes_loads:
+            query = f"SELECT * EXCEPT ({LOAD}) FROM {storage} WHERE {_live_filter(notes)}"
+        return ddl.create_view(self.sql_name, query, notes.get("description", ""), notes)
+
+    def _storage_definition(self) -> list[str]:
+        location = catalog.location(self.spark, self.schema.name, self.properties()["storage"])
+        folders = self.folders() if (layout := self.layout()).takes_loads else {}
+        return ddl.create_table(self.storage_name, self.read().schema, layout, location, folders)
+
+    def _release(self, *storages: str | None) -> None:
+        """Drop storage that is no longer shown. During an unfinished swap two names may share one, so all stay."""
+        if any(storages) and not self.schema.names(f"*{_INCOMING}"):
+            self._execute(*(ddl.drop_table(self.schema.sql_name(storage)) for storage in storages if storage))
+
+    def _listed(self, notes: Mapping[str, str], which: str = "") -> list[Partition]:
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.schema.sql_name(notes['storage'])} {which}").collect()
+        values = [[ddl.partition_value(level) for level in row.partition.split("/")] for row in listed]
+        return [Partition(levels[0] if len(levels) > 1 else None, int(levels[-1])) for levels in values]
+
+    def _require_sibling(self, other: Table) -> None:
+        if other.schema.name != self.schema.name or other.name == self.name:
+            raise ValueError("Only two different tables of one schema can be swapped.")
+
+    def _new_storage(self) -> str:
+        return f"{self.name.removesuffix(_INCOMING)}{STORAGE_MARK}{uuid.uuid4().hex[:8]}"
 
     def _execute(self, *statements: str) -> None:
-        self._last_seen = {}
-        self.schema.warehouse.execute(*statements)
+        for statement in statements:
+            self.spark.sql(statement)
+
+
+def _layout(notes: Mapping[str, str]) -> Layout:
+    return Layout.from_json(notes.get("layout", "{}"))
+
+
+def _retired(notes: Mapping[str, str]) -> list[Partition]:
+    return [Partition(*entry) for entry in json.loads(notes["retired"])]
+
+
+def _live_filter(notes: Mapping[str, str]) -> str:
+    return f"{LOAD} <= {notes['load']} AND ({ddl.partition_filter(_layout(notes), _retired(notes))}) IS NOT TRUE"
+
+
+def _of_load(folders: Mapping[str | None, str], load: int) -> dict[Partition, str]:
+    return {Partition(value, load): folder for value, folder in folders.items()}

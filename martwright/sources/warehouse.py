@@ -6,23 +6,19 @@ import hashlib
 import json
 import logging
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
-from itertools import count, takewhile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.functions.names import quoted, sql_text
 from martwright.session import scratch_folder
-from martwright.sources import files
+from martwright.sources import ddl, files
 from martwright.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-_CREATE_VIEW = "CREATE OR REPLACE VIEW"
-
 type Target = Warehouse | str | None
 
 
@@ -39,27 +35,27 @@ class Warehouse:
     """A family of schemas, named ``<warehouse>_<schema>`` in the catalog.
 
     Tables live in the session's catalog, which on a cluster is a metastore. A session without a
-    metastore forgets its tables when it ends, so there every statement is also saved under
-    ``<location>/_ddl`` and run again when the next session opens the warehouse.
+    metastore forgets its tables when it ends, so there each table's current definition is also kept
+    under ``<location>/_definitions``, and the next session registers the tables from that.
     """
 
     def __init__(self, spark: SparkSession, location: str, name: str | None = None, reopenable: bool = True):
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.name = name or "warehouse_" + hashlib.sha256(self.location.encode()).hexdigest()[:10]
-        self.lock = threading.RLock()
+        self._lock = threading.Lock()
         self._schemas: dict[str, Schema] = {}
         forgetful = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-        self._scripts = f"{self.location}/_ddl/{self.name}" if reopenable and forgetful else None
-        self._next_script = 0
-        if self._scripts and not spark.catalog.databaseExists(self.name):
+        self._definitions = f"{self.location}/_definitions/{self.name}" if reopenable and forgetful else None
+        if self._definitions:
             self._reopen()
 
     def schema(self, name: str) -> Schema:
         """The schema of that name, created if it is new."""
-        with self.lock:
+        with self._lock:
             if name not in self._schemas:
-                self._schemas[name] = Schema(self, f"{self.name}_{name}", f"{self.location}/{name}")
+                definitions = self._definitions and f"{self._definitions}/{name}"
+                self._schemas[name] = Schema(self, f"{self.name}_{name}", f"{self.location}/{name}", definitions)
             return self._schemas[name]
 
     def table(self, schema: str, name: str) -> Table:
@@ -69,64 +65,47 @@ class Warehouse:
     def temporary_schema(self, purpose: str) -> Iterator[Schema]:
         """A schema of its own that is dropped, with its files, when the block ends or fails."""
         folder = files.NewFolder(self.spark, f"{self.location}/{purpose}")
-        aside = Warehouse(self.spark, folder.path, f"{self.name}_{purpose}_{folder.name}", reopenable=False)
-        schema = Schema(aside, aside.name, aside.location)
+        schema = Schema(self, f"{self.name}_{purpose}_{folder.name}", folder.path)
         try:
             yield schema
         finally:
-            aside.execute(f"DROP DATABASE {quoted(schema.name)} CASCADE")
+            self.spark.sql(f"DROP DATABASE {quoted(schema.name)} CASCADE")
             folder.remove()
 
-    def execute(self, *statements: str) -> None:
-        """Run statements that change the catalog, without another thread's coming between them."""
-        done = []
-        with self.lock:
-            try:
-                for statement in statements:
-                    self.spark.sql(statement)
-                    done.append(statement)
-            finally:
-                if done and self._scripts:
-                    self._save_script(done)
-
-    def _script(self, number: int) -> str:
-        return f"{self._scripts}/{number:08d}.json"
-
-    def _save_script(self, statements: list[str]) -> None:
-        while files.exists(self.spark, self._script(self._next_script)):
-            self._next_script += 1
-        files.write_new_text(self.spark, self._script(self._next_script), json.dumps(statements))
-
     def _reopen(self) -> None:
-        """Restore the saved tables, and mark this as done with an empty database of the warehouse's name."""
-        saved_names = files.list_names(self.spark, f"{self.location}/_ddl")
+        saved_names = files.list_names(self.spark, f"{self.location}/_definitions")
         if saved_names and self.name not in saved_names:
             raise ValueError(f"{self.location} holds the warehouse {saved_names[0]!r}; open it under that name.")
-        self._run_saved_scripts()
-        self.spark.sql(f"CREATE DATABASE {quoted(self.name)} LOCATION {sql_text(f'{self.location}/_opened')}")
-
-    def _run_saved_scripts(self) -> None:
-        for script in takewhile(partial(files.exists, self.spark), map(self._script, count())):
-            for statement in json.loads(files.read_text(self.spark, script)):
-                try:
-                    self.spark.sql(statement)
-                except AnalysisException as error:
-                    if not statement.startswith(_CREATE_VIEW):
-                        raise
-                    logger.warning("A view whose input is gone was not restored: %s", error)
+        saved = files.list_names(self.spark, self._definitions)
+        unknown = [name for name in saved if not self.spark.catalog.databaseExists(f"{self.name}_{name}")]
+        waiting = [statements for name in unknown for statements in self.schema(name).remembered()]
+        # A view may read another one, so those that fail are tried again for as long as others succeed.
+        while len(failed := [statements for statements in waiting if not self._registered(statements)]) < len(waiting):
+            waiting = failed
+        for statements in failed:
+            logger.warning("Not restored, because its input is gone: %s", statements[-1])
+
+    def _registered(self, statements: list[str]) -> bool:
+        try:
+            for statement in statements:
+                self.spark.sql(statement)
+        except AnalysisException:
+            return False
+        return True
 
 
 class Schema:
-    """One database of the catalog."""
+    """One database of the catalog. ``definitions`` is the folder in which to keep its tables' definitions, if any."""
 
-    def __init__(self, warehouse: Warehouse, name: str, location: str):
+    def __init__(self, warehouse: Warehouse, name: str, location: str, definitions: str | None = None):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.name = name.lower()
         self.location = location
-        self._locations: dict[str, str] = {}
-        if not self.spark.catalog.databaseExists(name):
-            warehouse.execute(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {sql_text(location)}")
+        self._definitions = definitions
+        self._locks: dict[str, threading.RLock] = {}
+        self._read_before: set[str] = set()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {sql_text(location)}")
 
     def sql_name(self, name: str) -> str:
         """How SQL text names a table or view of this schema."""
@@ -135,27 +114,42 @@ class Schema:
     def table(self, name: str) -> Table:
         return Table(self, name)
 
+    def lock_for(self, name: str) -> threading.RLock:
+        """Keeps this job's threads from coming between the statements of one change to a table."""
+        return self._locks.setdefault(name, threading.RLock())
+
     def names(self, pattern: str = "*") -> list[str]:
-        """The tables and views whose name matches a ``SHOW TABLES`` pattern."""
+        """The tables and views whose name matches a ``SHOW TABLES`` pattern, without the storage behind them."""
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.name)} LIKE {sql_text(pattern)}").collect()
-        return sorted(row.tableName for row in listed if not row.isTemporary)
-
-    def current_properties(self, name: str) -> dict[str, str]:
-        """A table's properties as the catalog has them now. If the table has moved, its cached files are dropped.
-
-        ``SHOW TBLPROPERTIES`` will not do, as it redacts every value with a word such as "url" or "token" in it.
-        """
-        entry = self.spark._jsparkSession.sharedState().externalCatalog().getTable(self.name, name)
-        location = entry.storage().locationUri().toString()
-        if self._locations.get(name) != location:
-            self.spark.catalog.refreshTable(self.sql_name(name))
-            self._locations[name] = location
-        return dict(getattr(self.spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava(entry.properties()))
+        return sorted(row.tableName for row in listed if not row.isTemporary and ddl.STORAGE_MARK not in row.tableName)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def read_afresh(self, name: str) -> DataFrame:
+        """A catalog entry as it is. What the session has cached of it from before this job is dropped."""
+        if name not in self._read_before:
+            self.spark.catalog.refreshTable(self.sql_name(name))
+            self._read_before.add(name)
+        return self.spark.table(self.sql_name(name))
+
     def create_view(self, name: str, query: str, description: str = "") -> DataFrame:
         """Store a query under a name, to be computed afresh on each read, and return its rows."""
-        self.warehouse.execute(f"{_CREATE_VIEW} {self.sql_name(name)} COMMENT {sql_text(description)} AS {query}")
+        self.spark.sql(statement := ddl.create_view(self.sql_name(name), query, description, {}))
+        self.remember(name, lambda: [statement])
         return self.spark.table(self.sql_name(name))
+
+    def remember(self, name: str, definition: Callable[[], list[str]]) -> None:
+        """Keep the statements that define a table or view as it is now. A dropped one has none."""
+        if self._definitions:
+            number = len(self._versions(name))
+            files.write_new_text(self.spark, f"{self._definitions}/{name}/{number:09d}.json", json.dumps(definition()))
+
+    def remembered(self) -> list[list[str]]:
+        """The latest definition of each table and view."""
+        latest = [file for name in files.list_names(self.spark, self._definitions) for file in self._versions(name)[-1:]]
+        return [json.loads(files.read_text(self.spark, file)) for file in latest]
+
+    def _versions(self, name: str) -> list[str]:
+        folder = f"{self._definitions}/{name}"
+        return [f"{folder}/{file}" for file in files.list_names(self.spark, folder) if file.endswith(".json")]

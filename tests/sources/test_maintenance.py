@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from datetime import UTC, date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ def test_statistics_match_the_files(spark, warehouse):
         file = os.stat(table.read().inputFiles()[0].removeprefix("file://"))
         assert row.size_mb * maintenance.BYTES_PER_MB == file.st_size
         assert row.last_altered.replace(tzinfo=UTC).timestamp() == pytest.approx(file.st_mtime, abs=1)
-    assert "900 rows" in str(spark.sql(f"DESCRIBE EXTENDED {tables[2].sql_name}").collect())
+    assert "900 rows" in str(spark.sql(f"DESCRIBE EXTENDED {tables[2].storage_name}").collect())
 
 
 def test_only_superseded_folders_are_listed_as_unused(frame, warehouse, table):
@@ -81,3 +82,28 @@ def test_only_superseded_folders_are_listed_as_unused(frame, warehouse, table):
     )
     (unused,) = maintenance.unused_folders(table.schema)
     assert unused.removeprefix("file:") in superseded
+
+
+def test_unused_folders_cover_every_dead_file_and_no_live_one(frame, table):
+    table.replace(frame(COLUMNS, ROWS), BY_MONTH)
+    maintenance.delete_older_than(table, "at", days=10, as_of=day(50))
+    on_disk = set(Path(table.schema.location.removeprefix("file:")).rglob("*.parquet"))
+    live = {Path(file.removeprefix("file://")) for file in table.read().inputFiles()}
+    folders = [Path(folder.removeprefix("file:")) for folder in maintenance.unused_folders(table.schema)]
+    assert {file for folder in folders for file in folder.rglob("*.parquet")} == on_disk - live != set()
+
+
+@pytest.mark.parametrize("layout", [PLAIN, BY_MONTH])
+def test_an_update_without_matches_writes_nothing(frame, table, layout):
+    before = table.replace(frame(COLUMNS, ROWS), layout).folders()
+    maintenance.update_where(table, "id = 99", {"at": instant(day(71))})
+    assert table.folders() == before and maintenance.unused_folders(table.schema) == []
+
+
+def test_small_loads_are_merged_and_a_large_one_is_left_alone(spark, table):
+    large = table.replace(spark.range(100_000), Layout(appendable=True)).folders()
+    for _ in range(7):
+        table.patch(add=spark.range(1))
+        maintenance.merge_small_loads(table, max_loads=3)
+        assert len(table.partitions()) <= 3
+    assert table.read().count() == 100_007 and large.items() < table.folders().items()

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from martwright.sources.layout import PLAIN, Layout
+from martwright.sources.tables import Table
 from martwright.sources.warehouse import Warehouse
 from tests.support import Stopped, bag, day, stopping, values
 
@@ -16,8 +17,10 @@ OLD, NEW = [(1, day(1)), (2, day(2)), (3, None)], [(4, day(2)), (5, day(3)), (6,
 
 
 def ids(table) -> list[int]:
-    """What a later job, with no memory of this one, reads."""
-    return sorted(values(table.schema.table(table.name).read().select("id")))
+    """What a plain reader sees by the table's name, which must be what the library reads."""
+    plain = sorted(values(table.spark.table(table.sql_name).select("id")))
+    assert plain == sorted(values(table.read().select("id")))
+    return plain
 
 
 def test_a_table_can_be_rebuilt_from_itself_while_a_reader_keeps_the_old_rows(frame, table):
@@ -27,7 +30,7 @@ def test_a_table_can_be_rebuilt_from_itself_while_a_reader_keeps_the_old_rows(fr
     assert table.spark.catalog.getTable(table.sql_name).description == "Things."
 
 
-@pytest.mark.parametrize("statements", range(8))
+@pytest.mark.parametrize("statements", range(4))
 def test_a_stopped_rebuild_leaves_the_old_or_the_new_rows(spark, frame, table, statements):
     table.replace(frame(COLUMNS, OLD), BY_DAY, properties={"state": "old"})
     with suppress(Stopped), stopping(spark, after=statements):
@@ -43,12 +46,42 @@ def test_a_stopped_first_build_leaves_no_partial_table(spark, frame, table, stat
     assert not table.exists() or ids(table) == [1, 2, 3]
 
 
-@pytest.mark.parametrize("statements", range(5))
+@pytest.mark.parametrize("statements", range(4))
 def test_a_stopped_partition_overwrite_leaves_the_old_or_the_new_rows(spark, frame, table, statements):
-    table.replace(frame(COLUMNS, OLD), BY_DAY, properties={"state": "old"})
+    for _ in range(2):
+        table.overwrite_partitions(frame(COLUMNS, OLD), BY_DAY, {"state": "old"})
+    table.schema.create_view("on_top", f"SELECT id FROM {table.sql_name}")
     with suppress(Stopped), stopping(spark, after=statements):
         table.overwrite_partitions(frame(COLUMNS, NEW), BY_DAY, {"state": "new"})
-    assert (ids(table), table.properties()["state"]) in [([1, 2, 3], "old"), ([1, 4, 5, 6], "new")]
+    state = (ids(table), table.properties()["state"])
+    assert state == (([1, 2, 3], "old") if statements < 3 else ([1, 4, 5, 6], "new"))
+    assert ids(table.schema.table("on_top")) == state[0]
+    table.patch(add=frame(COLUMNS, [(7, day(2))]))
+    assert ids(table) == [*state[0], 7]
+
+
+def test_a_plain_reader_skips_partitions(spark, frame, table):
+    table.replace(frame(COLUMNS, OLD), BY_DAY).overwrite_partitions(frame(COLUMNS, NEW), BY_DAY)
+    one_day = spark.table(table.sql_name).where("day = '2024-01-03'")
+    assert one_day.columns == ["id", "at", "day"] and len(one_day.inputFiles()) == 1
+
+
+def test_rebuilds_do_not_pile_up_in_the_catalog(spark, frame, table):
+    for _ in range(4):
+        table.replace(frame(COLUMNS, OLD))
+    assert spark.sql(f"SHOW TABLES IN {table.schema.name}").count() == 3
+
+
+def test_a_forgetful_catalog_gets_the_current_tables_back(spark, frame, warehouse, table):
+    table.replace(frame(COLUMNS, OLD), BY_DAY).overwrite_partitions(frame(COLUMNS, NEW), BY_DAY, {"state": "new"})
+    table.schema.create_view("above", f"SELECT id FROM {table.sql_name} WHERE id > 4")
+    warehouse.table("main", "gone").replace(frame(COLUMNS, OLD)).drop()
+    spark.sql(f"ALTER DATABASE {table.schema.name} SET LOCATION '{warehouse.location}/nothing'")
+    spark.sql(f"DROP DATABASE {table.schema.name} CASCADE")
+    schema = Warehouse(spark, warehouse.location).schema("main")
+    assert {name: ids(schema.table(name)) for name in schema.names()} == {"above": [5, 6], "items": [1, 4, 5, 6]}
+    schema.table("items").patch(add=frame(COLUMNS, [(7, None)]))
+    assert ids(schema.table("above")) == [5, 6, 7] and table.properties()["state"] == "new"
 
 
 @pytest.mark.parametrize("layout", [PLAIN, BY_DAY])
@@ -63,14 +96,17 @@ def test_swapping_moves_no_files_and_twice_restores(frame, warehouse, layout):
     assert ids(live) == [1, 2, 3]
 
 
-@pytest.mark.parametrize("statements", [1, 2])
+@pytest.mark.parametrize("statements", range(4))
 def test_a_stopped_swap_loses_neither_table(spark, frame, warehouse, statements):
     live, spare = (
         warehouse.table("main", name).replace(frame(COLUMNS, rows), BY_DAY) for name, rows in [("a", OLD), ("b", NEW)]
     )
     with pytest.raises(Stopped), stopping(spark, after=statements):
         live.swap_with(spare)
-    assert sorted([ids(live), ids(spare)]) == [[1, 2, 3], [4, 5, 6]]
+    named = [live, spare, *filter(Table.exists, [live.incoming])]
+    assert {tuple(ids(table)) for table in named} == {(1, 2, 3), (4, 5, 6)}
+    live.swap_with(spare)
+    assert (ids(live), ids(spare), live.schema.names()) == ([4, 5, 6], [1, 2, 3], ["a", "b"])
 
 
 def test_awkward_partition_values_and_locations_survive(spark, frame, tmp_path):

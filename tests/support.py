@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import io
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import CHECKPOINT_SETTING, build_session
 
+CATALOG_CHANGES = ("ALTER TABLE", "CREATE TABLE", "DROP TABLE", "CREATE OR REPLACE VIEW", "DROP VIEW")
 QUICK_START_OPTIONS = (
     "-XX:TieredStopAtLevel=1",
     "-XX:ReservedCodeCacheSize=512m",
@@ -62,9 +62,8 @@ def values(df: DataFrame) -> list:
 
 
 def plan_of(df: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
+    """What ``explain`` prints. Capturing that instead would mix the plans of different threads."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 @contextmanager
@@ -73,7 +72,7 @@ def stopping(spark: SparkSession, after: int = 0, on: str = "") -> Iterator[None
     run, seen = spark.sql, []
 
     def sql(statement: str, *arguments, **options):
-        if statement.startswith(("ALTER TABLE", "CREATE TABLE", "DROP TABLE")) and on in statement:
+        if statement.startswith(CATALOG_CHANGES) and on in statement:
             seen.append(statement)
             if len(seen) > after:
                 raise Stopped(statement)
