@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martwright.functions.names import quoted
 from martwright.sources import files
 
+FILES_CHECKED = 32
+
+
+class MissingColumns(Exception):
+    """A source lacks columns that were declared for it."""
+
 
 @dataclass(frozen=True)
 class Source:
     """A folder of raw Parquet tables, each a file or folder named ``<identifier>.parquet``.
 
-    ``columns`` declares the columns of a table, which pins their types and saves reading them
-    from the files. ``identifiers`` gives the physical name where it differs from the logical one.
+    ``columns`` declares the columns of a table, which pins their types; a table that lacks one is
+    refused. ``identifiers`` gives the physical name where it differs from the logical one.
     """
 
     spark: SparkSession
@@ -28,8 +37,9 @@ class Source:
         return f"{str(self.folder).rstrip('/')}/{self.identifiers.get(name, name)}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(self.columns[name]) if name in self.columns else self.spark.read
-        return reader.parquet(self.location(name))
+        if name not in self.columns:
+            return self.spark.read.parquet(self.location(name))
+        return read_declared(self.spark, self.location(name), self.columns[name])
 
     def sql_name(self, name: str) -> str:
         """How SQL text names the table. The path is absolute, so a view on it works from anywhere."""
@@ -38,14 +48,45 @@ class Source:
 
 @dataclass(frozen=True)
 class CatalogSource:
-    """Raw tables of any format that a loader keeps in a schema of the catalog."""
+    """Raw tables of any format that a loader keeps in a schema of the catalog. ``columns`` is as in ``Source``."""
 
     spark: SparkSession
     schema: str
     identifiers: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.table(self.sql_name(name))
+        rows = self.spark.table(self.sql_name(name))
+        if name not in self.columns:
+            return rows
+        declared = StructType.fromDDL(self.columns[name])
+        _require(declared.names, rows.columns, self.sql_name(name))
+        return rows.withColumns({column.name: F.col(quoted(column.name)).cast(column.dataType) for column in declared})
 
     def sql_name(self, name: str) -> str:
         return f"{self.schema}.{quoted(self.identifiers.get(name, name))}"
+
+
+def read_declared(spark: SparkSession, location: str, columns: str, **options: str) -> DataFrame:
+    """Read Parquet files as having the declared columns, after making sure that they do.
+
+    Spark would read an absent column as null. An export that changes shows in its newest files,
+    so the footers of the ``FILES_CHECKED`` newest are looked at.
+    """
+    rows = spark.read.schema(columns).options(**options).parquet(location)
+    newest, declared = rows._jdf.inputFiles(), rows.columns
+    if len(newest) > FILES_CHECKED:
+        listing = spark.read.format("binaryFile").options(**options).load(location)
+        newest = [path for (path,) in listing.orderBy(F.desc("modificationTime")).select("path").take(FILES_CHECKED)]
+    else:
+        newest = [unquote(newest[index]) for index in range(len(newest))]
+    for file in newest:
+        from_folders = [level.partition("=")[0] for level in file.split("/") if "=" in level]
+        _require(declared, [*files.parquet_columns(spark, file), *from_folders], file)
+    return rows
+
+
+def _require(declared: Iterable[str], present: Iterable[str], place: str) -> None:
+    present = {name.lower() for name in present}
+    if missing := [name for name in declared if name.lower() not in present]:
+        raise MissingColumns(f"{place} lacks the declared columns {', '.join(missing)}.")
