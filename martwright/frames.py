@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright.functions.dates import MICROSECOND_JSON
-from martwright.functions.names import Names, as_list, packed
+from martwright.functions.names import Names, as_list, packed, quoted
 from martwright.session import scratch_folder, settings
 
 
@@ -59,6 +59,12 @@ def comparable(df: DataFrame, names: Names) -> Column:
     return F.to_json(packed(names), MICROSECOND_JSON) if "map<" in types or "variant" in types else packed(names)
 
 
+def checksum(df: DataFrame) -> Column:
+    """An aggregate that changes when the rows do, whatever their order. The hash skips nulls, so their places count too."""
+    names = list(map(quoted, df.columns))
+    return F.sum(F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(20,0)")).cast("string")
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The planner's estimate of a frame's size, which for stored rows comes from the size of their files."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

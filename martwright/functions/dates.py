@@ -36,6 +36,11 @@ def utc_now() -> datetime:
     return to_utc(datetime.now(UTC))
 
 
+def or_now(moment: datetime | None) -> datetime:
+    """The time for which a job runs: the given one, or else the present."""
+    return utc_now() if moment is None else to_utc(moment)
+
+
 def midnight(moment: date) -> datetime:
     return datetime.combine(moment, time.min)
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import instant
 from martwright.functions.names import Names, as_list, quoted, quoted_list
+from martwright.operators.dedupe import only_row_per_key
 from martwright.operators.hot_keys import HotKeys
 from martwright.operators.joins import rows_with_key_in
 from martwright.operators.merge import paired
@@ -98,7 +99,8 @@ def versions_from_extracts(
 ) -> DataFrame:
     """What ``apply_extract`` by update time gives for one extract after another, computed in one pass.
 
-    Rows of one key and extract must be copies. A key then has at most one row per extract, which bounds the windows.
+    Reading the result fails on a null key, or on differing rows of one key and extract. A key therefore has at most
+    one row per extract, which bounds the windows.
     """
     moments = sorted(row[0] for row in extracts.select(taken_at).distinct().collect()) if close_missing else []
     taken = quoted(taken_at)
@@ -106,7 +108,7 @@ def versions_from_extracts(
 
     # A key vanishes at the first extract after both this one and its newest update, unless it is back by then.
     appearances = _with_steps(
-        extracts.distinct(),
+        only_row_per_key(extracts, [*as_list(keys), taken_at]),
         _newest=f"max(coalesce({quoted(updated_at)}, {taken})) OVER ({in_turn})",
         _seen_again=f"lead({taken}) OVER ({in_turn})",
         _known_until=f"greatest({taken}, _newest)",
@@ -160,6 +162,13 @@ def versions_from_changes(changes: DataFrame, keys: Names, changed_at: str, arri
     return versions.selectExpr(*map(quoted, changes.columns), f"{changed} AS valid_from", "_next.changed AS valid_to")
 
 
+def with_validity(versions: DataFrame, keys: Names) -> DataFrame:
+    """Add ``valid_to``: the next ``valid_from`` of the key. A key's versions must start at different times."""
+    marked = versions.selectExpr("*", "timestampdiff(MICROSECOND, valid_from, TIMESTAMP_NTZ '1970-01-01') AS _latest_first")
+    ended = with_running(marked, keys, "_latest_first", {VALID_TO: Running.min(VALID_FROM, Span.BEFORE)})
+    return ended.select(*map(quoted, versions.columns), VALID_TO)
+
+
 def current_versions(history: DataFrame) -> DataFrame:
     return history.where(F.isnull(VALID_TO))
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.frames import cached
 from martwright.functions.names import Names, as_list, packed, quoted
 from martwright.operators.sampling import cut_points, sample_for_cuts
 from martwright.session import shuffle_partitions
@@ -31,16 +34,29 @@ class HotKeys:
 
     @classmethod
     def find(cls, df: DataFrame, keys: Names, order_by: Names = ()) -> HotKeys:
-        keys, spark = as_list(keys), df.sparkSession
-        position, total = [*keys, *as_list(order_by)], df.count()
-        key_hash = _key_hash(df, keys)
+        return cls.find_each(df, [(keys, order_by)])[0]
+
+    @classmethod
+    def find_each(cls, df: DataFrame, wanted: Sequence[tuple[Names, Names]]) -> list[HotKeys]:
+        """The hot values of several keys, each given with its order, from one count and one sample."""
+        spark, total = df.sparkSession, df.count()
+        found = [cls(_key_hash(df, as_list(keys)), [*as_list(keys), *as_list(order)], {}) for keys, order in wanted]
         slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
         slice_rows = max(total / slices, int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
         if total < 2 * slice_rows:
-            return cls(key_hash, position, {})
-        sample = sample_for_cuts(df.select(*position), slice_rows)
-        per_key = sample.groupBy(F.expr(key_hash)).agg(cut_points(packed(position)).alias("cuts"))
-        return cls(key_hash, position, dict(per_key.where("size(cuts) >= 2").collect()))
+            return found
+        sample = sample_for_cuts(df.select(*dict.fromkeys(name for hot in found for name in hot.position)), slice_rows)
+        with cached(sample) if len(found) > 1 else nullcontext():
+            return [hot._measured_on(sample) for hot in found]
+
+    def _measured_on(self, sample: DataFrame) -> HotKeys:
+        per_key = sample.groupBy(F.expr(self.key_hash)).agg(cut_points(packed(self.position)).alias("cuts"))
+        return replace(self, cuts_by_hash=dict(per_key.where("size(cuts) >= 2").collect()))
+
+    def occurring_in(self, df: DataFrame) -> HotKeys:
+        """Only those of the keys that have a row in a frame."""
+        present = df.where(self.is_hot).selectExpr(self.key_hash).distinct().collect()
+        return replace(self, cuts_by_hash={value: self.cuts_by_hash[value] for (value,) in present})
 
     def __bool__(self) -> bool:
         return bool(self.cuts_by_hash)

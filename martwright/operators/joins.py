@@ -22,6 +22,7 @@ def balanced_join(
     how: str = "inner",
     spread_by: Names = (),
     like: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join in which one key may hold much of ``rows``.
 
@@ -31,9 +32,13 @@ def balanced_join(
     Args:
         spread_by: Columns that vary within a key, which make the spread more even.
         like: A cheaper frame with about the same keys as ``rows``, in which to look for hot ones.
+        hot: The hot keys, if they are known already.
     """
     keys = as_list(keys)
-    hot = None if is_broadcast_by_spark(other) else HotKeys.find(like or rows, keys)
+    if is_broadcast_by_spark(other):
+        return rows.join(other, keys, how)
+    if hot is None:
+        hot = HotKeys.find(like or rows, keys)
     if not hot:
         return rows.join(other, keys, how)
     return _salted(rows, hot, spread_by).join(_repeated(other, hot), [*keys, _SALT], how).drop(_SALT)
@@ -49,13 +54,14 @@ def left_join_children(
 ) -> DataFrame:
     """A left ``balanced_join`` in which one key may also hold much of the right side.
 
-    ``spread_by`` names columns of the children. ``children_like`` must have exactly their keys,
-    because a hot key is taken to have a child.
+    ``spread_by`` names columns of the children. The two ``like`` frames affect only the balance.
     """
     keys, parents_like = as_list(keys), parents_like or parents
     if is_broadcast_by_spark(children):
         return parents.join(children, keys, "left")
     hot = HotKeys.find((children_like or children).dropna(subset=keys), keys)
+    if hot and children_like:
+        hot = hot.occurring_in(children)
     if not hot:
         return balanced_join(parents, children, keys, "left", like=parents_like)
     parents, parents_like, children = (

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import literal
+from martwright.functions.logic import any_of
 from martwright.functions.names import Names, as_expression, as_list, packed, quoted
 from martwright.operators.joins import rows_without_key_in
 
@@ -36,10 +37,15 @@ def merge_columns(stored: DataFrame, batch: DataFrame, keys: Names, update_colum
 
 
 def paired(old: DataFrame, new: DataFrame, keys: Names) -> DataFrame:
-    """One row per key of either frame, with each side's row as the struct ``_old`` or ``_new``, or null."""
+    """One row per key of either frame, with each side's row as the struct ``_old`` or ``_new``, or null.
+
+    Rows with a null key match nothing wherever they go, so they are spread instead of meeting in one task.
+    """
     keys = as_list(keys)
-    old_rows = old.select(*keys, packed(old.columns).alias("_old"))
-    return old_rows.join(new.select(*keys, packed(new.columns).alias("_new")), keys, "full")
+    spread = F.when(any_of(map(F.isnull, keys)), F.spark_partition_id()).otherwise(0).alias("_spread")
+    old_rows = old.select(*keys, spread, packed(old.columns).alias("_old"))
+    new_rows = new.select(*keys, spread, packed(new.columns).alias("_new"))
+    return old_rows.join(new_rows, [*keys, "_spread"], "full").drop("_spread")
 
 
 def update_rows(df: DataFrame, condition: Column | str, assignments: Mapping[str, Column]) -> DataFrame:

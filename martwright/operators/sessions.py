@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.names import Names, as_list, quoted
 
+_MICROSECOND = timedelta(microseconds=1)
+
 
 def sessionize(events: DataFrame, keys: Names, time: str, pause: timedelta, counts: Mapping[str, Column]) -> DataFrame:
     """One row per session: a key's events without a gap of more than ``pause`` between them.
@@ -22,23 +24,55 @@ def sessionize(events: DataFrame, keys: Names, time: str, pause: timedelta, coun
     calendar bounds however many events a key has.
     """
     keys = as_list(keys)
-    pause_micros = pause // timedelta(microseconds=1)
-    if pause_micros <= 0:
-        raise ValueError("The pause must be positive.")
-    micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {quoted(time)})"
-    timed = events.where(F.isnotnull(time)).withColumn("_micros", F.expr(micros))
-    blocks = timed.groupBy(*keys, F.expr(f"_micros - pmod(_micros, {pause_micros}) AS _block")).agg(
+    blocks = _with_block(events, time, pause).groupBy(*keys, "_block").agg(
         F.min(time).alias("started_at"),
         F.max(time).alias("ended_at"),
         *(F.count_if(condition).alias(name) for name, condition in counts.items()),
     )
-
-    in_order = Window.partitionBy(*keys).orderBy("_block")
-    gap = F.timestamp_diff("MICROSECOND", F.lag("ended_at").over(in_order), "started_at")
-    marked = blocks.withColumn("_starts_session", F.coalesce(gap > pause_micros, F.lit(True)))
-    numbered = marked.withColumn("session_number", F.count_if("_starts_session").over(in_order))
-    return numbered.groupBy(*keys, "session_number").agg(
+    return _with_session_number(blocks, keys, pause).groupBy(*keys, "session_number").agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         *(F.sum(name).alias(name) for name in counts),
     )
+
+
+def session_progress(events: DataFrame, keys: Names, time: str, pause: timedelta, step: str, steps: int) -> DataFrame:
+    """One row per session with ``started_at`` and how many of the steps 1 to ``steps`` it has ``reached`` in order.
+
+    The column ``step`` numbers an event's step, if it has one. Equal times count as in order.
+
+    Within a block, all that matters is the step at which a session leaves it for each step at which it might enter.
+    That is worked out second by second and then block by block, so no group is larger than the calendar allows.
+    """
+    keys, entering = as_list(keys), f"sequence(0, {steps})"
+    block, in_order = [*keys, "_block"], "sort_array(collect_list(struct(started_at, leaving))).leaving"
+    joined_up = (
+        F.expr("min(started_at) AS started_at"),
+        F.expr("max(ended_at) AS ended_at"),
+        F.expr(f"aggregate({in_order}, {entering}, (so_far, next) -> transform(so_far, at -> next[at])) AS leaving"),
+    )
+    instants = _with_block(events, time, pause).groupBy(*block, "_micros", time).agg(F.collect_set(step).alias("seen"))
+    advanced = "aggregate(sort_array(seen), at, (done, next) -> if(next = done + 1, done + 1, done))"
+    stretches = instants.withColumns(
+        {"started_at": F.col(time), "ended_at": F.col(time), "leaving": F.expr(f"transform({entering}, at -> {advanced})")}
+    )
+    for finer in ([F.expr("_micros - pmod(_micros, 1000000)")], []):
+        stretches = stretches.groupBy(*block, *finer).agg(*joined_up)
+    sessions = _with_session_number(stretches, keys, pause).groupBy(*keys, "session_number")
+    return sessions.agg(*joined_up).selectExpr("* EXCEPT (leaving)", "leaving[0] AS reached")
+
+
+def _with_block(events: DataFrame, time: str, pause: timedelta) -> DataFrame:
+    pause_micros = pause // _MICROSECOND
+    if pause_micros <= 0:
+        raise ValueError("The pause must be positive.")
+    micros = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {quoted(time)})"
+    timed = events.where(F.isnotnull(time)).withColumn("_micros", F.expr(micros))
+    return timed.withColumn("_block", F.expr(f"_micros - pmod(_micros, {pause_micros})"))
+
+
+def _with_session_number(blocks: DataFrame, keys: list[str], pause: timedelta) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("_block")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("ended_at").over(in_order), "started_at")
+    marked = blocks.withColumn("_starts_session", F.coalesce(gap > pause // _MICROSECOND, F.lit(True)))
+    return marked.withColumn("session_number", F.count_if("_starts_session").over(in_order))

@@ -92,3 +92,10 @@ def test_both_sides_of_a_left_join_may_have_a_hot_key(spark, frame, small_slices
     children = frame("id int, line int", [(1, line) for line in range(60)] + [(2, 0)])
     with settings(spark, NO_BROADCAST):
         assert bag(left_join_children(parents, children, "id")) == bag(parents.join(children, "id", "left"))
+
+
+def test_a_parent_stays_whose_key_is_hot_only_in_the_stand_in(spark, frame, small_slices):
+    parents, children = frame("id int", [(1,), (2,)]), frame("id int, line int", [(2, 0)])
+    with settings(spark, NO_BROADCAST):
+        joined = left_join_children(parents, children, "id", children_like=frame("id int", [(1,)] * 200))
+        assert bag(joined) == Counter([(1, None), (2, 0)])
