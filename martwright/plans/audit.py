@@ -7,21 +7,23 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.frames import literal_rows
-from martwright.functions.dates import boundaries_between, date_of, is_recent, utc_now
+from martwright.functions.dates import boundaries_between, date_of, is_recent, period_start, utc_now
 from martwright.sources.layout import Layout
+from martwright.sources.tables import Table
 from martwright.sources.warehouse import Schema
 
 _RUN_COLUMNS = (
     "run_id string, run_time timestamp_ntz, started_at timestamp_ntz, completed_at timestamp_ntz,"
     " status string, tests_failed bigint"
 )
-_STEP_COLUMNS = "entry string, run_id string, step string, status string, measure bigint, logged_at timestamp_ntz"
-_RUN_LAYOUT = Layout(partition_by="run_id")
-_STEP_LAYOUT = Layout(partition_by="entry")
+_STEP_COLUMNS = (
+    "run_id string, run_time timestamp_ntz, step string, status string, measure bigint, logged_at timestamp_ntz"
+)
+_BY_MONTH = Layout.by_month("run_month", "run_time")
 
 
 class Step(NamedTuple):
@@ -33,8 +35,8 @@ class Step(NamedTuple):
 class RunLog:
     """The entries of one run in the tables ``runs`` and ``run_steps``.
 
-    A run is identified by its job and its scheduled time. Each entry is a partition of its own,
-    so logging it again replaces it and a retry never doubles the log.
+    A run is identified by its job and its scheduled time. Logging an entry again replaces it,
+    so a retry never doubles the log. The tables are stored by month, and an entry rewrites only its own.
     """
 
     def __init__(self, schema: Schema, job: str, run_time: datetime):
@@ -62,12 +64,11 @@ class RunLog:
         self._log_run(started_at, utc_now())
 
     def record(self, *steps: Step) -> None:
-        entries = [(f"{self.run_id}_{step.name}", self.run_id, *step, utc_now()) for step in steps]
-        self._steps.overwrite_partitions(literal_rows(self._spark, entries, _STEP_COLUMNS), _STEP_LAYOUT)
+        entries = [(self.run_id, self._run_time, *step, utc_now()) for step in steps]
+        self._put(self._steps, entries, _STEP_COLUMNS, F.col("step").isin([step.name for step in steps]))
 
     def steps(self) -> DataFrame:
-        own = self._steps.read().where(F.col("entry").startswith(self.run_id) & (F.col("run_id") == self.run_id))
-        return own.select("step", "status", "measure")
+        return self._this_month(self._steps).where(F.col("run_id") == self.run_id).select("step", "status", "measure")
 
     def recorded(self) -> dict[str, Step]:
         """What earlier attempts at this run have logged, by step."""
@@ -75,7 +76,18 @@ class RunLog:
 
     def _log_run(self, started_at: datetime, completed_at: datetime | None) -> None:
         entry = (self.run_id, self._run_time, started_at, completed_at, self.status, self.tests_failed)
-        self._runs.overwrite_partitions(literal_rows(self._spark, [entry], _RUN_COLUMNS), _RUN_LAYOUT)
+        self._put(self._runs, [entry], _RUN_COLUMNS, F.lit(True))
+
+    def _put(self, table: Table, entries: list[tuple], columns: str, replaced: Column) -> None:
+        rows = literal_rows(self._spark, entries, columns)
+        with table.schema.lock_for(table.name):
+            if table.exists():
+                others = self._this_month(table).where(~(replaced & (F.col("run_id") == self.run_id)))
+                rows = rows.unionByName(others.select(*rows.columns))
+            table.overwrite_partitions(rows.coalesce(1), _BY_MONTH)
+
+    def _this_month(self, table: Table) -> DataFrame:
+        return table.read().where(F.col("run_month") == period_start(self._run_time.date(), "month"))
 
 
 def summarize_runs(runs: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:

@@ -6,19 +6,20 @@ repeated without losing or doubling rows.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.functions.dates import instant, truncate
+from martwright.functions.dates import instant
 from martwright.operators.schema_change import SchemaDifference, reshape
 from martwright.plans.strategies import InsertOverwrite, Strategy
 from martwright.session import shuffle_partitions
-from martwright.sources.ddl import Properties
+from martwright.sources.ddl import LOAD, Properties
 from martwright.sources.layout import PLAIN, Layout
 from martwright.sources.tables import Table
 
@@ -47,7 +48,7 @@ class Incremental:
             while there is none. Without a cursor, the caller passes just the batch.
         lookback: Start this far behind the cursor, to recover rows that arrived late.
         source_layout: Where the source is partitioned by periods of the cursor, naming its layout
-            lets a run skip the older partitions.
+            lets a run skip the older partitions. Its partition column is not stored.
         on_schema_change: What to do when a batch's columns differ from the table's. ``ignore`` keeps
             the table's columns, ``fail`` refuses the batch, ``append_new_columns`` adds new ones,
             and ``sync_all_columns`` takes exactly the batch's.
@@ -70,10 +71,12 @@ class Incremental:
         self, source: DataFrame, table: Table, full_refresh: bool = False, properties: Properties | None = None
     ) -> Table:
         """Load what is new. A missing table or a full refresh takes everything; the old table serves until then."""
-        run = runs_so_far(table) + 1
-        properties = {**(properties or {}), "runs": run}
-        rebuild = full_refresh or not table.exists()
-        batch = self.layout.derive(self.strategy.reduce(source if rebuild else self.new_rows(source, table)))
+        run, rebuild = runs_so_far(table) + 1, full_refresh or not table.exists()
+        position = None if rebuild else self._position(table)
+        mark = {"cursor": json.dumps([self.cursor, position, int(table.properties().get("load", 0))])}
+        properties = {**(properties or {}), **mark, "runs": run}
+        rows = self._after(source, position).drop(*self.source_layout.partition_columns)
+        batch = self.layout.derive(self.strategy.reduce(rows))
         if self.run_column:
             batch = batch.withColumn(self.run_column, F.expr(f"{run}L"))
         if rebuild:
@@ -84,26 +87,25 @@ class Incremental:
 
     def new_rows(self, source: DataFrame, table: Table) -> DataFrame:
         """The source rows that the next run takes. The position is a literal, so it reaches the scan."""
-        position = greatest_stored(table, self.cursor) if self.cursor and table.exists() else None
+        return self._after(source, self._position(table) if table.exists() else None)
+
+    def _after(self, source: DataFrame, position: str | None) -> DataFrame:
         if position is None:
             return source
-        start = position - F.lit(self.lookback) if self.lookback else position
-        if self.source_layout.date_field == self.cursor:
-            first_partition = truncate(start, self.source_layout.granularity)
-            source = source.where(F.col(self.source_layout.partition_by) >= first_partition)
-        return source.where(F.col(self.cursor) > start)
-
-
-def greatest_stored(table: Table, column: str) -> Column | None:
-    """A column's greatest value as a literal. Where the column sets the partitions, only the last is read."""
-    partitions = None
-    if table.layout().date_field == column:
-        dated = [partition for partition in table.partitions() if partition.value]
-        last = max((partition.value for partition in dated), default=None)
-        partitions = [partition for partition in dated if partition.value == last]
-    rows = table.read(partitions)
-    (greatest,) = rows.agg(F.max(column).cast("string")).first()
-    return None if greatest is None else F.lit(greatest).cast(rows.schema[column].dataType)
+        start = F.lit(position).cast(source.schema[self.cursor].dataType)
+        start = start - F.lit(self.lookback) if self.lookback else start
+        return self.source_layout.from_period_of(source, self.cursor, start).where(F.col(self.cursor) > start)
+
+    def _position(self, table: Table) -> str | None:
+        """The cursor's greatest stored value. Each run notes where it began, so only the loads since are read."""
+        if not self.cursor:
+            return None
+        rows, greatest = table.read_with_load(), F.max(self.cursor)
+        cursor, noted, load = json.loads(table.properties().get("cursor", "[null, null, 0]"))
+        if cursor == self.cursor and table.layout().takes_loads:
+            rows = rows.where(F.col(LOAD) > load)
+            greatest = F.greatest(greatest, F.lit(noted).cast(rows.schema[self.cursor].dataType))
+        return rows.agg(greatest.cast("string")).first()[0]
 
 
 def align_columns(table: Table, batch: DataFrame, policy: str) -> DataFrame:
@@ -136,10 +138,13 @@ class DailyRefresh:
     day: str
     loaded_at: str = "loaded_at"
     run_column: str | None = None
+    source_layout: Layout = PLAIN
 
-    def run(self, source: DataFrame, table: Table) -> Table:
-        position = datetime.fromisoformat(table.properties().get("loaded_through", datetime.min.isoformat()))
-        arrived = source.where(F.isnotnull(self.day) & (F.col(self.loaded_at) > instant(position)))
+    def run(self, source: DataFrame, table: Table, full_refresh: bool = False) -> Table:
+        notes = {} if full_refresh else table.properties()
+        position = datetime.fromisoformat(notes.get("loaded_through", datetime.min.isoformat()))
+        recent = self.source_layout.from_period_of(source, self.loaded_at, instant(position))
+        arrived = recent.where(F.isnotnull(self.day) & (F.col(self.loaded_at) > instant(position)))
         last_load_by_day = dict(arrived.groupBy(self.day).agg(F.max(self.loaded_at)).collect())
 
         days = ", ".join(f"DATE '{day}'" for day in last_load_by_day)
@@ -148,4 +153,4 @@ class DailyRefresh:
 
         overwrite = Incremental(InsertOverwrite(), layout=Layout(partition_by=self.day), run_column=self.run_column)
         progress = {"loaded_through": max(last_load_by_day.values(), default=position)}
-        return overwrite.run(one_file_per_day, table, properties=progress)
+        return overwrite.run(one_file_per_day, table, full_refresh, progress)

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -17,10 +19,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import instant
+from martwright.frames import cached
+from martwright.functions.dates import instant, truncate
 from martwright.functions.keys import surrogate_key
 from martwright.functions.names import Names, as_list
-from martwright.operators.dedupe import BAD_KEY_MESSAGE, only_row_per_key
+from martwright.operators.dedupe import BAD_KEY_MESSAGE, first_per_key, only_row_per_key
 from martwright.operators.history import (
     IS_LATEST,
     VALID_FROM,
@@ -31,11 +34,12 @@ from martwright.operators.history import (
     shift_previous_values,
     versions_from_changes,
     versions_from_extracts,
+    with_validity,
 )
 from martwright.operators.joins import rows_with_key_in
 from martwright.operators.merge import upsert
 from martwright.plans.incremental import align_columns, runs_so_far
-from martwright.plans.strategies import InsertNew
+from martwright.plans.strategies import InsertNew, Merge, key_range
 from martwright.sources.ddl import Properties
 from martwright.sources.layout import Layout
 from martwright.sources.tables import Table
@@ -53,6 +57,16 @@ class BadExtract(Exception):
     """An extract was refused because a key is null or has differing rows."""
 
 
+@contextmanager
+def _refusing_bad_keys() -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if refusal := re.search(f"{BAD_KEY_MESSAGE}.*", str(error)):
+            raise BadExtract(refusal[0]) from error
+        raise
+
+
 def last_extract(table: Table) -> datetime:
     return datetime.fromisoformat(table.properties().get("last_extract", datetime.min.isoformat()))
 
@@ -66,12 +80,8 @@ class Dimension(ABC):
     def run(self, extract: DataFrame, table: Table, as_of: datetime) -> Table:
         """Apply the extract taken at ``as_of``. Copies count once, and an extract already applied changes nothing."""
         if as_of > last_extract(table):
-            try:
+            with _refusing_bad_keys():
                 self._apply(only_row_per_key(extract, self.keys), table, as_of, {"last_extract": as_of.isoformat()})
-            except (PySparkException, Py4JJavaError) as error:
-                if refusal := re.search(f"{BAD_KEY_MESSAGE}.*", str(error)):
-                    raise BadExtract(refusal[0]) from error
-                raise
         return table
 
     def catch_up(self, extracts: DataFrame, taken_at: str, table: Table, where: str = "true") -> Table:
@@ -136,13 +146,15 @@ class Snapshot(Dimension):
     def backfill(self, extracts: DataFrame, taken_at: str, table: Table) -> Table:
         """Like ``catch_up``, but a missing table that goes by update time is built from all extracts in one pass.
 
-        That pass trusts each extract to hold a key once, apart from copies.
+        One extract with a bad key refuses that whole pass.
         """
         if table.exists() or not isinstance(self.test, ByUpdateTime):
             return self.catch_up(extracts, taken_at, table)
         (last,) = extracts.agg(F.max(taken_at)).first()
         versions = versions_from_extracts(extracts, self.keys, self.test.updated_at, taken_at, self.close_missing)
-        return table.replace(self._stored(versions), _HISTORY_LAYOUT, properties={"last_extract": last or datetime.min})
+        progress = {"last_extract": last or datetime.min}
+        with _refusing_bad_keys():
+            return table.replace(self._stored(versions), _HISTORY_LAYOUT, properties=progress)
 
     def _apply(self, extract: DataFrame, table: Table, as_of: datetime, properties: Properties) -> None:
         advance = partial(apply_extract, keys=self.keys, test=self.test, as_of=as_of, close_missing=self.close_missing)
@@ -155,7 +167,7 @@ class Snapshot(Dimension):
         table.patch(add=self._stored(versions), drop=latest, properties=properties)
 
     def _stored(self, versions: DataFrame) -> DataFrame:
-        return _for_storage(versions, self.keys, f"if({IS_LATEST}, 'latest', '{SUPERSEDED}')").drop(IS_LATEST)
+        return _for_storage(versions, self.keys, F.when(F.col(IS_LATEST), "latest")).drop(IS_LATEST)
 
 
 @dataclass(frozen=True)
@@ -163,21 +175,22 @@ class ChangeHistory:
     """Type 2 history from a feed with any number of changes per key. Batches must come in order of arrival.
 
     A change that is no later than its key's open version is stale, so repeating a batch changes
-    nothing. ``by_month`` suits keys that stop changing, such as orders: open versions are then
-    stored by month, and a batch rewrites only the months of its own keys.
+    nothing. A ``period`` such as ``"day"`` suits keys that stop changing, such as orders: open versions
+    are then stored by the period in which they began, and a batch rewrites only those of its own keys.
     """
 
     keys: Names
     changed_at: str
     arrived_at: str = "loaded_at"
-    by_month: bool = False
+    period: str | None = None
 
     def run(self, changes: DataFrame, table: Table) -> Table:
         properties = {"runs": runs_so_far(table) + 1}
         if not table.exists():
             return table.replace(self._versions(changes), _HISTORY_LAYOUT, properties=properties)
         changes = _align_with_history(table, changes)
-        touched = table.partitions_of(rows_with_key_in(table.read_with_load().where(OPEN_VERSIONS), changes, self.keys))
+        candidates = table.read_with_load().where(OPEN_VERSIONS).where(key_range(changes, self.keys))
+        touched = table.partitions_of(rows_with_key_in(candidates, changes, self.keys))
         open_versions = table.read(touched).drop(*_BOOKKEEPING)
         table.patch(add=self._versions(changes, open_versions), drop=touched, properties=properties)
         return table
@@ -195,12 +208,41 @@ class ChangeHistory:
         if open_versions is not None:
             rows = rows.unionByName(open_versions, allowMissingColumns=True)
         versions = versions_from_changes(rows, self.keys, self.changed_at, "_arrived").drop("_arrived")
-        latest = f"concat('latest_', trunc(CAST({VALID_FROM} AS date), 'month'))" if self.by_month else "'latest'"
-        return _for_storage(versions, self.keys, f"if({VALID_TO} IS NULL, {latest}, '{SUPERSEDED}')")
+        latest = F.concat(F.lit("latest_"), truncate(VALID_FROM, self.period).cast("string")) if self.period else "latest"
+        return _for_storage(versions, self.keys, F.when(F.isnull(VALID_TO), latest))
+
+
+@dataclass(frozen=True)
+class RepairingHistory:
+    """Type 2 history from a feed whose batches come in any order, any number of times.
+
+    Each distinct change time of a key is a version, and of its rows the one that arrived first wins. A late
+    row takes its place between the stored versions. The table is stored by the ``period`` in which versions
+    begin, and a batch rewrites only the partitions in which a stored version changes.
+    """
+
+    keys: Names
+    changed_at: str
+    arrived_at: str = "loaded_at"
+    period: str = "day"
+
+    def run(self, changes: DataFrame, table: Table) -> Table:
+        changes, version = changes.withColumnRenamed(self.changed_at, VALID_FROM), [*as_list(self.keys), VALID_FROM]
+        if not table.exists():
+            return table.replace(self._versions(changes), Layout(f"valid_{self.period}", VALID_FROM, self.period))
+        nearby = table.read().where(key_range(changes, self.keys)).select(*changes.columns, VALID_TO)
+        with cached(rows_with_key_in(nearby, changes, self.keys)) as stored:
+            repaired = self._versions(stored.drop(VALID_TO).unionByName(changes))
+            Merge(version).apply(table, table.layout().derive(repaired.subtract(stored)))
+        return table
+
+    def _versions(self, rows: DataFrame) -> DataFrame:
+        return with_validity(first_per_key(rows, [*as_list(self.keys), VALID_FROM], self.arrived_at), self.keys)
 
 
-def _for_storage(versions: DataFrame, keys: Names, part: str) -> DataFrame:
-    return versions.withColumns({VERSION_ID: surrogate_key(*as_list(keys), VALID_FROM), HISTORY_PART: F.expr(part)})
+def _for_storage(versions: DataFrame, keys: Names, latest_part: Column) -> DataFrame:
+    part = F.ifnull(latest_part, F.lit(SUPERSEDED))
+    return versions.withColumns({VERSION_ID: surrogate_key(*as_list(keys), VALID_FROM), HISTORY_PART: part})
 
 
 def _align_with_history(table: Table, rows: DataFrame) -> DataFrame:

@@ -97,7 +97,7 @@ class DeleteInsert(Strategy):
                 table.replace(self._next_state(table.read(), batch), layout, properties=properties)
 
     def _partitions_with_matches(self, table: Table, batch: DataFrame) -> list[Partition]:
-        candidates = table.read_with_load().where(self.match_where or "true").where(_key_range(batch, self.keys))
+        candidates = table.read_with_load().where(self.match_where or "true").where(key_range(batch, self.keys))
         return table.partitions_of(self.matched(candidates, batch))
 
     def _next_state(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ class Merge(DeleteInsert):
         return merge_columns(stored, batch, self.keys, updated)
 
 
-def _key_range(batch: DataFrame, keys: Names) -> Column:
+def key_range(batch: DataFrame, keys: Names) -> Column:
     """Literal bounds on the first key. Where keys grow over time, they rule out most stored files by their footers."""
     key = as_list(keys)[0]
     if not isinstance(batch.schema[key].dataType, IntegralType | StringType):

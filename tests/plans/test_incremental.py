@@ -2,9 +2,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from contextlib import suppress
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def stored(table) -> Counter:
 def test_a_stopped_run_can_be_repeated(spark, frame, table, strategy, expected, layout):
     plan = Incremental(strategy, cursor="at", layout=layout)
     plan.run(frame(COLUMNS, FIRST), table)
-    with suppress(Stopped), stopping(spark, after=2):
+    with pytest.raises(Stopped), stopping(spark, after=1):
         plan.run(frame(COLUMNS, FIRST + SECOND), table)
     plan.run(frame(COLUMNS, FIRST + SECOND), table)
     assert stored(table) == Counter(expected)
@@ -154,3 +154,15 @@ def test_a_daily_refresh_rebuilds_just_the_days_of_late_rows(frame, table):
     for seen in (rows[:2], rows, rows):
         plan.run(frame("day date, loaded_at timestamp_ntz", seen), table)
     assert bag(table.read(), "day", "rows", "run") == Counter([(day(1).date(), 2, 2), (day(2).date(), 1, 1)])
+
+
+def test_finding_the_cursor_reads_no_old_load(frame, table):
+    plan = Incremental(Append(), cursor="id", layout=BY_DAY)
+    old_files = plan.run(frame(COLUMNS, FIRST), table).read().inputFiles()
+    plan.run(frame(COLUMNS, FIRST), table)
+    for file in old_files:
+        # Deliberately corrupted, so that reading the file would fail.
+        Path(file.removeprefix("file://")).write_bytes(b"unreadable")
+    for taken in ([4], []):
+        assert values(plan.new_rows(frame(COLUMNS, MERGED), table)) == taken
+        plan.run(frame(COLUMNS, MERGED), table)

@@ -6,7 +6,15 @@ from collections import Counter
 import pytest
 
 from martwright.operators.history import ByColumns, ByUpdateTime
-from martwright.plans.snapshots import BadExtract, ChangeHistory, KeepFirst, Overwrite, PreviousValue, Snapshot
+from martwright.plans.snapshots import (
+    BadExtract,
+    ChangeHistory,
+    KeepFirst,
+    Overwrite,
+    PreviousValue,
+    RepairingHistory,
+    Snapshot,
+)
 from tests.support import Stopped, bag, day, stopping
 
 EXTRACTS = "id int, city string, updated timestamp_ntz, taken timestamp_ntz"
@@ -70,7 +78,7 @@ def test_a_stopped_and_repeated_catch_up_equals_an_unbroken_one(spark, frame, wa
     unbroken, broken = (warehouse.table("main", name) for name in ("unbroken", "broken"))
     dimension.catch_up(extracts, "taken", unbroken)
     dimension.catch_up(extracts.where("taken < '2024-01-15'"), "taken", broken)
-    with pytest.raises(Stopped), stopping(spark, after=2):
+    with pytest.raises(Stopped), stopping(spark, after=1):
         dimension.catch_up(extracts, "taken", broken)
     dimension.catch_up(extracts, "taken", broken)
     dimension.run(extracts.limit(1).drop("taken"), broken, day(10))
@@ -98,9 +106,9 @@ def test_superseded_versions_are_never_rewritten_and_new_columns_join_the_histor
     )
 
 
-@pytest.mark.parametrize("by_month", [False, True])
-def test_a_change_history_does_not_depend_on_batches_or_repeats(frame, warehouse, by_month):
-    chance, plan = random.Random(7), ChangeHistory("id", "updated", "taken", by_month)
+@pytest.mark.parametrize("period", [None, "month"])
+def test_a_change_history_does_not_depend_on_batches_or_repeats(frame, warehouse, period):
+    chance, plan = random.Random(7), ChangeHistory("id", "updated", "taken", period)
     feed = [
         (step // 20 + chance.randrange(3), "a", day(step + chance.randrange(-9, 2)), day(step)) for step in range(120)
     ]
@@ -108,3 +116,23 @@ def test_a_change_history_does_not_depend_on_batches_or_repeats(frame, warehouse
     for batch in (feed[:70], feed[70:90], feed[70:90], feed[60:]):
         pieces = plan.run(frame(EXTRACTS, batch), warehouse.table("main", "pieces"))
     assert bag(pieces.read()) == bag(whole.read())
+
+
+@pytest.mark.parametrize("bad", [(None, "a"), (1, "b")], ids=["null", "conflict"])
+def test_a_backfill_refuses_what_a_run_refuses(frame, table, bad):
+    rows = [(1, "a", day(1), day(10)), (1, "a", day(1), day(20)), (*bad, day(1), day(20))]
+    with pytest.raises(BadExtract):
+        Snapshot("id", ByUpdateTime("updated")).backfill(frame(EXTRACTS, rows), "taken", table)
+    assert not table.exists()
+
+
+def test_late_changes_take_their_place_and_other_days_keep_their_files(frame, table):
+    plan = RepairingHistory("id", "updated", "taken")
+    plan.run(frame(EXTRACTS, [(1, "b", day(2), day(9)), (1, "e", day(5), day(9)), (1, "g", day(7), day(9))]), table)
+    before = table.folders()
+    late = [(1, "a", day(1), day(8)), (1, "c", day(3), day(8)), (1, None, day(5), day(6)), (1, "z", day(7), day(10))]
+    after = plan.run(frame(EXTRACTS, late * 2), table).folders()
+    cities, starts = ["a", "b", "c", None, "g"], [day(number) for number in (1, 2, 3, 5, 7)]
+    assert bag(table.read(), *VERSION) == Counter(zip([1] * 5, cities, starts, [*starts[1:], None], strict=True))
+    assert [partition.value for partition in before.keys() & after.keys()] == ["2024-01-08"]
+    assert plan.run(frame(EXTRACTS, late), table).folders() == after
