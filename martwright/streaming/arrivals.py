@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from martwright.sources import files
+from martwright.sources.raw import read_declared
+
+_ANY_AGE = "1000000d"
 
 type BatchLoader = Callable[[DataFrame, str], None]
 
@@ -18,19 +21,18 @@ type BatchLoader = Callable[[DataFrame, str], None]
 class Arrivals:
     """Parquet files with declared ``columns`` that arrive in a folder and are taken oldest first.
 
-    Spark remembers the files it took for ``max_file_age`` and ignores older ones. Its own default of a
-    week would lose a file that is copied in with an old time.
+    No file is skipped for its age. Spark's own limit of a week would lose one that is copied in with an old time.
     """
 
     spark: SparkSession
     folder: str
     columns: str
     files_per_batch: int | None = None
-    max_file_age: str = "3650d"
 
     def read(self) -> DataFrame:
-        reader = self.spark.readStream.schema(self.columns)
-        reader = reader.options(recursiveFileLookup="true", maxFileAge=self.max_file_age)
+        """The stream, provided that the newest files have the declared columns."""
+        read_declared(self.spark, self.folder, self.columns, recursiveFileLookup="true")
+        reader = self.spark.readStream.schema(self.columns).options(recursiveFileLookup="true", maxFileAge=_ANY_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)

@@ -1,4 +1,7 @@
-"""What a stream does with each batch. Every loader may safely be given a batch twice."""
+"""What a stream does with each batch. Every loader may safely be given a batch twice.
+
+A batch reads and rewrites only the partitions that it touches, and small loads are merged as the stream runs.
+"""
 
 from __future__ import annotations
 
@@ -9,16 +12,17 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.frames import cached, union_all
+from martwright.frames import cached, materialized, union_all
 from martwright.functions.logic import first_match
 from martwright.functions.names import Names, as_list, quoted
 from martwright.plans.incremental import Incremental, runs_so_far
-from martwright.plans.snapshots import ChangeHistory
-from martwright.plans.strategies import Append
+from martwright.plans.snapshots import ChangeHistory, RepairingHistory
+from martwright.plans.strategies import Append, key_range
 from martwright.quality.rules import RowRule, Tables, no_tables, verdict_column, with_verdicts
 from martwright.session import concurrently
-from martwright.sources.ddl import LOAD
-from martwright.sources.layout import Layout
+from martwright.sources.ddl import LOAD, value_filter
+from martwright.sources.layout import PLAIN, Layout
+from martwright.sources.maintenance import merge_small_loads
 from martwright.sources.tables import Table
 
 
@@ -32,18 +36,20 @@ class IntoTable:
     def __call__(self, batch: DataFrame, name: str) -> None:
         if self.table.properties().get("last_batch") != name:
             self.plan.run(batch, self.table, properties={"last_batch": name})
+        merge_small_loads(self.table)
 
 
 @dataclass(frozen=True)
 class IntoHistory:
     """Close and open the versions of a type 2 history."""
 
-    plan: ChangeHistory
+    plan: ChangeHistory | RepairingHistory
     table: Table
 
     def __call__(self, batch: DataFrame, name: str) -> None:
         with cached(batch):
             self.plan.run(batch, self.table)
+        merge_small_loads(self.table)
 
 
 @dataclass(frozen=True)
@@ -69,6 +75,8 @@ class CheckedIngest:
             append = Incremental(Append(), layout=self.layout).run
             writes = [partial(append, clean, self.accepted), partial(append, failing, self.quarantine)]
             concurrently(self.accepted.spark, writes)
+        merge_small_loads(self.accepted)
+        merge_small_loads(self.quarantine)
 
 
 @dataclass(frozen=True)
@@ -85,6 +93,7 @@ class RunningSummary:
 
     First deliveries are appended to a ``ledger``, and the ``summary`` notes up to which of the
     ledger's runs it has counted. A stop between the two therefore loses and doubles nothing.
+    If ``summary_layout`` partitions by one of the groups, only the touched partitions are rewritten.
     """
 
     keys: Names
@@ -93,6 +102,7 @@ class RunningSummary:
     ledger: Table
     ledger_layout: Layout
     summary: Table
+    summary_layout: Layout = PLAIN
 
     def __call__(self, batch: DataFrame, name: str) -> None:
         fresh = first_deliveries(batch, self.keys, self.ledger_layout, [self.ledger])
@@ -102,22 +112,34 @@ class RunningSummary:
         uncounted = self.ledger.read_with_load().where(f"{LOAD} > {counted} AND run_number > {counted}")
         values = {name: F.expr(measure.sql) for name, measure in self.measures.items()}
         rows = uncounted.select(*(value.alias(name) for name, value in {**self.groups, **values}.items()))
+        layout, progress = self.summary_layout, {"counted_runs": stored}
         if self.summary.exists():
-            rows = rows.unionByName(self.summary.read())
+            rows = rows.unionByName(self.summary.read().where(_in_partitions_of(rows, layout)).select(*rows.columns))
         totals = [measure.aggregate(name).alias(name) for name, measure in self.measures.items()]
-        self.summary.replace(rows.groupBy(*self.groups).agg(*totals), properties={"counted_runs": stored})
+        store = self.summary.overwrite_partitions if layout.partition_by else self.summary.replace
+        store(rows.groupBy(*self.groups).agg(*totals), layout, properties=progress)
+        merge_small_loads(self.ledger)
 
 
 def first_deliveries(batch: DataFrame, keys: Names, layout: Layout, stores: Sequence[Table]) -> DataFrame:
-    """Each key of a batch once, unless one of the tables holds it. Only the batch's own partitions are searched."""
-    keys, batch = as_list(keys), layout.derive(batch)
-    fresh = batch.dropDuplicates(keys)
+    """Each key of a batch once, unless one of the tables holds it.
+
+    Only the batch's own partitions and range of keys are searched. The stored keys are first cut down to those
+    of the batch, so a small batch is broadcast to them and they are never shuffled.
+    """
+    keys = as_list(keys)
+    fresh = layout.derive(batch).dropDuplicates(keys)
     stores = [table for table in stores if table.exists()]
     if not stores:
         return fresh
-    if layout.partition_by:
-        values = {value for (value,) in batch.select(F.col(layout.partition_by).cast("string")).distinct().collect()}
-        stored = [table.read(part for part in table.partitions() if part.value in values) for table in stores]
-    else:
-        stored = [table.read() for table in stores]
-    return fresh.join(union_all(rows.select(*keys) for rows in stored), keys, "left_anti")
+    stored = union_all(table.read().select(*keys, *layout.partition_columns) for table in stores)
+    nearby = stored.where(_in_partitions_of(batch, layout)).where(key_range(batch, keys))
+    return fresh.join(materialized(nearby.join(batch, keys, "left_semi").select(*keys)), keys, "left_anti")
+
+
+def _in_partitions_of(rows: DataFrame, layout: Layout) -> str:
+    """The condition for the stored partitions into which the rows fall."""
+    if not layout.partition_by:
+        return "true"
+    values = layout.derive(rows).select(F.col(layout.partition_by).cast("string")).distinct().collect()
+    return value_filter(layout, (value for (value,) in values))

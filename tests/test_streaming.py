@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import os
-import time
 from collections import Counter
+from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,11 +13,14 @@ from martwright.plans.incremental import Incremental
 from martwright.plans.snapshots import ChangeHistory
 from martwright.plans.strategies import Append, Merge
 from martwright.quality.rules import NotNull, positive
+from martwright.session import settings
 from martwright.sources.layout import Layout
-from martwright.sources.maintenance import compact
+from martwright.sources.maintenance import MAX_LOADS_PER_VALUE, compact
+from martwright.sources.raw import MissingColumns
+from martwright.streaming import loaders
 from martwright.streaming.arrivals import Arrivals, start
 from martwright.streaming.loaders import CheckedIngest, IntoHistory, IntoTable, Measure, RunningSummary
-from tests.support import Stopped, bag, day, stopping
+from tests.support import Stopped, bag, day, plan_of, stopping, values
 
 COLUMNS = "id int, amount int, loaded_at timestamp_ntz"
 BY_DAY = Layout(partition_by="day", date_field="loaded_at")
@@ -64,7 +68,7 @@ def test_a_running_stream_takes_a_file_that_arrives_with_an_old_time(spark, fram
     for folder in ("landing", "archive"):
         frame(COLUMNS, [(1, 5, day(1))]).write.parquet(str(tmp_path / folder))
     (archived,) = (tmp_path / "archive").glob("*.parquet")
-    os.utime(archived, (time.time() - 30 * 86_400,) * 2)
+    os.utime(archived, (0, 0))
 
     arrivals = Arrivals(spark, str(tmp_path / "landing"), COLUMNS).read()
     query = start(arrivals, IntoTable(Incremental(Append()), table), str(tmp_path / "checkpoint"), every="0.1 seconds")
@@ -131,3 +135,47 @@ def test_a_summary_survives_a_stop_after_the_ledger_and_a_compaction(spark, fram
     totals(batches[1], "1")
     totals(batches[2], "2")
     assert bag(totals.summary.read(), "total") == Counter([(111,)])
+
+
+def test_a_file_dated_1970_is_taken_after_a_restart(spark, frame, table, tmp_path):
+    for folder in ("recent", "ancient"):
+        frame(COLUMNS, [(1, 5, day(1))]).write.parquet(str(tmp_path / "landing" / folder))
+        for file in (tmp_path / "landing" / "ancient").glob("*.parquet"):
+            os.utime(file, (0, 0))
+        arrivals = Arrivals(spark, str(tmp_path / "landing"), COLUMNS).read()
+        start(arrivals, IntoTable(Incremental(Append()), table), str(tmp_path / "checkpoint")).awaitTermination()
+    assert table.read().count() == 2
+
+
+def test_arrivals_that_lack_a_declared_column_are_refused(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "landing"))
+    with pytest.raises(MissingColumns, match="amount, loaded_at"):
+        Arrivals(spark, str(tmp_path / "landing"), COLUMNS).read()
+
+
+def test_partitions_stay_few_over_many_batches(frame, table):
+    load, batches = IntoTable(Incremental(Append(), layout=BY_DAY), table), MAX_LOADS_PER_VALUE + 2
+    for number in range(batches):
+        load(frame(COLUMNS, [(number, 5, day(1))]), str(number))
+    assert len(table.partitions()) == 2 and sorted(values(table.read())) == list(range(batches))
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_keys(spark, frame, table):
+    table.replace(frame(COLUMNS, [(number, 5, day(1)) for number in range(5000)]), BY_DAY)
+    batch = frame(COLUMNS, [(4999, 5, day(1)), (5000, 5, day(1))])
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}),
+        mock.patch.object(loaders, "materialized", wraps=loaders.materialized) as search,
+    ):
+        assert values(loaders.first_deliveries(batch, "id", BY_DAY, [table])) == [5000]
+        plan = plan_of(search.call_args.args[0])
+    assert "hashpartitioning" not in plan and "GreaterThanOrEqual(id,4999)" in plan
+
+
+def test_a_summary_rewrites_only_the_days_that_a_batch_touches(frame, totals):
+    totals = replace(totals, groups={"at": F.col("loaded_at")}, summary_layout=Layout("day", "at"))
+    totals(frame(COLUMNS, [(1, 1, day(1)), (2, 10, day(2))]), "0")
+    before = totals.summary.folders()
+    totals(frame(COLUMNS, [(3, 100, day(2))]), "1")
+    assert bag(totals.summary.read(), "at", "total") == Counter([(day(1), 1), (day(2), 110)])
+    assert [partition.value for partition in before.keys() & totals.summary.folders().keys()] == ["2024-01-02"]
