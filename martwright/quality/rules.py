@@ -63,6 +63,18 @@ class Predicate(RowRule):
         return None, self.fails()
 
 
+@dataclass(frozen=True)
+class OnlyWhere(RowRule):
+    """A row rule for just the rows that meet a condition. Unlike a filter, it can share its scan with other rules."""
+
+    rule: RowRule
+    condition: str
+
+    def evaluate(self, df: DataFrame, tables: Tables, marker: str) -> tuple[DataFrame | None, Column]:
+        keys, fails = self.rule.evaluate(df.where(self.condition), tables, marker)
+        return keys, F.when(F.expr(self.condition), fails)
+
+
 class TableRule(Rule):
     """A rule on one count of the whole table. Its violation is one row with the ``observed`` count."""
 

@@ -11,8 +11,8 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.frames import literal_rows, union_all
-from martwright.quality.rules import RowRule, Rule, Tables, broken_rules
+from martwright.frames import cached, literal_rows, union_all
+from martwright.quality.rules import OnlyWhere, RowRule, Rule, Tables, broken_rules
 from martwright.session import concurrently
 from martwright.sources import files
 from martwright.sources.layout import Layout
@@ -75,24 +75,25 @@ def run_checks(
     """Run the selected checks: one row each with ``severity``, ``failures``, ``stored_rows`` and ``status``.
 
     With ``store_in``, each check's failures replace the table of its name in that schema.
-    The row rules of one table and filter share a single scan and a single write.
+    The row rules of one table share a single scan, whatever their filters. Under a ``store_limit``,
+    only those that failed read it again, and each task stops as soon as it has enough.
     """
     checks = select_checks(checks, tags)
     if len({check.name for check in checks}) < len(checks):
         raise ValueError("Every check needs a name of its own.")
     tables = cache(tables)
-    actions = [partial(_failures, group, tables, store_in) for group in _sharing_a_scan(checks)]
-    failures = union_all(concurrently(spark, actions) or [literal_rows(spark, [], f"{_CHECK} string")])
-
+    tallies = concurrently(spark, [partial(_tally, group, tables, store_in) for group in _sharing_a_scan(checks)])
     settings = literal_rows(
         spark,
-        [(c.name, c.severity, c.warn_above, c.error_above, c.store_limit if store_in else 0) for c in checks],
-        "check_name string, severity string, warn_above bigint, error_above bigint, store_limit bigint",
+        [(check.name, check.severity, check.warn_above, check.error_above) for check in checks],
+        f"{_CHECK} string, severity string, warn_above bigint, error_above bigint",
+    )
+    nothing_found = settings.selectExpr(_CHECK, "0L AS failures", "0L AS stored_rows")
+    totals = union_all([nothing_found, *tallies]).groupBy(_CHECK).agg(
+        F.sum("failures").alias("failures"), F.sum("stored_rows").alias("stored_rows")
     )
-    counts = failures.groupBy(F.col(_CHECK).alias("check_name")).count()
-    counted = settings.join(counts, "check_name", "left").withColumn("failures", F.zeroifnull("count"))
-    return counted.selectExpr(
-        "check_name", "severity", "failures", "least(failures, store_limit) AS stored_rows", f"{_STATUS} AS status"
+    return totals.join(settings, _CHECK).selectExpr(
+        f"{_CHECK} AS check_name", "severity", "failures", "stored_rows", f"{_STATUS} AS status"
     )
 
 
@@ -105,29 +106,39 @@ def raise_on_error(results: DataFrame) -> None:
 def _sharing_a_scan(checks: Sequence[Check]) -> list[list[Check]]:
     groups = defaultdict(list)
     for check in checks:
-        shared = (check.table, check.where, check.store_limit is None)
+        shared = (check.table, check.store_limit is None)
         groups[shared if isinstance(check.rule, RowRule) else check.name].append(check)
     return list(groups.values())
 
 
-def _failures(group: Sequence[Check], tables: Tables, store_in: Schema | None) -> DataFrame:
-    """One row per failure, holding only the name of its check."""
-    first = group[0]
-    rows = tables(first.table).where(first.where) if first.where else tables(first.table)
+def _tally(group: Sequence[Check], tables: Tables, store_in: Schema | None) -> DataFrame:
+    """Rows whose ``failures`` and ``stored_rows`` add up to those of each check."""
+    failures = _failures(group, tables)
+    if not store_in:
+        return failures.selectExpr(_CHECK, "1L AS failures", "0L AS stored_rows")
+    if group[0].store_limit is None:
+        return _store_all(failures, group, store_in).selectExpr(_CHECK, "1L AS failures", "1L AS stored_rows")
+    if isinstance(group[0].rule, RowRule):
+        counts = dict(failures.groupBy(_CHECK).count().collect())
+        stores = [partial(_store_some, _failures([check], tables), check, counts.get(check.name, 0)) for check in group]
+        return union_all(concurrently(store_in.spark, [partial(store, store_in) for store in stores]))
+    with cached(failures):
+        return _store_some(failures, group[0], failures.count(), store_in)
+
+
+def _failures(group: Sequence[Check], tables: Tables) -> DataFrame:
+    """The violations, each with the name of its check."""
+    first, rows = group[0], tables(group[0].table)
     if isinstance(first.rule, RowRule):
-        failures = broken_rules(rows, {check.name: check.rule for check in group}, tables, _CHECK)
-    else:
-        failures = first.rule.violations(rows, tables).withColumn(_CHECK, F.lit(first.name))
-
-    if store_in and first.store_limit is None:
-        failures = _store_all(failures, group, store_in)
-    elif store_in:
-        concurrently(store_in.spark, [partial(_store_some, check, rows, tables, store_in) for check in group])
-    return failures.select(_CHECK)
+        filtered = {check.name: OnlyWhere(check.rule, check.where) if check.where else check.rule for check in group}
+        return broken_rules(rows, filtered, tables, _CHECK)
+    return first.rule.violations(rows.where(first.where or "true"), tables).withColumn(_CHECK, F.lit(first.name))
 
 
-def _store_some(check: Check, rows: DataFrame, tables: Tables, schema: Schema) -> None:
-    schema.table(check.name).replace(check.rule.violations(rows, tables).limit(check.store_limit))
+def _store_some(failures: DataFrame, check: Check, count: int, schema: Schema) -> DataFrame:
+    stored = schema.table(check.name).replace(failures.drop(_CHECK).limit(min(count, check.store_limit))).read()
+    counted = literal_rows(schema.spark, [(check.name, count, 0)], f"{_CHECK} string, failures long, stored_rows long")
+    return counted.union(stored.selectExpr(f"'{check.name}'", "0L", "1L"))
 
 
 def _store_all(failures: DataFrame, group: Sequence[Check], schema: Schema) -> DataFrame:

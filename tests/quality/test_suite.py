@@ -4,9 +4,9 @@ from collections import Counter
 
 import pytest
 
-from martwright.quality.rules import InRange, NotNull, Query, Unique
+from martwright.quality.rules import InRange, Key, NotNull, Query, Unique
 from martwright.quality.suite import Check, ChecksFailed, raise_on_error, run_checks
-from tests.support import bag, values
+from tests.support import bag, plan_of, values
 
 THREE_FAIL = InRange("id", high=6)
 
@@ -74,3 +74,16 @@ def test_a_store_limit_never_changes_the_count(spark, warehouse, tables):
 def test_check_names_must_differ(spark, tables):
     with pytest.raises(ValueError, match="name of its own"):
         run_checks(spark, [Check("same", "numbers", THREE_FAIL)] * 2, tables)
+
+
+def test_row_checks_share_one_scan_whatever_their_filters(spark, table):
+    numbers = table.replace(spark.range(10)).read()
+    checks = [Check(f"below_{top}", "numbers", THREE_FAIL, where=f"id < {top}") for top in (7, 8, 10)]
+    results = run_checks(spark, checks, lambda _: numbers)
+    assert plan_of(results).count("Location:") == 1
+    assert sorted(values(results.select("failures"))) == [0, 1, 3]
+
+
+def test_a_filtered_key_is_compared_only_among_the_filtered_rows(spark, frame):
+    rows = frame("id int, live boolean", [(1, True), (1, False), (2, True), (2, True), (2, None)])
+    assert values(run_checks(spark, [Check("key", "t", Key("id"), where="live")], lambda _: rows).select("failures")) == [2]
