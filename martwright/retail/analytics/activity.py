@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import boundaries_between, truncate
+from martwright.functions.logic import map_values
+from martwright.functions.numbers import safe_divide
 from martwright.operators.dedupe import newest_per_key
 from martwright.operators.pivot import cells_of, pivot_counts
 from martwright.operators.profiles import histogram_percentiles, rolling_distinct
-from martwright.operators.sessions import sessionize
+from martwright.operators.sessions import session_progress, sessionize
 from martwright.retail.raw import raw_source
 from martwright.retail.staging.views import ORDERS
 from martwright.sources.warehouse import Target, open_warehouse
 
+FUNNEL_STEPS = ("product_view", "add_to_cart", "checkout", "purchase")
 ACTIVE_USER_WINDOWS = {"users_1d": 1, "users_7d": 7, "users_30d": 30}
 DELIVERY_PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
@@ -30,6 +34,29 @@ def user_sessions(spark: SparkSession, source_dir: str, pause_minutes: int = 30)
     return sessionize(events, "user_id", "event_timestamp", timedelta(minutes=pause_minutes), counts)
 
 
+def conversion_funnel(
+    spark: SparkSession, source_dir: str, pause_minutes: int = 30, steps: Sequence[str] = FUNNEL_STEPS
+) -> DataFrame:
+    """Per day and step: how many visits get that far, taking the steps in order, and their share of the step before."""
+    step = map_values("event_type", {name: number for number, name in enumerate(steps, start=1)}).alias("step")
+    deliveries = raw_source(spark, source_dir).read("raw_events")
+    deliveries = deliveries.select("event_id", "user_id", "event_timestamp", step, "loaded_at")
+    events = newest_per_key(deliveries, "event_id", "loaded_at").where("user_id IS NOT NULL")
+    visits = session_progress(
+        events, "user_id", "event_timestamp", timedelta(minutes=pause_minutes), "step", len(steps)
+    )
+    as_far_as = F.array(*(F.count_if(F.col("reached") >= number) for number in range(len(steps) + 1)))
+    daily = visits.groupBy(F.expr("date(started_at) AS session_date")).agg(as_far_as.alias("visits"))
+    return daily.select("*", F.posexplode(F.lit(list(steps))).alias("before", "step_name")).select(
+        "session_date",
+        F.expr("before + 1L AS step_number"),
+        "step_name",
+        F.expr("visits[0] AS total_sessions"),
+        F.expr("visits[before + 1] AS reached_sessions"),
+        safe_divide(F.expr("visits[before + 1]"), F.expr("visits[before]")).alias("conversion_rate"),
+    )
+
+
 def active_users_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate daily, weekly and monthly active users for each day with events."""
     events = raw_source(spark, source_dir).read("raw_events")

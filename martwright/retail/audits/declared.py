@@ -14,7 +14,6 @@ from martwright.quality.rules import AcceptedValues, HasParent, NotNull, Rule, T
 from martwright.quality.suite import Check, run_checks
 from martwright.retail.marts.core import publish_marts, staged_tables
 from martwright.retail.marts.models import labelled_orders
-from martwright.retail.raw import YEAR_END
 from martwright.sources.warehouse import Target, Warehouse, open_warehouse
 
 FAILURES_SCHEMA = "test_failures"
@@ -159,7 +158,7 @@ def staging_tests(spark: SparkSession, source_dir: str, target: Target = None) -
     return run_tests(STAGING_TESTS, staged_tables(spark, source_dir), open_warehouse(spark, target))
 
 
-def mart_tests(spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END) -> DataFrame:
+def mart_tests(spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime | None = None) -> DataFrame:
     """Publish the three marts, test them as stored, and keep the failing rows."""
     warehouse = open_warehouse(spark, target)
     marts = warehouse.schema("marts")

@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.frames import union_all
+from martwright.functions.dates import or_now
 from martwright.operators.profiles import profile_columns
 from martwright.quality.freshness import Freshness, Limits, check_freshness, write_report
-from martwright.retail.raw import YEAR_END, raw_source
+from martwright.retail.raw import raw_source
 from martwright.sources.warehouse import Target, open_warehouse
 
 DEFAULT_LIMITS = Limits(warn_after=timedelta(hours=12), error_after=timedelta(hours=24))
 
 
 def source_freshness(
-    spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END
+    spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime | None = None
 ) -> DataFrame:
     """How old each feed's newest load is and whether that passes, also written as a JSON report."""
+    as_of = or_now(as_of)
     last_week = f"event_timestamp >= TIMESTAMP_NTZ '{as_of - timedelta(days=7)}'"
     feeds = (
         Freshness("raw_events", limits=Limits(timedelta(hours=1), timedelta(hours=6)), where=last_week),

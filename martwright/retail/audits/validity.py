@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.frames import union_all
-from martwright.functions.dates import instant
+from martwright.functions.dates import instant, or_now
 from martwright.quality import rules
 from martwright.quality.contracts import Constraint, Contract, Field
 from martwright.quality.suite import Check, ChecksFailed, raise_on_error, run_checks
 from martwright.retail.audits.declared import FAILURES_SCHEMA
-from martwright.retail.raw import YEAR_END, raw_source
+from martwright.retail.raw import raw_source
 from martwright.retail.staging.intermediate import current_catalog
 from martwright.retail.staging.views import CUSTOMERS, ORDERS
 from martwright.sources.warehouse import Target, open_warehouse
@@ -137,7 +137,7 @@ def check_text_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return broken.selectExpr("customer_id", "rule", f"{tested} AS failing_value")
 
 
-def check_value_rules(spark: SparkSession, source_dir: str, as_of: datetime = YEAR_END) -> DataFrame:
+def check_value_rules(spark: SparkSession, source_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Payments with a stray status or currency, an implausible amount or an impossible time.
 
     Redeliveries are dropped after the rules, so only failing rows are shuffled.
@@ -147,7 +147,7 @@ def check_value_rules(spark: SparkSession, source_dir: str, as_of: datetime = YE
         "valid_currency": rules.valid_currency("currency"),
         "positive_amount": rules.positive("amount", allow_zero=False),
         "amount_range": rules.InRange("amount", 0, 1_000_000),
-        "not_in_future": rules.NotInFuture("paid_at", as_of),
+        "not_in_future": rules.NotInFuture("paid_at", or_now(as_of)),
         "paid_at_required": rules.NotNull("paid_at", when="payment_status = 'succeeded'"),
         "paid_before_load": rules.Holds("paid_at <= loaded_at"),
     }
@@ -155,14 +155,16 @@ def check_value_rules(spark: SparkSession, source_dir: str, as_of: datetime = YE
     return broken.select("payment_id", "rule").distinct()
 
 
-def check_table_rules(spark: SparkSession, source_dir: str, as_of: datetime = YEAR_END) -> DataFrame:
+def check_table_rules(
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None, most_rows: int = 1_000_000
+) -> DataFrame:
     """Whether the event table as a whole has the expected size, variety, completeness and recency."""
     table_rules = {
-        "row_count": rules.RowCount(1, 1_000_000),
+        "row_count": rules.RowCount(1, most_rows),
         "not_constant": rules.NotConstant("user_id"),
         "at_least_one": rules.AtLeastOne("event_properties"),
         "distinct_count": rules.DistinctCount("event_type", expected=8),
-        "recency": rules.Recent("event_timestamp", timedelta(days=1), as_of),
+        "recency": rules.Recent("event_timestamp", timedelta(days=1), or_now(as_of)),
     }
     return rules.measure_table(raw_source(spark, source_dir).read("raw_events"), table_rules)
 
@@ -175,9 +177,10 @@ def check_date_order(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def assert_recent_orders_exist(
-    spark: SparkSession, source_dir: str, as_of: datetime = YEAR_END, hours: int = 24
+    spark: SparkSession, source_dir: str, as_of: datetime | None = None, hours: int = 24
 ) -> DataFrame:
     """Whether any order was placed in the hours before ``as_of``. Silence means that the export has stopped."""
+    as_of = or_now(as_of)
     placed = ORDERS.read(raw_source(spark, source_dir)).where(F.col("ordered_at") <= instant(as_of))
     recent = rules.Recent("ordered_at", timedelta(hours=hours), as_of)
     return rules.measure_table(placed, {"recent_orders_exist": recent})

@@ -7,7 +7,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ import martwright.retail
 from martwright.functions.dates import to_utc, utc_now
 from martwright.quality.suite import ChecksFailed, raise_on_error
 from martwright.session import build_session
+from martwright.sources.layout import PLAIN, Layout
 from martwright.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,6 +29,10 @@ def _time(text: str) -> datetime:
     return utc_now() if text == "now" else to_utc(datetime.fromisoformat(text))
 
 
+def _layout(text: str) -> Layout:
+    return Layout(*text.split(":", maxsplit=2))
+
+
 class _Floors(argparse.Action):
     def __call__(self, parser, namespace, values, option_string=None) -> None:
         setattr(namespace, self.dest, {label: int(floor) for label, floor in (pair.split("=") for pair in values)})
@@ -42,6 +47,7 @@ _OPTION_BY_TYPE = {
     "Sequence[str]": {"nargs": "+"},
     "Sequence[datetime]": {"type": _time, "nargs": "*", "metavar": "TIME"},
     "Mapping[str, int]": {"action": _Floors, "nargs": "+", "metavar": "LABEL=FLOOR"},
+    "Layout": {"type": _layout, "metavar": "PARTITION_COLUMN:TIME_COLUMN[:PERIOD]"},
 }
 
 
@@ -82,9 +88,17 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if default is inspect.Parameter.empty:
         command.add_argument(parameter.name, **settings)
     else:
-        shown = ", ".join(map(str, default)) if isinstance(default, tuple) else default
         option = "--" + parameter.name.replace("_", "-")
-        command.add_argument(option, default=default, help=f"default: {shown}", **settings)
+        command.add_argument(option, default=default, help=f"default: {_shown(parameter)}", **settings)
+
+
+def _shown(parameter: inspect.Parameter) -> str:
+    default = parameter.default
+    if isinstance(default, Mapping):
+        return " ".join(f"{label}={floor}" for label, floor in default.items())
+    if default in (None, (), PLAIN):
+        return "now" if parameter.name == "as_of" else "none"
+    return ", ".join(map(str, default)) if isinstance(default, tuple) else str(default)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

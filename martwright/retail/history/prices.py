@@ -18,7 +18,7 @@ from martwright.operators.history import (
 from martwright.operators.joins import rows_with_key_in
 from martwright.plans.snapshots import VERSION_ID, ChangeHistory
 from martwright.retail.history.customers import VALIDITY, customer_history
-from martwright.retail.raw import DECEMBER_LOADS, raw_source, seen_by_runs
+from martwright.retail.raw import raw_source, seen_by_runs
 from martwright.retail.staging.views import ORDERS
 from martwright.session import concurrently
 from martwright.sources.warehouse import Target, open_warehouse
@@ -32,7 +32,7 @@ def price_versions(changes: DataFrame) -> DataFrame:
 
 
 def snap_product_prices(
-    spark: SparkSession, source_dir: str, target: Target = None, earlier_loads: Sequence[datetime] = DECEMBER_LOADS[:1]
+    spark: SparkSession, source_dir: str, target: Target = None, earlier_loads: Sequence[datetime] = ()
 ) -> DataFrame:
     """Keep every version of each product's price, extending the stored history by what was loaded since."""
     table = open_warehouse(spark, target).table("snapshots", "snap_product_prices")
@@ -62,7 +62,7 @@ def orders_point_in_time(spark: SparkSession, source_dir: str, target: Target =
         spark,
         [
             lambda: customer_history(spark, source_dir, warehouse).read(),
-            lambda: snap_product_prices(spark, source_dir, warehouse, earlier_loads=()),
+            lambda: snap_product_prices(spark, source_dir, warehouse),
         ],
     )
     return point_in_time_join(

@@ -1,23 +1,29 @@
 """Incremental tables of site events.
 
-Each job makes one run over the feed. A table that is new first gets the runs of ``earlier_loads``.
+Each job makes one run over the feed, and its first run takes everything. All have these options:
+
+* ``earlier_loads`` backfills a new table as runs at those times would have built it.
+* ``full_refresh`` rebuilds the table from the whole feed, which recovers rows that a cursor has missed.
+* ``source_layout`` names the feed's partitions. If they are periods of the job's cursor, older ones are skipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import date_of
+from martwright.functions.dates import date_of, or_now
 from martwright.plans.incremental import DailyRefresh, Incremental
 from martwright.plans.strategies import Merge
-from martwright.retail.raw import DECEMBER_LOADS, YEAR_END, loads_to_replay, raw_source, seen_by_runs
-from martwright.sources.layout import Layout
+from martwright.retail.raw import load_feed, loads_to_replay, raw_source, seen_by_runs
+from martwright.sources.layout import PLAIN, Layout
 from martwright.sources.warehouse import Target, open_warehouse
 
+EVENT_COLUMNS = ("event_id", "user_id", "event_type", "event_timestamp", "event_properties", "loaded_at")
 BY_DAY = Layout(partition_by="event_date", date_field="event_timestamp")
 BY_DAY_AND_USER = Layout(partition_by="event_date", date_field="event_timestamp", cluster_by=("user_id",))
 
@@ -27,40 +33,46 @@ EVENT_FACTS = Incremental(
 
 
 def fct_events_incremental(
-    spark: SparkSession, source_dir: str, target: Target = None, earlier_loads: Sequence[datetime] = DECEMBER_LOADS
+    spark: SparkSession,
+    source_dir: str,
+    target: Target = None,
+    earlier_loads: Sequence[datetime] = (),
+    full_refresh: bool = False,
+    source_layout: Layout = PLAIN,
 ) -> DataFrame:
     """Keep the event facts up to date by merging the events that are later than all stored ones.
 
-    This is the cheapest way to follow the feed, at the price of missing events that arrive late.
+    This is the cheapest way to follow the feed, at the price of missing late events until a full refresh.
     """
-    events = raw_source(spark, source_dir).read("raw_events")
+    events, plan = _feed(spark, source_dir, source_layout), replace(EVENT_FACTS, source_layout=source_layout)
     table = open_warehouse(spark, target).table("product", "fct_events")
-    for seen in seen_by_runs(events, earlier_loads, table):
-        EVENT_FACTS.run(seen, table)
-    return table.read().select(*events.columns, "event_date", "run_number")
+    facts = load_feed(plan, events, table, earlier_loads, full_refresh)
+    return facts.select(*EVENT_COLUMNS, "event_date", "run_number")
 
 
 def incremental_merge_predicates(
     spark: SparkSession,
     source_dir: str,
     target: Target = None,
-    earlier_loads: Sequence[datetime] = DECEMBER_LOADS,
-    as_of: datetime = YEAR_END,
+    earlier_loads: Sequence[datetime] = (),
+    full_refresh: bool = False,
+    source_layout: Layout = PLAIN,
+    as_of: datetime | None = None,
     window_days: int = 3,
 ) -> DataFrame:
     """Merge newly loaded events against only the days just before the previous run.
 
-    Older partitions are neither read nor rewritten, so a correction of an older event is stored beside it.
+    Older days are neither searched nor rewritten, so a correction of an older event is stored beside it.
     """
-    events = raw_source(spark, source_dir).read("raw_events")
+    events = _feed(spark, source_dir, source_layout)
     table = open_warehouse(spark, target).table("product", "event_versions")
-    run_times = [*loads_to_replay(earlier_loads, table), as_of]
-    for run_time, seen in zip(run_times, seen_by_runs(events, earlier_loads, table), strict=True):
+    run_times = [*loads_to_replay(earlier_loads, table, full_refresh), or_now(as_of)]
+    for run_time, seen in zip(run_times, seen_by_runs(events, earlier_loads, table, full_refresh), strict=True):
         previous_run = datetime.fromisoformat(table.properties().get("run_time", run_time.isoformat()))
-        window = BY_DAY.since(previous_run - timedelta(days=window_days))
-        plan = Incremental(Merge("event_id", window, order_by="loaded_at"), cursor="loaded_at", layout=BY_DAY)
-        plan.run(seen, table, properties={"run_time": max(run_time, previous_run).isoformat()})
-    return table.read().select(*events.columns)
+        merge = Merge("event_id", BY_DAY.since(previous_run - timedelta(days=window_days)), order_by="loaded_at")
+        plan = Incremental(merge, cursor="loaded_at", layout=BY_DAY, source_layout=source_layout)
+        plan.run(seen, table, full_refresh, {"run_time": max(run_time, previous_run).isoformat()})
+    return table.read().select(*EVENT_COLUMNS)
 
 
 def _count_events(events: DataFrame) -> DataFrame:
@@ -73,11 +85,24 @@ DAILY_EVENT_COUNTS = DailyRefresh(_count_events, day="event_date", run_column="r
 
 
 def incremental_insert_overwrite(
-    spark: SparkSession, source_dir: str, target: Target = None, earlier_loads: Sequence[datetime] = DECEMBER_LOADS
+    spark: SparkSession,
+    source_dir: str,
+    target: Target = None,
+    earlier_loads: Sequence[datetime] = (),
+    full_refresh: bool = False,
+    source_layout: Layout = PLAIN,
 ) -> DataFrame:
     """Keep exact daily counts of events and users per type, rebuilding only the days that new rows touch."""
-    events = raw_source(spark, source_dir).read("raw_events").withColumn("event_date", date_of("event_timestamp"))
+    events, plan = _feed(spark, source_dir, source_layout), replace(DAILY_EVENT_COUNTS, source_layout=source_layout)
+    stored_by_day = (source_layout.date_field, source_layout.granularity) == (BY_DAY.date_field, BY_DAY.granularity)
+    events = events.withColumn(
+        "event_date", date_of(source_layout.partition_by if stored_by_day else "event_timestamp")
+    )
     table = open_warehouse(spark, target).table("product", "daily_event_counts")
-    for seen in seen_by_runs(events, earlier_loads, table):
-        DAILY_EVENT_COUNTS.run(seen, table)
+    for seen in seen_by_runs(events, earlier_loads, table, full_refresh):
+        plan.run(seen, table, full_refresh)
     return table.read().select("event_date", "event_type", "event_count", "user_count", "run_number")
+
+
+def _feed(spark: SparkSession, source_dir: str, layout: Layout) -> DataFrame:
+    return raw_source(spark, source_dir).read("raw_events").select(*EVENT_COLUMNS, *layout.partition_columns)

@@ -1,6 +1,11 @@
 """Incremental tables of the storefront's order feed.
 
-Each job makes one run over the feed. A table that is new first gets the runs of ``earlier_loads``.
+Each job makes one run over the feed, and its first run takes everything. All have these options:
+
+* ``earlier_loads`` backfills a new table as runs at those times would have built it.
+* ``full_refresh`` rebuilds the table from the whole feed, which recovers rows that a cursor has missed.
+* ``source_layout`` names the feed's partitions. If they are periods of the job's cursor, older ones are skipped.
+
 Orders stop changing after some weeks, so merged tables are stored by the month of the last
 update and a run leaves the settled months alone.
 """
@@ -11,133 +16,163 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.frames import cached, materialized, union_all
 from martwright.operators.dedupe import newest_per_key
+from martwright.operators.joins import rows_with_key_in
 from martwright.plans.incremental import Incremental
-from martwright.plans.strategies import Append, DeleteInsert, Merge
-from martwright.retail.raw import DECEMBER_LOADS, raw_source, seen_by_runs
+from martwright.plans.strategies import Append, DeleteInsert, Merge, key_range
+from martwright.retail.raw import load_feed, raw_source, seen_by_runs
 from martwright.retail.staging.intermediate import NEWEST_VERSION
-from martwright.sources.layout import Layout
+from martwright.sources.layout import PLAIN, Layout
 from martwright.sources.tables import Table
 from martwright.sources.warehouse import Target, open_warehouse
 
 ORDER_COLUMNS = ("id", "customer_id", "status", "total_price", "updated_at", "loaded_at")
 BY_UPDATE_MONTH = Layout.by_month("updated_month", "updated_at")
 BY_LOAD_MONTH = Layout.by_month("load_month", "loaded_at")
+# Customer ids are given out in sequence, so a range of them is a cohort, and old cohorts fall quiet.
+BY_CUSTOMER_RANGE = Layout(partition_by="customer_range", distribution="even")
+CUSTOMERS_PER_RANGE = 1_000_000
 
 CURRENT_ORDERS = Incremental(Merge("id", order_by=NEWEST_VERSION), cursor="updated_at", layout=BY_UPDATE_MONTH)
 NEWEST_ORDERS = Incremental(Merge("id", order_by=NEWEST_VERSION, keep_newer=True), layout=BY_UPDATE_MONTH)
 
 
 def incremental_append(
-    spark: SparkSession, source_dir: str, target: Target = None, earlier_loads: Sequence[datetime] = DECEMBER_LOADS
+    spark: SparkSession,
+    source_dir: str,
+    target: Target = None,
+    earlier_loads: Sequence[datetime] = (),
+    full_refresh: bool = False,
+    source_layout: Layout = PLAIN,
 ) -> DataFrame:
     """Keep a log of order versions by appending those updated after all stored ones. Nothing is matched."""
-    plan = Incremental(Append(), cursor="updated_at", run_column="run_number")
+    plan = Incremental(Append(), cursor="updated_at", source_layout=source_layout, run_column="run_number")
     table = open_warehouse(spark, target).table("storefront", "order_log")
-    for seen in seen_by_runs(_feed(spark, source_dir), earlier_loads, table):
-        plan.run(seen, table)
-    return table.read()
+    return load_feed(plan, _feed(spark, source_dir, source_layout), table, earlier_loads, full_refresh)
 
 
 def incremental_merge_lookback(
     spark: SparkSession,
     source_dir: str,
     target: Target = None,
-    earlier_loads: Sequence[datetime] = DECEMBER_LOADS,
-    lookback_hours: int = 72,
+    earlier_loads: Sequence[datetime] = (),
     full_refresh: bool = False,
+    source_layout: Layout = PLAIN,
+    lookback_hours: int = 72,
 ) -> DataFrame:
     """Keep one row per order, starting each run some hours behind the cursor to recover late versions."""
-    plan = replace(CURRENT_ORDERS, lookback=timedelta(hours=lookback_hours))
+    plan = replace(CURRENT_ORDERS, lookback=timedelta(hours=lookback_hours), source_layout=source_layout)
     table = open_warehouse(spark, target).table("storefront", "orders")
-    feed = _feed(spark, source_dir).where("id IS NOT NULL")
-    for seen in seen_by_runs(feed, () if full_refresh else earlier_loads, table):
-        plan.run(seen, table, full_refresh)
-    return table.read().select(*ORDER_COLUMNS)
+    feed = _feed(spark, source_dir, source_layout).where("id IS NOT NULL")
+    return load_feed(plan, feed, table, earlier_loads, full_refresh).select(*ORDER_COLUMNS)
 
 
 def incremental_merge_columns(
-    spark: SparkSession, source_dir: str, target: Target = None, earlier_loads: Sequence[datetime] = DECEMBER_LOADS
+    spark: SparkSession,
+    source_dir: str,
+    target: Target = None,
+    earlier_loads: Sequence[datetime] = (),
+    full_refresh: bool = False,
+    source_layout: Layout = PLAIN,
 ) -> DataFrame:
     """Keep orders as first booked, with only their status and update time following later versions."""
     columns = ("id", "customer_id", "total_price", "status", "created_at", "updated_at")
-    feed = raw_source(spark, source_dir).read("shop_orders").where("id IS NOT NULL").select(*columns, "loaded_at")
+    feed = _feed(spark, source_dir, source_layout, (*columns, "loaded_at")).where("id IS NOT NULL")
     status_only = Merge("id", order_by=NEWEST_VERSION, update_columns=("status", "updated_at"))
-    plan = replace(CURRENT_ORDERS, strategy=status_only)
+    plan = replace(CURRENT_ORDERS, strategy=status_only, source_layout=source_layout)
     table = open_warehouse(spark, target).table("storefront", "booked_orders")
-    for seen in seen_by_runs(feed, earlier_loads, table):
-        plan.run(seen, table)
-    return table.read().select(*columns)
+    return load_feed(plan, feed, table, earlier_loads, full_refresh).select(*columns)
 
 
 def incremental_delete_insert(
-    spark: SparkSession, source_dir: str, target: Target = None, earlier_loads: Sequence[datetime] = DECEMBER_LOADS
+    spark: SparkSession,
+    source_dir: str,
+    target: Target = None,
+    earlier_loads: Sequence[datetime] = (),
+    full_refresh: bool = False,
+    source_layout: Layout = PLAIN,
 ) -> DataFrame:
     """Keep, for each order, all of its rows from the last batch that mentioned it."""
-    plan = Incremental(DeleteInsert("id"), cursor="loaded_at", layout=BY_LOAD_MONTH, run_column="batch_number")
+    plan = Incremental(
+        DeleteInsert("id"), "loaded_at", layout=BY_LOAD_MONTH, source_layout=source_layout, run_column="batch_number"
+    )
     table = open_warehouse(spark, target).table("storefront", "last_order_batches")
-    for seen in seen_by_runs(_feed(spark, source_dir), earlier_loads, table):
-        plan.run(seen, table)
-    return table.read().select(*ORDER_COLUMNS, "batch_number")
+    feed = _feed(spark, source_dir, source_layout)
+    return load_feed(plan, feed, table, earlier_loads, full_refresh).select(*ORDER_COLUMNS, "batch_number")
 
 
 def incremental_full_refresh(
-    spark: SparkSession, source_dir: str, target: Target = None, earlier_loads: Sequence[datetime] = DECEMBER_LOADS[:1]
+    spark: SparkSession,
+    source_dir: str,
+    target: Target = None,
+    earlier_loads: Sequence[datetime] = (),
+    source_layout: Layout = PLAIN,
 ) -> DataFrame:
     """Bring the order table up to date, rebuild it from scratch, and show what its cursor had missed.
 
     ``repair`` says of each order whether the rebuild ``added`` it, ``corrected`` it or left it ``unchanged``.
     """
-    feed = _feed(spark, source_dir).where("id IS NOT NULL")
+    feed = _feed(spark, source_dir, source_layout).where("id IS NOT NULL")
+    plan = replace(CURRENT_ORDERS, source_layout=source_layout)
     table = open_warehouse(spark, target).table("storefront", "current_orders")
-    for seen in seen_by_runs(feed, earlier_loads, table):
-        CURRENT_ORDERS.run(seen, table)
-    before = materialized(table.read().selectExpr("id", "loaded_at AS load_before"))
-    rebuilt = CURRENT_ORDERS.run(feed, table, full_refresh=True).read()
+    before = materialized(load_feed(plan, feed, table, earlier_loads).selectExpr("id", "loaded_at AS load_before"))
+    rebuilt = plan.run(feed, table, full_refresh=True).read()
     repair = """CASE WHEN load_before IS NULL THEN 'added'
                      WHEN load_before != loaded_at THEN 'corrected' ELSE 'unchanged' END"""
     return rebuilt.join(before, "id", "left").selectExpr(*ORDER_COLUMNS, f"{repair} AS repair")
 
 
 def incremental_customer_metrics(
-    spark: SparkSession, source_dir: str, target: Target = None, earlier_loads: Sequence[datetime] = DECEMBER_LOADS
+    spark: SparkSession,
+    source_dir: str,
+    target: Target = None,
+    earlier_loads: Sequence[datetime] = (),
+    full_refresh: bool = False,
+    source_layout: Layout = PLAIN,
 ) -> DataFrame:
     """Keep order counts per customer equal to a full rebuild while orders change their status or owner."""
     schema = open_warehouse(spark, target).schema("storefront")
     orders, metrics = schema.table("order_owners"), schema.table("customer_metrics")
-    feed = _feed(spark, source_dir).where("id IS NOT NULL").drop("total_price")
-    for seen in seen_by_runs(feed, earlier_loads, orders):
-        update_customer_metrics(seen, orders, metrics)
-    return metrics.read()
+    plan = replace(NEWEST_ORDERS, cursor="loaded_at", source_layout=source_layout)
+    feed = _feed(spark, source_dir, source_layout).where("id IS NOT NULL").drop("total_price")
+    for seen in seen_by_runs(feed, earlier_loads, orders, full_refresh):
+        # The metrics go first. The orders hold the cursor and the former owners, so
+        # after a stop between the two the next run finds the same customers again.
+        with cached(seen if full_refresh else plan.new_rows(seen, orders)) as arrived:
+            if orders.exists() and not full_refresh:
+                update_customer_metrics(arrived.drop(*source_layout.partition_columns), orders, metrics)
+            else:
+                metrics.replace(_metrics(arrived), BY_CUSTOMER_RANGE)
+            plan.run(arrived, orders, full_refresh)
+    return metrics.read().drop("customer_range")
+
+
+def update_customer_metrics(arrived: DataFrame, orders: Table, metrics: Table) -> None:
+    """Recompute the customers that new versions affect: those they name, and the orders' stored owners.
+
+    Only the ranges of customers that hold one of those are rewritten.
+    """
+    stored = orders.read().select(*arrived.columns)
+    former = rows_with_key_in(stored.where(key_range(arrived, "id")), arrived, "id")
+    affected = materialized(arrived.unionByName(former).select("customer_id").dropna().distinct())
+    recomputed = _metrics(union_all([arrived, former, rows_with_key_in(stored, affected, "customer_id")]))
+    ranges = {str(number) for (number,) in affected.select(_customer_range()).distinct().collect()}
+    touched = [partition for partition in metrics.partitions() if partition.value in ranges]
+    neighbours = metrics.read(touched).join(affected, "customer_id", "left_anti")
+    metrics.patch(add=neighbours.unionByName(recomputed), drop=touched)
 
 
-def update_customer_metrics(feed: DataFrame, orders: Table, metrics: Table) -> None:
-    """Recompute the customers that newly loaded versions affect: those they name, and the orders' stored owners.
+def _customer_range() -> Column:
+    return F.expr(f"customer_id div {CUSTOMERS_PER_RANGE} AS customer_range")
 
-    The metrics are published first. The order table holds the cursor and the former owners, so
-    after a stop between the two the next run finds the same customers again.
-    """
-    arrived = replace(NEWEST_ORDERS, cursor="loaded_at").new_rows(feed, orders)
-    with cached(newest_per_key(arrived, "id", NEWEST_VERSION)) as batch:
-        if orders.exists():
-            stored = orders.read().select(*batch.columns)
-            former = stored.join(batch, "id", "left_semi")
-            affected = materialized(arrived.unionByName(former).select("customer_id").distinct())
-            versions = union_all([batch, former, stored.join(affected, "customer_id", "left_semi")])
-            recomputed = _metrics(newest_per_key(versions, "id", NEWEST_VERSION))
-            metrics.replace(metrics.read().join(affected, "customer_id", "left_anti").unionByName(recomputed))
-        else:
-            metrics.replace(_metrics(batch))
-        NEWEST_ORDERS.run(batch, orders)
-
-
-def _metrics(current_orders: DataFrame) -> DataFrame:
-    owned = current_orders.where("customer_id IS NOT NULL")
-    return owned.groupBy("customer_id").agg(
+
+def _metrics(versions: DataFrame) -> DataFrame:
+    owned = newest_per_key(versions, "id", NEWEST_VERSION).where("customer_id IS NOT NULL")
+    return owned.groupBy("customer_id", _customer_range()).agg(
         F.expr("count(*) AS total_orders"),
         F.expr("count_if(status = 'completed') AS completed_orders"),
         F.expr("count_if(status = 'cancelled') AS cancelled_orders"),
@@ -145,5 +180,5 @@ def _metrics(current_orders: DataFrame) -> DataFrame:
     )
 
 
-def _feed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return raw_source(spark, source_dir).read("shop_orders").select(*ORDER_COLUMNS)
+def _feed(spark: SparkSession, source_dir: str, layout: Layout, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
+    return raw_source(spark, source_dir).read("shop_orders").select(*columns, *layout.partition_columns)

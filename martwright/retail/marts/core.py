@@ -7,19 +7,27 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.functions.dates import date_of
+from martwright.functions.dates import date_of, or_now
 from martwright.functions.keys import surrogate_key
 from martwright.quality.rules import Tables
 from martwright.retail.marts.contracts import CUSTOMER_DIRECTORY, DIM_CUSTOMERS, DIM_PRODUCTS, FCT_ORDERS
-from martwright.retail.marts.models import customer_dimension, customers_with_metrics, order_facts, product_dimension
-from martwright.retail.raw import YEAR_END, raw_source
+from martwright.retail.marts.models import (
+    Tiers,
+    customer_dimension,
+    customers_with_metrics,
+    order_facts,
+    product_dimension,
+)
+from martwright.retail.raw import raw_source
 from martwright.retail.staging.views import CUSTOMERS, ORDERS, PRODUCTS
 from martwright.session import concurrently
+from martwright.sources.layout import PLAIN, Layout
 from martwright.sources.tables import Table
 from martwright.sources.warehouse import Schema, Target, open_warehouse
 
 STAGING_MODELS = {model.name: model for model in (CUSTOMERS, PRODUCTS, ORDERS)}
 MARTS = ("dim_customers", "dim_products", "fct_orders")
+BY_ORDER_MONTH = Layout(partition_by="order_month", date_field="order_date", granularity="month")
 
 
 def staged_tables(spark: SparkSession, source_dir: str) -> Tables:
@@ -28,41 +36,62 @@ def staged_tables(spark: SparkSession, source_dir: str) -> Tables:
     return cache(lambda name: STAGING_MODELS[name].read(source) if name in STAGING_MODELS else source.read(name))
 
 
-def publish_mart(name: str, tables: Tables, marts: Schema, as_of: datetime = YEAR_END) -> Table:
+def publish_mart(
+    name: str, tables: Tables, marts: Schema, as_of: datetime | None = None, tiers: Tiers = Tiers()
+) -> Table:
     """Replace one mart, after checking its columns against its contract."""
-    model, contract = {
-        "dim_customers": (partial(customer_dimension, as_of=as_of), DIM_CUSTOMERS),
-        "dim_products": (product_dimension, DIM_PRODUCTS),
-        "fct_orders": (order_facts, FCT_ORDERS),
+    model, contract, layout = {
+        "dim_customers": (partial(customer_dimension, as_of=or_now(as_of), tiers=tiers), DIM_CUSTOMERS, PLAIN),
+        "dim_products": (partial(product_dimension, tiers=tiers), DIM_PRODUCTS, PLAIN),
+        "fct_orders": (order_facts, FCT_ORDERS, BY_ORDER_MONTH),
     }[name]
-    return contract.publish(model(tables), marts.table(name))
+    return contract.publish(model(tables), marts.table(name), layout)
 
 
-def publish_marts(tables: Tables, marts: Schema, as_of: datetime = YEAR_END) -> None:
+def publish_marts(tables: Tables, marts: Schema, as_of: datetime | None = None) -> None:
     concurrently(marts.spark, [partial(publish_mart, name, tables, marts, as_of) for name in MARTS])
 
 
-def dim_customers(spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END) -> DataFrame:
+def dim_customers(
+    spark: SparkSession,
+    source_dir: str,
+    target: Target = None,
+    as_of: datetime | None = None,
+    segment_floors: Mapping[str, int] = Tiers.segment_floors,
+    engagement_days: Mapping[str, int] = Tiers.engagement_days,
+    high_value_floor: int = Tiers.high_value_floor,
+) -> DataFrame:
     """Publish the customer dimension: what each customer is worth, and whether they are still active."""
     marts = open_warehouse(spark, target).schema("marts")
-    return publish_mart("dim_customers", staged_tables(spark, source_dir), marts, as_of).read()
-
-
-def dim_products(spark: SparkSession, source_dir: str, target: Target = None) -> DataFrame:
+    tiers = Tiers(segment_floors, engagement_days, high_value_floor)
+    return publish_mart("dim_customers", staged_tables(spark, source_dir), marts, as_of, tiers).read()
+
+
+def dim_products(
+    spark: SparkSession,
+    source_dir: str,
+    target: Target = None,
+    performance_floors: Mapping[str, int] = Tiers.performance_floors,
+    price_floors: Mapping[str, int] = Tiers.price_floors,
+    popular_from_orders: int = Tiers.popular_from_orders,
+) -> DataFrame:
     """Publish the product dimension: how each product sells, and its performance and price tiers."""
     marts = open_warehouse(spark, target).schema("marts")
-    return publish_mart("dim_products", staged_tables(spark, source_dir), marts).read()
+    tiers = Tiers(
+        performance_floors=performance_floors, price_floors=price_floors, popular_from_orders=popular_from_orders
+    )
+    return publish_mart("dim_products", staged_tables(spark, source_dir), marts, tiers=tiers).read()
 
 
 def fct_orders(spark: SparkSession, source_dir: str, target: Target = None) -> DataFrame:
-    """Publish the order facts, with labels, fulfilment times, order sequence and net revenue."""
+    """Publish the order facts by month, with labels, fulfilment times, order sequence and net revenue."""
     marts = open_warehouse(spark, target).schema("marts")
-    return publish_mart("fct_orders", staged_tables(spark, source_dir), marts).read()
+    return publish_mart("fct_orders", staged_tables(spark, source_dir), marts).read().drop("order_month")
 
 
-def contract_conform(spark: SparkSession, source_dir: str, as_of: datetime = YEAR_END) -> DataFrame:
+def contract_conform(spark: SparkSession, source_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The customer dimension in exactly the columns and types promised to other teams, with a surrogate key."""
-    customers = customers_with_metrics(staged_tables(spark, source_dir), as_of).withColumns(
+    customers = customers_with_metrics(staged_tables(spark, source_dir), or_now(as_of)).withColumns(
         {
             "customer_key": surrogate_key("customer_id"),
             "first_order_date": date_of("first_order_at"),

@@ -112,9 +112,9 @@ def payment_method_performance(spark: SparkSession, source_dir: str) -> DataFram
         filtered_metric(F.sum, "amount", "amount > 0 AND payment_status = 'succeeded'").alias("collected_cents"),
         filtered_metric(F.sum, F.abs("amount"), "amount < 0 AND payment_status = 'succeeded'").alias("refunded_cents"),
     )
-    return monthly.where("charges > 0").withColumns(
+    return monthly.withColumns(
         {
-            "success_rate": safe_divide("succeeded", "charges"),
+            "success_rate": safe_divide("succeeded", "charges", default=None),
             "refund_rate": safe_divide(F.zeroifnull("refunded_cents"), "collected_cents", default=None),
         }
     )

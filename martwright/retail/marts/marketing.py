@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import midnight
+from martwright.functions.dates import midnight, or_now
 from martwright.functions.logic import tier
 from martwright.operators.joins import not_in, splittable
 from martwright.operators.ordered import Running, Span, with_running
-from martwright.retail.raw import YEAR_END, raw_source
+from martwright.retail.raw import raw_source
 from martwright.retail.staging.intermediate import completed_orders, order_metrics
 from martwright.retail.staging.views import CUSTOMERS, ORDERS
 from martwright.sources.warehouse import Target, open_warehouse
@@ -22,16 +23,22 @@ STATUS_DAYS = {"Active": 90, "At Risk": 180}
 
 
 def customer_segments(
-    spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END
+    spark: SparkSession,
+    source_dir: str,
+    target: Target = None,
+    as_of: datetime | None = None,
+    segment_floors: Mapping[str, int] = SEGMENT_FLOORS,
+    status_days: Mapping[str, int] = STATUS_DAYS,
 ) -> DataFrame:
     """Publish the mart that segments customers by the value and recency of all their orders."""
     source = raw_source(spark, source_dir)
     customers = CUSTOMERS.read(source).selectExpr("customer_id", "email", "created_at AS customer_since")
     metrics = order_metrics(ORDERS.read(source)).drop("customer_lifespan_days")
-    ordered_since = {label: midnight(as_of) - timedelta(days=days) for label, days in STATUS_DAYS.items()}
+    today = midnight(or_now(as_of))
+    ordered_since = {label: today - timedelta(days=days) for label, days in status_days.items()}
     segments = customers.join(splittable(metrics, "customer_id"), "customer_id", "left").withColumns(
         {
-            "customer_segment": tier("lifetime_value", SEGMENT_FLOORS, "New"),
+            "customer_segment": tier("lifetime_value", segment_floors, "New"),
             "customer_status": tier("last_order_at", ordered_since, "Churned"),
         }
     )

@@ -7,27 +7,21 @@ that for the sides whose measured size allows it, and splits skewed joins otherw
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from dataclasses import dataclass
+from datetime import datetime
+from types import MappingProxyType
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import boundaries_between, midnight
-from martwright.functions.logic import flag, tier
+from martwright.functions.dates import boundaries_between, instant
+from martwright.functions.logic import first_match, flag, tier
 from martwright.functions.numbers import exact_sum
 from martwright.operators.hot_keys import HotKeys
 from martwright.operators.joins import balanced_join, splittable
 from martwright.operators.ordered import with_sequence_number
 from martwright.quality.rules import Tables
 
-# The business's tiers: floors in currency units, and days since the last order.
-SEGMENT_FLOORS = {"VIP": 500, "Regular": 200, "Occasional": 50}
-HIGH_VALUE_FLOOR = 500
-ENGAGEMENT_DAYS = {"Active": 30, "At Risk": 90, "Dormant": 180}
-PERFORMANCE_FLOORS = {"Best Seller": 100, "Popular": 50}
-PRICE_FLOORS = {"Premium": 100, "Mid-Range": 50}
-POPULAR_FROM_ORDERS = 5
-
 # Time and id come first; the other columns only settle the order of rows that repeat an id.
 ORDER_SEQUENCE = (
     "ordered_at",
@@ -42,46 +36,58 @@ ORDER_SEQUENCE = (
 )
 
 
-def customer_dimension(
-    tables: Tables, as_of: datetime, segment_floors: Mapping[str, int] = SEGMENT_FLOORS
-) -> DataFrame:
+@dataclass(frozen=True)
+class Tiers:
+    """The business's limits: floors in currency units from the highest down, and days since the last order."""
+
+    segment_floors: Mapping[str, int] = MappingProxyType({"VIP": 500, "Regular": 200, "Occasional": 50})
+    engagement_days: Mapping[str, int] = MappingProxyType({"Active": 30, "At Risk": 90, "Dormant": 180})
+    high_value_floor: int = 500
+    performance_floors: Mapping[str, int] = MappingProxyType({"Best Seller": 100, "Popular": 50})
+    price_floors: Mapping[str, int] = MappingProxyType({"Premium": 100, "Mid-Range": 50})
+    popular_from_orders: int = 5
+
+    def segment(self, lifetime_value: Column) -> Column:
+        return tier(lifetime_value, self.segment_floors, F.when(lifetime_value > 0, "New").otherwise("Prospect"))
+
+    def engagement(self, days_since_order: Column) -> Column:
+        recent = {label: days_since_order <= days for label, days in self.engagement_days.items()}
+        return first_match({"Never Ordered": days_since_order.isNull(), **recent}, "Churned")
+
+
+def customer_dimension(tables: Tables, as_of: datetime, tiers: Tiers = Tiers()) -> DataFrame:
     """Customers with their country, order metrics, segment and engagement."""
     countries = tables("country_codes").selectExpr(
         "country_code", "country_name", "region AS country_region", "currency_code AS country_currency"
     )
-    return customers_with_metrics(tables, as_of, segment_floors).join(countries, "country_code", "left")
+    return customers_with_metrics(tables, as_of, tiers).join(countries, "country_code", "left")
 
 
-def customers_with_metrics(
-    tables: Tables, as_of: datetime, segment_floors: Mapping[str, int] = SEGMENT_FLOORS
-) -> DataFrame:
+def customers_with_metrics(tables: Tables, as_of: datetime, tiers: Tiers = Tiers()) -> DataFrame:
     customers = tables("stg_customers").withColumnRenamed("created_at", "customer_since")
     measured = customers.join(splittable(_purchases(tables), "customer_id"), "customer_id", "left").fillna(
         0, ["total_orders", "completed_orders", "cancelled_orders", "lifetime_value"]
     )
-    engaged_since = {label: midnight(as_of) - timedelta(days=days) for label, days in ENGAGEMENT_DAYS.items()}
-    below_floors = F.expr("if(lifetime_value > 0, 'New', 'Prospect')")
-    not_engaged = F.expr("if(total_orders > 0, 'Churned', 'Never Ordered')")
     return measured.withColumns(
         {
             "customer_lifespan_days": boundaries_between("first_order_at", "last_order_at", "day"),
-            "customer_segment": tier("lifetime_value", segment_floors, below_floors),
-            "engagement_status": tier("last_order_at", engaged_since, not_engaged),
-            "is_high_value": F.col("lifetime_value") >= HIGH_VALUE_FLOOR,
+            "customer_segment": tiers.segment(F.col("lifetime_value")),
+            "engagement_status": tiers.engagement(boundaries_between("last_order_at", instant(as_of), "day")),
+            "is_high_value": F.col("lifetime_value") >= tiers.high_value_floor,
             "is_first_order_same_day": flag("date(customer_since) = date(first_order_at)"),
         }
     )
 
 
-def product_dimension(tables: Tables) -> DataFrame:
+def product_dimension(tables: Tables, tiers: Tiers = Tiers()) -> DataFrame:
     """Products with their sales and tiers."""
     measured = tables("stg_products").join(splittable(_sales(tables), "product_id"), "product_id", "left")
     below_floors = F.expr("if(total_revenue > 0, 'Regular', 'New/No Sales')")
     return measured.fillna(0, ["total_orders", "total_quantity_sold", "total_revenue", "unique_customers"]).withColumns(
         {
-            "product_performance_tier": tier("total_revenue", PERFORMANCE_FLOORS, below_floors),
-            "price_tier": tier("price_amount", PRICE_FLOORS, "Budget"),
-            "is_popular": F.col("total_orders") >= POPULAR_FROM_ORDERS,
+            "product_performance_tier": tier("total_revenue", tiers.performance_floors, below_floors),
+            "price_tier": tier("price_amount", tiers.price_floors, "Budget"),
+            "is_popular": F.col("total_orders") >= tiers.popular_from_orders,
         }
     )
 
@@ -89,9 +95,10 @@ def product_dimension(tables: Tables) -> DataFrame:
 def order_facts(tables: Tables) -> DataFrame:
     """Orders with labels, fulfilment times and their number in the customer's sequence."""
     orders = tables("stg_orders")
-    heavy_buyers = HotKeys.find(orders, "customer_id", ORDER_SEQUENCE[:2])
-    numbered = with_sequence_number(orders, "customer_id", ORDER_SEQUENCE, "customer_order_number", heavy_buyers)
-    return labelled_orders(numbered, tables).withColumns(
+    wanted = {"customer_id": ORDER_SEQUENCE[:2], "product_id": ()}
+    hot = dict(zip(wanted, HotKeys.find_each(orders, list(wanted.items())), strict=True))
+    numbered = with_sequence_number(orders, "customer_id", ORDER_SEQUENCE, "customer_order_number", hot["customer_id"])
+    return labelled_orders(numbered, tables, hot).withColumns(
         {
             "is_first_order": F.expr("customer_order_number = 1"),
             "hours_to_ship": boundaries_between("ordered_at", "shipped_at", "hour"),
@@ -101,7 +108,7 @@ def order_facts(tables: Tables) -> DataFrame:
     )
 
 
-def labelled_orders(orders: DataFrame, tables: Tables) -> DataFrame:
+def labelled_orders(orders: DataFrame, tables: Tables, hot: Mapping[str, HotKeys] | None = None) -> DataFrame:
     """Orders joined to their dimensions. A repeated customer or product repeats the order, for the tests to find."""
     customers = tables("stg_customers").join(tables("country_codes"), "country_code", "left")
     labels_by_key = {
@@ -124,7 +131,7 @@ def labelled_orders(orders: DataFrame, tables: Tables) -> DataFrame:
         ),
     }
     for key, labels in labels_by_key.items():
-        orders = balanced_join(orders, labels, key, "left", spread_by="order_id", like=tables("stg_orders"))
+        orders = balanced_join(orders, labels, key, "left", "order_id", tables("stg_orders"), (hot or {}).get(key))
     return orders.selectExpr(
         "*",
         "status_category <=> 'Completed' AS is_completed",
@@ -133,7 +140,7 @@ def labelled_orders(orders: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def _categorized_orders(tables: Tables) -> DataFrame:
+def categorized_orders(tables: Tables) -> DataFrame:
     categories = tables("order_status_mapping").select("status_code", "status_category")
     orders = tables("stg_orders").join(categories, "status_code", "left")
     return orders.selectExpr("*", "if(status_category = 'Completed', order_total_cents, NULL) AS earned_cents")
@@ -141,7 +148,7 @@ def _categorized_orders(tables: Tables) -> DataFrame:
 
 def _purchases(tables: Tables) -> DataFrame:
     """Order metrics per customer. Going through one row per order spares three distinct counts."""
-    per_order = _categorized_orders(tables).groupBy("customer_id", "order_id").agg(
+    per_order = categorized_orders(tables).groupBy("customer_id", "order_id").agg(
         F.expr("any(status_category = 'Completed') AS completed"),
         F.expr("any(status_category = 'Cancelled') AS cancelled"),
         exact_sum("earned_cents").alias("cents"),
@@ -162,7 +169,7 @@ def _purchases(tables: Tables) -> DataFrame:
 
 def _sales(tables: Tables) -> DataFrame:
     """Sales metrics per product. Buyers are counted apart, as a second distinct count would triple the rows."""
-    sales = _categorized_orders(tables).groupBy("product_id").agg(
+    sales = categorized_orders(tables).groupBy("product_id").agg(
         F.expr("count(DISTINCT order_id) AS total_orders"),
         F.expr("sum(quantity) AS total_quantity_sold"),
         (exact_sum("earned_cents").cast("double") / 100).alias("total_revenue"),

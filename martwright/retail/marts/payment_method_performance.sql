@@ -5,9 +5,8 @@ SELECT date_trunc('month', paid_at)::DATE AS paid_month,
        count(*) FILTER (amount > 0 AND payment_status = 'succeeded') AS succeeded,
        (sum(amount) FILTER (amount > 0 AND payment_status = 'succeeded'))::BIGINT AS collected_cents,
        (sum(-amount) FILTER (amount < 0 AND payment_status = 'succeeded'))::BIGINT AS refunded_cents,
-       succeeded / charges AS success_rate,
+       succeeded / nullif(charges, 0) AS success_rate,
        coalesce(refunded_cents, 0) / collected_cents AS refund_rate
 FROM (SELECT DISTINCT * FROM raw_payments)
 WHERE paid_at IS NOT NULL
 GROUP BY 1, 2
-HAVING charges > 0

@@ -1,22 +1,22 @@
-"""The retailer's raw tables, and the dates for which its jobs run unless told otherwise."""
+"""The retailer's raw tables, and how a feed is replayed load by load."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import instant
 from martwright.plans.incremental import runs_so_far
-from martwright.sources.raw import Source
+from martwright.sources.raw import CatalogSource, Source
 from martwright.sources.tables import Table
 
-# The close of the 2024 books, and the times of the two loads before it.
-YEAR_END = datetime(2025, 1, 1)
-DECEMBER_LOADS = (datetime(2024, 12, 1), datetime(2024, 12, 16))
+BOOKS_OPENED = date(2023, 1, 1)
 
+CATALOG_PREFIX = "catalog:"
+IDENTIFIERS = {"order_headers": "orders", "order_lines": "lineitem"}
 LOOKUPS = ("country_codes", "order_status_mapping", "payment_methods")
 
 COLUMNS = {
@@ -45,24 +45,40 @@ COLUMNS = {
     "payment_methods": """payment_method_code string, payment_method_name string, payment_category string,
         is_active boolean""",
     "product_categories": "category_id bigint, category_name string, parent_category_id bigint",
+    "currency_rates": """rate_id bigint, from_currency string, to_currency string, rate decimal(12,6),
+        effective_date date""",
 }
 
 
-def raw_source(spark: SparkSession, source_dir: str) -> Source:
-    return Source(spark, source_dir, COLUMNS, identifiers={"order_headers": "orders", "order_lines": "lineitem"})
+def raw_source(spark: SparkSession, source_dir: str) -> Source | CatalogSource:
+    """The raw tables in a folder, or those in a schema of the catalog if given as ``catalog:<schema>``."""
+    if str(source_dir).startswith(CATALOG_PREFIX):
+        return CatalogSource(spark, source_dir.removeprefix(CATALOG_PREFIX), IDENTIFIERS, COLUMNS)
+    return Source(spark, source_dir, COLUMNS, IDENTIFIERS)
 
 
-def loads_to_replay(earlier_loads: Sequence[datetime], table: Table) -> list[datetime]:
+def loads_to_replay(earlier_loads: Sequence[datetime], table: Table, full_refresh: bool = False) -> list[datetime]:
     """The earlier loads that the table has not had yet: all for a new table, none for one that is running."""
-    return sorted(earlier_loads)[runs_so_far(table) :]
+    return [] if full_refresh else sorted(earlier_loads)[runs_so_far(table) :]
 
 
-def seen_by_runs(feed: DataFrame, earlier_loads: Sequence[datetime], table: Table) -> Iterator[DataFrame]:
+def seen_by_runs(
+    feed: DataFrame, earlier_loads: Sequence[datetime], table: Table, full_refresh: bool = False
+) -> Iterator[DataFrame]:
     """What each run still to be made sees of a feed: the rows loaded before its time, and at last all.
 
-    A new table is thus backfilled as its past runs would have built it, a stopped backfill
-    resumes, and a table that is running gets one run.
+    Without ``earlier_loads`` that is one run. With them, a new table is backfilled as runs at
+    those times would have built it, and a stopped backfill resumes.
     """
-    for moment in loads_to_replay(earlier_loads, table):
+    for moment in loads_to_replay(earlier_loads, table, full_refresh):
         yield feed.where(F.col("loaded_at") < instant(moment))
     yield feed
+
+
+def load_feed(
+    plan: Incremental, feed: DataFrame, table: Table, earlier_loads: Sequence[datetime], full_refresh: bool = False
+) -> DataFrame:
+    """Make the runs of ``seen_by_runs``, and return the table's rows."""
+    for seen in seen_by_runs(feed, earlier_loads, table, full_refresh):
+        plan.run(seen, table, full_refresh)
+    return table.read()

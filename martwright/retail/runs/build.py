@@ -13,9 +13,16 @@ from martwright.frames import union_all
 from martwright.functions.numbers import sum_or_zero, units_to_cents
 from martwright.plans.environments import DEVELOPMENT, DRY_RUN, PRODUCTION, Environment
 from martwright.quality.rules import Tables
-from martwright.retail.audits.declared import BUSINESS_TESTS, MART_TESTS, SOURCE_TESTS, STAGING_TESTS, run_tests
+from martwright.retail.audits.declared import (
+    BUSINESS_TESTS,
+    LOOKUP_TESTS,
+    MART_TESTS,
+    SOURCE_TESTS,
+    STAGING_TESTS,
+    run_tests,
+)
 from martwright.retail.marts.core import MARTS, STAGING_MODELS, publish_marts
-from martwright.retail.raw import LOOKUPS, YEAR_END, raw_source
+from martwright.retail.raw import LOOKUPS, raw_source
 from martwright.session import concurrently
 from martwright.sources.raw import Source
 from martwright.sources.warehouse import Target, Warehouse, open_warehouse
@@ -32,7 +39,7 @@ CONTROL_COLUMNS = {
 
 
 def warehouse_build(
-    spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END
+    spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime | None = None
 ) -> DataFrame:
     """Load the lookups, publish the staging views and the marts, and test every layer.
 
@@ -43,8 +50,8 @@ def warehouse_build(
     tables = warehouse_tables(source, warehouse)
     publish_inputs(source, warehouse, [*LOOKUPS, *STAGING_MODELS])
     publish_marts(tables, warehouse.schema("marts"), as_of)
-    verdicts = run_tests([*SOURCE_TESTS, *STAGING_TESTS, *MART_TESTS, *BUSINESS_TESTS], tables, warehouse)
-    warehouse.table("audit", "test_results").replace(verdicts)
+    tests = [*LOOKUP_TESTS, *SOURCE_TESTS, *STAGING_TESTS, *MART_TESTS, *BUSINESS_TESTS]
+    warehouse.table("audit", "test_results").replace(run_tests(tests, tables, warehouse))
     return union_all(_control_totals(name, tables(name)) for name in CONTROL_COLUMNS)
 
 

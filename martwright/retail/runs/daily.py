@@ -3,24 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.dedupe import newest_per_key
+from martwright.functions.dates import or_now
 from martwright.plans.audit import RunLog, Step
+from martwright.plans.incremental import Incremental
+from martwright.plans.strategies import Merge
 from martwright.quality.freshness import Freshness, check_freshness
 from martwright.quality.rules import Tables
 from martwright.retail.audits.declared import FAILURES_SCHEMA, negative_revenue, orphan_orders
 from martwright.retail.audits.monitoring import DEFAULT_LIMITS
 from martwright.retail.marts.core import MARTS, publish_mart, staged_tables
-from martwright.retail.raw import YEAR_END
 from martwright.session import concurrently
+from martwright.sources.layout import Layout
 from martwright.sources.warehouse import Target, Warehouse, open_warehouse
 
 MODELS = (*MARTS, "fct_events")
 
+# Starting just behind the cursor also takes rows that were loaded at the same instant as the last stored one.
+LATEST_EVENTS = Incremental(
+    Merge("event_id", order_by="loaded_at"),
+    cursor="loaded_at",
+    lookback=timedelta(microseconds=1),
+    layout=Layout(partition_by="load_week", date_field="loaded_at", granularity="week"),
+)
+
 ASSERTIONS: dict[str, Callable[[Tables], DataFrame]] = {
     "assert_no_orphan_orders": lambda marts: orphan_orders(marts("fct_orders"), marts("dim_customers")),
     "assert_revenue_non_negative": lambda marts: negative_revenue(marts("fct_orders")),
@@ -28,14 +38,15 @@ ASSERTIONS: dict[str, Callable[[Tables], DataFrame]] = {
 
 
 def daily_production_run(
-    spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END
+    spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime | None = None
 ) -> DataFrame:
-    """Make the run scheduled for ``as_of``, and return its steps from the audit log.
+    """Make the run scheduled for ``as_of``, by default now, and return its steps from the audit log.
 
     Stale events stop the run before any model is written. Calling it again with the same target
     and time retries it: the steps that an earlier attempt finished are not repeated.
     """
     warehouse, tables = open_warehouse(spark, target), staged_tables(spark, source_dir)
+    as_of = or_now(as_of)
     log = RunLog(warehouse.schema("audit"), "daily", as_of)
     done = {name: step for name, step in log.recorded().items() if step.status not in ("error", "skipped")}
 
@@ -67,8 +78,8 @@ def _build(tables: Tables, warehouse: Warehouse, as_of: datetime, name: str) ->
     if name in MARTS:
         table = publish_mart(name, tables, marts, as_of)
     else:
-        events = newest_per_key(tables("raw_events"), "event_id", "loaded_at")
-        table = marts.table(name).replace(events, description="Each site event as last loaded.")
+        described = {"description": "Each site event as last loaded."}
+        table = LATEST_EVENTS.run(tables("raw_events"), marts.table(name), properties=described)
     return Step(name, "completed", table.read().count())
 
 

@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.dates import or_now
 from martwright.quality.suite import run_checks
 from martwright.retail.audits.declared import MART_TESTS
 from martwright.retail.marts.contracts import DIM_CUSTOMERS
 from martwright.retail.marts.core import publish_mart
-from martwright.retail.marts.models import customer_dimension
-from martwright.retail.raw import YEAR_END, raw_source
+from martwright.retail.marts.models import Tiers, customer_dimension
+from martwright.retail.raw import raw_source
 from martwright.retail.runs.build import layer_of, publish_inputs, warehouse_tables
 from martwright.session import concurrently
 from martwright.sources.warehouse import Target, open_warehouse
@@ -28,7 +29,7 @@ def ci_preview_build(
     spark: SparkSession,
     source_dir: str,
     target: Target = None,
-    as_of: datetime = YEAR_END,
+    as_of: datetime | None = None,
     segment_floors: Mapping[str, int] = PROPOSED_SEGMENT_FLOORS,
 ) -> DataFrame:
     """Show how customers would move between segments under other floors, without touching production.
@@ -38,7 +39,7 @@ def ci_preview_build(
     Whatever production still lacks is published first.
     """
     source, warehouse = raw_source(spark, source_dir), open_warehouse(spark, target)
-    production = warehouse_tables(source, warehouse)
+    production, as_of = warehouse_tables(source, warehouse), or_now(as_of)
     missing = [name for name in (*PARENTS, MODEL) if not warehouse.table(layer_of(name), name).exists()]
     publish_inputs(source, warehouse, [name for name in PARENTS if name in missing])
     if MODEL in missing:
@@ -46,7 +47,7 @@ def ci_preview_build(
 
     audit = warehouse.schema("audit")
     with warehouse.temporary_schema("preview") as preview:
-        DIM_CUSTOMERS.publish(customer_dimension(production, as_of, segment_floors), preview.table(MODEL))
+        DIM_CUSTOMERS.publish(customer_dimension(production, as_of, Tiers(segment_floors)), preview.table(MODEL))
         checks = [test.as_check() for test in MART_TESTS if test.table == MODEL]
         reports = {
             "preview_test_results": run_checks(spark, checks, preview.read),

@@ -7,14 +7,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import boundaries_between, instant, is_recent
+from martwright.functions.dates import boundaries_between, instant, is_recent, or_now
 from martwright.functions.logic import flag
 from martwright.functions.numbers import exact_sum
 from martwright.functions.text import clean_email, looks_like_email
 from martwright.operators.dedupe import first_per_key, newest_per_key
 from martwright.operators.flatten import flatten_json_column
 from martwright.operators.joins import balanced_join, left_join_children
-from martwright.retail.raw import YEAR_END, raw_source
+from martwright.retail.raw import raw_source
 from martwright.retail.staging.views import CUSTOMERS, ORDERS
 from martwright.sources.raw import Source
 
@@ -100,13 +100,13 @@ def orders_with_payments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def active_customer_orders(
-    spark: SparkSession, source_dir: str, start: datetime = datetime(2024, 1, 1), as_of: datetime = YEAR_END
+    spark: SparkSession, source_dir: str, start: datetime = datetime(2024, 1, 1), as_of: datetime | None = None
 ) -> DataFrame:
     """Orders of active customers since ``start``, with those of the last 24 hours flagged."""
     source = raw_source(spark, source_dir)
     orders = ORDERS.read(source).where(F.col("ordered_at") >= instant(start))
     customers = CUSTOMERS.read(source).where("is_active").selectExpr("customer_id", "full_name AS customer_name")
-    recent = is_recent("ordered_at", timedelta(hours=24), as_of).alias("is_recent")
+    recent = is_recent("ordered_at", timedelta(hours=24), or_now(as_of)).alias("is_recent")
     theirs = balanced_join(orders, customers, "customer_id", spread_by="order_id")
     return theirs.select("order_id", "customer_id", "customer_name", "ordered_at", recent)
 

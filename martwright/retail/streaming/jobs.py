@@ -7,12 +7,14 @@ files until it is stopped.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import truncate
 from martwright.plans.incremental import Incremental
-from martwright.plans.snapshots import ChangeHistory
+from martwright.plans.snapshots import ChangeHistory, RepairingHistory
 from martwright.plans.strategies import Append
 from martwright.quality.rules import HasParent, Holds
 from martwright.retail.loads.events import BY_DAY
@@ -24,9 +26,9 @@ from martwright.sources.warehouse import Target, open_warehouse
 from martwright.streaming.arrivals import Arrivals, BatchLoader, start
 from martwright.streaming.loaders import CheckedIngest, IntoHistory, IntoTable, Measure, RunningSummary
 
-# Copies of a row share its load time, so a search for earlier deliveries stays within that month.
-PAYMENT_LAYOUT = Layout(partition_by="load_month", date_field="loaded_at", granularity="month")
-LEDGER_LAYOUT = Layout.by_month("load_month", "loaded_at")
+# Copies of a row share its load time, so a search for earlier deliveries stays within that day.
+BY_LOAD_DAY = Layout(partition_by="load_date", date_field="loaded_at")
+BY_UPDATE_DAY = Layout(partition_by="updated_date", date_field="updated_at")
 
 PAYMENT_RULES = {
     "missing_value": Holds("order_id IS NOT NULL AND amount IS NOT NULL"),
@@ -65,7 +67,8 @@ def merge_orders(
     columns = ("id", "customer_id", "email", "status", "total_price", "updated_at", "loaded_at")
     changes = Arrivals(spark, landing_dir, COLUMNS["shop_orders"], files_per_batch).read().where("id IS NOT NULL")
     table = open_warehouse(spark, target).table("live", "orders")
-    return _follow(changes.select(*columns), IntoTable(NEWEST_ORDERS, table), table, every).select(*columns)
+    loader = IntoTable(replace(NEWEST_ORDERS, layout=BY_UPDATE_DAY), table)
+    return _follow(changes.select(*columns), loader, table, every).select(*columns)
 
 
 def track_order_history(
@@ -79,11 +82,27 @@ def track_order_history(
     columns = ("id", "customer_id", "status", "total_price")
     changes = Arrivals(spark, landing_dir, COLUMNS["shop_orders"], files_per_batch).read().where("id IS NOT NULL")
     table = open_warehouse(spark, target).table("live", "order_history")
-    loader = IntoHistory(ChangeHistory("id", changed_at="updated_at", by_month=True), table)
+    loader = IntoHistory(ChangeHistory("id", changed_at="updated_at", period="day"), table)
     history = _follow(changes.select(*columns, "updated_at", "loaded_at"), loader, table, every)
     return history.select(*columns, "valid_from", "valid_to")
 
 
+def repair_order_history(
+    spark: SparkSession,
+    landing_dir: str,
+    target: Target = None,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep every version of each storefront order from files in any order, repairing what a late one displaces."""
+    columns = ("id", "customer_id", "status", "total_price", "loaded_at")
+    changes = Arrivals(spark, landing_dir, COLUMNS["shop_orders"], files_per_batch).read().where("id IS NOT NULL")
+    table = open_warehouse(spark, target).table("live", "order_versions")
+    loader = IntoHistory(RepairingHistory("id", changed_at="updated_at"), table)
+    history = _follow(changes.select(*columns, "updated_at"), loader, table, every)
+    return history.select(*columns, "valid_from", "valid_to")
+
+
 def ingest_payments(
     spark: SparkSession,
     landing_dir: str,
@@ -97,7 +116,7 @@ def ingest_payments(
     schema = open_warehouse(spark, target).schema("live")
     accepted, quarantine = schema.table("payments"), schema.table("quarantined_payments")
     raw_tables = raw_source(spark, source_dir).read
-    loader = CheckedIngest("payment_id", PAYMENT_RULES, accepted, quarantine, PAYMENT_LAYOUT, raw_tables)
+    loader = CheckedIngest("payment_id", PAYMENT_RULES, accepted, quarantine, BY_LOAD_DAY, raw_tables)
     _follow(payments, loader, accepted, every)
 
     columns = ("payment_id", "order_id", "amount", "payment_status")
@@ -121,10 +140,11 @@ def count_hourly_events(
         groups={"hour_start": truncate("event_timestamp", "hour"), "event_type": F.col("event_type")},
         measures=HOURLY_MEASURES,
         ledger=schema.table("event_deliveries"),
-        ledger_layout=LEDGER_LAYOUT,
+        ledger_layout=BY_LOAD_DAY,
         summary=schema.table("hourly_events"),
+        summary_layout=Layout(partition_by="event_date", date_field="hour_start"),
     )
-    return _follow(timed, loader, loader.summary, every)
+    return _follow(timed, loader, loader.summary, every).drop("event_date")
 
 
 def _follow(stream: DataFrame, load: BatchLoader, table: Table, every: str | None) -> DataFrame:

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.frames import literal_rows, materialized, union_all
-from martwright.functions.dates import instant
+from martwright.functions.dates import instant, or_now
 from martwright.functions.numbers import sum_or_zero
 from martwright.operators.joins import null_safe_join
 from martwright.plans.incremental import Incremental
 from martwright.plans.strategies import Append
 from martwright.retail.loads.orders import BY_UPDATE_MONTH
-from martwright.retail.raw import DECEMBER_LOADS, YEAR_END, raw_source, seen_by_runs
+from martwright.retail.raw import load_feed, raw_source
 from martwright.retail.staging.views import ORDERS
 from martwright.session import concurrently
 from martwright.sources import maintenance
@@ -35,46 +35,45 @@ PAYMENTS_BY_MONTH = Layout(partition_by="load_month", date_field="loaded_at", gr
 
 
 def swap_tables(
-    spark: SparkSession, source_dir: str, target: Target = None, first_built_at: datetime = DECEMBER_LOADS[0]
+    spark: SparkSession, source_dir: str, target: Target = None, first_built_at: datetime | None = None
 ) -> DataFrame:
     """Rebuild the payments aside without their copies, swap the result live, and keep the old table for rollback.
 
-    Returns monthly totals of the ``live`` and the ``previous`` table, read by name after the swap.
+    A retry finishes a stopped swap instead of starting another. A missing live table first gets the payments
+    loaded before ``first_built_at``, or all. Returns monthly totals of the ``live`` and the ``previous`` table.
     """
     payments = raw_source(spark, source_dir).read("raw_payments")
     schema = open_warehouse(spark, target).schema("working")
-    slots = {"live": schema.table("payments"), "previous": schema.table("payments_previous")}
-    first_load = payments.where(F.col("loaded_at") < instant(first_built_at))
-    concurrently(
-        spark,
-        [
-            partial(_loaded, slots["live"], first_load, PAYMENTS_BY_MONTH),
-            partial(slots["previous"].replace, payments.distinct(), PAYMENTS_BY_MONTH),
-        ],
-    )
-    slots["live"].swap_with(slots["previous"])
+    live, previous = schema.table("payments"), schema.table("payments_previous")
+    first_load = payments.where(F.col("loaded_at") < instant(first_built_at)) if first_built_at else payments
+    builds = {live: first_load, live.incoming: payments.distinct()}
+    concurrently(spark, [partial(_loaded, table, rows, PAYMENTS_BY_MONTH) for table, rows in builds.items()])
+    live.promote(previous)
+    slots = {"live": live, "previous": previous}
     both = union_all(table.read().withColumn("slot", F.lit(slot)) for slot, table in slots.items())
     return both.groupBy("slot", "load_month").agg(
         F.expr("count(*) AS row_count"), sum_or_zero("amount").alias("total_amount")
     )
 
 
-def backup_table(spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END) -> DataFrame:
+def backup_table(
+    spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime | None = None
+) -> DataFrame:
     """Back up the orders, then rebuild them without unusable rows. Returns the backup, which keeps those."""
     warehouse = open_warehouse(spark, target)
     orders = _loaded(warehouse.table("working", "raw_orders"), raw_source(spark, source_dir).read("raw_orders"))
-    copy = maintenance.backup(orders, warehouse.schema("backups"), as_of)
+    copy = maintenance.backup(orders, warehouse.schema("backups"), or_now(as_of))
     orders.replace(orders.read().where(ORDERS.where))
     return copy.read().select(F.lit(copy.name).alias("backup_name"), "*")
 
 
 def retention_delete(
-    spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END, days: int = 90
+    spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime | None = None, days: int = 90
 ) -> DataFrame:
     """Delete the orders placed more than so many days ago, and return those that remain."""
     raw = raw_source(spark, source_dir).read("raw_orders")
     orders = _loaded(open_warehouse(spark, target).table("working", "recent_orders"), raw, ORDERS_BY_QUARTER)
-    maintenance.delete_older_than(orders, "ordered_at", days, as_of)
+    maintenance.delete_older_than(orders, "ordered_at", days, or_now(as_of))
     return orders.read().select(*raw.columns)
 
 
@@ -82,7 +81,7 @@ def partition_expiry(
     spark: SparkSession,
     source_dir: str,
     target: Target = None,
-    as_of: datetime = YEAR_END,
+    as_of: datetime | None = None,
     days: int = 90,
     granularity: str = "day",
 ) -> DataFrame:
@@ -91,7 +90,7 @@ def partition_expiry(
     table = open_warehouse(spark, target).table("working", "recent_events")
     events = _loaded(table, raw_source(spark, source_dir).read("raw_events"), layout)
     before = materialized(events.read().groupBy("event_date").agg(F.expr("count(*) AS rows_before")))
-    maintenance.expire_partitions(events, days, as_of)
+    maintenance.expire_partitions(events, days, or_now(as_of))
     after = events.read().groupBy("event_date").agg(F.expr("count(*) AS rows_left"))
     return null_safe_join(before, after, "event_date", "left").selectExpr(
         "event_date", "rows_left IS NULL AS expired", "rows_before", "zeroifnull(rows_left) AS rows_after"
@@ -99,15 +98,15 @@ def partition_expiry(
 
 
 def compact_partitions(
-    spark: SparkSession, source_dir: str, target: Target = None, earlier_loads: Sequence[datetime] = DECEMBER_LOADS
+    spark: SparkSession, source_dir: str, target: Target = None, earlier_loads: Sequence[datetime] = ()
 ) -> DataFrame:
     """Append newly loaded order versions by month, then merge the months that late rows have spread over loads.
 
     Returns each month's rows, and the number of loads that held them before and after.
     """
     table = open_warehouse(spark, target).table("working", "order_versions")
-    for seen in seen_by_runs(raw_source(spark, source_dir).read("shop_orders"), earlier_loads, table):
-        Incremental(Append(), cursor="loaded_at", layout=BY_UPDATE_MONTH).run(seen, table)
+    plan = Incremental(Append(), cursor="loaded_at", layout=BY_UPDATE_MONTH)
+    load_feed(plan, raw_source(spark, source_dir).read("shop_orders"), table, earlier_loads)
     loads = Counter(date.fromisoformat(partition.value) for partition in table.partitions())
     maintenance.compact(table)
     after = table.read_with_load().groupBy("updated_month").agg(
@@ -117,13 +116,16 @@ def compact_partitions(
     return before.join(after, "updated_month")
 
 
-def update_where(spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime = YEAR_END) -> DataFrame:
+def update_where(
+    spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime | None = None
+) -> DataFrame:
     """Book the bank transfers that are still open as paid at ``as_of``, and return all payments."""
     table = open_warehouse(spark, target).table("working", "raw_payments")
-    payments = _loaded(table, raw_source(spark, source_dir).read("raw_payments"))
+    payments = _loaded(table, raw_source(spark, source_dir).read("raw_payments"), PAYMENTS_BY_MONTH)
     still_open = "payment_method = 'bank_transfer' AND payment_status = 'pending' AND paid_at IS NULL"
-    maintenance.update_where(payments, still_open, {"paid_at": instant(as_of), "payment_status": F.lit("succeeded")})
-    return payments.read()
+    paid = {"paid_at": instant(or_now(as_of)), "payment_status": F.lit("succeeded")}
+    maintenance.update_where(payments, still_open, paid)
+    return payments.read().drop("load_month")
 
 
 def table_stats(spark: SparkSession, source_dir: str, target: Target = None) -> DataFrame:

@@ -41,6 +41,7 @@ PROPERTIES = ["", "{}", "[]", "null", '{"page":"/a"} x', '{"page":"/a","device":
 PROPERTIES += [
     '{"page":7,"term":"7","device":{"os":"\\u00e9","screen":{"width":1.0}},"cart":{"units":"2","value_cents":-3}}'
 ]
+PROPERTIES += ['{"page":1e999,"term":"\\"quoted\\""}']
 PROPERTIES += ['{"Page":"/a","term":"","device":"kiosk","cart":{"units":9223372036854775808,"value_cents":9}}']
 
 LOOKUPS = {
@@ -166,11 +167,23 @@ def write_odd_tables(folder: Path, seed: int = 0, rows: int = 240) -> str:
     headers = {"o_orderkey": pa.array(range(5, 5 + rows // 6), pa.int64())}
     for name, columns in (LOOKUPS | {"product_categories": tree, "orders": headers}).items():
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    _write_rates(folder, chance, rows // 4)
     _let_rows_arrive_after_they_happen(folder, "shop_orders", "updated_at")
     _let_rows_arrive_after_they_happen(folder, "raw_events", "event_timestamp")
     return str(folder)
 
 
+def _write_rates(folder: Path, chance: random.Random, rows: int) -> None:
+    pools = {
+        "from_currency": pa.array(["CHF", " chf", "usd", "", None]),
+        "to_currency": pa.array(["USD", "usd ", "USD", "EUR", None]),
+        "rate": pa.array([*map(Decimal, ["0.5", "1.005", "999999.999999", "0", "-1"]), None], pa.decimal128(12, 6)),
+        "effective_date": pa.array([*(moment.date() for moment in ORDER_TIMES[4:20]), None]),
+    }
+    drawn = {name: pa.array(chance.choices(pool.to_pylist(), k=rows), pool.type) for name, pool in pools.items()}
+    pq.write_table(pa.table({"rate_id": pa.array(range(rows), pa.int64()), **drawn}), folder / "currency_rates.parquet")
+
+
 def _let_rows_arrive_after_they_happen(folder: Path, name: str, time: str) -> None:
     """Without this, the first load would hold the greatest time and a cursor would never move again."""
     path = folder / f"{name}.parquet"

@@ -13,19 +13,29 @@ import pytest
 
 import martwright
 from martwright.retail import cli
-from martwright.retail.loads.orders import incremental_append, incremental_customer_metrics
 from martwright.retail.marts.storefront import completed_order_revenue
-from martwright.retail.raw import raw_source
+from martwright.retail.raw import COLUMNS, LOOKUPS, raw_source
 from martwright.retail.runs import preview
-from martwright.retail.runs.build import warehouse_build
-from martwright.retail.runs.daily import daily_production_run
 from martwright.retail.runs.seeds import SEEDS, load_seeds
 from martwright.retail.statements import statement
-from martwright.retail.streaming.jobs import count_hourly_events, merge_orders
+from martwright.retail.streaming.jobs import (
+    append_events,
+    count_hourly_events,
+    ingest_payments,
+    merge_orders,
+    repair_order_history,
+    track_order_history,
+)
 from martwright.retail.upkeep.sharing import hash_pii
+from martwright.sources.layout import Layout
+from martwright.sources.raw import MissingColumns
 from martwright.sources.seeds import export_csv
 from tests.expected import assert_matches_sql
-from tests.support import Stopped, bag, stopping, values
+from tests.retail.pinned import LOADS, NOW, PINNED
+from tests.support import Stopped, bag, day, stopping, values
+
+warehouse_build, daily_production_run = PINNED["warehouse_build"], PINNED["daily_production_run"]
+incremental_append, incremental_customer_metrics = PINNED["incremental_append"], PINNED["incremental_customer_metrics"]
 
 
 def test_building_twice_replaces_everything(spark, sample_dir, odd_dir, warehouse):
@@ -33,7 +43,7 @@ def test_building_twice_replaces_everything(spark, sample_dir, odd_dir, warehous
     assert_matches_sql(warehouse_build(spark, sample_dir, warehouse), statement("warehouse_build"), sample_dir)
 
     verdicts, failures = warehouse.table("audit", "test_results").read(), warehouse.schema("test_failures")
-    assert verdicts.count() == len(failures.names()) == 75
+    assert verdicts.count() == len(failures.names()) == 85
     assert_matches_sql(verdicts.where("table_name LIKE 'stg%'"), statement("staging_tests"), sample_dir)
     assert {entry.tableType for entry in spark.catalog.listTables(warehouse.schema("staging").name)} == {"VIEW"}
     facts = warehouse.table("marts", "fct_orders").sql_name
@@ -63,19 +73,19 @@ def test_stale_events_stop_the_daily_run_before_any_model(spark, sample_dir, war
 
 
 def test_a_preview_leaves_production_as_it_was_and_no_schema_even_if_it_fails(spark, sample_dir, warehouse):
-    preview.ci_preview_build(spark, sample_dir, warehouse)
+    PINNED["ci_preview_build"](spark, sample_dir, warehouse)
     production = [warehouse.table("marts", "dim_customers"), warehouse.table("lookups", "country_codes")]
     files = [table.read().inputFiles() for table in production]
     assert warehouse.table("audit", "preview_test_results").read().count() == 8
 
     with mock.patch.object(preview, "run_checks", side_effect=Stopped), pytest.raises(Stopped):
-        preview.ci_preview_build(spark, sample_dir, warehouse)
+        PINNED["ci_preview_build"](spark, sample_dir, warehouse)
     assert [table.read().inputFiles() for table in production] == files
     assert spark.catalog.listDatabases(f"{warehouse.name}_preview*") == []
 
 
 def test_customer_metrics_recover_from_a_stop_between_their_two_tables(spark, odd_dir, warehouse):
-    with pytest.raises(Stopped), stopping(spark, on="`order_owners` SET"):
+    with pytest.raises(Stopped), stopping(spark, after=1, on="`order_owners`"):
         incremental_customer_metrics(spark, odd_dir, warehouse)
     assert_matches_sql(
         incremental_customer_metrics(spark, odd_dir, warehouse), statement("incremental_customer_metrics"), odd_dir
@@ -91,14 +101,94 @@ def test_customer_metrics_recover_from_a_stop_between_their_two_tables(spark, od
         "incremental_delete_insert",
         "snap_product_prices",
         "update_where",
+        "finance_monthly_close",
     ],
 )
 def test_a_further_run_changes_nothing(spark, odd_dir, warehouse, name):
-    job = cli.jobs()[name]
+    job = PINNED[name]
     job(spark, odd_dir, warehouse)
     assert_matches_sql(job(spark, odd_dir, warehouse), statement(name), odd_dir)
 
 
+@pytest.fixture
+def catalog_source(spark, odd_dir, warehouse):
+    """The raw tables of the marts, as a schema of the catalog."""
+    raw, files = warehouse.schema("raw"), raw_source(spark, odd_dir)
+    for name in ("raw_customers", "raw_products", "raw_orders", "raw_events", *LOOKUPS):
+        raw.table(name).attach(files.location(name), files.read(name).schema)
+    return raw
+
+
+def test_daily_runs_follow_the_clock_and_merged_events_equal_a_rebuild(spark, odd_dir, warehouse, catalog_source):
+    events = catalog_source.read("raw_events")
+    for moment in (LOADS[1], NOW):
+        catalog_source.table("raw_events").replace(events.where(f"loaded_at <= '{moment}'"))
+        with mock.patch("martwright.functions.dates.utc_now", return_value=moment):
+            steps = cli.jobs()["daily_production_run"](spark, f"catalog:{catalog_source.name}", warehouse)
+    assert_matches_sql(steps, statement("daily_production_run"), odd_dir)
+    assert values(warehouse.table("audit", "runs").read().select("status")) == ["completed"] * 2
+    latest = "FROM raw_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY loaded_at DESC) = 1"
+    assert_matches_sql(warehouse.table("marts", "fct_events").read().drop("load_week"), latest, odd_dir)
+
+
+def test_incremental_facts_follow_any_change_and_leave_other_months_alone(spark, odd_dir, warehouse, catalog_source):
+    def run():
+        return cli.jobs()["fct_orders_incremental"](spark, f"catalog:{catalog_source.name}", warehouse)
+
+    table = warehouse.table("marts", "fct_orders_current")
+    orders, products = map(catalog_source.read, ("raw_orders", "raw_products"))
+    catalog_source.table("raw_products").replace(products.where("product_id > 5"))
+    catalog_source.table("raw_orders").replace(orders.where("order_id > 9").union(orders.where("order_id = 50")))
+    run()
+    catalog_source.table("raw_products").replace(products)
+    run()
+    catalog_source.table("raw_orders").replace(orders)
+    with pytest.raises(Stopped), stopping(spark, on="`fct_orders_current`"):
+        run()
+    before = table.folders()
+    run()
+    assert_matches_sql(table.read().drop("run_number", "order_month"), statement("fct_orders"), odd_dir)
+    assert 0 < len(before.items() & table.folders().items()) < len(before)
+
+
+def test_a_renamed_source_column_is_refused_and_the_live_mart_stays(
+    spark, odd_dir, warehouse, catalog_source, tmp_path
+):
+    live = bag(PINNED["dim_products"](spark, odd_dir, warehouse))
+    renamed = catalog_source.read("raw_products").withColumnRenamed("price_cents", "price")
+    renamed.write.parquet(str(tmp_path / "raw_products.parquet"))
+    catalog_source.table("raw_products").replace(renamed)
+    for source in (str(tmp_path), f"catalog:{catalog_source.name}"):
+        with pytest.raises(MissingColumns, match="price_cents"):
+            PINNED["dim_products"](spark, source, warehouse)
+    assert bag(warehouse.table("marts", "dim_products").read()) == live
+
+
+def test_a_first_load_and_a_full_refresh_keep_every_row_of_a_partitioned_feed(spark, sample_dir, warehouse, tmp_path):
+    feed, layout = raw_source(spark, sample_dir).read("shop_orders"), Layout("updated_day", "updated_at")
+    layout.derive(feed).write.partitionBy("updated_day").parquet(str(tmp_path / "shop_orders.parquet"))
+    assert cli.jobs()["incremental_append"](spark, sample_dir).count() == feed.count()
+    with_cursor = incremental_append(spark, str(tmp_path), warehouse, source_layout=layout)
+    assert assert_matches_sql(with_cursor, statement("incremental_append"), sample_dir) < feed.count()
+    assert incremental_append(spark, sample_dir, warehouse, full_refresh=True).count() == feed.count()
+
+
+@pytest.mark.parametrize("views", range(1, 5))
+def test_a_retried_swap_equals_an_unbroken_one(spark, odd_dir, warehouse, views):
+    with pytest.raises(Stopped), stopping(spark, after=views, on=" VIEW "):
+        PINNED["swap_tables"](spark, odd_dir, warehouse)
+    assert_matches_sql(PINNED["swap_tables"](spark, odd_dir, warehouse), statement("swap_tables"), odd_dir)
+
+
+def test_reported_refunds_add_up_to_those_in_the_source(spark, frame, tmp_path):
+    payments = [
+        (f"p{n}", 1, "wallet", cents, "usd", "succeeded", day(40 * n), day(99)) for n, cents in enumerate([90, -40])
+    ]
+    frame(COLUMNS["raw_payments"], payments).write.parquet(str(tmp_path / "raw_payments.parquet"))
+    report = PINNED["payment_method_performance"](spark, str(tmp_path))
+    assert set(bag(report, "refunded_cents", "success_rate", "refund_rate")) == {(None, 1, 0), (40, None, None)}
+
+
 def test_run_settings_switch_hashing_and_test_orders(spark, odd_dir):
     assert "email" in hash_pii(spark, odd_dir, hashing=False).columns
     with_tests = completed_order_revenue(spark, odd_dir, exclude_test_orders=False)
@@ -122,6 +212,53 @@ def test_orders_streamed_in_any_order_end_as_their_newest_version(spark, odd_dir
     assert_matches_sql(orders, statement("newest_shop_orders"), odd_dir)
 
 
+@pytest.fixture
+def landed(frame, tmp_path):
+    """Deliver each list of rows as a file of its own, and return the folder."""
+
+    def deliver(table: str, *files: list[tuple]) -> str:
+        for rows in files:
+            frame(COLUMNS[table], rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "landing"))
+        return str(tmp_path / "landing")
+
+    return deliver
+
+
+def test_streamed_events_are_all_appended_and_counted_once_per_hour(spark, landed):
+    prompt, late = (1, 7, "search", day(1), "{}", day(1)), (2, 7, "search", day(1.01), "{}", day(3))
+    untimed = (3, None, None, None, None, day(3))
+    landing = landed("raw_events", [prompt], [prompt, late, untimed])
+    assert bag(append_events(spark, landing, files_per_batch=1).drop("event_date")) == Counter(
+        [prompt, prompt, late, untimed]
+    )
+    assert bag(count_hourly_events(spark, landing, files_per_batch=1)) == Counter([(day(1), "search", 2, 1, day(3))])
+
+
+def test_a_late_order_change_is_stale_in_one_history_and_repairs_the_other(spark, landed):
+    def change(status: str, updated: int, loaded: int) -> tuple:
+        return 1, 7, None, None, status, *[None] * 6, day(updated), day(loaded)
+
+    landing = landed("shop_orders", [change("pending", 1, 1), change("shipped", 3, 3)], [change("paid", 2, 4)])
+    tracked, repaired = (
+        set(bag(job(spark, landing, files_per_batch=1), "status", "valid_to"))
+        for job in (track_order_history, repair_order_history)
+    )
+    assert tracked == {("pending", day(3)), ("shipped", None)}
+    assert repaired == {("pending", day(2)), ("paid", day(3)), ("shipped", None)}
+
+
+def test_streamed_payments_are_routed_once(spark, frame, landed, tmp_path):
+    frame(COLUMNS["raw_orders"], [(1, *[None] * 9)]).write.parquet(str(tmp_path / "raw_orders.parquet"))
+    good, stray, unknown = (
+        (name, order, "wallet", 5, "usd", status, day(1), day(1))
+        for name, order, status in [("a", 1, "failed"), ("b", 1, "lost"), ("c", 2, "failed")]
+    )
+    routed = ingest_payments(
+        spark, landed("raw_payments", [good, stray], [unknown, good]), str(tmp_path), files_per_batch=1
+    )
+    assert bag(routed, "payment_id", "reason") == Counter([("a", None), ("b", "bad_status"), ("c", "unknown_order")])
+
+
 def test_a_stream_without_arrivals_gives_an_empty_table(spark, tmp_path):
     assert count_hourly_events(spark, str(tmp_path)).isEmpty()
 
