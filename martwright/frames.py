@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from martwright.functions.dates import MICROSECOND_JSON
 from martwright.functions.names import Names, as_list, packed, quoted
 from martwright.session import scratch_folder, settings
+from martwright.sources.files import NewFolder
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -43,13 +44,31 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def materialized(df: DataFrame) -> DataFrame:
+def materialized(df: DataFrame, partition_by: Names = ()) -> DataFrame:
     """Compute a frame now and continue from a copy in the shared folder.
 
     The copy cuts the lineage, survives the loss of executors, and tells the planner its true size.
     """
-    folder = scratch_folder(df.sparkSession, "step")
-    df.write.parquet(folder)
+    return _copied(df, scratch_folder(df.sparkSession, "step"), partition_by)
+
+
+class Passes:
+    """``materialized`` for a loop in which each result replaces the one before, whose copy is then removed."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._parent = spark, scratch_folder(spark, "passes")
+        self._latest: NewFolder | None = None
+
+    def next(self, df: DataFrame) -> DataFrame:
+        superseded, self._latest = self._latest, NewFolder(self._spark, self._parent)
+        copy = _copied(df, self._latest.path)
+        if superseded:
+            superseded.remove()
+        return copy
+
+
+def _copied(df: DataFrame, folder: str, partition_by: Names = ()) -> DataFrame:
+    df.write.partitionBy(as_list(partition_by)).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -60,7 +79,7 @@ def comparable(df: DataFrame, names: Names) -> Column:
 
 
 def checksum(df: DataFrame) -> Column:
-    """An aggregate that changes when the rows do, whatever their order. The hash skips nulls, so their places count too."""
+    """An aggregate of the rows in any order. The hash skips nulls, so their places are hashed too."""
     names = list(map(quoted, df.columns))
     return F.sum(F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(20,0)")).cast("string")
 

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.frames import materialized
-from martwright.operators.joins import balanced_join, splittable
+from martwright.frames import Passes, materialized
+from martwright.operators.joins import balanced_join
 
 
 def ancestors(nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -21,11 +21,12 @@ def ancestors(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     known = nodes.selectExpr(f"{key} AS ancestor", f"{parent} IS NULL AS is_root")
     selves = known.selectExpr("ancestor AS node", "ancestor", "is_root", "0L AS steps")
     parents = nodes.selectExpr(f"{key} AS node", f"{parent} AS ancestor", "1L AS steps").where("node != ancestor")
-    paths, reach = materialized(selves.unionByName(parents.join(known, "ancestor"))), 1
+    passes = Passes(nodes.sparkSession)
+    paths, reach = passes.next(selves.unionByName(parents.join(known, "ancestor"))), 1
     while not (longest := paths.where(F.col("steps") == reach)).where("NOT is_root").isEmpty():
         onward = longest.selectExpr("node", "ancestor AS via").join(paths.withColumnRenamed("node", "via"), "via")
         extended = paths.unionByName(onward.selectExpr("node", "ancestor", "is_root", f"steps + {reach} AS steps"))
-        paths = materialized(extended.groupBy("node", "ancestor", "is_root").agg(F.min("steps").alias("steps")))
+        paths = passes.next(extended.groupBy("node", "ancestor", "is_root").agg(F.min("steps").alias("steps")))
         reach *= 2
     return paths
 
@@ -45,7 +46,7 @@ def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
 
     sizes = followers.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
     leaders = sizes.withColumn(member, F.col("group_id"))
-    grouped = followers.join(splittable(sizes, "group_id"), "group_id").unionByName(leaders)
+    grouped = balanced_join(followers, sizes, "group_id", spread_by=member).unionByName(leaders)
     everyone = memberships.select(member).distinct().join(grouped, member, "left")
     return everyone.selectExpr(
         member, f"coalesce(group_id, {member}) AS group_id", "coalesce(group_size, 1) AS group_size"
@@ -58,25 +59,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is the alternating large-star and small-star algorithm of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014), with aggregates and joins in place of neighbour lists.
     """
-    edges = materialized(edges)
+    passes = Passes(edges.sparkSession)
+    edges = passes.next(edges)
     while not _forms_stars(edges):
-        edges = materialized(_small_star(_large_star(edges)))
+        edges = passes.next(_small_star(_large_star(edges), like=edges))
     return edges
 
 
 def _least_neighbour(edges: DataFrame) -> DataFrame:
-    return splittable(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least")), "node")
+    return edges.groupBy("high").agg(F.min("low").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge to that end's least neighbour."""
-    moved = edges.join(_least_neighbour(edges), F.expr("low = node"), "left")
+    moved = balanced_join(edges, _least_neighbour(edges).toDF("low", "least"), "low", "left", spread_by="high")
     return moved.selectExpr("high", "coalesce(least, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, like: DataFrame) -> DataFrame:
     """Tie each node, and its other lower neighbours, to the least of those."""
-    tied = edges.join(_least_neighbour(edges), F.expr("high = node"))
+    tied = balanced_join(edges, _least_neighbour(edges), "high", spread_by="low", like=like)
     return tied.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()
 
 

@@ -19,7 +19,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.frames import cached
+from martwright.frames import cached, materialized
 from martwright.functions.dates import instant, truncate
 from martwright.functions.keys import surrogate_key
 from martwright.functions.names import Names, as_list
@@ -48,6 +48,8 @@ VERSION_ID = "scd_id"
 HISTORY_PART = "history_part"
 SUPERSEDED = "superseded"
 OPEN_VERSIONS = f"{HISTORY_PART} != '{SUPERSEDED}' AND {VALID_TO} IS NULL"
+# From so many unseen extracts on, setting them apart once costs less than scanning the source for each.
+SPLIT_FROM_EXTRACTS = 5
 
 _HISTORY_LAYOUT = Layout(partition_by=HISTORY_PART)
 _BOOKKEEPING = {VALID_FROM: "timestamp_ntz", VALID_TO: "timestamp_ntz", VERSION_ID: "string", HISTORY_PART: "string"}
@@ -90,8 +92,11 @@ class Dimension(ABC):
         Rows that do not meet ``where`` count as absent. The column ``taken_at`` is not stored.
         """
         unseen = extracts.where(F.col(taken_at) > instant(last_extract(table)))
-        for (moment,) in sorted(unseen.select(taken_at).distinct().collect()):
-            self.run(extracts.where(F.col(taken_at) == instant(moment)).where(where).drop(taken_at), table, moment)
+        moments = sorted(moment for (moment,) in unseen.select(taken_at).distinct().collect())
+        if len(moments) >= SPLIT_FROM_EXTRACTS:
+            unseen = materialized(unseen, partition_by=taken_at)
+        for moment in moments:
+            self.run(unseen.where(F.col(taken_at) == instant(moment)).where(where).drop(taken_at), table, moment)
         if not table.exists():
             self._apply(extracts.limit(0).drop(taken_at), table, datetime.min, {})
         return table
@@ -208,7 +213,8 @@ class ChangeHistory:
         if open_versions is not None:
             rows = rows.unionByName(open_versions, allowMissingColumns=True)
         versions = versions_from_changes(rows, self.keys, self.changed_at, "_arrived").drop("_arrived")
-        latest = F.concat(F.lit("latest_"), truncate(VALID_FROM, self.period).cast("string")) if self.period else "latest"
+        periods = [truncate(VALID_FROM, self.period).cast("string")] if self.period else []
+        latest = F.concat_ws("_", F.lit("latest"), *periods)
         return _for_storage(versions, self.keys, F.when(F.isnull(VALID_TO), latest))
 
 

@@ -1,13 +1,14 @@
 from __future__ import annotations
 
 import time
+from pathlib import Path
 from unittest import mock
 
 import pytest
 
-from martwright.frames import cached, materialized
+from martwright.frames import Passes, cached, materialized
 from martwright.session import CHECKPOINT_SETTING, concurrently, shared_folder
-from tests.support import Stopped
+from tests.support import Stopped, values
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
@@ -39,3 +40,11 @@ def test_a_cache_is_released_after_a_failure(spark):
     with pytest.raises(Stopped), cached(spark.range(7)) as numbers:
         raise Stopped
     assert not numbers.storageLevel.useMemory
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes, numbers = Passes(spark), spark.range(3)
+    for _ in range(3):
+        numbers = passes.next(numbers.selectExpr("id + 1 AS id"))
+    folder = Path(numbers.inputFiles()[0].removeprefix("file://")).parent
+    assert sorted(values(numbers)) == [3, 4, 5] and list(folder.parent.iterdir()) == [folder]
