@@ -35,7 +35,8 @@ def pairs_within(
     first_block = starts[probes] // LANES
     blocks = (stops[probes] - 1) // LANES - first_block + 1
     for begin, end in runs(offsets_of(blocks)[:-1] // COMPARISONS_AT_ONCE):
-        probe, block = np.repeat(probes[begin:end], blocks[begin:end]), ranges(first_block[begin:end], blocks[begin:end])
+        probe = np.repeat(probes[begin:end], blocks[begin:end])
+        block = ranges(first_block[begin:end], blocks[begin:end])
         below = np.maximum(starts[probe] - block * LANES, 0).astype(np.uint64)
         above = np.maximum((block + 1) * LANES - stops[probe], 0).astype(np.uint64)
         wanted = (_ALL_LANES << below) & (_ALL_LANES >> above)
@@ -54,9 +55,9 @@ def _lanes_within(
     digits = max(radius.bit_length(), 1)
     head_start = (1 << digits) - 1 - radius
     counter = [np.full(len(probes), _ALL_LANES * np.uint64(head_start >> digit & 1)) for digit in range(digits)]
-    survivors, probes = np.arange(len(probes)), probes.view(np.int64)
+    survivors = np.arange(len(probes))
     for plane in range(0, BITS, 2):
-        first, second = (planes[bit].take(blocks) ^ (probes << 63 - bit >> 63).view(np.uint64) for bit in (plane, plane + 1))
+        first, second = (planes[bit].take(blocks) ^ _in_all_lanes(probes, bit) for bit in (plane, plane + 1))
         odd = first ^ second
         carry = first & second | odd & counter[0]
         counter[0] ^= odd
@@ -66,7 +67,12 @@ def _lanes_within(
         alive &= ~carry
         if (plane + 2) % PLANES_PER_CHECK == 0 and not alive.all():
             going = np.flatnonzero(alive)
-            survivors, probes, blocks, alive, *counter = (x[going] for x in (survivors, probes, blocks, alive, *counter))
+            survivors, probes, blocks, alive = survivors[going], probes[going], blocks[going], alive[going]
+            counter = [digit[going] for digit in counter]
             if not len(going):
                 break
     return survivors, alive
+
+
+def _in_all_lanes(fingerprints: np.ndarray, bit: int) -> np.ndarray:
+    return (fingerprints >> bit & 1) * _ALL_LANES

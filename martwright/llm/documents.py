@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.names import quoted
+from martwright.functions.names import packed, quoted
 
 
 def text_or_empty() -> Column:
@@ -28,6 +28,16 @@ def with_ids_in(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return kept.dropDuplicates(["doc_id", "text"]).select(*map(quoted, docs.columns))
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns as the one struct ``row``, in which their names cannot clash with an operator's own."""
+    return packed(df.columns).alias("row")
+
+
+def unpacked_row(df: DataFrame, *added: str) -> list[Column | str]:
+    """The columns of ``df`` out of the struct ``row``, and then the ``added`` ones, which replace their namesakes."""
+    return [*(F.col("row")[name].alias(name) for name in df.columns if name.lower() not in added), *added]
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a document falls into one of several folds. Its id alone decides, so the split is stable."""
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold

@@ -25,6 +25,7 @@ from martwright.operators.ordered import with_sequence_number
 
 KEY_BITS = 64
 ROWS_PER_PRODUCT = 256
+ROUNDING_MARGIN = 1e-9
 
 _USABLE = """label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
@@ -103,15 +104,35 @@ def _window_links(distinct: DataFrame, passes: int, threshold: float, window: in
 
 
 def _count_partners(distinct: DataFrame, components: DataFrame, threshold: float, block_rows: int) -> DataFrame:
-    """For each distinct vector, how many rows of other vectors in its component are similar to it."""
-    sizes = materialized(components.groupBy("component_id").count().where("count > 1"))
-    members = balanced_join(components, sizes, "component_id", spread_by="node")
-    members = members.join(distinct.select("node", "copies", "vector"), "node")
-    tiles = with_tiles(members, "node", F.ceil(F.col("count") / block_rows))
-    counted = map_groups(
+    """For each distinct vector, how many rows of other vectors in its component are similar to it.
+
+    Vectors within half the threshold's angle of the component's first one are its core. They are all similar to
+    each other, so they are counted without being compared, and a tight group costs no more than its size.
+    """
+    followed = components.where("node != component_id").select(F.col("component_id").alias("node")).distinct()
+    centres = distinct.join(followed, "node").selectExpr("node AS component_id", "vector AS centre")
+    members = balanced_join(components, materialized(centres), "component_id", spread_by="node").join(distinct, "node")
+    members = map_slices(
+        members.select("node", "component_id", "copies", "vector", "centre", "dimensions"),
+        partial(_mark_core, threshold),
+        "node long, component_id long, copies long, vector array<double>, in_core boolean",
+        sized_by="vector",
+    )
+    members = materialized(members)
+    sizes = members.groupBy("component_id").agg(
+        F.expr("sum(if(in_core, copies, 0)) AS core_copies"),
+        F.expr(f"ceil(count_if(in_core) / {block_rows}) AS core_parts"),
+        F.expr(f"ceil(count_if(NOT in_core) / {block_rows}) AS outer_parts"),
+    )
+    members = balanced_join(members, sizes, "component_id", spread_by="node")
+
+    part = "if(in_core, outer_parts + pmod(xxhash64(node), core_parts), pmod(xxhash64(node), outer_parts))"
+    tiles = with_tiles(members, F.expr(part), F.expr("outer_parts + if(in_core, 0, core_parts)"))
+    compared = map_groups(
         tiles, ["component_id", "part_a", "part_b"], partial(_partners_in_tile, threshold), "node long, partners long"
     )
-    return counted.groupBy("node").agg(F.sum("partners").alias("partners"))
+    within_core = members.where("in_core").selectExpr("node", "core_copies - copies")
+    return compared.union(within_core).groupBy("node").agg(F.sum("partners").alias("partners"))
 
 
 def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
@@ -121,20 +142,33 @@ def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _by_length(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """A mask for each length of vector."""
+    dimensions = rows["dimensions"].to_numpy()
+    return (dimensions == length for length in np.unique(dimensions))
+
+
 def _sort_keys(passes: int, seed: int, rows: pa.RecordBatch) -> Columns:
-    dimensions, keys = rows["dimensions"].to_numpy(), np.empty((len(rows), passes), np.int64)
-    for length in np.unique(dimensions).tolist():
-        alike = dimensions == length
+    keys = np.empty((len(rows), passes), np.int64)
+    for alike in _by_length(rows):
         vectors = _unit_vectors(rows["vector"].filter(alike))
         for number in range(passes):
-            planes = np.random.default_rng([seed, number]).standard_normal((length, KEY_BITS))
+            planes = np.random.default_rng([seed, number]).standard_normal((vectors.shape[1], KEY_BITS))
             keys[alike, number] = np.packbits(vectors @ planes > 0, axis=1).view(">i8")[:, 0]
     return np.repeat(rows["node"].to_numpy(), passes), np.tile(np.arange(passes), len(rows)), keys.ravel()
 
 
+def _mark_core(threshold: float, rows: pa.RecordBatch) -> Columns:
+    cosines = np.empty(len(rows))
+    for alike in _by_length(rows):
+        cosines[alike] = np.vecdot(*(_unit_vectors(rows[name].filter(alike)) for name in ("vector", "centre")))
+    return *rows.columns[:4], cosines >= math.cos(math.acos(threshold) / 2) + ROUNDING_MARGIN
+
+
 def _links_in_block(threshold: float, window: int, block: pa.RecordBatch) -> Columns:
     block = block.sort_by("rank")
-    return spanning_links(block["node"].to_numpy(), _pairs_in_windows(_unit_vectors(block["vector"]), threshold, window))
+    pairs = _pairs_in_windows(_unit_vectors(block["vector"]), threshold, window)
+    return spanning_links(block["node"].to_numpy(), pairs)
 
 
 def _pairs_in_windows(vectors: np.ndarray, threshold: float, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

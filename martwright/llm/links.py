@@ -13,14 +13,14 @@ from martwright.operators.graphs import connected_components
 LINK_SCHEMA = "high long, low long"
 
 
-def with_tiles(rows: DataFrame, member: str, parts: Column) -> DataFrame:
-    """Spread a group over tiles so that any two members meet in exactly one, and no tile holds over two parts.
+def with_tiles(rows: DataFrame, part: Column, parts_to_meet: Column) -> DataFrame:
+    """Spread a group that is divided into parts over tiles, of which none holds more than two parts.
 
-    A member falls into one of its group's ``parts`` by hash and is repeated for every tile (``part_a``,
-    ``part_b``) of that ``part``. A tile of one part compares it with itself, any other its two parts.
+    A row is repeated for the tile (``part_a``, ``part_b``) of its own ``part`` with each of the first so many.
+    A tile of one part compares it with itself, any other its two parts, so no two rows meet twice.
     """
-    part = F.pmod(F.xxhash64(member), parts).cast("int").alias("part")
-    repeated = rows.select("*", part, F.explode(F.sequence(F.lit(0), parts.cast("int") - 1)).alias("_other"))
+    others = F.posexplode(F.array_repeat(F.lit(0), parts_to_meet.cast("int"))).alias("_other", "_unused")
+    repeated = rows.select("*", part.cast("int").alias("part"), others).drop("_unused")
     tile = {"part_a": F.least("part", "_other"), "part_b": F.greatest("part", "_other")}
     return repeated.withColumns(tile).drop("_other")
 

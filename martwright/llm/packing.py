@@ -93,8 +93,8 @@ def padded_sequences(pieces: DataFrame, length: int = Packing.length, pad_id: in
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"), F.sum("length").alias("n_tokens"))
     ids = F.rpad(F.aggregate("pieces.ids", F.lit(b""), lambda head, piece: F.concat(head, piece)), length * 4, pad)
-    return sequences.select(
-        "sequence_id", ids.alias("ids"), "n_tokens", F.expr("pieces.doc_id AS doc_ids"), F.expr("pieces.offset AS offsets")
+    return sequences.withColumn("ids", ids).selectExpr(
+        "sequence_id", "ids", "n_tokens", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets"
     )
 
 

@@ -6,8 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.names import quoted
-from martwright.llm.documents import identified_texts, text_or_empty
+from martwright.llm.documents import identified_texts, text_or_empty, unpacked_row, whole_row
 from martwright.llm.rule_ensemble import RuleEnsemble, RuleLearner
 
 ACCEPT_FROM = 0.5
@@ -68,13 +67,14 @@ def train_quality_model(
 
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """Add to every row the ``score``, its chance of being good, and ``predicted``: 1 from a score of 0.5, else 0."""
-    rows = text_statistics(docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), "text"), "row")
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("score", "predicted")]
-    scored = rows.select(*kept, model.probability().alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= ACCEPT_FROM).cast("int"))
+    return _scored(docs, model).select(*unpacked_row(docs, "score", "predicted"))
 
 
 def drop_low_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
     """The rows that the model accepts, with the columns that they had."""
-    rows = text_statistics(docs.select(F.struct(*map(quoted, docs.columns)).alias("row"), "text"), "row")
-    return rows.where(model.probability() >= ACCEPT_FROM).select("row.*")
+    return _scored(docs, model).where("predicted = 1").select(*unpacked_row(docs))
+
+
+def _scored(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
+    scored = text_statistics(docs.select(whole_row(docs), "text"), "row").withColumn("score", model.probability())
+    return scored.withColumn("predicted", (F.col("score") >= ACCEPT_FROM).cast("int"))

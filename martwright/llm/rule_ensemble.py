@@ -105,7 +105,9 @@ class RuleLearner:
             nodes = [((), np.ones(len(labels), bool))]
             while nodes:
                 path, rows = nodes.pop()
-                split = len(path) < self.depth and self._best_split(bins[offered][:, rows], residual[rows], curvature[rows])
+                split = len(path) < self.depth and self._best_split(
+                    bins[offered][:, rows], residual[rows], curvature[rows]
+                )
                 if not split:
                     margin[rows] += self.shrinkage * residual[rows].sum() / (curvature[rows].sum() + LEAF_RIDGE)
                     continue
@@ -129,7 +131,9 @@ class RuleLearner:
 
     def _lasso(self, covers: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
         """Accelerated proximal gradient steps on the centred rules. Rows that look alike are taken together."""
-        patterns, counts = np.unique(np.packbits(np.column_stack([covers, labels > 0]), axis=1), axis=0, return_counts=True)
+        patterns, counts = np.unique(
+            np.packbits(np.column_stack([covers, labels > 0]), axis=1), axis=0, return_counts=True
+        )
         patterns = np.unpackbits(patterns, axis=1, count=covers.shape[1] + 1).astype(np.float32)
         share, target = (counts / counts.sum()).astype(np.float32), patterns[:, -1].copy()
         means = share @ patterns

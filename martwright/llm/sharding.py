@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from martwright.frames import materialized
 from martwright.functions.names import quoted
+from martwright.llm.documents import unpacked_row, whole_row
 from martwright.operators.ordered import with_sequence_number
 from martwright.operators.sampling import with_position
 
@@ -48,7 +49,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int, virtual_nodes: int = 2
     if min(shards, virtual_nodes) < 1 or shards * virtual_nodes > MAX_RING_NODES or slack < 0:
         raise ValueError(f"The ring takes from 1 to {MAX_RING_NODES} virtual nodes, and the slack cannot be negative.")
     positions, owners = _ring(rows.sparkSession, shards, virtual_nodes)
-    hashed = rows.select(F.struct(*map(quoted, rows.columns)).alias("row"), F.xxhash64(quoted(key)).alias("position"))
+    hashed = rows.select(whole_row(rows), F.xxhash64(quoted(key)).alias("position"))
     on_ring = with_position(hashed, "arc", "position", [json.dumps({"position": at}) for at in positions])
     on_ring = materialized(on_ring.withColumn("arc", F.col("arc") % len(owners)))
 
@@ -58,8 +59,8 @@ def assign_shards(rows: DataFrame, key: str, shards: int, virtual_nodes: int = 2
 
     ranked = with_sequence_number(on_ring, "arc", "position", "rank")
     placed = ranked.join(F.broadcast(placements), "arc").where("rank - first_rank BETWEEN 0 AND keys - 1")
-    kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
-    return placed.select(*kept, "shard", F.expr("first_slot + rank - first_rank AS slot"))
+    slotted = placed.withColumn("slot", F.expr("first_slot + rank - first_rank"))
+    return slotted.select(*unpacked_row(rows, "shard", "slot"))
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:

@@ -57,9 +57,10 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 4, part_rows: int =
     bucketed = distinct.withColumn("bucket", F.explode(F.array(*keys)))
     crowded = materialized(bucketed.groupBy("bucket").count().where(F.col("count") > part_rows))
     sized = balanced_join(bucketed, crowded, "bucket", "left", spread_by="node")
-    tiles = with_tiles(sized, "node", F.ifnull(F.ceil(F.col("count") / part_rows), F.lit(1))).drop("count")
+    parts = F.ifnull(F.ceil(F.col("count") / part_rows), F.lit(1))
+    tiles = with_tiles(sized, F.pmod(F.xxhash64("node"), parts), parts).drop("count")
     ordered = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "part")
-    links = map_partitions(ordered, lambda batches: (_links(radius, rows) for rows in _whole_tiles(batches)), LINK_SCHEMA)
+    links = map_partitions(ordered, lambda batches: map(partial(_links, radius), _whole_tiles(batches)), LINK_SCHEMA)
 
     components = with_component(distinct, "node", links).drop("node")
     linked = balanced_join(fingerprints, components, "fingerprint", spread_by="doc_id")
@@ -88,8 +89,8 @@ def _fingerprints(shingle_words: int, texts: pa.RecordBatch) -> Columns:
 
     content, offsets = words.spaced
     content, digest = content.tobytes(), xxhash.xxh64_intdigest
-    stretches = zip(offsets[first_words].tolist(), (offsets[first_words + np.repeat(width, shingles)] - 1).tolist())
-    hashes = np.array([digest(content[start:stop], SHINGLE_SEED) for start, stop in stretches], "<u8")
+    stretches = zip(offsets[first_words].data, (offsets[first_words + np.repeat(width, shingles)] - 1).data)
+    hashes = np.fromiter((digest(content[start:stop], SHINGLE_SEED) for start, stop in stretches), "<u8")
     majority = 2 * _bit_counts(hashes, shingles) > shingles[:, None]
     return texts["doc_id"], np.packbits(majority, axis=1, bitorder="little").view("<i8")[:, 0]
 
@@ -134,5 +135,6 @@ def _links(radius: int, rows: pa.RecordBatch) -> Columns:
     tile, part_a, part_b = _tile_numbers(rows), rows["part_a"].to_numpy(), rows["part_b"].to_numpy()
     side = 2 * tile + (rows["part"].to_numpy() != part_a)
     starts = np.where(part_a == part_b, np.arange(1, len(rows) + 1), np.searchsorted(side, side, "right"))
-    pairs = pairs_within(rows["fingerprint"].to_numpy().view(np.uint64), starts, np.searchsorted(tile, tile, "right"), radius)
+    stops = np.searchsorted(tile, tile, "right")
+    pairs = pairs_within(rows["fingerprint"].to_numpy().view(np.uint64), starts, stops, radius)
     return spanning_links(rows["node"].to_numpy(), pairs)

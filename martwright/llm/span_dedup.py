@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from martwright.frames import materialized
 from martwright.functions.names import quoted
 from martwright.llm.batches import Columns, binaries, lists, map_slices, offsets_of, ranges, sums_between
-from martwright.llm.documents import identified_texts
+from martwright.llm.documents import identified_texts, unpacked_row
 from martwright.llm.sentences import sentence_bounds
 from martwright.llm.words import LINE_FEED, Words
 from martwright.operators.joins import balanced_join
@@ -29,7 +29,7 @@ from martwright.operators.joins import balanced_join
 # Among a trillion spans, the chance of any false match is under one in a hundred thousand.
 DIGEST_BYTES = 12
 
-_CLEANED = "text string, n_sentences long, n_removed_sentences long, removed_spans array<struct<start: long, end: long>>"
+_CLEANED = "text string, n_sentences long, n_removed_sentences long, removed_spans array<struct<start long, end long>>"
 
 
 @dataclass(frozen=True)
@@ -58,9 +58,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     A text that loses nothing stays exactly as it was, even if null; one that loses everything becomes empty.
     Repeated rows are treated alike and do not count against each other. A row without an id loses only its own repeats.
     """
-    reported = ["n_sentences", "n_removed_sentences", "removed_spans"]
-    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in reported]
-    return _cleaned(docs, rule).select(*kept, *reported)
+    return _cleaned(docs, rule).select(*unpacked_row(docs, "n_sentences", "n_removed_sentences", "removed_spans"))
 
 
 def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -73,7 +71,7 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
         length = F.length("row.text").cast(docs.schema["n_chars"].dataType)
         updated = F.when(F.col("n_removed_sentences") > 0, length).otherwise(F.col("row.n_chars"))
         cleaned = cleaned.withColumn("row", F.col("row").withField("n_chars", updated))
-    return cleaned.select(*(F.col("row")[name].alias(name) for name in docs.columns))
+    return cleaned.select(*unpacked_row(docs))
 
 
 def _lost_digests(docs: DataFrame, rule: SpanRule) -> DataFrame:
@@ -107,11 +105,11 @@ class _Spans:
         self.bounds = bounds = sentence_bounds(self.words)
         self.first = np.searchsorted(bounds, self.words.first)
         text_of = np.repeat(np.arange(len(texts)), np.diff(self.first))
-        number = np.arange(len(text_of))
+        number, lengths = np.arange(len(text_of)), np.array([[rule.min_words], [rule.long_words]])
 
-        enough, plenty = (np.searchsorted(bounds, bounds[:-1] + n) for n in (rule.min_words, rule.long_words))
+        enough, plenty = np.searchsorted(bounds, bounds[:-1] + lengths)
         stop = np.minimum(np.maximum(number + rule.sentences, enough), plenty)
-        enough, plenty = (np.searchsorted(bounds, bounds[1:] - n, "right") - 1 for n in (rule.min_words, rule.long_words))
+        enough, plenty = np.searchsorted(bounds, bounds[1:] - lengths, "right") - 1
         start = np.maximum(np.minimum(number + 1 - rule.sentences, enough), plenty)
         forward = (number * len(bounds) + stop)[stop <= self.first[text_of + 1]]
         backward = (start * len(bounds) + number + 1)[start >= self.first[text_of]]

@@ -10,13 +10,12 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.frames import materialized
-from martwright.functions.names import quoted
+from martwright.llm.documents import unpacked_row, whole_row
 from martwright.operators.joins import balanced_join
 
 ALLOW, BLOCK = "allow", "block"
@@ -110,9 +109,11 @@ def judge_urls(
         is_bad: A row's label. Where it is null or not given, the verdict of a fitting rule serves as the label.
     """
     host, path = (F.regexp_extract(F.ifnull(F.col("url").cast("string"), F.lit("")), HOST_AND_PATH, n) for n in (1, 2))
-    shape = reduce(lambda text, form: F.regexp_replace(text, form[1], form[0]), WILDCARDS_BY_FORM.items(), F.col("path"))
+    shape = F.col("path")
+    for wildcard, pattern in WILDCARDS_BY_FORM.items():
+        shape = F.regexp_replace(shape, pattern, wildcard)
     urls = pages.select(
-        F.struct(*map(quoted, pages.columns)).alias("row"),
+        whole_row(pages),
         F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"),
         path.alias("path"),
         (F.lit(None) if is_bad is None else is_bad).cast("boolean").alias("is_bad"),
@@ -123,8 +124,7 @@ def judge_urls(
     judged = balanced_join(urls, materialized(tree.learn(urls)), ["host", "shape"], "left", spread_by="path")
     by_template = F.when(F.col("purity") >= tree.reject_at, BLOCK).otherwise(ALLOW)
     judged = judged.withColumns({"rule": F.col("ruling.rule"), "verdict": F.coalesce("ruling.verdict", by_template)})
-    added = ["host", "path", "rule", "verdict", "template", "purity"]
-    return judged.select(*(F.col("row")[name].alias(name) for name in pages.columns if name.lower() not in added), *added)
+    return judged.select(*unpacked_row(pages, "host", "path", "rule", "verdict", "template", "purity"))
 
 
 def _longest_fitting(rules: Sequence[UrlRule]) -> Column:
@@ -155,4 +155,5 @@ def _renamed(steps: DataFrame, chosen: DataFrame) -> DataFrame:
     """Put the shapes together again, with the chosen segments replaced by their ``wildcard``."""
     marked = balanced_join(steps, chosen, chosen.drop("wildcard").columns, "left", spread_by="shape")
     step = F.struct("depth", F.coalesce("wildcard", "segment").alias("segment"))
-    return marked.groupBy("host", "shape", *_COUNTS).agg(F.sort_array(F.collect_list(step))["segment"].alias("segments"))
+    in_order = F.sort_array(F.collect_list(step))["segment"]
+    return marked.groupBy("host", "shape", *_COUNTS).agg(in_order.alias("segments"))

@@ -26,7 +26,8 @@ def test_pairs_chains_and_a_cluster_larger_than_any_window(frame, as_if_large):
     twins = lone[:100] + 0.19 * rng.standard_normal((100, 24))
     cluster = lone[-1] + 0.13 * rng.standard_normal((150, 24))
     chain = [np.cos(angle) * np.eye(24)[0] + np.sin(angle) * np.eye(24)[1] for angle in np.arange(12) * 0.15]
-    vectors = rng.permutation([*lone, *twins, *cluster, *chain, *[cluster[0]] * 200])
+    tight = lone[-2] + rng.choice([0.001, 0.001, 0.08, 0.2], (150, 1)) * rng.standard_normal((150, 24))
+    vectors = rng.permutation([*lone, *twins, *cluster, *chain, *tight, *tight[:9], *[cluster[0]] * 200])
     rows = [(number, vector.tolist(), int(number % 7 == 0)) for number, vector in enumerate(vectors)]
     assert bag(find_similar_vectors(frame(COLUMNS, rows), window=8, block_rows=64)) == by_all_pairs(rows)
 

@@ -30,7 +30,9 @@ def assert_packed_in_order(pieces, ids_by_doc: dict[int, list[int]], length: int
     assert [doc_id for doc_id, _ in by_doc] == sorted(ids_by_doc)
     for doc_id, own in by_doc:
         ids = np.array(ids_by_doc[doc_id], "<u4")
-        assert [*(piece.start for piece in own), len(ids)] == list(accumulate((piece.length for piece in own), initial=0))
+        assert [*(piece.start for piece in own), len(ids)] == list(
+            accumulate((piece.length for piece in own), initial=0)
+        )
         for piece in own:
             assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(ids[piece.start :][: piece.length]), len(ids))
 
@@ -55,12 +57,18 @@ def test_the_query_packs_every_id_with_little_padding(spark, sample_dir, ids_of)
 
 
 def test_odd_rows_over_many_ranges_and_runs(odd_documents, ids_of):
-    pieces = pack_documents(odd_documents, word_tokenizer_file(), Packing(length=50, range_bytes=60_000, run_tokens=300))
-    assert_packed_in_order(queries.with_checksum(pieces).collect(), {key: ids_of(text) for key, text in ODD_DOCUMENTS}, 50)
+    pieces = pack_documents(
+        odd_documents, word_tokenizer_file(), Packing(length=50, range_bytes=60_000, run_tokens=300)
+    )
+    assert_packed_in_order(
+        queries.with_checksum(pieces).collect(), {key: ids_of(text) for key, text in ODD_DOCUMENTS}, 50
+    )
 
 
 def test_partitioning_does_not_matter(documents):
-    table, packing = documents((number * 3, prose(number, 4)) for number in range(80)), Packing(64, 1, 16, 64, 4000, 500)
+    table, packing = documents(
+        (number * 3, prose(number, 4)) for number in range(80)
+    ), Packing(64, 1, 16, 64, 4000, 500)
     one, other = (bag(pack_documents(rows, word_tokenizer_file(), packing)) for rows in (table, table.repartition(5)))
     assert one == other
 

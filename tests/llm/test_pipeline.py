@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from martwright import llm
 from martwright.frames import materialized
 from tests.llm.corpus import prose, word_tokenizer_file
 from tests.support import values
@@ -44,3 +47,10 @@ def test_stages_keep_the_columns(spark, odd_documents, frame, tmp_path, keep_row
         assert docs.dtypes == before.dtypes
     staying = Counter([-(2**63), 0, 3, 4, 5, 6, 7, 8, 11] if keep_rows else [])
     assert Counter(values(docs)) == Counter(values(pack(spark, docs, str(tmp_path)).where("start = 0"))) == staying
+
+
+def test_the_example_in_the_readme_runs(spark, sample_dir, tmp_path):
+    readme = Path(llm.__file__).with_name("README.md").read_text(encoding="utf-8")
+    (code,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    exec(code.replace("/data/corpus", sample_dir).replace("/data/packed", str(tmp_path / "packed")), {"spark": spark})
+    assert values(spark.read.parquet(str(tmp_path / "packed")).selectExpr("length(ids)").distinct()) == [4 * 2048]

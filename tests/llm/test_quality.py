@@ -22,7 +22,9 @@ def test_the_query_is_accurate_on_held_out_labels(spark, data_dir):
     rows = scores.collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        assert np.mean(
+            [row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        ) > 0.9
     assert not re.search("Python|Arrow|Exchange", plan_of(scores))
 
 
@@ -39,7 +41,9 @@ def test_few_compiled_rules_recover_a_conjunction(frame):
 def test_statistics_by_hand(documents):
     row = text_statistics(documents([(1, "Go go go!\n\n#1 Éa.\n#1 Éa.")])).first()
     assert (row.distinct_word_share, row.distinct_line_share, row.words_per_line) == (5 / 7, 2 / 3, 7 / 3)
-    assert (row.capital_share, row.digit_share, row.symbol_share, row.exclamation_share) == (3 / 24, 2 / 24, 2 / 24, 1 / 24)
+    assert (row.capital_share, row.digit_share, row.symbol_share, row.exclamation_share) == (
+        3 / 24, 2 / 24, 2 / 24, 1 / 24
+    )
 
 
 def test_the_sample_is_bounded_and_ignores_partitioning(documents, frame):
@@ -53,7 +57,9 @@ def test_the_sample_is_bounded_and_ignores_partitioning(documents, frame):
 
 
 def test_odd_rows(odd_documents, frame):
-    labels = frame(LABEL_COLUMNS, [(0, 0), (1, 0), (2, 0), (2, 1), (3, None), (None, 1), (4, 7), (6, 1), (9, 1), (11, 1)])
+    labels = frame(
+        LABEL_COLUMNS, [(0, 0), (1, 0), (2, 0), (2, 1), (3, None), (None, 1), (4, 7), (6, 1), (9, 1), (11, 1)]
+    )
     rows = score_quality(odd_documents, train_quality_model(odd_documents, labels)).collect()
     assert len(rows) == len(ODD_ROWS) and all(0 <= row.score <= 1 and row.words == "extra" for row in rows)
     assert [row.predicted for row in rows if row.doc_id in (0, 1, 2, 6, 9, 11)] == [0, 0, 0, 1, 1, 1]

@@ -16,7 +16,9 @@ from tests.support import plan_of
 
 def assert_gapless(rows) -> Counter:
     loads = Counter(row.shard for row in rows)
-    assert sorted((row.shard, row.slot) for row in rows) == [(n, slot) for n in sorted(loads) for slot in range(loads[n])]
+    assert sorted((row.shard, row.slot) for row in rows) == [
+        (n, slot) for n in sorted(loads) for slot in range(loads[n])
+    ]
     return loads
 
 

@@ -23,7 +23,9 @@ def fingerprint_of(text: str | None) -> int:
 
 
 def by_all_pairs(fingerprints: dict[int, int]) -> dict[int, int]:
-    return components(list(fingerprints), lambda left, right: (fingerprints[left] ^ fingerprints[right]).bit_count() <= 4)
+    return components(
+        list(fingerprints), lambda left, right: (fingerprints[left] ^ fingerprints[right]).bit_count() <= 4
+    )
 
 
 def scattered(rng: random.Random, centres: int, each: int, most_flips: int) -> list[int]:
@@ -52,7 +54,9 @@ def test_crowded_buckets_lose_no_link(spark, frame, as_if_large):
     rng = random.Random(0)
     prints = [*scattered(rng, 60, 3, 4), *scattered(rng, 1, 250, 9), *[7] * 200]
     prints = dict(enumerate(rng.sample(prints, len(prints))))
-    table = frame("doc_id long, fingerprint long", [(key, value - (value >> 63 << 64)) for key, value in prints.items()])
+    table = frame(
+        "doc_id long, fingerprint long", [(key, value - (value >> 63 << 64)) for key, value in prints.items()]
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         linked = link_fingerprints(table, part_rows=20).select("doc_id", "component_id").collect()
     assert sorted(map(tuple, linked)) == sorted(by_all_pairs(prints).items())

@@ -29,8 +29,9 @@ def by_all_runs(rows, rule: SpanRule) -> dict[int, list[str]]:
 def test_every_repeated_run_goes_and_the_spans_say_where(documents, as_if_large):
     rng, rule = random.Random(3), SpanRule(sentences=3, min_words=6, long_words=10)
     stock = [sentence(rng, words) for words in (1, 1, 2, 2, 3, 4, 5, 7, 11)]
+    gaps = [" ", "\n", "  "]
     rows = [
-        (number, "".join(rng.choice([*stock, sentence(rng, 3)]) + rng.choice([" ", "\n", "  "]) for _ in range(number % 14)))
+        (number, "".join(rng.choice([*stock, sentence(rng, 3)]) + rng.choice(gaps) for _ in range(number % 14)))
         for number in range(120)
     ]
     cleaned = remove_repeated_spans(documents(rows), rule).collect()
@@ -44,7 +45,9 @@ def test_a_shared_passage_stays_only_in_its_first_document(documents):
     passage, footer = prose(7, 8).replace("\n", " "), "Thank you. Come again. Bye."
     rows = [(3, f"Mine. {passage}\nMore of mine. {footer}"), (2, f"{passage} Yours. {footer}"), (4, passage), (5, None)]
     table = documents(rows).withColumn("n_chars", F.lit(-1))
-    assert set(bag(drop_repeated_spans(table))) == {(2, rows[1][1], -1), (3, f"Mine.\nMore of mine. {footer}", 47), (5, None, -1)}
+    assert set(bag(drop_repeated_spans(table))) == {
+        (2, rows[1][1], -1), (3, f"Mine.\nMore of mine. {footer}", 47), (5, None, -1)
+    }
 
 
 def test_odd_rows(odd_documents):
