@@ -1,10 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before kept, and the corpus folder.
+To run it all: ``spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.frames import materialized
@@ -15,6 +18,7 @@ from martwright.llm.quality import drop_low_quality
 from martwright.llm.simhash import drop_near_copies
 from martwright.llm.span_dedup import drop_repeated_spans
 from martwright.llm.subwords import tokenizer_file
+from martwright.session import build_session
 from martwright.sources.raw import Source
 
 
@@ -55,3 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("corpus_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    folders = parser.parse_args()
+    run(build_session(), folders.corpus_dir).write.parquet(folders.output_dir)
