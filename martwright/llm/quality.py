@@ -18,11 +18,13 @@ CHARACTER_CLASSES = {
     "exclamation": r"[!?]",
     "symbol": r"[#$%&*+/<=>@\[\\\]^_`{|}~�]",
 }
-# None of these depends on the language.
+# Distinct words are counted in each stretch of a hundred. Over a whole text their share would fall with its length.
+_WORDS_BY_STRETCH = "transform(words, (word, place) -> hash(word, place div 100))"
+# None of these needs to know the language.
 STATISTICS = {
     "log_words": "ln(1 + size(words))",
     "mean_word_length": "characters / greatest(size(words), 1)",
-    "distinct_word_share": "size(array_distinct(words)) / greatest(size(words), 1)",
+    "distinct_word_share": f"size(array_distinct({_WORDS_BY_STRETCH})) / greatest(size(words), 1)",
     "distinct_line_share": "size(array_distinct(lines)) / greatest(size(lines), 1)",
     "words_per_line": "size(words) / greatest(size(lines), 1)",
     **{f"{kind}_share": f"{kind} / greatest(characters, 1)" for kind in CHARACTER_CLASSES},

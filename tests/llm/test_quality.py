@@ -46,6 +46,12 @@ def test_statistics_by_hand(documents):
     )
 
 
+def test_a_long_text_does_not_look_more_repetitive_than_a_short_one(documents):
+    table = documents([(1, prose(1, 30)), (2, prose(2, 3000)), (3, "again " * 300)])
+    short, long, repetitive = values(text_statistics(table).select("distinct_word_share"))
+    assert long == pytest.approx(short, abs=0.1) and repetitive == 0.01
+
+
 def test_the_sample_is_bounded_and_ignores_partitioning(documents, frame):
     # The shouted texts stand in for junk.
     table = documents((number, prose(number).upper() if number % 3 else prose(number)) for number in range(90))
