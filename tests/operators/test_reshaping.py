@@ -15,7 +15,7 @@ from martwright.operators.compare import agreement_summary, differences_by_key,
 from martwright.operators.flatten import flatten_json_column
 from martwright.operators.pivot import cells_of, pivot_counts, pivot_listed
 from martwright.operators.privacy import MaskingPolicy, hash_columns, masked_columns
-from martwright.operators.sessions import sessionize
+from martwright.operators.sessions import session_progress, sessionize
 from martwright.session import settings
 from tests.support import bag, day, values
 
@@ -140,3 +140,18 @@ def test_protecting_a_misspelt_column_is_an_error(frame):
         hash_columns(frame("email string", []), "emial")
     with pytest.raises(ValueError, match="emial"):
         masked_columns("people", ["email"], [MaskingPolicy("people", "emial", str)])
+
+
+def test_progress_through_steps_equals_walking_each_session(frame):
+    chance, pause = random.Random(9), timedelta(seconds=2)
+    events = [
+        (chance.randrange(8), day(1) + timedelta(seconds=chance.randrange(80) / 4), chance.choice([None, 1, 2, 3]))
+        for _ in range(300)
+    ]
+    sessions = []
+    for user, at, step in sorted(events, key=lambda event: (*event[:2], event[2] or 0)):
+        if not sessions or sessions[-1][0] != user or at - sessions[-1][2] > pause:
+            sessions.append([user, at, at, 0])
+        sessions[-1][2:] = at, sessions[-1][3] + (step == sessions[-1][3] + 1)
+    progress = session_progress(frame("user int, at timestamp_ntz, step int", events), "user", "at", pause, "step", 3)
+    assert bag(progress, "user", "started_at", "ended_at", "reached") == Counter(map(tuple, sessions))
