@@ -21,15 +21,28 @@ def notes(spark: SparkSession, database: str, name: str) -> dict[str, str]:
     return json.loads(stored.get()) if stored.isDefined() else {}
 
 
+def partition_names(
+    spark: SparkSession, database: str, name: str, having: Mapping[str, str] | None = None
+) -> list[str]:
+    """The escaped names of all partitions, or of those with some given values."""
+    wanted = getattr(spark._jvm, "scala.Option").apply(having and _scala_map(spark, having))
+    joined = _catalog(spark).listPartitionNames(database, name, wanted).mkString("\n")
+    return joined.split("\n") if joined else []
+
+
 def location(spark: SparkSession, database: str, name: str, partition: Mapping[str, str] | None = None) -> str:
     """The folder of a table, or of one of its partitions."""
     if partition is None:
         entry = _catalog(spark).getTable(database, name)
     else:
-        entry = _catalog(spark).getPartition(database, name, spark._jvm.PythonUtils.toScalaMap(dict(partition)))
+        entry = _catalog(spark).getPartition(database, name, _scala_map(spark, partition))
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(entry.location()).toString()
 
 
+def _scala_map(spark: SparkSession, values: Mapping[str, str]):
+    return spark._jvm.PythonUtils.toScalaMap(dict(values))
+
+
 @lru_cache(maxsize=8)
 def _catalog(spark: SparkSession):
     return spark._jsparkSession.sharedState().externalCatalog()

@@ -63,7 +63,9 @@ def drop_table(table: str) -> str:
 
 def add_partitions(table: str, layout: Layout, folders: Mapping[Partition, str]) -> list[str]:
     """The statement, if one is needed, that adds the partitions with their folders."""
-    added = " ".join(f"{_partition_clause(layout, part)} LOCATION {sql_text(folder)}" for part, folder in folders.items())
+    added = " ".join(
+        f"{_partition_clause(layout, part)} LOCATION {sql_text(folder)}" for part, folder in folders.items()
+    )
     return [f"ALTER TABLE {table} ADD {added}"] if added else []
 
 

@@ -79,7 +79,9 @@ class Layout:
         if not self.date_field:
             return df
         period = truncate(self.date_field, self.granularity)
-        described = period.alias(self.partition_by, metadata={"comment": f"The {self.granularity} of {self.date_field}."})
+        described = period.alias(
+            self.partition_by, metadata={"comment": f"The {self.granularity} of {self.date_field}."}
+        )
         return df.drop(self.partition_by).select("*", described)
 
     def from_period_of(self, df: DataFrame, column: str, start: Column) -> DataFrame:

@@ -118,7 +118,9 @@ def read_lookup(table: Table, limit_bytes: int = REPLICATION_LIMIT_BYTES) -> Dat
 def table_statistics(tables: Sequence[Table]) -> DataFrame:
     """Refresh the optimizer's statistics, and report each table's rows, size and last change."""
     spark = tables[0].spark
-    concurrently(spark, [partial(spark.sql, f"ANALYZE TABLE {table.storage_name} COMPUTE STATISTICS") for table in tables])
+    concurrently(
+        spark, [partial(spark.sql, f"ANALYZE TABLE {table.storage_name} COMPUTE STATISTICS") for table in tables]
+    )
     largest_first = Window.orderBy(F.desc("size_mb"), "table_name")
     one_row_per_table = union_all(map(_measure, tables))
     return one_row_per_table.withColumn("size_rank", F.row_number().over(largest_first).cast("bigint"))

@@ -166,7 +166,7 @@ class Table:
         with self._lock:
             notes = self.properties()
             storage, load = self.schema.sql_name(notes["storage"]), int(notes["load"]) + 1
-            abandoned = self._listed(notes, f"PARTITION ({LOAD} = {load})")
+            abandoned = self._listed(notes, {LOAD: str(load)})
             self._execute(
                 *ddl.drop_partitions(storage, layout, [*_retired(notes), *abandoned]),
                 *ddl.add_partitions(storage, layout, _of_load(draft.partition_folders() if draft else {}, load)),
@@ -236,7 +236,8 @@ class Table:
         with self._lock:
             before, storage = self.properties(), self._new_storage()
             load = int(before.get("load", 0)) + 1
-            self._execute(*ddl.create_table(self.schema.sql_name(storage), columns, layout, location, _of_load(folders, load)))
+            partitions = _of_load(folders, load)
+            self._execute(*ddl.create_table(self.schema.sql_name(storage), columns, layout, location, partitions))
             own = {"storage": storage, "former": before.get("storage", ""), "load": load, "retired": "[]"}
             self._show({**before, **notes, **own, "layout": layout.to_json()})
             self._release(before.get("former"))
@@ -266,9 +267,9 @@ class Table:
         if any(storages) and not self.schema.names(f"*{_INCOMING}"):
             self._execute(*(ddl.drop_table(self.schema.sql_name(storage)) for storage in storages if storage))
 
-    def _listed(self, notes: Mapping[str, str], which: str = "") -> list[Partition]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.schema.sql_name(notes['storage'])} {which}").collect()
-        values = [[ddl.partition_value(level) for level in row.partition.split("/")] for row in listed]
+    def _listed(self, notes: Mapping[str, str], having: Mapping[str, str] | None = None) -> list[Partition]:
+        listed = catalog.partition_names(self.spark, self.schema.name, notes["storage"], having)
+        values = [[ddl.partition_value(level) for level in name.split("/")] for name in listed]
         return [Partition(levels[0] if len(levels) > 1 else None, int(levels[-1])) for levels in values]
 
     def _require_sibling(self, other: Table) -> None:

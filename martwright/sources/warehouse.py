@@ -147,7 +147,9 @@ class Schema:
 
     def remembered(self) -> list[list[str]]:
         """The latest definition of each table and view."""
-        latest = [file for name in files.list_names(self.spark, self._definitions) for file in self._versions(name)[-1:]]
+        latest = [
+            file for name in files.list_names(self.spark, self._definitions) for file in self._versions(name)[-1:]
+        ]
         return [json.loads(files.read_text(self.spark, file)) for file in latest]
 
     def _versions(self, name: str) -> list[str]:
