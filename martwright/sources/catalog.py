@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
-from martwright.sources.ddl import NOTES
+from martwright.sources.ddl import notes_in
 
 
 def has_table(spark: SparkSession, database: str, name: str) -> bool:
@@ -17,8 +16,8 @@ def has_table(spark: SparkSession, database: str, name: str) -> bool:
 
 def notes(spark: SparkSession, database: str, name: str) -> dict[str, str]:
     """The notes that this library keeps on a view."""
-    stored = _catalog(spark).getTable(database, name).properties().get(NOTES)
-    return json.loads(stored.get()) if stored.isDefined() else {}
+    text = _catalog(spark).getTable(database, name).viewText()
+    return notes_in(text.get()) if text.isDefined() else {}
 
 
 def partition_names(

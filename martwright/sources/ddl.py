@@ -14,9 +14,9 @@ from martwright.sources.layout import Layout
 
 # Each load of a partitioned table gets partitions of its own, so late rows never rewrite an old day.
 LOAD = "table_load"
-NOTES = "martwright.notes"
 STORAGE_MARK = "__rows_"
 
+_NOTES_START, _NOTES_END = "/* martwright ", " */"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 type Properties = Mapping[str, object]
@@ -43,9 +43,18 @@ def create_table(
     return [" ".join([*clauses, f"LOCATION {sql_text(location)}"]), *add_partitions(table, layout, folders)]
 
 
-def create_view(view: str, query: str, description: str, notes: Mapping[str, str]) -> str:
-    properties = f"TBLPROPERTIES ('{NOTES}' = {sql_text(json.dumps(notes))})"
-    return f"CREATE OR REPLACE VIEW {view} COMMENT {sql_text(description)} {properties} AS {query}"
+def create_view(view: str, query: str, description: str) -> str:
+    return f"CREATE OR REPLACE VIEW {view} COMMENT {sql_text(description)} AS {query}"
+
+
+def notes_comment(notes: Mapping[str, str]) -> str:
+    """Notes as a comment for the text of a view, so that one statement changes both. Nothing in them can end it."""
+    escaped = json.dumps(notes).replace("*", r"\u002a").replace("$", r"\u0024")
+    return f"{_NOTES_START}{escaped}{_NOTES_END}"
+
+
+def notes_in(view_text: str) -> dict[str, str]:
+    return json.loads(view_text.partition(_NOTES_START)[2].partition(_NOTES_END)[0] or "{}")
 
 
 def column_list(columns: StructType) -> str:

@@ -2,7 +2,7 @@
 
 Parquet tables have no ``MERGE``, ``UPDATE`` or ``DELETE``, and cannot be overwritten while they
 are read. So a table's name is a view of an external table that stores its rows. A change writes
-to a new folder and prepares the storage out of sight; replacing the view is the one statement
+to a new folder and prepares the storage out of sight; altering the view is the one statement
 that makes it count. Wherever a job stops, ``spark.table(name)`` shows the old or the new rows.
 Superseded files are left in place; ``maintenance.unused_folders`` lists them.
 
@@ -20,7 +20,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from martwright.functions.names import quoted
+from martwright.functions.names import quoted, sql_text
 from martwright.sources import catalog, ddl, files
 from martwright.sources.ddl import LOAD, STORAGE_MARK, Partition, Properties
 from martwright.sources.layout import PLAIN, Layout
@@ -243,19 +243,27 @@ class Table:
             self._release(before.get("former"))
 
     def _show(self, notes: Properties) -> None:
-        self._execute(view := self._view({key: str(value) for key, value in notes.items()}))
-        self.schema.remember(self.name, lambda: [*self._storage_definition(), view])
+        """An existing view is altered. Spark would replace it in two steps, between which the name is missing."""
+        notes = {key: str(value) for key, value in notes.items()}
+        query, description = self._query(notes), notes.get("description", "")
+        creation = ddl.create_view(self.sql_name, query, description)
+        if not (shown := self.properties()):
+            self._execute(creation)
+        else:
+            if shown.get("description", "") != description:
+                self._execute(f"ALTER VIEW {self.sql_name} SET TBLPROPERTIES ('comment' = {sql_text(description)})")
+            self._execute(f"ALTER VIEW {self.sql_name} AS {query}")
+        self.schema.remember(self.name, lambda: [*self._storage_definition(), creation])
 
     def _hide(self) -> None:
         self._execute(f"DROP VIEW IF EXISTS {self.sql_name}")
         self.schema.remember(self.name, list)
 
-    def _view(self, notes: Mapping[str, str]) -> str:
-        storage = self.schema.sql_name(notes["storage"])
-        query = f"SELECT * FROM {storage}"
+    def _query(self, notes: Mapping[str, str]) -> str:
+        select, storage = f"SELECT {ddl.notes_comment(notes)} *", self.schema.sql_name(notes["storage"])
         if _layout(notes).takes_loads:
-            query = f"SELECT * EXCEPT ({LOAD}) FROM {storage} WHERE {_live_filter(notes)}"
-        return ddl.create_view(self.sql_name, query, notes.get("description", ""), notes)
+            return f"{select} EXCEPT ({LOAD}) FROM {storage} WHERE {_live_filter(notes)}"
+        return f"{select} FROM {storage}"
 
     def _storage_definition(self) -> list[str]:
         location = catalog.location(self.spark, self.schema.name, self.properties()["storage"])

@@ -135,7 +135,7 @@ class Schema:
 
     def create_view(self, name: str, query: str, description: str = "") -> DataFrame:
         """Store a query under a name, to be computed afresh on each read, and return its rows."""
-        self.spark.sql(statement := ddl.create_view(self.sql_name(name), query, description, {}))
+        self.spark.sql(statement := ddl.create_view(self.sql_name(name), query, description))
         self.remember(name, lambda: [statement])
         return self.spark.table(self.sql_name(name))
 

@@ -124,6 +124,13 @@ def test_properties_survive_words_that_spark_redacts_in_listings(frame, table):
     assert (table.properties()["schedule"], table.layout()) == ("hourly", layout)
 
 
+def test_any_text_survives_as_a_property_or_a_new_description(spark, frame, table):
+    awkward = "it's */ /*+ -- ${env:HOME} \\* é\n"
+    table.replace(frame(COLUMNS, OLD)).replace(frame(COLUMNS, NEW), description=awkward, properties={"note": awkward})
+    assert table.properties()["note"] == spark.catalog.getTable(table.sql_name).description == awkward
+    assert ids(table) == [4, 5, 6]
+
+
 def test_a_rebuild_by_another_session_is_seen_by_the_next_run(spark, frame, warehouse, table):
     assert table.replace(frame(COLUMNS, OLD)).read().count() == 3
     elsewhere = Warehouse(spark.newSession(), warehouse.location)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.session import CHECKPOINT_SETTING, build_session
 
-CATALOG_CHANGES = ("ALTER TABLE", "CREATE TABLE", "DROP TABLE", "CREATE OR REPLACE VIEW", "DROP VIEW")
+CATALOG_CHANGES = ("ALTER TABLE", "CREATE TABLE", "DROP TABLE", "ALTER VIEW", "CREATE OR REPLACE VIEW", "DROP VIEW")
 QUICK_START_OPTIONS = (
     "-XX:TieredStopAtLevel=1",
     "-XX:ReservedCodeCacheSize=512m",
