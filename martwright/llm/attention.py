@@ -8,14 +8,16 @@ projections fold into the query and output matrices, so the embeddings themselve
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from martwright.llm.batches import offsets_of, ranges, sums_between
+from martwright.llm.batches import offsets_of, ranges, run_bounds, sums_between
 from martwright.llm.softmax_tree import BRANCHES, SoftmaxTree, TreeChoices, exponentials, row_sums
 
-TOKENS_SCORED_AT_ONCE = 8192
+TOKENS_SCORED_AT_ONCE = 32_768
 INITIAL_SCALE = 0.3
 # The layers that every token passes take smaller steps. Large ones can switch rectified units off for good.
 SHARED_RATE_FACTOR = 0.25
@@ -44,7 +46,7 @@ class Windows:
         return len(self._starts)
 
     def batch(self, chosen: np.ndarray | slice) -> Batch:
-        tokens = self._tape.take(self._starts[chosen, None] + np.arange(self._context + 1)).astype(np.int64)
+        tokens = sliding_window_view(self._tape, self._context + 1)[self._starts[chosen]]
         predicting = np.flatnonzero(np.arange(self._stride) < self._remaining[chosen, None])
         return Batch(tokens[:, :-1].copy(), self._stride, predicting, tokens[:, -self._stride :].take(predicting))
 
@@ -82,19 +84,21 @@ class AttentionModel:
         """A model that predicts by the counts alone: its last hidden unit is constant and carries their logs."""
         tree = SoftmaxTree(counts)
         rows = context + 3 * width + len(counts) + tree.log_priors.size
-        model = cls(tree, context, INITIAL_SCALE * np.random.default_rng(seed).standard_normal((rows, width), np.float32))
+        noise = np.random.default_rng(seed).standard_normal((rows, width), np.float32)
+        model = cls(tree, context, INITIAL_SCALE * noise)
         model.layers.branches[:] = 0
         model.layers.branches[:, -1] = tree.log_priors.ravel()
         return model
 
     @property
     def boundary(self) -> int:
-        return len(self.tree.path_offsets) - 2
+        return len(self.tree.leaves) - 1
 
     @property
     def layers(self) -> Layers:
         width = self.parameters.shape[1]
-        return Layers(*np.split(self.parameters, np.cumsum([self.context, width, width, width, self.boundary + 1])))
+        starts = accumulate([0, self.context, width, width, width, self.boundary + 1, self.tree.log_priors.size])
+        return Layers(*(self.parameters[start:stop] for start, stop in pairwise(starts)))
 
     def log_probabilities(self, ids: np.ndarray, offsets: np.ndarray, stride: int) -> np.ndarray:
         """The natural logarithm of each token's probability, given at least ``context - stride + 1`` before it."""
@@ -106,7 +110,9 @@ class AttentionModel:
         """The decimal logarithm of each text's probability."""
         return sums_between(self.log_probabilities(ids, offsets, stride), offsets) / np.log(10)
 
-    def trained(self, ids: np.ndarray, offsets: np.ndarray, batch_tokens: int, rate: float, seed: int) -> AttentionModel:
+    def trained(
+        self, ids: np.ndarray, offsets: np.ndarray, batch_tokens: int, rate: float, seed: int
+    ) -> AttentionModel:
         """A copy after one pass over the texts in random order, by Adagrad with one accumulator per row."""
         model, squares = replace(self, parameters=self.parameters.copy()), np.ones(len(self.parameters), np.float32)
         rates = np.full(len(self.parameters), rate, np.float32)
@@ -115,8 +121,9 @@ class AttentionModel:
         order, step = np.random.default_rng(seed).permutation(len(windows)), -(-batch_tokens // self.context)
         for start in range(0, len(order), step):
             rows, gradient = Forward(model, windows.batch(order[start : start + step])).gradient()
-            squares[rows] += row_sums(gradient * gradient) / gradient.shape[1]
-            model.parameters[rows] -= gradient * (rates[rows] / np.sqrt(squares[rows]))[:, None]
+            squares[rows] = summed = squares.take(rows) + row_sums(gradient * gradient) / gradient.shape[1]
+            gradient *= (rates.take(rows) / np.sqrt(summed))[:, None]
+            model.parameters[rows] = model.parameters.take(rows, axis=0) - gradient
         return model
 
 
@@ -131,7 +138,8 @@ class Forward:
         self._embedded = layers.embeddings.take(batch.inputs, axis=0)
         self._embedded += layers.positions
         self._own = self._embedded[:, -batch.stride :].reshape(-1, width)
-        self._queries = (self._own @ (layers.query / width**0.5)).reshape(-1, batch.stride, width)
+        self._scaled_query = layers.query * width**-0.5
+        self._queries = (self._own @ self._scaled_query).reshape(-1, batch.stride, width)
         self._attention = exponentials(self._queries @ self._embedded.mT)
         self._attention *= visible
         self._attention *= 1 / row_sums(self._attention)[..., None]
@@ -139,42 +147,37 @@ class Forward:
 
         hidden = self._own @ layers.from_own
         hidden += self._attended @ layers.from_attended
-        self._active = hidden > 0
-        hidden *= self._active
-        hidden[:, -1], self._active[:, -1] = 1, False
+        self._hidden = hidden.clip(0, np.inf, out=hidden)
+        hidden[:, -1] = 1
         branches = layers.branches.reshape(-1, BRANCHES, width)
-        self.choices = TreeChoices(model.tree, branches, hidden.take(batch.predicting, axis=0), batch.targets)
+        self.choices = TreeChoices(model.tree, branches, hidden, batch.predicting, batch.targets)
 
     def gradient(self) -> tuple[np.ndarray, np.ndarray]:
         """The parameter rows that the batch's negative log likelihood depends on, and its gradient by them."""
         layers, batch, width = self._layers, self._batch, self._own.shape[1]
-        by_hidden = np.zeros_like(self._own)
-        by_hidden[batch.predicting], by_branches = self.choices.gradients()
-        by_hidden *= self._active
+        by_hidden, by_branches = self.choices.gradients()
+        by_hidden *= self._hidden > 0
+        by_hidden[:, -1] = 0
 
         by_attended = (by_hidden @ layers.from_attended.T).reshape(self._queries.shape)
         by_logits = by_attended @ self._embedded.mT
         by_logits -= row_sums(by_logits * self._attention)[..., None]
         by_logits *= self._attention
-        by_queries = (by_logits @ self._embedded).reshape(-1, width) / width**0.5
+        by_queries = (by_logits @ self._embedded).reshape(-1, width)
         by_embedded = self._attention.mT @ by_attended
         by_embedded += by_logits.mT @ self._queries
-        by_own = by_hidden @ layers.from_own.T + by_queries @ layers.query.T
-        by_embedded[:, -batch.stride :] += by_own.reshape(self._queries.shape)
+        for errors, weights in ((by_hidden, layers.from_own), (by_queries, self._scaled_query)):
+            by_embedded[:, -batch.stride :] += (errors @ weights.T).reshape(self._queries.shape)
 
-        shared = np.concatenate(
-            [by_embedded.sum(axis=0), self._own.T @ by_queries, self._own.T @ by_hidden, self._attended.T @ by_hidden]
-        )
-        tokens, by_tokens = _sum_by_token(batch.inputs.ravel(), by_embedded.reshape(-1, width), len(layers.embeddings))
+        by_query = self._own.T @ by_queries * width**-0.5
+        shared = np.vstack([by_embedded.sum(axis=0), by_query, self._own.T @ by_hidden, self._attended.T @ by_hidden])
+        tokens, by_tokens = _sum_by_token(batch.inputs.ravel(), by_embedded.reshape(-1, width))
         branch_rows = len(layers.embeddings) + (self.choices.nodes[:, None] * BRANCHES + np.arange(BRANCHES)).ravel()
         rows = np.concatenate([np.arange(len(shared)), len(shared) + tokens, len(shared) + branch_rows])
-        return rows, np.concatenate([shared, by_tokens, by_branches.reshape(-1, width)])
+        return rows, np.concatenate([shared, by_tokens, by_branches])
 
 
-def _sum_by_token(tokens: np.ndarray, values: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    present = np.zeros(vocabulary, bool)
-    present[tokens] = True
-    distinct, place = np.flatnonzero(present), np.empty(vocabulary, np.int64)
-    place[distinct] = np.arange(len(distinct))
-    places = place.take(tokens)
-    return distinct, np.array([np.bincount(places, column) for column in values.T], values.dtype).T
+def _sum_by_token(tokens: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(tokens, kind="stable")
+    starts = run_bounds(tokens.take(order))[:-1]
+    return tokens[order[starts]].astype(np.int64), np.add.reduceat(values.take(order, axis=0), starts)

@@ -20,6 +20,8 @@ from martwright.sources import files
 
 # The working arrays of a slice take some tens of times its size.
 SLICE_SIZE = 1 << 21
+# An odd multiplier with evenly mixed bits, for hashing: 2**64 divided by the golden ratio.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 type Columns = Sequence[pa.Array | np.ndarray | list]
 
@@ -40,7 +42,9 @@ def map_partitions(
     return df.mapInArrow(lambda batches: (_batch(columns, arrow_schema) for columns in compute(batches)), schema)
 
 
-def map_groups(df: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_groups(
+    df: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
     """Turn each group into the columns of ``schema``. The caller must have bounded the size of the groups."""
     ship_package(df.sparkSession)
     arrow_schema = _arrow_schema(schema)
@@ -95,6 +99,11 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def windows_of(content: np.ndarray) -> np.ndarray:
+    """For every position of some bytes, the end included, the eight bytes before it as one number."""
+    return np.ndarray(len(content) + 1, "<u8", np.concatenate([np.zeros(8, np.uint8), content]), strides=(1,))
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 

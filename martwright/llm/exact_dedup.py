@@ -18,15 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.frames import materialized
-from martwright.llm.batches import Columns, binaries, binary_parts, map_slices
+from martwright.llm.batches import MIXER, Columns, binaries, binary_parts, map_slices, windows_of
 from martwright.llm.documents import identified_texts, with_ids_in
 from martwright.operators.joins import balanced_join
 
 # Every run of white space, except a single space, which needs no change.
 WHITE_SPACE_TO_REPLACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 WINDOW_BYTES = 8
-# An odd multiplier with evenly mixed bits: 2**64 divided by the golden ratio.
-WINDOW_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def find_exact_copies(
@@ -71,9 +69,7 @@ def chunk_starts(content: np.ndarray, offsets: np.ndarray, chunk_bytes: int) ->
     No chunk is over four times the usual size, and only a text's last is under a quarter of it.
     """
     shortest, longest = max(chunk_bytes // 4, WINDOW_BYTES), max(4 * chunk_bytes, WINDOW_BYTES)
-    padded = np.concatenate([np.zeros(WINDOW_BYTES, np.uint8), content])
-    windows = np.ndarray(len(content), "<u8", padded, strides=(1,))
-    proposed = iter(np.flatnonzero(windows * WINDOW_MULTIPLIER <= np.uint64((2**64 - 1) // chunk_bytes)).tolist())
+    proposed = iter(np.flatnonzero(windows_of(content) * MIXER <= np.uint64((2**64 - 1) // chunk_bytes)).tolist())
     starts, proposal = [], 0
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         own = [start]

@@ -21,12 +21,22 @@ from pyspark.sql import functions as F
 
 from martwright.frames import materialized
 from martwright.llm.attention import AttentionModel
-from martwright.llm.batches import Columns, binaries, binary_parts, lists, map_groups, map_partitions, map_slices, slices
+from martwright.llm.batches import (
+    Columns,
+    binaries,
+    binary_parts,
+    lists,
+    map_groups,
+    map_partitions,
+    map_slices,
+    slices,
+)
 from martwright.llm.documents import with_text_hash
 from martwright.llm.subwords import WordTokenizer, broadcast_file, word_tokenizer
-from martwright.llm.unigram import unigram_scores
+from martwright.llm.unigram import LOOKED_UP, FrequentWords, Unigrams, look_up
 from martwright.llm.words import Words
 
+IDENTITY = ["doc_id", "text_hash"]
 SHARD_GROWTH = 16
 
 
@@ -72,26 +82,28 @@ class Tokenized:
         return replace(self, rows=self.rows.where(condition))
 
 
-def score_documents(docs: DataFrame, held_out: Column, tokenizer_path: str, training: Training = Training()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, tokenizer_path: str, training: Training = Training()
+) -> DataFrame:
     """Learn from the documents that are not ``held_out``, a condition on ``doc_id``, and score all of them.
 
-    Returns ``doc_id``, ``held_out``, the columns of ``unigram_scores``, the model's log10 probability of the text as
+    Returns ``doc_id``, ``held_out``, the columns of ``Unigrams.scores``, the model's log10 probability of the text as
     ``score``, and ``n_subwords``. A null or empty text is scored as its end alone. A repeated row is learnt from each
     time and reported once. With nothing to learn from, all subwords are equally likely.
     """
     held_out = F.ifnull(held_out, F.lit(False))
-    tokenized = tokenize(docs, tokenizer_path)
+    unigrams = Unigrams.count(docs.where(~held_out))
+    tokenized = tokenize(docs, tokenizer_path, unigrams)
     scores = model_scores(tokenized, train(tokenized.where(~held_out), training), training.stride)
-    both = unigram_scores(docs, docs.where(~held_out)).join(scores, ["doc_id", "text_hash"])
-    return both.select("doc_id", held_out.alias("held_out"), *both.columns[2:])
+    both = unigrams.scores(tokenized.rows, IDENTITY).join(scores, IDENTITY)
+    return both.select("doc_id", held_out.alias("held_out"), *both.columns[len(IDENTITY) :])
 
 
-def tokenize(docs: DataFrame, tokenizer_path: str) -> Tokenized:
-    """Encode the texts, with A to Z lower-cased, and keep the ids in the shared folder."""
+def tokenize(docs: DataFrame, tokenizer_path: str, unigrams: Unigrams) -> Tokenized:
+    """Encode the texts, with A to Z lower-cased, into the shared folder. The same pass looks their words up."""
     definition = broadcast_file(docs.sparkSession, tokenizer_path)
-    rows = map_slices(
-        with_text_hash(docs), partial(_tokenize, definition), "doc_id long, text_hash long, n_subwords long, ids binary"
-    )
+    columns = f"doc_id long, text_hash long, n_subwords long, ids binary, {LOOKED_UP}"
+    rows = map_slices(with_text_hash(docs), partial(_tokenize, definition, unigrams.frequent), columns)
     return Tokenized(materialized(rows), WordTokenizer(definition.value).size + 1)
 
 
@@ -112,17 +124,20 @@ def train(corpus: Tokenized, training: Training = Training()) -> AttentionModel:
 def model_scores(corpus: Tokenized, model: AttentionModel, stride: int) -> DataFrame:
     """Each distinct ``doc_id`` and ``text_hash`` with its ``score`` and ``n_subwords``."""
     score = partial(_score, corpus.rows.sparkSession.sparkContext.broadcast(model), corpus.id_type, stride)
-    scores = map_slices(corpus.rows, score, "doc_id long, text_hash long, score double, n_subwords long", sized_by="ids")
-    return scores.dropDuplicates(["doc_id", "text_hash"])
+    scores = map_slices(
+        corpus.rows, score, "doc_id long, text_hash long, score double, n_subwords long", sized_by="ids"
+    )
+    return scores.dropDuplicates(IDENTITY)
 
 
-def _tokenize(definition: Broadcast[bytes], texts: pa.RecordBatch) -> Columns:
+def _tokenize(definition: Broadcast[bytes], frequent: Broadcast[FrequentWords], texts: pa.RecordBatch) -> Columns:
     tokenizer, words = word_tokenizer(definition.value), Words(pc.ascii_lower(texts["text"]))
     ids, word_offsets = tokenizer.ids(words.distinct)
     offsets = word_offsets[words.first]
     ids = np.insert(ids.astype(np.min_scalar_type(tokenizer.size)), offsets[1:], tokenizer.size)
     offsets += np.arange(len(offsets))
-    return texts["doc_id"], texts["text_hash"], np.diff(offsets), binaries(ids, offsets)
+    looked_up = look_up(words, frequent.value)
+    return texts["doc_id"], texts["text_hash"], np.diff(offsets), binaries(ids, offsets), *looked_up
 
 
 def _token_counts(corpus: Tokenized) -> np.ndarray:
@@ -154,7 +169,9 @@ def _averaged(model: AttentionModel, corpus: Tokenized, training: Training) -> A
     return replace(model, parameters=parameters)
 
 
-def _train_shard(model: Broadcast[AttentionModel], id_type: np.dtype, training: Training, shard: pa.RecordBatch) -> Columns:
+def _train_shard(
+    model: Broadcast[AttentionModel], id_type: np.dtype, training: Training, shard: pa.RecordBatch
+) -> Columns:
     number = shard["shard"][0].as_py()
     ids, offsets = binary_parts(shard.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])["ids"], id_type)
     batch, rate = (training.batch, training.rate) if number else (training.first_batch, training.first_rate)

@@ -93,7 +93,7 @@ class PieceEncoder:
         self._automaton.make_automaton()
         self._history = lru_cache(CACHED_PAIRS)(self._merge_history)
         self._may_follow = lru_cache(CACHED_PAIRS)(self.compatible)
-        self._cache = EncodingCache(lambda segments: list(map(self._segment_ids, segments)))
+        self._cache = EncodingCache(lambda parts: pa.array(map(self._segment_ids, parts.to_pylist()), parts.type))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Texts are first cut between bytes that no piece has side by side, and each distinct segment is done once."""

@@ -7,92 +7,97 @@ over the whole vocabulary, and the probabilities still add up to one.
 from __future__ import annotations
 
 import heapq
+from itertools import pairwise
 
 import numpy as np
 
 from martwright.llm.batches import offsets_of, ranges, run_bounds
 
 BRANCHES = 16
-ROWS_PER_PRODUCT = 32
 # Logits are clipped to this, which keeps their exponentials finite without a search for the largest.
 LOGIT_LIMIT = 40.0
 
 
 class SoftmaxTree:
-    """The shape of the tree.
+    """The shape of the tree. Its leaves are numbered from left to right, so every branch holds a range of them.
 
     Attributes:
+        leaves: The leaf of each token.
+        bounds: For each node, the first leaf of each branch, followed by the end of the last.
+        extents: The first and the last column of ``bounds``.
         log_priors: For each node and branch, its log probability under the counts, each raised by one.
-        path_offsets: Where each token's choices start in ``path_nodes`` and ``path_branches``.
     """
 
     def __init__(self, counts: np.ndarray):
-        tokens = len(counts)
-        weights = [*(counts + 1).tolist(), *[0] * (-(tokens - 1) % (BRANCHES - 1))]
-        heap, paths, shares = [(weight, item, [item]) for item, weight in enumerate(weights)], [[] for _ in weights], []
-        heapq.heapify(heap)
+        weights = [*(counts + 1).tolist(), *[0] * (-(len(counts) - 1) % (BRANCHES - 1))]
+        heap, sizes, children = sorted(zip(weights, range(len(weights)))), [1] * len(weights), []
         while len(heap) > 1:
-            child_weights, _, below = zip(*(heapq.heappop(heap) for _ in range(BRANCHES)))
-            for branch, leaves in enumerate(below):
-                for leaf in leaves:
-                    paths[leaf].append((len(shares), branch))
-            shares.append(np.divide(child_weights, sum(child_weights)))
-            heapq.heappush(heap, (sum(child_weights), len(weights) + len(shares), sum(below, [])))
-        choices = np.array([choice for path in paths[:tokens] for choice in path])
+            children.append([heapq.heappop(heap)[1] for _ in range(BRANCHES)])
+            for amounts in (weights, sizes):
+                amounts.append(sum(amounts[child] for child in children[-1]))
+            heapq.heappush(heap, (weights[-1], len(weights) - 1))
+
+        self.bounds = np.pad(np.take(sizes, children).cumsum(axis=1), ((0, 0), (1, 0)))
+        first_leaf = np.zeros(len(weights), np.min_scalar_type(sizes[-1]))
+        for node in range(-1, -len(children) - 1, -1):
+            self.bounds[node] += first_leaf[node]
+            first_leaf[children[node]] = self.bounds[node, :-1]
+        self.leaves, self.extents = first_leaf[: len(counts)], self.bounds.T[[0, -1]].copy()
+        shares = np.take(weights, children) / np.array(weights[-len(children) :])[:, None]
         self.log_priors = np.log(np.maximum(shares, np.exp(-LOGIT_LIMIT)))
-        self.path_offsets = offsets_of(np.array([len(path) for path in paths[:tokens]]))
-        self.path_nodes = choices[:, 0].astype(np.min_scalar_type(len(shares)))
-        self.path_branches = choices[:, 1].astype(np.uint8)
 
 
 class TreeChoices:
-    """The choices that lead to a batch of target tokens, given a hidden vector for each.
+    """The choices that lead to a batch of target tokens, which the given ``rows`` of ``hidden`` predict.
 
-    Choices are sorted by node and padded to blocks of one node each, so one batched product gives all logits.
+    With the targets sorted by leaf, those that pass a node lie together, and one product gives its logits.
     ``weights`` has the shape (nodes, branches, width).
     """
 
-    def __init__(self, tree: SoftmaxTree, weights: np.ndarray, hidden: np.ndarray, targets: np.ndarray):
-        first = tree.path_offsets.take(targets)
-        self._depths = tree.path_offsets.take(targets + 1) - first
-        choices = ranges(first, self._depths)
-        nodes = tree.path_nodes.take(choices)
-        order = np.argsort(nodes, kind="stable")
-        bounds = run_bounds(nodes.take(order))
-        blocks = -(-np.diff(bounds) // ROWS_PER_PRODUCT)
-        self.nodes, self._first_blocks = nodes[order[bounds[:-1]]].astype(np.int64), offsets_of(blocks)[:-1]
-
-        self._rows = np.empty(len(choices), np.int64)
-        self._rows[order] = ranges(self._first_blocks * ROWS_PER_PRODUCT, np.diff(bounds))
-        self._taken = self._rows * BRANCHES + tree.path_branches.take(choices)
-        token_of_row = np.zeros(blocks.sum() * ROWS_PER_PRODUCT, np.int64)
-        token_of_row[self._rows] = np.repeat(np.arange(len(targets)), self._depths)
-
-        self._hidden = hidden.take(token_of_row, axis=0).reshape(-1, ROWS_PER_PRODUCT, hidden.shape[1])
-        self._weights = weights.take(np.repeat(self.nodes, blocks), axis=0)
-        self._odds = exponentials(self._hidden @ self._weights.mT).reshape(-1, BRANCHES)
-        self._totals = row_sums(self._odds).take(self._rows)
+    def __init__(
+        self, tree: SoftmaxTree, weights: np.ndarray, hidden: np.ndarray, rows: np.ndarray, targets: np.ndarray
+    ):
+        leaves = tree.leaves.take(targets)
+        self._order = np.argsort(leaves, kind="stable")
+        self._rows, self._shape = rows.take(self._order), hidden.shape
+        self._hidden, leaves = hidden.take(self._rows, axis=0), leaves.take(self._order)
+
+        firsts = run_bounds(leaves).astype(np.int32)
+        before_leaf = np.repeat(firsts, np.diff(leaves[firsts[:-1]], prepend=-1, append=tree.bounds[-1, -1]))
+        self.nodes = np.flatnonzero(np.less(*before_leaf.take(tree.extents)))
+        self._weights, edges = weights.take(self.nodes, axis=0), before_leaf[tree.bounds[self.nodes]]
+        self._starts, self._passing = edges[:, 0], edges[:, -1] - edges[:, 0]
+        first_choices = offsets_of(self._passing).tolist()
+        self._tokens = list(map(slice, self._starts.tolist(), edges[:, -1].tolist()))
+        branches = np.repeat(np.tile(np.arange(BRANCHES), len(edges)), np.diff(edges).ravel())
+        self._taken = np.arange(0, BRANCHES * len(branches), BRANCHES) + branches
+
+        self._odds = np.empty((len(branches), BRANCHES), hidden.dtype)
+        self._odds_by_node = [self._odds[start:stop] for start, stop in pairwise(first_choices)]
+        for tokens, own_weights, logits in zip(self._tokens, self._weights.mT, self._odds_by_node):
+            self._hidden[tokens].dot(own_weights, logits)
+        self._totals = row_sums(exponentials(self._odds))
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each target's probability."""
-        running = np.cumsum(np.log(self._odds.take(self._taken) / self._totals), dtype=np.float64)
-        return np.diff(running.take(np.cumsum(self._depths) - 1), prepend=0)
+        target_of_choice = self._order.take(ranges(self._starts, self._passing))
+        return np.bincount(target_of_choice, np.log(self._odds.take(self._taken) / self._totals))
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of the negative log likelihood by the hidden vectors, and by the weights of ``nodes``."""
-        scale = np.zeros((len(self._odds), 1), self._odds.dtype)
-        scale[self._rows, 0] = 1 / self._totals
-        errors = self._odds * scale
-        errors.reshape(-1)[self._taken] -= 1
-        errors = errors.reshape(-1, ROWS_PER_PRODUCT, BRANCHES)
-        by_row = (errors @ self._weights).reshape(len(scale), -1)
-
-        first = offsets_of(self._depths)[:-1]
-        by_hidden, deeper = by_row.take(self._rows.take(first), axis=0), np.arange(len(first))
-        for level in range(1, self._depths.max()):
-            deeper = deeper[self._depths.take(deeper) > level]
-            by_hidden[deeper] += by_row.take(self._rows.take(first.take(deeper) + level), axis=0)
-        return by_hidden, np.add.reduceat(errors.mT @ self._hidden, self._first_blocks)
+        """The gradient of the negative log likelihood by ``hidden``, and by the weights of ``nodes``.
+
+        The odds are turned into the errors in place, so this is the last thing that can be asked.
+        """
+        self._odds *= (1 / self._totals)[:, None]
+        self._odds.reshape(-1)[self._taken] -= 1
+        by_sorted, by_weights = np.zeros((len(self._rows) + 1, self._shape[1]), self._odds.dtype), []
+        for tokens, own_weights, errors in zip(self._tokens, self._weights, self._odds_by_node):
+            passing = by_sorted[tokens]
+            passing += errors.dot(own_weights)
+            by_weights.append(errors.T.dot(self._hidden[tokens]))
+        place = np.full(self._shape[0], -1)
+        place[self._rows] = np.arange(len(self._rows))
+        return by_sorted.take(place, axis=0), np.concatenate(by_weights)
 
 
 def exponentials(logits: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +13,13 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from martwright.llm.batches import binaries, binary_parts, offsets_of
+from martwright.llm.batches import binaries, binary_parts
+from martwright.llm.words import WordIndex
 from martwright.sources import files
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 500_000
-LONGEST_CACHED_WORD = 48
-WORDS_PER_CALL = 512
+CACHE_BYTES = 48 << 20
+WORDS_PER_CALL = 1024
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,28 +34,28 @@ def broadcast_file(spark: SparkSession, location: str) -> Broadcast[bytes]:
 
 
 class EncodingCache:
-    """Remembers the ids of a bounded number of words. ``encode`` gives those of new words, as ``ID_TYPE`` bytes."""
+    """Remembers the ids of a bounded number of words. ``encode`` gives those of new words, as ``ID_TYPE`` bytes.
 
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], capacity: int = CACHED_WORDS):
-        self._encode, self._capacity, self._known = encode, capacity, {}
+    Words and ids are held in Arrow arrays, which take a third of the memory of a dictionary.
+    """
+
+    def __init__(self, encode: Callable[[pa.LargeBinaryArray], pa.LargeBinaryArray], capacity: int = CACHE_BYTES):
+        self._encode, self._capacity = encode, capacity
+        self._ids = pa.array([], pa.large_binary())
+        self._index = WordIndex(self._ids)
 
     def ids(self, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words end to end, and the offset at which each word's start."""
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self._known.get, distinct))
-        missing = [index for index, ids in enumerate(encoded) if ids is None]
-        self._make_room(len(missing))
-        for index, ids in zip(missing, self._encode([distinct[index] for index in missing]), strict=True):
-            encoded[index] = ids
-            if len(word := distinct[index]) <= LONGEST_CACHED_WORD:
-                self._known[word] = ids
-        return binary_parts(pa.array(encoded, pa.large_binary()).take(words.indices), ID_TYPE)
-
-    def _make_room(self, needed: int) -> None:
-        """Frequent words tend to be met early, so it is the newest quarter that is forgotten."""
-        if len(self._known) + needed > self._capacity:
-            for _ in range(min(len(self._known), max(needed, self._capacity // 4))):
-                self._known.popitem()
+        # Frequent words tend to be met early, so it is the newest that are forgotten.
+        while self._index.words.nbytes + self._ids.nbytes > self._capacity:
+            kept = len(self._ids) * 2 // 3
+            self._index, self._ids = WordIndex(self._index.words[:kept]), self._ids[:kept]
+        entries = self._index.find(words.dictionary)
+        if len(new := words.dictionary.filter(entries < 0)):
+            entries[entries < 0] = len(self._ids) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+            self._index.extend(new)
+        return binary_parts(self._ids.take(entries).take(words.indices), ID_TYPE)
 
 
 class WordTokenizer:
@@ -73,14 +73,17 @@ class WordTokenizer:
     def _plain_ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode(self, words: list[bytes]) -> list[bytes]:
-        encoded = []
-        for part in batched((word[:-1].decode(errors="replace") for word in words), WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part))
-            per_word = binaries(np.array(encoding.ids, ID_TYPE), offsets_of(lengths))
-            encoded += per_word.to_numpy(zero_copy_only=False).tolist()
-        return encoded
+    def _encode(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        parts = (words.slice(start, WORDS_PER_CALL) for start in range(0, len(words), WORDS_PER_CALL))
+        return pa.concat_arrays(list(map(self._encode_joined, parts)))
+
+    def _encode_joined(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The words each end with a space, so together they are one text. Its tokens are dealt back by position."""
+        text = binary_parts(words)[0].tobytes().decode(errors="replace")
+        encoding = self._tokenizer.encode(text, add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == ord(" "))
+        return binaries(np.array(encoding.ids, ID_TYPE), np.append(0, np.searchsorted(token_starts, spaces)))
 
 
 @lru_cache(maxsize=1)

@@ -7,9 +7,10 @@ are looked up in a broadcast table of bounded size. All others go through the jo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,50 +20,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.frames import materialized
-from martwright.llm.batches import Columns, lists, map_partitions, map_slices, slices, sums_between
-from martwright.llm.documents import identified_texts, with_text_hash
-from martwright.llm.words import Words
+from martwright.llm.batches import Columns, lists, map_partitions, slices, sums_between
+from martwright.llm.documents import identified_texts
+from martwright.llm.words import WordIndex, Words
 from martwright.operators.joins import balanced_join
 
+LOOKED_UP = "n_words long, n_known long, log_counts double, other_words array<binary>"
 LONGEST_BROADCAST_WORD = 32
-SLICES_COUNTED_TOGETHER = 8
+SLICES_COUNTED_TOGETHER = 16
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """Each distinct ``word``, as bytes with A to Z lower-cased and a trailing space, and its ``count``."""
-    counted = map_partitions(identified_texts(docs).select("text"), _partial_counts, "word binary, count long")
-    return counted.groupBy("word").agg(F.sum("count").alias("count"))
+class FrequentWords(NamedTuple):
+    """``counts`` has a zero at its end, for the words that are not found."""
 
+    index: WordIndex
+    counts: np.ndarray
 
-def unigram_scores(docs: DataFrame, training: DataFrame, broadcast_words: int = 500_000) -> DataFrame:
-    """Score ``docs`` by the word counts of ``training``. A text's tokens are its words and then one end token.
 
-    Returns, per distinct ``doc_id`` and ``text_hash``: ``n_tokens``, ``n_known`` of them seen in training, the number
-    of ``train_tokens``, and ``base_score``, the sum of log10((count + 1) / (train_tokens + distinct tokens + 1)).
-    ``broadcast_words`` affects the cost and never the result.
+@dataclass(frozen=True)
+class Unigrams:
+    """The counts of the training tokens. A text's tokens are its words, with A to Z lower-cased, and one end token.
+
+    Scoring takes two steps, so that the first can share a pass over the texts with other work:
+    ``look_up`` within a task, and then ``scores``.
     """
-    counts, ends = materialized(count_words(training)), identified_texts(training).count()
-    words, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    train_tokens = words + ends
-    log_total = math.log10(train_tokens + distinct + (ends > 0) + 1)
-
-    is_frequent = (F.length("word") <= LONGEST_BROADCAST_WORD) & (F.col("count") > _cutoff(counts, broadcast_words))
-    frequent = docs.sparkSession.sparkContext.broadcast(counts.where(is_frequent).toArrow().combine_chunks())
-    looked_up = map_slices(
-        with_text_hash(docs),
-        partial(_look_up, frequent),
-        "doc_id long, text_hash long, n_words long, n_known long, log_counts double, other_words array<binary>",
-    )
-    identity = ["doc_id", "text_hash"]
-    looked_up = materialized(looked_up.dropDuplicates(identity))
-    others = looked_up.select(*identity, F.explode("other_words").alias("word"))
-    joined = balanced_join(others, counts.where(~is_frequent), "word", spread_by="doc_id")
-    joined = joined.selectExpr(*identity, "0L AS n_words", "1L AS n_known", "log10(count + 1) AS log_counts")
-    return looked_up.drop("other_words").unionByName(joined).groupBy(*identity).agg(
-        (F.sum("n_words") + 1).alias("n_tokens"),
-        (F.sum("n_known") + int(ends > 0)).alias("n_known"),
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.sum("log_counts") + math.log10(ends + 1) - (F.sum("n_words") + 1) * log_total).alias("base_score"),
+
+    frequent: Broadcast[FrequentWords]
+    counts: DataFrame
+    ends: int
+    tokens: int
+    distinct: int
+
+    @classmethod
+    def count(cls, docs: DataFrame, broadcast_words: int = 500_000) -> Unigrams:
+        """``broadcast_words`` bounds the table of frequent words. It affects the cost and never a score."""
+        texts = identified_texts(docs)
+        counts = map_partitions(texts.select("text"), _partial_counts, "word binary, count long")
+        counts, ends = materialized(counts.groupBy("word").agg(F.sum("count").alias("count"))), texts.count()
+        words, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        is_frequent = (F.length("word") <= LONGEST_BROADCAST_WORD) & (F.col("count") > _cutoff(counts, broadcast_words))
+        table = counts.where(is_frequent).toArrow()
+        index = WordIndex(table["word"].cast(pa.large_binary()).combine_chunks())
+        frequent = FrequentWords(index, np.append(table["count"].to_numpy(), 0))
+        shared = docs.sparkSession.sparkContext.broadcast(frequent)
+        return cls(shared, counts, ends, words + ends, distinct + (ends > 0))
+
+    def scores(self, looked_up: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Per distinct ``identity``: ``n_tokens``, ``n_known`` from training, ``train_tokens`` and ``base_score``.
+
+        The score is the sum over the tokens of log10((count + 1) / (training tokens + distinct ones + 1)).
+        """
+        words = looked_up.select(*identity, F.explode("other_words").alias("word"))
+        joined = balanced_join(words, self.counts, "word", spread_by=identity)
+        parts = looked_up.selectExpr(*identity, "1 AS copies", "n_words + 1 AS n_tokens", "n_known", "log_counts")
+        parts = parts.union(joined.selectExpr(*identity, "0", "0", "1", "log10(count + 1)"))
+        n_tokens, n_known = (F.expr(f"sum({name}) div sum(copies)") for name in ("n_tokens", "n_known"))
+        log_counts = F.expr("sum(log_counts) / sum(copies)") + math.log10(self.ends + 1)
+        return parts.groupBy(*identity).agg(
+            n_tokens.alias("n_tokens"),
+            (n_known + int(self.ends > 0)).alias("n_known"),
+            F.lit(self.tokens).cast("long").alias("train_tokens"),
+            (log_counts - n_tokens * math.log10(self.tokens + self.distinct + 1)).alias("base_score"),
+        )
+
+
+def look_up(words: Words, frequent: FrequentWords) -> Columns:
+    """The ``LOOKED_UP`` columns for lower-cased texts: what the frequent words give, and the list of the others."""
+    distinct, indices = words.distinct.dictionary, words.distinct.indices.to_numpy()
+    counts = frequent.counts.take(frequent.index.find(distinct))
+    others = np.flatnonzero((counts == 0).take(indices))
+    first_other = np.searchsorted(others, words.first)
+    return (
+        np.diff(words.first),
+        np.diff(words.first - first_other),
+        sums_between(np.log10(counts + 1).take(indices), words.first),
+        lists(distinct.take(indices[others]), first_other),
     )
 
 
@@ -84,22 +116,3 @@ def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         words, counts = zip(*several)
         merged = pa.concat_arrays(words).dictionary_encode()
         yield merged.dictionary, np.bincount(merged.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
-
-
-def _look_up(frequent: Broadcast[pa.Table], texts: pa.RecordBatch) -> Columns:
-    words = Words(pc.ascii_lower(texts["text"]))
-    distinct, indices = words.distinct.dictionary, words.distinct.indices.to_numpy()
-    places = pc.index_in(frequent.value["word"], distinct.cast(pa.binary()))
-    counts = np.zeros(len(distinct), np.int64)
-    counts[places.drop_null().to_numpy()] = frequent.value["count"].filter(places.is_valid()).to_numpy()
-
-    others = np.flatnonzero((counts == 0).take(indices))
-    first_other = np.searchsorted(others, words.first)
-    return (
-        texts["doc_id"],
-        texts["text_hash"],
-        np.diff(words.first),
-        np.diff(words.first - first_other),
-        sums_between(np.log10(counts + 1).take(indices), words.first),
-        lists(distinct.take(indices[others]), first_other),
-    )

@@ -9,10 +9,13 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from martwright.llm.batches import binaries, binary_parts, offsets_of
+from martwright.llm.batches import MIXER, binaries, binary_parts, offsets_of, windows_of
 
 TAB, LINE_FEED, CARRIAGE_RETURN, SPACE = b"\t\n\r "
+SLOT_BITS = 22
+SLOTS_TRIED = 6
 
 
 class Words:
@@ -47,3 +50,43 @@ class Words:
     def distinct(self) -> pa.DictionaryArray:
         """The words, with their trailing space, as indices into a list of the distinct ones."""
         return binaries(*self.spaced).dictionary_encode()
+
+
+class WordIndex:
+    """A list of ``words`` in which many can be looked up at once, by a hash table of fixed size.
+
+    It serves as a cache: a word that is found is the right one, but one whose slots were all taken is not found.
+    """
+
+    def __init__(self, words: pa.LargeBinaryArray):
+        self.words, self._slots = words[:0], np.full((1 << SLOT_BITS) + SLOTS_TRIED, -1, np.int32)
+        self.extend(words)
+
+    def find(self, words: pa.LargeBinaryArray) -> np.ndarray:
+        """The position of each word in the list, or -1."""
+        positions, searching, slots = np.full(len(words), -1), np.arange(len(words)), _home_slots(words)
+        for step in range(SLOTS_TRIED):
+            held = self._slots.take(slots.take(searching) + step)
+            searching, held = searching[held >= 0], held[held >= 0]
+            same = pc.equal(self.words.take(held), words.take(searching)).to_numpy(zero_copy_only=False)
+            positions[searching[same]], searching = held[same], searching[~same]
+        return positions
+
+    def extend(self, words: pa.LargeBinaryArray) -> None:
+        waiting, slots = np.arange(len(self.words), len(self.words) + len(words)), _home_slots(words)
+        for _ in range(SLOTS_TRIED):
+            free = self._slots[slots] < 0
+            self._slots[slots[free]] = waiting[free]
+            unplaced = self._slots[slots] != waiting
+            waiting, slots = waiting[unplaced], slots[unplaced] + 1
+        self.words = pa.concat_arrays([self.words, words])
+
+
+def _home_slots(words: pa.LargeBinaryArray) -> np.ndarray:
+    """A hash of each word's length and of its first and last eight bytes."""
+    content, offsets = binary_parts(words)
+    windows, lengths = windows_of(content), np.diff(offsets)
+    width = np.minimum(lengths, 8)
+    head, tail = (windows[end] >> (64 - 8 * width).astype(np.uint64) for end in (offsets[:-1] + width, offsets[1:]))
+    mixed = (head + lengths.astype(np.uint64)) * MIXER
+    return (((mixed ^ mixed >> 32) + tail) * MIXER >> 64 - SLOT_BITS).astype(np.int64)

@@ -16,10 +16,12 @@ from martwright.llm.batches import slices, sums_between
 from martwright.llm.links import spanning_links, with_tiles
 from martwright.llm.sentences import sentence_bounds
 from martwright.llm.subwords import EncodingCache, WordTokenizer, tokenizer_file
-from martwright.llm.words import Words
+from martwright.llm.words import WordIndex, Words
 from tests.llm.corpus import components, word_tokenizer_file
 
-TEXTS = st.lists(st.text(st.sampled_from(" \t\n\r\x0b\x1c\xa0aB.'sΣ\u0301é7🙂") | st.characters(codec="utf-8")), max_size=5)
+TEXTS = st.lists(
+    st.text(st.sampled_from(" \t\n\r\x0b\x1c\xa0aB.'sΣ\u0301é7🙂") | st.characters(codec="utf-8")), max_size=5
+)
 QUICK = settings(deadline=None, database=None, derandomize=True)
 
 
@@ -60,10 +62,20 @@ def test_a_tokenizer_that_keeps_white_space_is_refused():
 
 
 def test_a_full_cache_gives_the_same_ids():
-    cache = EncodingCache(lambda words: [word.ljust(4, b"\0") for word in words], capacity=4)
+    cache = EncodingCache(lambda words: pa.array([word + b"\0\0\0" for word in words.to_pylist()], words.type), 100)
     for start in range(0, 40, 3):
         wanted = [1, *range(start, start + 6)]
-        assert cache.ids(pa.array([bytes([number]) for number in wanted]).dictionary_encode())[0].tolist() == wanted
+        words = pa.array([bytes([number]) for number in wanted], pa.large_binary())
+        assert cache.ids(words.dictionary_encode())[0].tolist() == wanted
+
+
+def test_the_index_never_mistakes_words_that_hash_alike():
+    words = pa.array(
+        [b"", b"a", b"a\0", *(b"same head %03d same tail" % number for number in range(20))], pa.large_binary()
+    )
+    found = WordIndex(words[:-1]).find(words)
+    assert found[:3].tolist() == [0, 1, 2] and found[-1] == -1
+    assert all(position in (index, -1) for index, position in enumerate(found))
 
 
 def test_slices_keep_every_row_whole():
@@ -87,7 +99,7 @@ def test_spanning_links_lead_to_the_least_id(pairs):
 
 
 def test_any_two_members_meet_in_one_tile(spark):
-    rows = with_tiles(spark.range(30), "id", F.lit(4)).collect()
+    rows = with_tiles(spark.range(30), F.col("id") % 4, F.lit(4)).collect()
     meetings = Counter(
         frozenset((one.id, other.id))
         for one, other in combinations(rows, 2)

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from martwright.llm import queries, statements
 from martwright.llm.attention import AttentionModel, Forward, Windows
-from martwright.llm.lm_scoring import Training, score_documents
-from martwright.llm.unigram import unigram_scores
+from martwright.llm.lm_scoring import IDENTITY, Training, score_documents, tokenize
+from martwright.llm.unigram import Unigrams
 from tests.expected import duckdb_over
 from tests.llm.corpus import ODD_DOCUMENTS, prose, word_tokenizer_file
 
@@ -34,10 +34,12 @@ def by_the_formula(model: AttentionModel, before: list[int], token: int) -> floa
     layers, tree = model.layers, model.tree
     embedded = layers.embeddings[before] + layers.positions[: len(before)]
     attention = np.exp(embedded @ (embedded[-1] @ layers.query) / math.sqrt(6))
-    hidden = np.maximum(embedded[-1] @ layers.from_own + attention / attention.sum() @ embedded @ layers.from_attended, 0)
+    hidden = np.maximum(
+        embedded[-1] @ layers.from_own + attention / attention.sum() @ embedded @ layers.from_attended, 0
+    )
     odds = np.exp(layers.branches @ [*hidden[:-1], 1]).reshape(tree.log_priors.shape)
-    path = slice(*tree.path_offsets[token : token + 2])
-    return np.log((odds / odds.sum(axis=1, keepdims=True))[tree.path_nodes[path], tree.path_branches[path]]).sum()
+    on_path = (tree.bounds[:, :-1] <= tree.leaves[token]) & (tree.leaves[token] < tree.bounds[:, 1:])
+    return np.log((odds / odds.sum(axis=1, keepdims=True))[on_path]).sum()
 
 
 @pytest.mark.parametrize("stride", [1, 3, 5])
@@ -89,7 +91,11 @@ def test_the_query_matches_the_baseline_sql_on_odd_texts(spark, odd_documents, t
 
 def test_the_broadcast_bound_does_not_change_the_baseline(documents, as_if_large):
     table = documents([(number % 29, prose(number % 29) + " " + "long" * 10) for number in range(30)])
-    few, many = (sorted(unigram_scores(table, table.where("doc_id < 20"), bound).collect()) for bound in (5, 10**6))
+    few, many = (
+        sorted(unigrams.scores(tokenize(table, word_tokenizer_file(), unigrams).rows, IDENTITY).collect())
+        for unigrams in (Unigrams.count(table.where("doc_id < 20"), bound) for bound in (5, 10**6))
+    )
+    assert few[0].n_tokens == few[0].n_known == len(prose(0).split()) + 2
     assert len(few) == 29 and [row[:-1] for row in few] == [row[:-1] for row in many]
     assert [row[-1] for row in few] == pytest.approx([row[-1] for row in many])
 
@@ -98,8 +104,9 @@ def test_held_out_prose_beats_garble_and_teaches_nothing(documents):
     learnt, training = [(number, prose(number, 30)) for number in range(200)], Training(shard_tokens=7000, batch=512)
     # The reversed text stands in for corrupted input.
     tested = [(200, prose(200)), (201, prose(200)[::-1])]
+    held_out = F.col("doc_id") >= 200
     one, other = (
-        {row.doc_id: row for row in score_documents(table, F.col("doc_id") >= 200, word_tokenizer_file(), training).collect()}
+        {row.doc_id: row for row in score_documents(table, held_out, word_tokenizer_file(), training).collect()}
         for table in (documents(learnt + tested), documents(learnt).repartition(3))
     )
     assert one[200].score / one[200].n_subwords > 0.5 * one[201].score / one[201].n_subwords
@@ -109,4 +116,6 @@ def test_held_out_prose_beats_garble_and_teaches_nothing(documents):
 @pytest.mark.parametrize("rows", [[], [(1, None), (1, None), (None, "a")]])
 def test_with_nothing_to_learn_from(documents, rows):
     scored = score_documents(documents(rows), F.lit(True), word_tokenizer_file()).collect()
-    assert [tuple(row) for row in scored] == [(1, True, 1, 0, 0, 0.0, pytest.approx(-math.log10(49_409)), 1)][: len(rows)]
+    assert [tuple(row) for row in scored] == [
+        (1, True, 1, 0, 0, 0.0, pytest.approx(-math.log10(49_409)), 1)
+    ][: len(rows)]
