@@ -45,14 +45,17 @@ def map_partitions(
 def map_groups(
     df: DataFrame, keys: Sequence[str], compute: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
-    """Turn each group into the columns of ``schema``. The caller must have bounded the size of the groups."""
+    """Turn each group into the columns of ``schema``. The caller must have bounded the size of the groups.
+
+    The rows are dealt by all the keys. Spark would settle for an earlier shuffle by only some, which may be skewed.
+    """
     ship_package(df.sparkSession)
     arrow_schema = _arrow_schema(schema)
 
     def apply(group):
         return pa.Table.from_batches([_batch(compute(pa.concat_batches(group.to_batches())), arrow_schema)])
 
-    return df.groupBy(*keys).applyInArrow(apply, schema)
+    return df.repartition(*keys).groupBy(*keys).applyInArrow(apply, schema)
 
 
 def slices(batches: Iterator[pa.RecordBatch], sized_by: str, size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
