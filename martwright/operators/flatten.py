@@ -47,7 +47,8 @@ def flatten_json_column(df: DataFrame, column: str, keys: Keys, prefix: str = ""
         if kind != "string":
             return F.col(value)
         # A string field also accepts numbers, flags and objects, as their JSON text. A huge number is quoted.
-        surely_text = ~F.contains(F.lit('-0123456789[{"'), F.left(value, F.lit(1))) & ~F.col(value).isin("true", "false")
+        starts_like_json = F.contains(F.lit('-0123456789[{"'), F.left(value, F.lit(1)))
+        surely_text = ~starts_like_json & ~F.col(value).isin("true", "false")
         is_text = F.schema_of_variant(reduce(operator.getitem, path, parse("variant"))) == "STRING"
         return F.when(surely_text, F.col(value)).when(F.isnull(value), None).when(is_text, F.col(value))
 

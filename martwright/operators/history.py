@@ -164,7 +164,9 @@ def versions_from_changes(changes: DataFrame, keys: Names, changed_at: str, arri
 
 def with_validity(versions: DataFrame, keys: Names) -> DataFrame:
     """Add ``valid_to``: the next ``valid_from`` of the key. A key's versions must start at different times."""
-    marked = versions.selectExpr("*", "timestampdiff(MICROSECOND, valid_from, TIMESTAMP_NTZ '1970-01-01') AS _latest_first")
+    marked = versions.selectExpr(
+        "*", "timestampdiff(MICROSECOND, valid_from, TIMESTAMP_NTZ '1970-01-01') AS _latest_first"
+    )
     ended = with_running(marked, keys, "_latest_first", {VALID_TO: Running.min(VALID_FROM, Span.BEFORE)})
     return ended.select(*map(quoted, versions.columns), VALID_TO)
 

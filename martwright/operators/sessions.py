@@ -53,9 +53,8 @@ def session_progress(events: DataFrame, keys: Names, time: str, pause: timedelta
     )
     instants = _with_block(events, time, pause).groupBy(*block, "_micros", time).agg(F.collect_set(step).alias("seen"))
     advanced = "aggregate(sort_array(seen), at, (done, next) -> if(next = done + 1, done + 1, done))"
-    stretches = instants.withColumns(
-        {"started_at": F.col(time), "ended_at": F.col(time), "leaving": F.expr(f"transform({entering}, at -> {advanced})")}
-    )
+    leaving = F.expr(f"transform({entering}, at -> {advanced})")
+    stretches = instants.withColumns({"started_at": F.col(time), "ended_at": F.col(time), "leaving": leaving})
     for finer in ([F.expr("_micros - pmod(_micros, 1000000)")], []):
         stretches = stretches.groupBy(*block, *finer).agg(*joined_up)
     sessions = _with_session_number(stretches, keys, pause).groupBy(*keys, "session_number")

@@ -86,4 +86,6 @@ def test_row_checks_share_one_scan_whatever_their_filters(spark, table):
 
 def test_a_filtered_key_is_compared_only_among_the_filtered_rows(spark, frame):
     rows = frame("id int, live boolean", [(1, True), (1, False), (2, True), (2, True), (2, None)])
-    assert values(run_checks(spark, [Check("key", "t", Key("id"), where="live")], lambda _: rows).select("failures")) == [2]
+    assert values(
+        run_checks(spark, [Check("key", "t", Key("id"), where="live")], lambda _: rows).select("failures")
+    ) == [2]
