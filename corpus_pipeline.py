@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences.
 
-Each stage takes a session, the documents that the stage before kept, and the corpus folder.
+Each stage takes a session, the documents that the stage before kept, and the corpus folder. All but the last
+return rows of their input with the same columns, whatever those are. A null text counts as empty, a long one is read
+to its end, and an empty table stays empty. Rows without an id, and repeats of a row, go with the exact copies.
+
 To run it all: ``spark-submit corpus_pipeline.py CORPUS_DIR OUTPUT_DIR``.
 """
 
@@ -28,14 +31,17 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_first_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of texts that differ only in white space, keep the one with the least id."""
     return drop_exact_copies(docs)
 
 
 def keep_first_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of texts that are linked by close fingerprints, keep the one with the least id."""
     return drop_near_copies(docs, shingle_words=4, radius=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut the runs of sentences that occurred earlier, and drop a document of which nothing is left."""
     return drop_repeated_spans(docs)
 
 
