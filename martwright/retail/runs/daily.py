@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -18,11 +19,12 @@ from martwright.retail.audits.declared import FAILURES_SCHEMA, negative_revenue,
 from martwright.retail.audits.monitoring import DEFAULT_LIMITS
 from martwright.retail.marts.core import MARTS, publish_mart, staged_tables
 from martwright.session import concurrently
-from martwright.sources.layout import Layout
+from martwright.sources.layout import PLAIN, Layout
 from martwright.sources.warehouse import Target, Warehouse, open_warehouse
 
 MODELS = (*MARTS, "fct_events")
 
+EVENTS_DESCRIPTION = "Each site event as last loaded."
 # Starting just behind the cursor also takes rows that were loaded at the same instant as the last stored one.
 LATEST_EVENTS = Incremental(
     Merge("event_id", order_by="loaded_at"),
@@ -38,12 +40,18 @@ ASSERTIONS: dict[str, Callable[[Tables], DataFrame]] = {
 
 
 def daily_production_run(
-    spark: SparkSession, source_dir: str, target: Target = None, as_of: datetime | None = None
+    spark: SparkSession,
+    source_dir: str,
+    target: Target = None,
+    as_of: datetime | None = None,
+    full_refresh: bool = False,
+    source_layout: Layout = PLAIN,
 ) -> DataFrame:
     """Make the run scheduled for ``as_of``, by default now, and return its steps from the audit log.
 
     Stale events stop the run before any model is written. Calling it again with the same target
     and time retries it: the steps that an earlier attempt finished are not repeated.
+    The events are merged; ``full_refresh`` rebuilds them, and ``source_layout`` names their feed's partitions.
     """
     warehouse, tables = open_warehouse(spark, target), staged_tables(spark, source_dir)
     as_of = or_now(as_of)
@@ -57,12 +65,21 @@ def daily_production_run(
         log.record(step)
         return step
 
+    def build(name: str) -> Step:
+        marts = warehouse.schema("marts")
+        if name in MARTS:
+            publish_mart(name, tables, marts, as_of)
+        else:
+            plan = replace(LATEST_EVENTS, source_layout=source_layout)
+            plan.run(tables("raw_events"), marts.table(name), full_refresh, {"description": EVENTS_DESCRIPTION})
+        return Step(name, "completed", marts.read(name).count())
+
     with log.running():
         if once("freshness", partial(_check_events, tables, as_of)).status == "error":
             log.record(*(Step(name, "skipped") for name in (*MODELS, *ASSERTIONS)))
             log.status = "stale"
         else:
-            concurrently(spark, [partial(once, name, partial(_build, tables, warehouse, as_of)) for name in MODELS])
+            concurrently(spark, [partial(once, name, build) for name in MODELS])
             verdicts = concurrently(spark, [partial(once, name, partial(_test, warehouse)) for name in ASSERTIONS])
             log.tests_failed = sum(verdict.status != "pass" for verdict in verdicts)
     return log.steps()
@@ -73,16 +90,6 @@ def _check_events(tables: Tables, as_of: datetime, name: str) -> Step:
     return Step(name, result.status, result.age_seconds)
 
 
-def _build(tables: Tables, warehouse: Warehouse, as_of: datetime, name: str) -> Step:
-    marts = warehouse.schema("marts")
-    if name in MARTS:
-        table = publish_mart(name, tables, marts, as_of)
-    else:
-        described = {"description": "Each site event as last loaded."}
-        table = LATEST_EVENTS.run(tables("raw_events"), marts.table(name), properties=described)
-    return Step(name, "completed", table.read().count())
-
-
 def _test(warehouse: Warehouse, name: str) -> Step:
     violations = ASSERTIONS[name](warehouse.schema("marts").read)
     failures = warehouse.table(FAILURES_SCHEMA, name).replace(violations).read().count()
