@@ -29,6 +29,7 @@ from martwright.llm.subwords import EncodingCache, broadcast_file
 SPACE_MARK = "▁"
 CACHED_PAIRS = 1 << 18
 
+_DECODED = "doc_id long, ids array<int>, text string"
 _Piece = ModelProto.SentencePiece
 _EACH_BAD_BYTE = "martwright.replace_each_byte"
 codecs.register_error(_EACH_BAD_BYTE, lambda error: ("�", error.start + 1))
@@ -43,8 +44,20 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
 def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     """Each row's ``doc_id``, ``ids`` and their ``text``. Null ids are skipped; an id outside the model raises."""
     model = broadcast_file(encoded.sparkSession, model_path)
-    rows = encoded.select(F.col("doc_id").cast("long"), F.ifnull(F.col("ids").cast("array<int>"), F.array()).alias("ids"))
-    return map_slices(rows, partial(_decode, model), "doc_id long, ids array<int>, text string", sized_by="ids")
+    rows = encoded.select(
+        F.col("doc_id").cast("long"), F.ifnull(F.col("ids").cast("array<int>"), F.array()).alias("ids")
+    )
+    return map_slices(rows, partial(_decode, model), _DECODED, sized_by="ids")
+
+
+def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """``decode_ids`` after ``encode_texts``, in one step, so that a task needs one Python process instead of two."""
+    model = broadcast_file(docs.sparkSession, model_path)
+    return map_slices(identified_texts(docs), partial(_round_trip, model), _DECODED)
+
+
+def _round_trip(model: Broadcast[bytes], texts: pa.RecordBatch) -> Columns:
+    return _decode(model, pa.record_batch(list(_encode(model, texts)), ["doc_id", "ids"]))
 
 
 def _encode(model: Broadcast[bytes], texts: pa.RecordBatch) -> Columns:

@@ -13,7 +13,7 @@ from martwright.llm.embedding_dedup import find_similar_vectors
 from martwright.llm.exact_dedup import find_exact_copies
 from martwright.llm.lm_scoring import score_documents
 from martwright.llm.packing import pack_documents
-from martwright.llm.pieces import decode_ids, encode_texts
+from martwright.llm.pieces import round_trip
 from martwright.llm.quality import score_quality, train_quality_model
 from martwright.llm.rule_ensemble import RuleEnsemble
 from martwright.llm.sharding import assign_shards
@@ -60,7 +60,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return with_checksum(pack_documents(_documents(spark, sf_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir))).drop("ids")
+    pieces = pack_documents(_documents(spark, sf_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    return with_checksum(pieces).drop("ids")
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -76,8 +77,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every text encoded to SentencePiece ids and decoded again."""
-    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    return decode_ids(encode_texts(_documents(spark, sf_dir), model), model).selectExpr(
+    return round_trip(_documents(spark, sf_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir)).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256",
@@ -88,7 +88,10 @@ def piece_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
 def near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and its component of near copies."""
     return find_near_copies(_documents(spark, sf_dir)).selectExpr(
-        "doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id", "doc_id = component_id AS kept"
+        "doc_id",
+        "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint",
+        "component_id",
+        "doc_id = component_id AS kept",
     )
 
 

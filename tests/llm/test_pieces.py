@@ -28,7 +28,9 @@ def library(model):
 
 def test_encoding_equals_the_library(model, library):
     rng = random.Random(1)
-    bits = [" ", "  ", "▁", "\n", "\t", "a", "aa", "in", "the", "=", "-", ".", "\x00", "é", "梦", "𐀀", "<s>", "<0x41>", "1"]
+    bits = [
+        " ", "  ", "▁", "\n", "\t", "a", "aa", "in", "the", "=", "-", ".", "\x00", "é", "梦", "𐀀", "<s>", "<0x41>", "1"
+    ]
     texts = ["".join(rng.choices(bits, k=rng.randrange(30))) for _ in range(2000)]
     texts += ["".join(library.id_to_piece(rng.sample(range(259, 32_000), 8))) for _ in range(2000)]
     texts += [letter * count for letter in " =-a*." for count in range(70)]
