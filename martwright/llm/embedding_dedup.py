@@ -3,13 +3,17 @@
 Each pass gives every vector a key of concatenated random-hyperplane bits and sorts by it, so that similar vectors
 tend to lie close together. A vector is compared with a bounded window of its successors, and the verified pairs of
 all passes are united into components. A component can be larger than any window, so its links are then counted
-exactly, tile by tile. Pairs are never emitted: a task reports a spanning forest, or a count per vector.
+exactly, tile by tile.
+
+The passes move codes of one byte per component instead of the vectors. The codes' known errors prove most pairs
+similar or not, and a task reports a spanning forest of the similar ones. Only a pair that is too close to the
+threshold to tell, and that would join two trees of that forest, is emitted and verified on the vectors themselves.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -18,14 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.frames import materialized
-from martwright.llm.batches import Columns, map_groups, map_slices
+from martwright.llm.batches import Columns, lists, map_groups, map_partitions, slices
 from martwright.llm.links import LINK_SCHEMA, spanning_links, with_component, with_tiles
+from martwright.llm.vectors import by_length, decode, encode, unit_vectors
 from martwright.operators.joins import balanced_join
 from martwright.operators.ordered import with_sequence_number
 
 KEY_BITS = 64
 ROWS_PER_PRODUCT = 256
 ROUNDING_MARGIN = 1e-9
+# Near a cosine of one, rounding moves the angle by the square root of its own size.
+ANGLE_MARGIN = 1e-6
 
 _USABLE = """label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
@@ -53,8 +60,9 @@ def find_similar_vectors(
     """
     if not 0 < threshold <= 1 or not 0 < window <= block_rows:
         raise ValueError("The threshold must be in (0, 1], and the window in (0, block_rows].")
-    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "label", "CAST(embedding AS array<double>) AS vector")
-    rows = rows.where("vec_id IS NOT NULL")
+    is_narrow = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_narrow else "array<double>").alias("vector")
+    rows = embeddings.select(F.col("vec_id").cast("long"), "label", vector).where("vec_id IS NOT NULL")
     usable = rows.where(_USABLE).groupBy("vec_id").agg(F.expr("min(struct(label, vector)) AS point"))
     usable = materialized(usable.select("vec_id", "point.*"))
     distinct = usable.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
@@ -88,19 +96,27 @@ def passes_needed(vectors: int, threshold: float, window: int, miss_rate: float)
 
 def _window_links(distinct: DataFrame, passes: int, threshold: float, window: int, block_rows: int, seed: int):
     """Only keys are sorted. The order is then cut into blocks, each with the next block's first window added."""
-    keys = map_slices(
-        distinct.select("node", "dimensions", "vector"),
-        partial(_sort_keys, passes, seed),
-        "node long, pass int, key long",
-        sized_by="vector",
-    )
+    label = distinct.schema["label"].dataType.simpleString()
+    columns = f"node long, label {label}, dimensions int, keys array<long>, code binary, error double"
+    coded = materialized(_map_vectors(distinct, partial(_keys_and_codes, passes, seed), columns))
     scope = ["pass", "label", "dimensions"]
-    keys = materialized(keys.join(distinct.select("node", "label", "dimensions"), "node"))
+    keys = coded.select("node", "label", "dimensions", F.posexplode("keys").alias("pass", "key"))
     ranked = with_sequence_number(keys, scope, ["key", "node"], "rank")
     own, before = F.expr(f"(rank - 1) div {block_rows}"), F.expr(f"greatest(rank - 1 - {window}, 0) div {block_rows}")
     placed = ranked.select("node", "pass", "rank", F.explode(F.sequence(before, own)).alias("block"))
-    blocks = placed.join(distinct.drop("copies"), "node")
-    return map_groups(blocks, [*scope, "block"], partial(_links_in_block, threshold, window), LINK_SCHEMA)
+    blocks = placed.join(coded.drop("keys"), "node")
+    compare = partial(_links_in_block, threshold, window)
+    found = materialized(map_groups(blocks, [*scope, "block"], compare, f"{LINK_SCHEMA}, proven boolean"))
+    found = found.groupBy("high", "low").agg(F.bool_or("proven").alias("proven"))
+    return found.where("proven").drop("proven").union(_verified(found.where("NOT proven"), distinct, threshold))
+
+
+def _verified(pairs: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
+    """The pairs whose vectors are similar. No node is hot: it meets at most two windows of others in a pass."""
+    pairs = materialized(pairs.select("high", "low"))
+    pairs = pairs.join(distinct.selectExpr("node AS high", "vector"), "high")
+    pairs = pairs.join(distinct.selectExpr("node AS low", "vector AS other"), "low")
+    return _map_vectors(pairs, partial(_similar_pairs, threshold), LINK_SCHEMA)
 
 
 def _count_partners(distinct: DataFrame, components: DataFrame, threshold: float, block_rows: int) -> DataFrame:
@@ -112,13 +128,10 @@ def _count_partners(distinct: DataFrame, components: DataFrame, threshold: float
     followed = components.where("node != component_id").select(F.col("component_id").alias("node")).distinct()
     centres = distinct.join(followed, "node").selectExpr("node AS component_id", "vector AS centre")
     members = balanced_join(components, materialized(centres), "component_id", spread_by="node").join(distinct, "node")
-    members = map_slices(
-        members.select("node", "component_id", "copies", "vector", "centre", "dimensions"),
-        partial(_mark_core, threshold),
-        "node long, component_id long, copies long, vector array<double>, in_core boolean",
-        sized_by="vector",
-    )
-    members = materialized(members)
+    vector = distinct.schema["vector"].dataType.simpleString()
+    columns = f"node long, component_id long, copies long, vector {vector}, in_core boolean"
+    members = members.select("node", "component_id", "copies", "vector", "centre")
+    members = materialized(_map_vectors(members, partial(_mark_core, threshold), columns))
     sizes = members.groupBy("component_id").agg(
         F.expr("sum(if(in_core, copies, 0)) AS core_copies"),
         F.expr(f"ceil(count_if(in_core) / {block_rows}) AS core_parts"),
@@ -135,52 +148,64 @@ def _count_partners(distinct: DataFrame, components: DataFrame, threshold: float
     return compared.union(within_core).groupBy("node").agg(F.sum("partners").alias("partners"))
 
 
-def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
-    """Scaling by the largest component first keeps the squares from overflowing or vanishing."""
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _map_vectors(rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Turn each slice of rows whose ``vector`` has one length into the columns of ``schema``."""
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (compute(alike) for part in slices(batches, "vector") for alike in by_length(part, "vector"))
 
-def _by_length(rows: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """A mask for each length of vector."""
-    dimensions = rows["dimensions"].to_numpy()
-    return (dimensions == length for length in np.unique(dimensions))
+    return map_partitions(rows, apply, schema)
 
 
-def _sort_keys(passes: int, seed: int, rows: pa.RecordBatch) -> Columns:
-    keys = np.empty((len(rows), passes), np.int64)
-    for alike in _by_length(rows):
-        vectors = _unit_vectors(rows["vector"].filter(alike))
-        for number in range(passes):
-            planes = np.random.default_rng([seed, number]).standard_normal((vectors.shape[1], KEY_BITS))
-            keys[alike, number] = np.packbits(vectors @ planes > 0, axis=1).view(">i8")[:, 0]
-    return np.repeat(rows["node"].to_numpy(), passes), np.tile(np.arange(passes), len(rows)), keys.ravel()
+def _keys_and_codes(passes: int, seed: int, rows: pa.RecordBatch) -> Columns:
+    vectors, keys = unit_vectors(rows["vector"]), np.empty((len(rows), passes), np.int64)
+    for number in range(passes):
+        planes = np.random.default_rng([seed, number]).standard_normal((vectors.shape[1], KEY_BITS))
+        keys[:, number] = np.packbits(vectors @ planes > 0, axis=1).view(">i8")[:, 0]
+    keys = lists(keys.ravel(), np.arange(len(rows) + 1) * passes)
+    return rows["node"], rows["label"], rows["dimensions"], keys, *encode(vectors)
 
 
 def _mark_core(threshold: float, rows: pa.RecordBatch) -> Columns:
-    cosines = np.empty(len(rows))
-    for alike in _by_length(rows):
-        cosines[alike] = np.vecdot(*(_unit_vectors(rows[name].filter(alike)) for name in ("vector", "centre")))
+    cosines = np.vecdot(unit_vectors(rows["vector"]), unit_vectors(rows["centre"]))
     return *rows.columns[:4], cosines >= math.cos(math.acos(threshold) / 2) + ROUNDING_MARGIN
 
 
-def _links_in_block(threshold: float, window: int, block: pa.RecordBatch) -> Columns:
-    block = block.sort_by("rank")
-    pairs = _pairs_in_windows(_unit_vectors(block["vector"]), threshold, window)
-    return spanning_links(block["node"].to_numpy(), pairs)
+def _similar_pairs(threshold: float, pairs: pa.RecordBatch) -> Columns:
+    similar = np.vecdot(unit_vectors(pairs["vector"]), unit_vectors(pairs["other"])) >= threshold
+    return pairs["high"].filter(similar), pairs["low"].filter(similar)
 
 
-def _pairs_in_windows(vectors: np.ndarray, threshold: float, window: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _links_in_block(threshold: float, window: int, block: pa.RecordBatch) -> Columns:
+    """A spanning forest of the pairs that the codes prove similar, and the doubtful pairs between its trees."""
+    block, limit = block.sort_by("rank"), math.acos(threshold)
+    nodes, errors = block["node"].to_numpy(), block["error"].to_numpy() + ANGLE_MARGIN
+    floor = math.cos(min(limit + 2 * errors.max(), math.pi))
+    left, right, angles = map(np.concatenate, zip(*_pairs_in_windows(decode(block["code"]), floor, window)))
+    doubt = errors[left] + errors[right]
+    proven = angles + doubt <= limit
+    high, low = spanning_links(nodes, [(left[proven], right[proven])])
+
+    trees, order = nodes.copy(), np.argsort(nodes)
+    trees[order[np.searchsorted(nodes, high, sorter=order)]] = low
+    doubtful = (angles - doubt <= limit) & (trees[left] != trees[right])
+    lesser, greater = np.sort([nodes[left[doubtful]], nodes[right[doubtful]]], axis=0)
+    return np.append(high, greater), np.append(low, lesser), np.repeat([True, False], [len(low), len(lesser)])
+
+
+def _pairs_in_windows(vectors: np.ndarray, floor: float, window: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The positions and angles of the pairs within a window whose cosine is at least ``floor``."""
     for start in range(0, len(vectors), ROWS_PER_PRODUCT):
         stop = start + ROWS_PER_PRODUCT
-        left, right = np.nonzero(vectors[start:stop] @ vectors[start : stop + window].T >= threshold)
+        cosines = vectors[start:stop] @ vectors[start : stop + window].T
+        left, right = np.nonzero(cosines >= floor)
         within = (left < right) & (right <= left + window)
-        yield left[within] + start, right[within] + start
+        left, right = left[within], right[within]
+        yield left + start, right + start, np.arccos(cosines[left, right].clip(-1, 1))
 
 
 def _partners_in_tile(threshold: float, tile: pa.RecordBatch) -> Columns:
-    vectors, copies, part = _unit_vectors(tile["vector"]), tile["copies"].to_numpy(), tile["part"].to_numpy()
+    vectors, copies, part = unit_vectors(tile["vector"]), tile["copies"].to_numpy(), tile["part"].to_numpy()
     part_a, part_b = tile["part_a"][0].as_py(), tile["part_b"][0].as_py()
     side_a, side_b = np.flatnonzero(part == part_a), np.flatnonzero(part == part_b)
     partners, opposite = np.zeros(len(tile), np.int64), vectors[side_b].T

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from martwright.llm.embedding_dedup import find_similar_vectors, passes_needed
+from martwright.llm.vectors import decode, encode
 from tests.llm.corpus import components
 from tests.support import bag
 
@@ -32,6 +33,26 @@ def test_pairs_chains_and_a_cluster_larger_than_any_window(frame, as_if_large):
     assert bag(find_similar_vectors(frame(COLUMNS, rows), window=8, block_rows=64)) == by_all_pairs(rows)
 
 
+def test_pairs_closer_to_the_threshold_than_codes_can_tell(frame):
+    rng, rows = np.random.default_rng(1), []
+    for pair, offset in enumerate([-1e-3, -1e-5, 1e-5, 1e-3] * 10):
+        first, across = np.linalg.qr(rng.standard_normal((24, 2)))[0].T
+        angle = np.arccos(0.98) + offset
+        second = np.cos(angle) * first + np.sin(angle) * across
+        rows += [(2 * pair + end, np.float32(vector).tolist(), "a") for end, vector in enumerate([first, second])]
+    found = bag(find_similar_vectors(frame("vec_id long, embedding array<float>, label string", rows)))
+    assert found == by_all_pairs(rows) and sum(n_links for _, n_links, _, _ in found) == 40
+
+
+@pytest.mark.parametrize("dimensions", [1, 2, 64, 1000])
+def test_the_errors_of_two_codes_bound_the_error_of_their_angle(dimensions):
+    vectors = np.random.default_rng(dimensions).standard_cauchy((200, dimensions))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    codes, errors = encode(vectors)
+    exact, coded = (np.arccos((units @ units.T).clip(-1, 1)) for units in (vectors, decode(codes)))
+    assert (np.abs(exact - coded) <= errors[:, None] + errors + 1e-6).all()
+
+
 def test_odd_rows(frame):
     nan, infinity = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [infinity, 1.0], [-infinity, 1.0]]
