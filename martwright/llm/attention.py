@@ -15,7 +15,8 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from martwright.llm.batches import offsets_of, ranges, run_bounds, sums_between
-from martwright.llm.softmax_tree import BRANCHES, SoftmaxTree, TreeChoices, exponentials, row_sums
+from martwright.llm.kernels import exponentials, product, row_sums, transposed_product
+from martwright.llm.softmax_tree import BRANCHES, SoftmaxTree, TreeChoices
 
 TOKENS_SCORED_AT_ONCE = 32_768
 INITIAL_SCALE = 0.3
@@ -139,14 +140,15 @@ class Forward:
         self._embedded += layers.positions
         self._own = self._embedded[:, -batch.stride :].reshape(-1, width)
         self._scaled_query = layers.query * width**-0.5
-        self._queries = (self._own @ self._scaled_query).reshape(-1, batch.stride, width)
-        self._attention = exponentials(self._queries @ self._embedded.mT)
+        self._queries = product(self._own, self._scaled_query).reshape(-1, batch.stride, width)
+        self._keys = self._embedded.mT.copy()
+        self._attention = exponentials(self._queries @ self._keys)
         self._attention *= visible
         self._attention *= 1 / row_sums(self._attention)[..., None]
         self._attended = (self._attention @ self._embedded).reshape(-1, width)
 
-        hidden = self._own @ layers.from_own
-        hidden += self._attended @ layers.from_attended
+        hidden = product(self._own, layers.from_own)
+        hidden += product(self._attended, layers.from_attended)
         self._hidden = hidden.clip(0, np.inf, out=hidden)
         hidden[:, -1] = 1
         branches = layers.branches.reshape(-1, BRANCHES, width)
@@ -159,18 +161,19 @@ class Forward:
         by_hidden *= self._hidden > 0
         by_hidden[:, -1] = 0
 
-        by_attended = (by_hidden @ layers.from_attended.T).reshape(self._queries.shape)
-        by_logits = by_attended @ self._embedded.mT
+        by_attended = product(by_hidden, layers.from_attended.T).reshape(self._queries.shape)
+        by_logits = by_attended @ self._keys
         by_logits -= row_sums(by_logits * self._attention)[..., None]
         by_logits *= self._attention
         by_queries = (by_logits @ self._embedded).reshape(-1, width)
         by_embedded = self._attention.mT @ by_attended
         by_embedded += by_logits.mT @ self._queries
         for errors, weights in ((by_hidden, layers.from_own), (by_queries, self._scaled_query)):
-            by_embedded[:, -batch.stride :] += (errors @ weights.T).reshape(self._queries.shape)
+            by_embedded[:, -batch.stride :] += product(errors, weights.T).reshape(self._queries.shape)
 
-        by_query = self._own.T @ by_queries * width**-0.5
-        shared = np.vstack([by_embedded.sum(axis=0), by_query, self._own.T @ by_hidden, self._attended.T @ by_hidden])
+        by_query = transposed_product(self._own, by_queries) * width**-0.5
+        by_mixing = [transposed_product(inputs, by_hidden) for inputs in (self._own, self._attended)]
+        shared = np.vstack([by_embedded.sum(axis=0), by_query, *by_mixing])
         tokens, by_tokens = _sum_by_token(batch.inputs.ravel(), by_embedded.reshape(-1, width))
         branch_rows = len(layers.embeddings) + (self.choices.nodes[:, None] * BRANCHES + np.arange(BRANCHES)).ravel()
         rows = np.concatenate([np.arange(len(shared)), len(shared) + tokens, len(shared) + branch_rows])

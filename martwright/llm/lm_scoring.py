@@ -124,9 +124,8 @@ def train(corpus: Tokenized, training: Training = Training()) -> AttentionModel:
 def model_scores(corpus: Tokenized, model: AttentionModel, stride: int) -> DataFrame:
     """Each distinct ``doc_id`` and ``text_hash`` with its ``score`` and ``n_subwords``."""
     score = partial(_score, corpus.rows.sparkSession.sparkContext.broadcast(model), corpus.id_type, stride)
-    scores = map_slices(
-        corpus.rows, score, "doc_id long, text_hash long, score double, n_subwords long", sized_by="ids"
-    )
+    texts = corpus.rows.select(*IDENTITY, "n_subwords", "ids")
+    scores = map_slices(texts, score, "doc_id long, text_hash long, score double, n_subwords long", sized_by="ids")
     return scores.dropDuplicates(IDENTITY)
 
 
@@ -159,7 +158,8 @@ def _averaged(model: AttentionModel, corpus: Tokenized, training: Training) -> A
     """Add the mean of the shards' changes, weighted by their tokens. At most one row per parameter row is collected."""
     shared = corpus.rows.sparkSession.sparkContext.broadcast(model)
     train_shard = partial(_train_shard, shared, corpus.id_type, training)
-    changes = map_groups(corpus.rows, ["shard"], train_shard, "row int, change array<double>")
+    texts = corpus.rows.select("shard", *IDENTITY, "ids")
+    changes = map_groups(texts, ["shard"], train_shard, "row int, change array<double>")
     summed = changes.groupBy("row").agg(*(F.sum(F.col("change")[index]) for index in range(training.width))).toArrow()
     shared.unpersist()
     parameters = model.parameters.copy()

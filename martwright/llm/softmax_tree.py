@@ -12,10 +12,9 @@ from itertools import pairwise
 import numpy as np
 
 from martwright.llm.batches import offsets_of, ranges, run_bounds
+from martwright.llm.kernels import LOGIT_LIMIT, exponentials, row_sums
 
 BRANCHES = 16
-# Logits are clipped to this, which keeps their exponentials finite without a search for the largest.
-LOGIT_LIMIT = 40.0
 
 
 class SoftmaxTree:
@@ -74,7 +73,7 @@ class TreeChoices:
 
         self._odds = np.empty((len(branches), BRANCHES), hidden.dtype)
         self._odds_by_node = [self._odds[start:stop] for start, stop in pairwise(first_choices)]
-        for tokens, own_weights, logits in zip(self._tokens, self._weights.mT, self._odds_by_node):
+        for tokens, own_weights, logits in zip(self._tokens, self._weights.mT.copy(), self._odds_by_node):
             self._hidden[tokens].dot(own_weights, logits)
         self._totals = row_sums(exponentials(self._odds))
 
@@ -98,14 +97,3 @@ class TreeChoices:
         place = np.full(self._shape[0], -1)
         place[self._rows] = np.arange(len(self._rows))
         return by_sorted.take(place, axis=0), np.concatenate(by_weights)
-
-
-def exponentials(logits: np.ndarray) -> np.ndarray:
-    """Exponentiate in place."""
-    return np.exp(logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=logits), out=logits)
-
-
-def row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over the last axis. For short rows a matrix product is several times faster than ``sum``."""
-    width = values.shape[-1]
-    return (values.reshape(-1, width) @ np.ones(width, values.dtype)).reshape(values.shape[:-1])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm import queries, statements
 from martwright.llm.attention import AttentionModel, Forward, Windows
+from martwright.llm.kernels import BLOCK_ROWS, product, transposed_product
 from martwright.llm.lm_scoring import IDENTITY, Training, score_documents, tokenize
 from martwright.llm.unigram import Unigrams
 from tests.expected import duckdb_over
@@ -53,6 +54,13 @@ def test_windows_score_each_token_once_from_earlier_tokens_of_its_text(model, st
     assert model.log_probabilities(*as_texts(texts), stride) == pytest.approx(wanted)
 
 
+@pytest.mark.parametrize("rows", [1, BLOCK_ROWS, 2 * BLOCK_ROWS + 3])
+def test_products_in_blocks_equal_plain_ones(rows):
+    left, right = np.random.default_rng(rows).standard_normal((2, rows, 6))
+    assert transposed_product(left, right) == pytest.approx(weights := left.T @ right)
+    assert product(left, weights.T) == pytest.approx(left @ weights.T)
+
+
 def test_probabilities_add_up_to_one(model):
     scored = model.log_probabilities(*as_texts([[4, 9, token] for token in range(VOCABULARY)]), stride=2)
     assert np.exp(scored[2::3]).sum() == pytest.approx(1)
