@@ -10,7 +10,6 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +17,11 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import instant
 from martwright.functions.names import Names, as_list, quoted, quoted_list
 from martwright.operators.dedupe import only_row_per_key
-from martwright.operators.hot_keys import HotKeys
+from martwright.operators.hot_keys import ONLY_FOR, HotKeys
 from martwright.operators.joins import rows_with_key_in
 from martwright.operators.merge import paired
 from martwright.operators.ordered import Running, Span, with_running, with_sequence_number
 from martwright.operators.sampling import sorted_literal, with_position
-from martwright.session import concurrently
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -214,29 +212,36 @@ def point_in_time_join(facts: DataFrame, at: str, *lookups: HistoryLookup) -> Da
 
     A range join would pair every fact of a key with every version of it. Instead, facts and
     versions are put on one timeline per key and the last version is carried forward, so each fact
-    comes out exactly once and the work grows with facts plus versions.
+    comes out exactly once and the work grows with facts plus versions. One sample finds the hot keys of all lookups.
     """
-    spreads = [partial(HotKeys.find, _timeline(facts, at, lookup), lookup.keys, _IN_TIME) for lookup in lookups]
-    for lookup, hot in zip(lookups, concurrently(facts.sparkSession, spreads), strict=True):
+    versions = (_timed_versions(lookup).withColumn(ONLY_FOR, F.lit(index)) for index, lookup in enumerate(lookups))
+    all_timelines = _timeline(facts, at, *(own.drop("_version") for own in versions))
+    spreads = HotKeys.find_each(all_timelines, [(lookup.keys, _IN_TIME) for lookup in lookups])
+    for lookup, hot in zip(lookups, spreads, strict=True):
         last_version = {"_last": Running.max("_version", Span.BEFORE)}
-        carried = with_running(_timeline(facts, at, lookup), lookup.keys, _IN_TIME, last_version, hot)
+        carried = with_running(_timeline(facts, at, _timed_versions(lookup)), lookup.keys, _IN_TIME, last_version, hot)
         applies = _not_ended(F.col("_last.valid_to"), F.col("_time"), lookup.inclusive_end)
         matched = carried.where("_is_fact").withColumn("_match", F.when(applies, F.col("_last.row")))
         facts = matched.select(*map(quoted, facts.columns), "_match.*")
     return facts
 
 
-def _timeline(facts: DataFrame, at: str, lookup: HistoryLookup) -> DataFrame:
+def _timeline(facts: DataFrame, at: str, *versions: DataFrame) -> DataFrame:
+    timeline = facts.selectExpr("*", f"{quoted(at)} AS _time", "true AS _is_fact")
+    for own in versions:
+        timeline = timeline.unionByName(own, allowMissingColumns=True)
+    return timeline
+
+
+def _timed_versions(lookup: HistoryLookup) -> DataFrame:
     keys = as_list(lookup.keys)
     values = ", ".join(f"{quoted(source)} AS {quoted(name)}" for name, source in lookup.columns.items())
-    versions = lookup.history.dropna(subset=[*keys, VALID_FROM]).selectExpr(
+    return lookup.history.dropna(subset=[*keys, VALID_FROM]).selectExpr(
         *map(quoted, keys),
         "valid_from AS _time",
         "false AS _is_fact",
         f"struct(valid_from, valid_to, struct({values}) AS row) AS _version",
     )
-    timed_facts = facts.selectExpr("*", f"{quoted(at)} AS _time", "true AS _is_fact")
-    return timed_facts.unionByName(versions, allowMissingColumns=True)
 
 
 def shift_previous_values(

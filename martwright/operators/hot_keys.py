@@ -19,6 +19,7 @@ SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
 MIN_SLICE_SETTING = "spark.martwright.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
+ONLY_FOR = "_only_for_key"
 
 
 @dataclass(frozen=True)
@@ -38,18 +39,24 @@ class HotKeys:
 
     @classmethod
     def find_each(cls, df: DataFrame, wanted: Sequence[tuple[Names, Names]]) -> list[HotKeys]:
-        """The hot values of several keys, each given with its order, from one count and one sample."""
+        """The hot values of several keys, each given with its order, from one count and one sample.
+
+        A row counts for all of them, unless a column ``ONLY_FOR`` holds the index of one.
+        """
         spark, total = df.sparkSession, df.count()
         found = [cls(_key_hash(df, as_list(keys)), [*as_list(keys), *as_list(order)], {}) for keys, order in wanted]
         slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
         slice_rows = max(total / slices, int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
         if total < 2 * slice_rows:
             return found
-        sample = sample_for_cuts(df.select(*dict.fromkeys(name for hot in found for name in hot.position)), slice_rows)
+        needed = [name for hot in found for name in hot.position] + [name for name in df.columns if name == ONLY_FOR]
+        sample = sample_for_cuts(df.select(*dict.fromkeys(needed)), slice_rows)
         with cached(sample) if len(found) > 1 else nullcontext():
-            return [hot._measured_on(sample) for hot in found]
+            return [hot._measured_on(sample, index) for index, hot in enumerate(found)]
 
-    def _measured_on(self, sample: DataFrame) -> HotKeys:
+    def _measured_on(self, sample: DataFrame, index: int) -> HotKeys:
+        if ONLY_FOR in sample.columns:
+            sample = sample.where(F.isnull(ONLY_FOR) | (F.col(ONLY_FOR) == index))
         per_key = sample.groupBy(F.expr(self.key_hash)).agg(cut_points(packed(self.position)).alias("cuts"))
         return replace(self, cuts_by_hash=dict(per_key.where("size(cuts) >= 2").collect()))
 
