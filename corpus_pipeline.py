@@ -41,7 +41,7 @@ def keep_first_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the runs of sentences that occurred earlier, and drop a document of which nothing is left."""
+    """Cut the long runs of sentences or words that occurred earlier, and drop a document of which nothing is left."""
     return drop_repeated_spans(docs)
 
 

@@ -1,14 +1,19 @@
-"""Removing repeated passages by sliding spans of sentences.
+"""Removing repeated passages by sliding spans of sentences and of words.
 
 Every span of consecutive sentences is hashed, and the hashes of the whole corpus are joined to find the first
-document of each. A sentence goes if a span that covers it has occurred before. Only hashes take part in that join;
-a text moves once, to meet the hashes that it loses.
+document of each. A word goes if a span that covers it has occurred before.
+
+A long passage may start and end anywhere, so every window of so many words is a span too. Windows are joined a
+stretch at a time, and one by one only where different stretches share an anchor, as at the ends of a repeat. That
+finds what joining them all would. Only hashes take part in these joins; a text moves twice, to meet the anchors that
+are in dispute and then the hashes that it loses.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.frames import materialized
+from martwright.frames import materialized, union_all
 from martwright.functions.names import quoted
 from martwright.llm.batches import Columns, binaries, lists, map_slices, offsets_of, ranges, sums_between
 from martwright.llm.documents import identified_texts, unpacked_row
+from martwright.llm.passages import Windows
 from martwright.llm.sentences import sentence_bounds
 from martwright.llm.words import LINE_FEED, Words
 from martwright.operators.joins import balanced_join
@@ -29,31 +35,34 @@ from martwright.operators.joins import balanced_join
 # Among a trillion spans, the chance of any false match is under one in a hundred thousand.
 DIGEST_BYTES = 12
 
+_DIGESTS = "doc_id long, digest binary"
 _CLEANED = "text string, n_sentences long, n_removed_sentences long, removed_spans array<struct<start long, end long>>"
 
 
 @dataclass(frozen=True)
 class SpanRule:
-    """When a run of sentences is long enough for its repetition to be no accident.
+    """When a run of sentences or words is long enough for its repetition to be no accident.
 
-    That takes ``sentences`` sentences with ``min_words`` words in all, or fewer with ``long_words`` words.
+    That takes ``sentences`` sentences with ``min_words`` words in all, or fewer with ``long_words`` words, or
+    ``passage_words`` words wherever they start and end.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 30
+    passage_words: int = 51
 
     def __post_init__(self):
-        if min(self.sentences, self.min_words, self.long_words) < 1:
+        if min(self.sentences, self.min_words, self.long_words, self.passage_words) < 1:
             raise ValueError("A span needs at least one sentence and one word.")
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Remove each sentence that lies in a long enough run of sentences which occurred earlier.
+    """Remove each word that lies in a long enough run of sentences or words which occurred earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. Runs are compared word for word,
     whatever white space parts them. Returns every row with its ``text`` cleaned, ``n_sentences``,
-    ``n_removed_sentences``, and the ``removed_spans`` as character ranges of the old text.
+    ``n_removed_sentences`` (those that went whole), and the ``removed_spans`` as character ranges of the old text.
 
     A text that loses nothing stays exactly as it was, even if null; one that loses everything becomes empty.
     Repeated rows are treated alike and do not count against each other. A row without an id loses only its own repeats.
@@ -69,19 +78,35 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     cleaned = _cleaned(docs, rule).where("n_removed_sentences = 0 OR n_removed_sentences < n_sentences")
     if "n_chars" in docs.columns:
         length = F.length("row.text").cast(docs.schema["n_chars"].dataType)
-        updated = F.when(F.col("n_removed_sentences") > 0, length).otherwise(F.col("row.n_chars"))
+        updated = F.when(F.size("removed_spans") > 0, length).otherwise(F.col("row.n_chars"))
         cleaned = cleaned.withColumn("row", F.col("row").withField("n_chars", updated))
     return cleaned.select(*unpacked_row(docs))
 
 
 def _lost_digests(docs: DataFrame, rule: SpanRule) -> DataFrame:
-    """For each document, its spans that one with a smaller id has too."""
-    digests = map_slices(identified_texts(docs), partial(_distinct_digests, rule), "doc_id long, digest binary")
-    digests = materialized(digests)
-    owners = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    """For each document, its spans that one with a smaller id has too, and the anchors of the windows among them.
+
+    A later copy of a stretch is lost whole. So only the first copies need their windows compared, and only if another
+    document has the first copy of a different stretch with that anchor.
+    """
+    texts = identified_texts(docs)
+    digests = materialized(map_slices(texts, partial(_distinct_digests, rule), f"{_DIGESTS}, anchor long"))
+    stretches = materialized(_shared(digests.where("anchor IS NOT NULL"), "anchor").drop("first_id"))
+    firsts = materialized(stretches.groupBy("anchor", "digest").agg(F.min("doc_id").alias("doc_id")))
+    disputed = materialized(_shared(firsts, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("disputed")))
+    windows = materialized(map_slices(texts.join(disputed, "doc_id"), partial(_disputed_digests, rule), _DIGESTS))
+
+    spans = union_all(kind.select("doc_id", "digest") for kind in (digests.where("anchor IS NULL"), stretches, windows))
+    later = _shared(spans, "digest").where("doc_id > first_id")
+    lost = later.groupBy("doc_id").agg(F.collect_set("digest").alias("lost"))
+    return materialized(lost.join(disputed, "doc_id", "left"))
+
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in several documents, with the ``first_id`` of those."""
+    owners = rows.groupBy(key).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     shared = materialized(owners.where("first_id < last_id").drop("last_id"))
-    later = balanced_join(digests, shared, "digest", spread_by="doc_id").where("doc_id > first_id")
-    return materialized(later.groupBy("doc_id").agg(F.collect_set("digest").alias("lost")))
+    return balanced_join(rows, shared, key, spread_by="doc_id")
 
 
 def _cleaned(docs: DataFrame, rule: SpanRule) -> DataFrame:
@@ -94,7 +119,7 @@ def _cleaned(docs: DataFrame, rule: SpanRule) -> DataFrame:
 
 
 class _Spans:
-    """The spans of a slice of texts, in reading order: from sentence ``starts`` up to sentence ``stops``.
+    """The spans of sentences in a slice of texts, in reading order: from word ``starts`` up to word ``stops``.
 
     They are the shortest long enough runs that start at each sentence, and those that end at each. Any longer
     run is covered by the spans inside it, so these stand for all runs.
@@ -113,55 +138,80 @@ class _Spans:
         start = np.maximum(np.minimum(number + 1 - rule.sentences, enough), plenty)
         forward = (number * len(bounds) + stop)[stop <= self.first[text_of + 1]]
         backward = (start * len(bounds) + number + 1)[start >= self.first[text_of]]
-        self.starts, self.stops = np.divmod(np.sort(np.union1d(forward, backward)), len(bounds))
+        starts, stops = np.divmod(np.sort(np.union1d(forward, backward)), len(bounds))
+        self.starts, self.stops = bounds[starts], bounds[stops]
+
 
-    def digests(self) -> list[list[bytes]]:
-        """The digests of each text's spans."""
-        content, offsets = self.words.spaced
-        content, at = content.tobytes(), offsets[self.bounds]
-        stretches = zip(at[self.starts].tolist(), at[self.stops].tolist())
-        digests = [xxhash.xxh3_128_digest(content[start:stop])[:DIGEST_BYTES] for start, stop in stretches]
-        first = np.searchsorted(self.starts, self.first).tolist()
-        return [digests[start:stop] for start, stop in zip(first, first[1:])]
+def _digests(words: Words, starts: np.ndarray, stops: np.ndarray) -> list[list[bytes]]:
+    """The digests of each text's spans, which are given in reading order as ranges of words."""
+    content, offsets = words.spaced
+    content, places = content.tobytes(), zip(offsets[starts].tolist(), offsets[stops].tolist())
+    digests = [xxhash.xxh3_128_digest(content[start:stop])[:DIGEST_BYTES] for start, stop in places]
+    first = np.searchsorted(starts, words.first).tolist()
+    return [digests[start:stop] for start, stop in zip(first, first[1:])]
+
+
+def _once_per_text(texts: pa.RecordBatch, digests: list[list[bytes]]) -> tuple[np.ndarray, list[bytes]]:
+    distinct = [dict.fromkeys(own) for own in digests]
+    return np.repeat(texts["doc_id"].to_numpy(), [len(own) for own in distinct]), list(chain.from_iterable(distinct))
 
 
 def _distinct_digests(rule: SpanRule, texts: pa.RecordBatch) -> Columns:
-    distinct = [dict.fromkeys(own) for own in _Spans(texts["text"], rule).digests()]
-    ids = np.repeat(texts["doc_id"].to_numpy(), [len(own) for own in distinct])
-    return ids, [digest for own in distinct for digest in own]
+    """The spans of sentences, which have no anchor, and then the stretches of windows."""
+    spans = _Spans(texts["text"], rule)
+    span_ids, span_digests = _once_per_text(texts, _digests(spans.words, spans.starts, spans.stops))
+    starts, stops, anchors = Windows(spans.words, rule.passage_words).stretches()
+    stretches = _digests(spans.words, starts, stops)
+    anchor_of = dict(zip(chain.from_iterable(stretches), anchors.tolist()))
+    ids, digests = _once_per_text(texts, stretches)
+    return np.append(span_ids, ids), span_digests + digests, [None] * len(span_ids) + list(map(anchor_of.get, digests))
+
+
+def _disputed_digests(rule: SpanRule, texts: pa.RecordBatch) -> Columns:
+    words = Words(texts["text"])
+    windows = Windows(words, rule.passage_words)
+    return _once_per_text(texts, _digests(words, *windows.chosen(windows.anchored_at(texts["disputed"]))))
 
 
 def _clean(rule: SpanRule, rows: pa.RecordBatch) -> Columns:
-    spans, repeated = _Spans(rows["text"].fill_null(""), rule), []
-    for own, lost in zip(spans.digests(), rows["lost"].to_pylist()):
-        seen = set(lost or ())
+    spans, lost = _Spans(rows["text"].fill_null(""), rule), rows["lost"].to_pylist()
+    words, windows = spans.words, Windows(spans.words, rule.passage_words)
+    suspects = windows.chosen(windows.anchored_at(rows["disputed"]) | windows.recurring())
+    kinds = (spans.starts, spans.stops), windows.stretches()[:2], suspects
+    removed = np.logical_or.reduce([_repeated_words(words, starts, stops, lost) for starts, stops in kinds])
+
+    text, removed_spans = _without(words, *_removed_bytes(words, removed))
+    text = pc.if_else(rows["text"].is_valid(), text, None)
+    whole = sums_between(removed, spans.bounds) == np.diff(spans.bounds)
+    return rows["row"], text, np.diff(spans.first), sums_between(whole, spans.first), removed_spans
+
+
+def _repeated_words(words: Words, starts: np.ndarray, stops: np.ndarray, lost: list[list[bytes] | None]) -> np.ndarray:
+    """Whether each word lies in one of these spans that its text has lost, or has further up."""
+    repeated = []
+    for own, earlier in zip(_digests(words, starts, stops), lost):
+        seen = set(earlier or ())
         for digest in own:
             repeated.append(digest in seen)
             seen.add(digest)
-    repeated, sentences = np.array(repeated, bool), len(spans.bounds)
-    opened, closed = (np.bincount(ends[repeated], minlength=sentences) for ends in (spans.starts, spans.stops))
-    removed = np.cumsum(opened - closed)[:-1] > 0
-
-    starts, ends = _removed_bytes(spans, removed)
-    text, removed_spans = _without(spans.words, starts, ends)
-    text = pc.if_else(rows["text"].is_valid(), text, None)
-    return rows["row"], text, np.diff(spans.first), sums_between(removed, spans.first), removed_spans
+    repeated = np.array(repeated, bool)
+    opened, closed = (np.bincount(ends[repeated], minlength=len(words.starts) + 1) for ends in (starts, stops))
+    return np.cumsum(opened - closed)[:-1] > 0
 
 
-def _removed_bytes(spans: _Spans, removed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The byte range of each run of removed sentences, with the white space on one side of it.
+def _removed_bytes(words: Words, removed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The byte range of each run of removed words, with the white space on one side of it.
 
     The space after a run goes with it, unless that ends the text or is the only line break between its neighbours.
     """
-    words, starts_text = spans.words, np.isin(np.arange(len(spans.bounds)), spans.first)
+    starts_text = np.isin(np.arange(len(removed) + 1), words.first)
     changes = np.diff(removed, prepend=False, append=False) | starts_text
     starts, ends = [], []
     for first, last in zip(np.flatnonzero(removed & changes[:-1]), np.flatnonzero(removed & changes[1:])):
-        head, tail = spans.bounds[first], spans.bounds[last + 1] - 1
-        start, end = words.starts[head], words.ends[tail]
+        start, end = words.starts[first], words.ends[last]
         text = np.searchsorted(words.text_starts, start, "right")
-        before = words.text_starts[text - 1] if starts_text[first] else words.ends[head - 1]
-        after = words.text_starts[text] - 1 if starts_text[last + 1] else words.starts[tail + 1]
+        before = words.text_starts[text - 1] if starts_text[first] else words.ends[first - 1]
+        after = words.text_starts[text] - 1 if starts_text[last + 1] else words.starts[last + 1]
         if starts_text[first]:
             start, end = before, after
         elif starts_text[last + 1] or LINE_FEED in words.raw[end:after] and LINE_FEED not in words.raw[before:start]:

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import compress
 
+import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm.span_dedup import SpanRule, drop_repeated_spans, remove_repeated_spans
@@ -11,8 +13,8 @@ from tests.support import bag
 
 
 def by_all_runs(rows, rule: SpanRule) -> dict[int, list[str]]:
-    """The words that stay when every run of up to forty sentences is looked up in all earlier ones."""
-    seen, staying = set(), {}
+    """The words that stay when every run of up to forty sentences, and every window, is sought in all earlier ones."""
+    seen, windows, staying = set(), set(), {}
     for doc_id, text in sorted(rows):
         parts = re.split(r"(?<=[.!?])\s|\n", text or "", flags=re.ASCII)
         sentences, removed = [tuple(words) for words in map(words_of, parts) if words], set()
@@ -22,7 +24,13 @@ def by_all_runs(rows, rule: SpanRule) -> dict[int, list[str]]:
                 if len(run) >= rule.long_words or len(run) >= rule.min_words and stop - start >= rule.sentences:
                     removed.update(range(start, stop) if hash(run) in seen else ())
                     seen.add(hash(run))
-        staying[doc_id] = [word for index, words in enumerate(sentences) if index not in removed for word in words]
+        words, stays = words_of(text), [index not in removed for index, own in enumerate(sentences) for _ in own]
+        for start in range(len(words) - rule.passage_words + 1):
+            window = tuple(words[start : start + rule.passage_words])
+            if window in windows:
+                stays[start : start + len(window)] = [False] * len(window)
+            windows.add(window)
+        staying[doc_id] = list(compress(words, stays))
     return staying
 
 
@@ -41,6 +49,33 @@ def test_every_repeated_run_goes_and_the_spans_say_where(documents, as_if_large)
         assert row.text == "".join(letter for index, letter in enumerate(rows[row.doc_id][1]) if index not in gone)
 
 
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(passage_words=7)], ids=["default", "short"])
+def test_every_repeated_window_goes_wherever_it_starts_and_ends(documents, as_if_large, rule):
+    # Made-up texts, spliced from overlapping excerpts of one source.
+    rng, rows = random.Random(5), []
+    source = words_of(" ".join(sentence(rng, rng.choice([2, 5, 25, 45, 120])) for _ in range(150)))
+    for number in range(150):
+        words = []
+        for start in rng.choices(range(len(source)), k=number % 4):
+            excerpt = source[start : start + rng.choice([20, 50, 51, 52, 92, 200])]
+            for _ in range(rng.choice([1, 1, 1, 2])):
+                words += [*excerpt, *words_of(sentence(rng, 9))[: rng.randrange(9)]]
+        rows.append((number, "".join(word + rng.choice([" ", " ", "\t"]) for word in words)))
+    rows += [(number + 150, text) for number, text in rows[:20]]
+    cleaned = remove_repeated_spans(documents(rows), rule).collect()
+    assert {row.doc_id: words_of(row.text) for row in cleaned} == by_all_runs(rows, rule)
+
+
+def test_fifty_one_words_go_from_inside_a_sentence_and_fifty_stay(documents):
+    fifty = " ".join(f"wörd{number}" for number in range(50))
+    rows = [(1, f"First {fifty} more here."), (2, f"Second {fifty} more there."), (3, f"Third {fifty} only.")]
+    table = documents([*rows, (None, f"A {fifty} more b {fifty} more c.")]).withColumn("n_chars", F.lit(-1))
+    own = f"A {fifty} more b c."
+    assert set(bag(drop_repeated_spans(table))) == {
+        (*rows[0], -1), (2, "Second there.", 13), (*rows[2], -1), (None, own, len(own))
+    }
+
+
 def test_a_shared_passage_stays_only_in_its_first_document(documents):
     passage, footer = prose(7, 8).replace("\n", " "), "Thank you. Come again. Bye."
     rows = [(3, f"Mine. {passage}\nMore of mine. {footer}"), (2, f"{passage} Yours. {footer}"), (4, passage), (5, None)]
@@ -52,9 +87,10 @@ def test_a_shared_passage_stays_only_in_its_first_document(documents):
 
 def test_odd_rows(odd_documents):
     cleaned = remove_repeated_spans(odd_documents)
-    emptied = {9, 10, ODD_DOCUMENTS[-1][0]}
+    # Every window of the one word said 3,000 times repeats the window that starts a word earlier.
+    changed = {8: "again ", 9: "", 10: "", ODD_DOCUMENTS[-1][0]: ""}
     assert sorted(bag(cleaned, "doc_id", "text", "row").elements(), key=repr) == sorted(
-        ((doc_id, "" if doc_id in emptied else text, "extra") for doc_id, text in ODD_ROWS), key=repr
+        ((doc_id, changed.get(doc_id, text), "extra") for doc_id, text in ODD_ROWS), key=repr
     )
     assert dict(cleaned.dtypes)["n_sentences"] == "bigint"
 
