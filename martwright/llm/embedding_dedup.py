@@ -5,6 +5,10 @@ tend to lie close together. A vector is compared with a bounded window of its su
 all passes are united into components. A component can be larger than any window, so its links are then counted
 exactly, tile by tile.
 
+Where more than a window of vectors share a key prefix, the window does not bring them all together. Those of such a
+crowd that still lie in different components are compared exactly, in tiles, before the links are counted. So two
+similar vectors end in one component if they share the prefix in any pass, however many others do.
+
 The passes move codes of one byte per component instead of the vectors. The codes' known errors prove most pairs
 similar or not, and a task reports a spanning forest of the similar ones. Only a pair that is too close to the
 threshold to tell, and that would join two trees of that forest, is emitted and verified on the vectors themselves.
@@ -25,6 +29,7 @@ from martwright.frames import materialized
 from martwright.llm.batches import Columns, lists, map_groups, map_partitions, slices
 from martwright.llm.links import LINK_SCHEMA, spanning_links, with_component, with_tiles
 from martwright.llm.vectors import by_length, decode, encode, unit_vectors
+from martwright.operators.graphs import connected_components
 from martwright.operators.joins import balanced_join
 from martwright.operators.ordered import with_sequence_number
 
@@ -34,6 +39,7 @@ ROUNDING_MARGIN = 1e-9
 # Near a cosine of one, rounding moves the angle by the square root of its own size.
 ANGLE_MARGIN = 1e-6
 
+_CROWD = ["pass", "label", "dimensions", "prefix"]
 _USABLE = """label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity'))"""
 
@@ -70,8 +76,14 @@ def find_similar_vectors(
 
     largest = distinct.groupBy("label", "dimensions").count().agg(F.max("count")).first()[0] or 0
     passes = passes_needed(largest, threshold, window, miss_rate)
-    links = _window_links(distinct, passes, threshold, window, block_rows, seed)
+    label = distinct.schema["label"].dataType.simpleString()
+    columns = f"node long, label {label}, dimensions int, keys array<long>, code binary, error double"
+    coded = materialized(_map_vectors(distinct, partial(_keys_and_codes, passes, seed), columns))
+    links = _window_links(distinct, coded, threshold, window, block_rows)
     components = materialized(with_component(distinct.select("node"), "node", links))
+    if largest > window + 1:
+        crowds = _crowds(coded, components, math.floor(_prefix_bits(largest, window)), window, block_rows)
+        components = _united_in_crowds(distinct, components, crowds, threshold)
     partners = _count_partners(distinct, components, threshold, block_rows)
 
     per_node = distinct.join(components, "node").join(partners, "node", "left")
@@ -90,15 +102,16 @@ def passes_needed(vectors: int, threshold: float, window: int, miss_rate: float)
     """A pass finds a pair that agrees in enough leading bits to leave under a window of vectors with that prefix."""
     if vectors <= window + 1:
         return 1
-    found = (1 - math.acos(threshold) / math.pi) ** (math.log2(vectors / window) + 1)
+    found = (1 - math.acos(threshold) / math.pi) ** _prefix_bits(vectors, window)
     return 1 if found == 1 else math.ceil(math.log(miss_rate) / math.log1p(-found))
 
 
-def _window_links(distinct: DataFrame, passes: int, threshold: float, window: int, block_rows: int, seed: int):
+def _prefix_bits(vectors: int, window: int) -> float:
+    return math.log2(vectors / window) + 1
+
+
+def _window_links(distinct: DataFrame, coded: DataFrame, threshold: float, window: int, block_rows: int) -> DataFrame:
     """Only keys are sorted. The order is then cut into blocks, each with the next block's first window added."""
-    label = distinct.schema["label"].dataType.simpleString()
-    columns = f"node long, label {label}, dimensions int, keys array<long>, code binary, error double"
-    coded = materialized(_map_vectors(distinct, partial(_keys_and_codes, passes, seed), columns))
     scope = ["pass", "label", "dimensions"]
     keys = coded.select("node", "label", "dimensions", F.posexplode("keys").alias("pass", "key"))
     ranked = with_sequence_number(keys, scope, ["key", "node"], "rank")
@@ -119,6 +132,45 @@ def _verified(pairs: DataFrame, distinct: DataFrame, threshold: float) -> DataFr
     return _map_vectors(pairs, partial(_similar_pairs, threshold), LINK_SCHEMA)
 
 
+def _crowds(coded: DataFrame, components: DataFrame, bits: int, window: int, block_rows: int) -> DataFrame:
+    """The nodes of each key prefix that holds more than a window of them, and more than one component.
+
+    The largest component of a crowd is its core. That is not compared with itself, so a group that the windows have
+    united is only compared with the rest.
+    """
+    keys = coded.join(components, "node").select("*", F.posexplode("keys").alias("pass", "key"))
+    keys = keys.withColumn("prefix", F.shiftrightunsigned("key", KEY_BITS - bits))
+    keys = keys.select(*_CROWD, "node", "component_id")
+    sizes = keys.groupBy(*_CROWD, "component_id").count().groupBy(*_CROWD).agg(
+        F.expr("sum(count) AS members"), F.expr("max(struct(count, component_id)) AS core")
+    )
+    crowded = sizes.where(f"members > {window} AND members > core.count").selectExpr(
+        *_CROWD,
+        "core.component_id AS core_id",
+        f"ceil(core.count / {block_rows}) AS core_parts",
+        f"ceil((members - core.count) / {block_rows}) AS outer_parts",
+    )
+    members = balanced_join(keys, materialized(crowded), _CROWD, spread_by="node")
+    return members.withColumn("in_core", F.expr("component_id = core_id"))
+
+
+def _united_in_crowds(distinct: DataFrame, components: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
+    """The components after uniting those that have similar vectors in one crowd."""
+    tile = [*_CROWD, "part_a", "part_b"]
+    tiles = _tiles_around_core(crowds.join(distinct.select("node", "vector"), "node"))
+    tiles = tiles.select(*tile, "part", "component_id", "vector")
+    links = map_groups(tiles, tile, partial(_links_in_tile, threshold), LINK_SCHEMA)
+    united = connected_components(links.distinct()).toDF("component_id", "united_id")
+    moved = balanced_join(components, united, "component_id", "left", spread_by="node")
+    return materialized(moved.selectExpr("node", "coalesce(united_id, component_id) AS component_id"))
+
+
+def _tiles_around_core(members: DataFrame) -> DataFrame:
+    """Tiles in which every two members of a group meet once, unless both are in its core."""
+    part = "if(in_core, outer_parts + pmod(xxhash64(node), core_parts), pmod(xxhash64(node), outer_parts))"
+    return with_tiles(members, F.expr(part), F.expr("outer_parts + if(in_core, 0, core_parts)"))
+
+
 def _count_partners(distinct: DataFrame, components: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """For each distinct vector, how many rows of other vectors in its component are similar to it.
 
@@ -139,8 +191,7 @@ def _count_partners(distinct: DataFrame, components: DataFrame, threshold: float
     )
     members = balanced_join(members, sizes, "component_id", spread_by="node")
 
-    part = "if(in_core, outer_parts + pmod(xxhash64(node), core_parts), pmod(xxhash64(node), outer_parts))"
-    tiles = with_tiles(members, F.expr(part), F.expr("outer_parts + if(in_core, 0, core_parts)"))
+    tiles = _tiles_around_core(members)
     compared = map_groups(
         tiles, ["component_id", "part_a", "part_b"], partial(_partners_in_tile, threshold), "node long, partners long"
     )
@@ -204,16 +255,35 @@ def _pairs_in_windows(vectors: np.ndarray, floor: float, window: int) -> Iterato
         yield left + start, right + start, np.arccos(cosines[left, right].clip(-1, 1))
 
 
-def _partners_in_tile(threshold: float, tile: pa.RecordBatch) -> Columns:
-    vectors, copies, part = unit_vectors(tile["vector"]), tile["copies"].to_numpy(), tile["part"].to_numpy()
+def _similar_in_tile(threshold: float, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some positions of one side at a time, those of the other side, and which of their pairs are similar."""
+    vectors, part = unit_vectors(tile["vector"]), tile["part"].to_numpy()
     part_a, part_b = tile["part_a"][0].as_py(), tile["part_b"][0].as_py()
     side_a, side_b = np.flatnonzero(part == part_a), np.flatnonzero(part == part_b)
-    partners, opposite = np.zeros(len(tile), np.int64), vectors[side_b].T
+    opposite = vectors[side_b].T
     for start in range(0, len(side_a), ROWS_PER_PRODUCT):
         rows = side_a[start : start + ROWS_PER_PRODUCT]
         similar = vectors[rows] @ opposite >= threshold
         if part_a == part_b:
             similar &= rows[:, None] < side_b
-        partners[rows] += similar @ copies[side_b]
-        partners[side_b] += copies[rows] @ similar
+        yield rows, side_b, similar
+
+
+def _links_in_tile(threshold: float, tile: pa.RecordBatch) -> Columns:
+    """A spanning forest of the components that the tile's similar pairs join."""
+    components = tile["component_id"].to_numpy()
+
+    def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows, others, similar in _similar_in_tile(threshold, tile):
+            left, right = np.nonzero(similar & (components[rows, None] != components[others]))
+            yield rows[left], others[right]
+
+    return spanning_links(components, pairs())
+
+
+def _partners_in_tile(threshold: float, tile: pa.RecordBatch) -> Columns:
+    copies, partners = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+    for rows, others, similar in _similar_in_tile(threshold, tile):
+        partners[rows] += similar @ copies[others]
+        partners[others] += copies[rows] @ similar
     return tile["node"], partners

@@ -33,6 +33,16 @@ def test_pairs_chains_and_a_cluster_larger_than_any_window(frame, as_if_large):
     assert bag(find_similar_vectors(frame(COLUMNS, rows), window=8, block_rows=64)) == by_all_pairs(rows)
 
 
+def test_a_loose_group_of_thousands_at_the_default_window(frame, as_if_large):
+    rng = np.random.default_rng(2)
+    original = rng.standard_normal(64)
+    loose = original / np.linalg.norm(original) + 0.023 * rng.standard_normal((5000, 64))
+    vectors = rng.permutation([original, *loose, *rng.standard_normal((500, 64))])
+    rows = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)]
+    found, expected = bag(find_similar_vectors(frame(COLUMNS, rows))), by_all_pairs(rows)
+    assert ((found - expected).total(), (expected - found).total()) == (0, 0)
+
+
 def test_pairs_closer_to_the_threshold_than_codes_can_tell(frame):
     rng, rows = np.random.default_rng(1), []
     for pair, offset in enumerate([-1e-3, -1e-5, 1e-5, 1e-3] * 10):
