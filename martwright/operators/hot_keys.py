@@ -38,12 +38,13 @@ class HotKeys:
         return cls.find_each(df, [(keys, order_by)])[0]
 
     @classmethod
-    def find_each(cls, df: DataFrame, wanted: Sequence[tuple[Names, Names]]) -> list[HotKeys]:
+    def find_each(cls, df: DataFrame, wanted: Sequence[tuple[Names, Names]], total: int | None = None) -> list[HotKeys]:
         """The hot values of several keys, each given with its order, from one count and one sample.
 
         A row counts for all of them, unless a column ``ONLY_FOR`` holds the index of one.
+        A caller that knows the ``total`` number of rows spares the count.
         """
-        spark, total = df.sparkSession, df.count()
+        spark, total = df.sparkSession, df.count() if total is None else total
         found = [cls(_key_hash(df, as_list(keys)), [*as_list(keys), *as_list(order)], {}) for keys, order in wanted]
         slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
         slice_rows = max(total / slices, int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))

@@ -83,9 +83,9 @@ def splittable(summary: DataFrame, keys: Names) -> DataFrame:
     return summary.withColumns({key: F.greatest(quoted(key), quoted(key)) for key in as_list(keys)})
 
 
-def rows_with_key_in(df: DataFrame, other: DataFrame, keys: Names) -> DataFrame:
-    """The rows whose key occurs in ``other``. A null key matches nothing."""
-    return _filtered_by_keys(df, other, keys, "left_semi")
+def rows_with_key_in(df: DataFrame, other: DataFrame, keys: Names, like: DataFrame | None = None) -> DataFrame:
+    """The rows whose key occurs in ``other``. A null key matches nothing. ``like`` is as in ``balanced_join``."""
+    return _filtered_by_keys(df, other, keys, "left_semi", like)
 
 
 def rows_without_key_in(df: DataFrame, other: DataFrame, keys: Names) -> DataFrame:
@@ -110,8 +110,11 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Names, how: str = "i
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def _filtered_by_keys(df: DataFrame, other: DataFrame, keys: Names, how: str) -> DataFrame:
-    return balanced_join(df, other.select(*as_list(keys)).distinct(), keys, how).select(*map(quoted, df.columns))
+def _filtered_by_keys(
+    df: DataFrame, other: DataFrame, keys: Names, how: str, like: DataFrame | None = None
+) -> DataFrame:
+    listed = other.select(*as_list(keys)).distinct()
+    return balanced_join(df, listed, keys, how, like=like).select(*map(quoted, df.columns))
 
 
 def _salted(df: DataFrame, hot: HotKeys, spread_by: Names) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.frames import checksum, materialized, union_all
 from martwright.functions.dates import period_start
-from martwright.operators.joins import rows_with_key_in
+from martwright.operators.joins import balanced_join, null_safe_join, rows_with_key_in
 from martwright.plans.incremental import runs_so_far
 from martwright.quality.rules import Tables
 from martwright.retail.marts.contracts import FCT_ORDERS
@@ -41,7 +41,9 @@ REPORTED_COLUMNS = (
     "run_number",
 )
 
+_ORDER_COLUMNS = tuple(column.name for column in ORDERS.columns)
 _GAIN = "_gain"
+_EARLIER = "_earlier_orders"
 
 
 def fct_orders_incremental(
@@ -58,33 +60,46 @@ def fct_orders_incremental(
     """
     tables, table = staged_tables(spark, source_dir), open_warehouse(spark, target).table("marts", "fct_orders_current")
     feed = tables("raw_orders").withColumn("loaded_at", F.greatest("ordered_at", "shipped_at", "delivered_at"))
+    labels = label_checksums(tables)
     for seen in seen_by_runs(feed, earlier_loads, table, full_refresh):
-        update_order_facts(ORDERS.apply(seen), tables, table, full_refresh)
+        update_order_facts(ORDERS.apply(seen), tables, table, full_refresh, labels)
     return table.read().select(*REPORTED_COLUMNS)
 
 
-def update_order_facts(orders: DataFrame, tables: Tables, table: Table, full_refresh: bool = False) -> None:
+def label_checksums(tables: Tables) -> str:
+    """What a run notes of the tables of labels, to tell whether they have changed."""
+    by_table = union_all(tables(name).agg(F.lit(name), checksum(tables(name))).toDF("name", "sum") for name in LABELS)
+    return json.dumps(dict(by_table.collect()), sort_keys=True)
+
+
+def update_order_facts(
+    orders: DataFrame, tables: Tables, table: Table, full_refresh: bool = False, labels: str | None = None
+) -> None:
     """Make a table the facts of the staged ``orders``.
 
     No cursor can be trusted with times from the future, so a run notes a checksum of each month's orders instead.
-    The months whose checksum has moved show which customers are affected. Their facts are computed again, or
-    everyone's if a table of labels has changed, and only the months in which a row differs are rewritten.
+    The months whose checksum has moved show which orders have changed. Their customers' facts are computed again
+    from the first of them on, or all facts if a table of labels has changed, and only the months in which a row
+    differs are rewritten. ``labels`` are the ``label_checksums`` of the tables, if they are known already.
     """
-    run, noted = runs_so_far(table) + 1, table.properties()
-    by_month = BY_ORDER_MONTH.derive(orders).groupBy(F.expr("string(order_month)")).agg(checksum(orders))
-    by_table = union_all(tables(name).agg(F.lit(name), checksum(tables(name))).toDF("name", "sum") for name in LABELS)
-    months, labels = (json.dumps(dict(sums.collect()), sort_keys=True) for sums in (by_month, by_table))
-    progress, this_run = {"runs": run, "months": months, "labels": labels}, F.expr(f"{run}L AS run_number")
+    run, noted, labels = runs_so_far(table) + 1, table.properties(), labels or label_checksums(tables)
+    by_month = BY_ORDER_MONTH.derive(orders).groupBy(F.expr("string(order_month) AS month"))
+    measured = by_month.agg(checksum(orders).alias("sum"), F.count("*").alias("orders")).collect()
+    months = {row.month: row.sum for row in measured}
+    progress = {"runs": run, "months": json.dumps(months, sort_keys=True), "labels": labels}
+    this_run = F.expr(f"{run}L AS run_number")
     if full_refresh or not noted:
-        table.replace(_facts(orders, tables).select("*", this_run), BY_ORDER_MONTH, FCT_ORDERS.description, progress)
+        facts = _facts(orders, tables, order_count=sum(row.orders for row in measured))
+        table.replace(facts.select("*", this_run), BY_ORDER_MONTH, FCT_ORDERS.description, progress)
         return
 
-    former = table.read()
-    if labels == noted["labels"]:
-        moved = [month for month, _ in json.loads(months).items() ^ json.loads(noted["months"]).items()]
-        buyers = materialized(_buyers_with_changes(orders, former, value_filter(BY_ORDER_MONTH, moved)))
-        orders, former = materialized(_of_buyers(orders, buyers)), _of_buyers(former, buyers)
-    changes = materialized(_net_changes(_facts(orders, tables), former))
+    if labels != noted["labels"]:
+        changes = materialized(_net_changes(_facts(orders, tables), table.read()))
+    elif moved := [month for month, _ in months.items() ^ json.loads(noted["months"]).items()]:
+        changes = materialized(_changed_facts(orders, tables, table.read(), moved))
+    else:
+        table.patch(properties=progress)
+        return
 
     dates = [day for (day,) in changes.select("order_date").distinct().collect()]
     in_months = {str(period_start(day, "month")) for day in dates}
@@ -95,11 +110,42 @@ def update_order_facts(orders: DataFrame, tables: Tables, table: Table, full_ref
     table.patch(stored.where(~on_those_dates).unionByName(renewed.select("*", this_run)), touched, progress)
 
 
-def _buyers_with_changes(orders: DataFrame, facts: DataFrame, in_months: str) -> DataFrame:
+def _changed_facts(orders: DataFrame, tables: Tables, stored: DataFrame, moved: Sequence[str]) -> DataFrame:
+    """The net changes of the stored facts, given that only orders of the ``moved`` months have changed.
+
+    An order keeps its facts unless it or an earlier one of its customer has changed. The stored facts hold
+    every column of their orders, so the source is needed for the moved months alone.
+    """
+    in_months = value_filter(BY_ORDER_MONTH, moved)
+    current = BY_ORDER_MONTH.derive(orders).where(in_months).select(*orders.columns)
+    changed = materialized(_net_changes(current, _orders_in(stored.where(in_months))))
+    buyers = _buyers_with_changes(changed)
+    former = materialized(_from_first_change(stored.where(F.col("order_month") >= min(moved)), buyers))
+    affected = _with_changes(_orders_in(former), changed)
+    affected = materialized(null_safe_join(affected, _earlier_orders(stored, former, buyers), "customer_id", "left"))
+    return _net_changes(_facts(affected, tables, numbered_after=F.zeroifnull(_EARLIER)), former)
+
+
+def _orders_in(facts: DataFrame) -> DataFrame:
     """A repeated customer or product multiplies an order's facts, but those share its number."""
-    stored_orders = facts.where(in_months).select(*orders.columns, "customer_order_number").distinct()
-    changes = _net_changes(BY_ORDER_MONTH.derive(orders).where(in_months).select(*orders.columns), stored_orders)
-    return changes.select(_buyer()).distinct()
+    return facts.select(*_ORDER_COLUMNS, "customer_order_number").distinct().drop("customer_order_number")
+
+
+def _buyers_with_changes(changed: DataFrame) -> DataFrame:
+    return changed.groupBy(_buyer()).agg(F.min("ordered_at").alias("first_change"))
+
+
+def _from_first_change(facts: DataFrame, buyers: DataFrame) -> DataFrame:
+    theirs = balanced_join(facts.select("*", _buyer()), buyers, "buyer", spread_by="order_id")
+    return theirs.where("ordered_at >= first_change").select(*facts.columns)
+
+
+def _earlier_orders(stored: DataFrame, former: DataFrame, buyers: DataFrame) -> DataFrame:
+    """How many of each buyer's stored orders keep their number: those before the ``former`` facts, or else all."""
+    totals = stored.groupBy("customer_id").agg(F.max("customer_order_number").alias(_EARLIER))
+    before_former = former.selectExpr("customer_id", f"customer_order_number - 1 AS {_EARLIER}")
+    bounds = _of_buyers(totals, buyers).unionByName(before_former)
+    return bounds.groupBy("customer_id").agg(F.min(_EARLIER).alias(_EARLIER))
 
 
 def _net_changes(new: DataFrame, old: DataFrame) -> DataFrame:
@@ -117,14 +163,17 @@ def _with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
     return counted.withColumn(_GAIN, F.explode(F.array_repeat(F.lit(0), F.col(_GAIN).cast("int")))).drop(_GAIN)
 
 
-def _facts(orders: DataFrame, tables: Tables) -> DataFrame:
-    facts = order_facts(lambda name: orders if name == ORDERS.name else tables(name))
-    FCT_ORDERS.verify_columns(facts)
+def _facts(
+    orders: DataFrame, tables: Tables, order_count: int | None = None, numbered_after: Column | None = None
+) -> DataFrame:
+    facts = order_facts(lambda name: orders if name == ORDERS.name else tables(name), order_count, numbered_after)
+    FCT_ORDERS.verify_columns(facts.drop(_EARLIER))
     return facts.to(FCT_ORDERS.columns)
 
 
-def _of_buyers(rows: DataFrame, buyers: DataFrame) -> DataFrame:
-    return rows_with_key_in(rows.select("*", _buyer()), buyers, "buyer").drop("buyer")
+def _of_buyers(per_customer: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Both sides hold each key once, so the search for hot ones need not compute the larger."""
+    return rows_with_key_in(per_customer.select("*", _buyer()), buyers, "buyer", like=buyers).drop("buyer")
 
 
 def _buyer() -> Column:

@@ -92,12 +92,19 @@ def product_dimension(tables: Tables, tiers: Tiers = Tiers()) -> DataFrame:
     )
 
 
-def order_facts(tables: Tables) -> DataFrame:
-    """Orders with labels, fulfilment times and their number in the customer's sequence."""
+def order_facts(tables: Tables, order_count: int | None = None, numbered_after: Column | None = None) -> DataFrame:
+    """Orders with labels, fulfilment times and their number in the customer's sequence.
+
+    Args:
+        order_count: How many staged orders there are, if that is known already.
+        numbered_after: Where the orders are only the end of each customer's sequence, the number that it continues.
+    """
     orders = tables("stg_orders")
     wanted = {"customer_id": ORDER_SEQUENCE[:2], "product_id": ()}
-    hot = dict(zip(wanted, HotKeys.find_each(orders, list(wanted.items())), strict=True))
+    hot = dict(zip(wanted, HotKeys.find_each(orders, list(wanted.items()), order_count), strict=True))
     numbered = with_sequence_number(orders, "customer_id", ORDER_SEQUENCE, "customer_order_number", hot["customer_id"])
+    if numbered_after is not None:
+        numbered = numbered.withColumn("customer_order_number", numbered_after + F.col("customer_order_number"))
     return labelled_orders(numbered, tables, hot).withColumns(
         {
             "is_first_order": F.expr("customer_order_number = 1"),
