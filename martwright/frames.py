@@ -79,9 +79,14 @@ def comparable(df: DataFrame, names: Names) -> Column:
 
 
 def checksum(df: DataFrame) -> Column:
-    """An aggregate of the rows in any order. The hash skips nulls, so their places are hashed too."""
+    """An aggregate of the rows in any order."""
+    return F.sum(row_hash(df)).cast("string")
+
+
+def row_hash(df: DataFrame) -> Column:
+    """What a row adds to a ``checksum``. The hash skips nulls, so their places are hashed too."""
     names = list(map(quoted, df.columns))
-    return F.sum(F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(20,0)")).cast("string")
+    return F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(20,0)")
 
 
 def estimated_bytes(df: DataFrame) -> int:

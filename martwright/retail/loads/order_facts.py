@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.frames import checksum, materialized, union_all
+from martwright.frames import checksum, materialized, row_hash, union_all
 from martwright.functions.dates import period_start
 from martwright.operators.joins import balanced_join, null_safe_join, rows_with_key_in
 from martwright.plans.incremental import runs_so_far
@@ -44,6 +45,9 @@ REPORTED_COLUMNS = (
 _ORDER_COLUMNS = tuple(column.name for column in ORDERS.columns)
 _GAIN = "_gain"
 _EARLIER = "_earlier_orders"
+_QUIET_SUM = "_quiet_month_sum"
+
+type Checksums = dict[str, str]
 
 
 def fct_orders_incremental(
@@ -77,29 +81,33 @@ def update_order_facts(
 ) -> None:
     """Make a table the facts of the staged ``orders``.
 
-    No cursor can be trusted with times from the future, so a run notes a checksum of each month's orders instead.
-    The months whose checksum has moved show which orders have changed. Their customers' facts are computed again
-    from the first of them on, or all facts if a table of labels has changed, and only the months in which a row
+    No cursor can be trusted with times from the future, so a run notes a checksum of each month's orders instead,
+    and which months were busy. From these the next run finds the changed orders. Their customers' facts are computed
+    again from the first of them on, or all facts if a table of labels has changed, and only the months in which a row
     differs are rewritten. ``labels`` are the ``label_checksums`` of the tables, if they are known already.
     """
     run, noted, labels = runs_so_far(table) + 1, table.properties(), labels or label_checksums(tables)
-    by_month = BY_ORDER_MONTH.derive(orders).groupBy(F.expr("string(order_month) AS month"))
-    measured = by_month.agg(checksum(orders).alias("sum"), F.count("*").alias("orders")).collect()
-    months = {row.month: row.sum for row in measured}
-    progress = {"runs": run, "months": json.dumps(months, sort_keys=True), "labels": labels}
+    progress, rebuild = {"runs": run, "labels": labels}, full_refresh or not noted
     this_run = F.expr(f"{run}L AS run_number")
-    if full_refresh or not noted:
+    if rebuild or labels != noted["labels"]:
+        by_month = BY_ORDER_MONTH.derive(orders).groupBy(F.expr("string(order_month) AS month"))
+        measured = by_month.agg(checksum(orders).alias("sum"), F.count("*").alias("orders")).collect()
+        months = {row.month: row.sum for row in measured}
+        progress |= _month_notes(months, busy=sorted(months)[-1:])
         facts = _facts(orders, tables, order_count=sum(row.orders for row in measured))
-        table.replace(facts.select("*", this_run), BY_ORDER_MONTH, FCT_ORDERS.description, progress)
-        return
-
-    if labels != noted["labels"]:
-        changes = materialized(_net_changes(_facts(orders, tables), table.read()))
-    elif moved := [month for month, _ in months.items() ^ json.loads(noted["months"]).items()]:
-        changes = materialized(_changed_facts(orders, tables, table.read(), moved))
+        if rebuild:
+            table.replace(facts.select("*", this_run), BY_ORDER_MONTH, FCT_ORDERS.description, progress)
+            return
+        changes = materialized(_net_changes(facts, table.read()))
     else:
-        table.patch(properties=progress)
-        return
+        before, busy = json.loads(noted["months"]), json.loads(noted.get("busy_months", "[]"))
+        changed, months = _changed_orders(orders, table.read(), before, busy)
+        moved = sorted({month for month, _ in months.items() ^ before.items()})
+        progress |= _month_notes(months, busy=moved)
+        if not moved:
+            table.patch(properties=progress)
+            return
+        changes = materialized(_changed_facts(changed, tables, table.read(), moved))
 
     dates = [day for (day,) in changes.select("order_date").distinct().collect()]
     in_months = {str(period_start(day, "month")) for day in dates}
@@ -110,15 +118,52 @@ def update_order_facts(
     table.patch(stored.where(~on_those_dates).unionByName(renewed.select("*", this_run)), touched, progress)
 
 
-def _changed_facts(orders: DataFrame, tables: Tables, stored: DataFrame, moved: Sequence[str]) -> DataFrame:
-    """The net changes of the stored facts, given that only orders of the ``moved`` months have changed.
+def _month_notes(months: Checksums, busy: Sequence[str]) -> dict[str, str]:
+    return {"months": json.dumps(months, sort_keys=True), "busy_months": json.dumps(busy)}
+
+
+def _changed_orders(
+    orders: DataFrame, stored: DataFrame, before: Checksums, busy: Sequence[str]
+) -> tuple[DataFrame, Checksums]:
+    """The net changes of the orders since the facts were stored, and the checksum that each month has now.
 
-    An order keeps its facts unless it or an earlier one of its customer has changed. The stored facts hold
-    every column of their orders, so the source is needed for the moved months alone.
+    New and ``busy`` months have probably changed, so they are compared with the stored facts, which hold every column
+    of their orders, in the same pass that sums up the quiet months. Only a change in a quiet month takes a second pass.
+    """
+    quiet = [month for month in before if month not in busy]
+    compared = materialized(_compared_outside(quiet, orders, stored))
+    changed = compared.where(F.isnull(_QUIET_SUM)).select(*orders.columns, _GAIN)
+
+    # A checksum is a sum, so that of a compared month moves by the hashes of the rows gained and lost.
+    sums = Counter({month: int(total) for month, total in before.items() if month in busy})
+    share = F.coalesce(_QUIET_SUM, F.col(_GAIN) * row_hash(orders))
+    for month, total in compared.groupBy(F.expr("string(order_month)")).agg(F.sum(share)).collect():
+        sums[month] += int(total)
+    months = {month: str(total) for month, total in sums.items() if total}
+
+    if late := [month for month in quiet if months.get(month) != before[month]]:
+        in_months = value_filter(BY_ORDER_MONTH, late)
+        current = BY_ORDER_MONTH.derive(orders).where(in_months).select(*orders.columns)
+        changed = changed.unionByName(materialized(_net_changes(current, _orders_in(stored.where(in_months)))))
+    return changed, months
+
+
+def _compared_outside(quiet: Sequence[str], orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row with the checksum of each ``quiet`` month, and the net changes of the orders of all other months."""
+    is_quiet = F.expr(value_filter(BY_ORDER_MONTH, quiet))
+    both = BY_ORDER_MONTH.derive(_signed(orders, _orders_in(stored.where(~is_quiet))))
+    details = [F.when(~is_quiet, F.col(name)).alias(name) for name in orders.columns]
+    netted = both.groupBy("order_month", *details).agg(
+        F.sum(_GAIN).alias(_GAIN), F.sum(F.when(is_quiet, row_hash(orders))).alias(_QUIET_SUM)
+    )
+    return netted.where(F.col(_GAIN) != 0)
+
+
+def _changed_facts(changed: DataFrame, tables: Tables, stored: DataFrame, moved: Sequence[str]) -> DataFrame:
+    """The net changes of the stored facts, given the ``changed`` orders, which all lie in the ``moved`` months.
+
+    An order keeps its facts unless it or an earlier one of its customer has changed.
     """
-    in_months = value_filter(BY_ORDER_MONTH, moved)
-    current = BY_ORDER_MONTH.derive(orders).where(in_months).select(*orders.columns)
-    changed = materialized(_net_changes(current, _orders_in(stored.where(in_months))))
     buyers = _buyers_with_changes(changed)
     former = materialized(_from_first_change(stored.where(F.col("order_month") >= min(moved)), buyers))
     affected = _with_changes(_orders_in(former), changed)
@@ -150,8 +195,11 @@ def _earlier_orders(stored: DataFrame, former: DataFrame, buyers: DataFrame) ->
 
 def _net_changes(new: DataFrame, old: DataFrame) -> DataFrame:
     """Each row that occurs more or less often than before, with the difference."""
-    both = new.withColumn(_GAIN, F.lit(1)).unionByName(old.select(*new.columns).withColumn(_GAIN, F.lit(-1)))
-    return _netted(both).where(F.col(_GAIN) != 0)
+    return _netted(_signed(new, old)).where(F.col(_GAIN) != 0)
+
+
+def _signed(new: DataFrame, old: DataFrame) -> DataFrame:
+    return new.withColumn(_GAIN, F.lit(1)).unionByName(old.select(*new.columns).withColumn(_GAIN, F.lit(-1)))
 
 
 def _netted(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from martwright.operators.hot_keys import MIN_SLICE_SETTING
 from martwright.retail.loads import order_facts as loads
@@ -81,3 +82,40 @@ def test_a_backfill_sums_up_the_labels_once_and_counts_the_source_with_its_check
         PINNED["fct_orders_incremental"](spark, odd_dir, warehouse)
     assert sum("email" in call.args[0].columns for call in summed.call_args_list) == 1
     assert not any("raw_orders" in file for call in counted.call_args_list for file in call.args[0].inputFiles())
+
+
+def test_a_run_reads_the_orders_once_unless_a_quiet_month_has_changed(spark, frame, run, table, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp_ntz")
+    def counted(ordered_at):
+        rows_read.add(1)
+        return ordered_at
+
+    def passes_over(orders: list[tuple]) -> float:
+        folder, rows_read.value = str(tmp_path / f"export_{table.properties()['runs']}"), 0
+        frame(COLUMNS["raw_orders"], orders).write.parquet(folder)
+        export = spark.read.parquet(folder).withColumn("ordered_at", counted.asNondeterministic()("ordered_at"))
+        loads.update_order_facts(STAGING_MODELS["stg_orders"].apply(export), tables, table)
+        assert sorted(values(table.read().select("order_id"))) == sorted(row[0] for row in orders)
+        return rows_read.value / len(orders)
+
+    history = [order(month, 2, 31 * month) for month in range(4)]
+    tables = run([*history, order(10, 3, 95)])
+    recent = [order(10, 3, 95, cents=7), order(11, 2, 96), order(12, 2, 130)]
+    assert passes_over([*history, *recent]) == 1
+    assert passes_over([*history, *recent, order(13, 2, 1)]) == 2
+    assert passes_over([*history, *recent, order(13, 2, 1), order(14, 3, 2)]) == 1
+
+
+def test_changes_in_busy_and_quiet_months_leave_the_checksums_of_a_rebuild(run, table, warehouse):
+    kept = [order(1, 1, 1), order(2, None, 35), order(None, 1, 70), order(3, 1, None)]
+    rebuilt = warehouse.table("main", "rebuilt")
+    run([*kept, order(4, 1, 70), order(4, 1, 70), order(5, None, 71)])
+    with_copies_and_a_late_row = [*kept, *[order(4, 1, 70)] * 4, order(5, None, 100), order(6, None, 2)]
+    with_emptied_months = [*kept[2:], order(1, 1, 1), order(5, None, 100, cents=7)]
+    for orders in (with_copies_and_a_late_row, with_emptied_months):
+        tables = run(orders)
+        loads.update_order_facts(tables("stg_orders"), tables, rebuilt, full_refresh=True)
+        assert table.properties()["months"] == rebuilt.properties()["months"]
+        assert bag(table.read().drop("run_number")) == bag(rebuilt.read().drop("run_number"))
