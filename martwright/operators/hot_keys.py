fct_orders_incremental: measure rows in passes that already run

Symptom: A first load scanned the orders three times, and each later run read back its own intermediate results only to count them or list their dates.
Evidence: Three runs over 603,900 orders read 5,741,441 rows in 58 scans and 86 stages; five of the scans were of the whole source, one of them only for the hot-key sample.
Fix: Draw the sample in the pass that sums the monthly checksums, observe the count and the changed dates while those results are written, and stop searching unique keys for hot ones.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 928 -> 688 s, shuffle 4.46 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.64 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 281 -> 247 MB; at 6 GB of input CPU 2778 -> 2141 s, shuffle 33.63 -> 19.86 GB, spill 0.00 -> 0.00 GB, read 23.14 -> 9.96 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 640 -> 336 MB; with hot keys, at 1 GB of input CPU 867 -> 703 s, shuffle 4.71 -> 2.52 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.63 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 317 -> 247 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martwright.frames import cached
 from martwright.functions.names import Names, as_list, packed, quoted
-from martwright.operators.sampling import cut_points, sample_for_cuts
+from martwright.operators.sampling import SAMPLES_PER_CUT, cut_points, sample_for_cuts
 from martwright.session import shuffle_partitions
 
 SLICES_PER_PARTITION = 8
@@ -38,20 +38,23 @@ class HotKeys:
         return cls.find_each(df, [(keys, order_by)])[0]
 
     @classmethod
-    def find_each(cls, df: DataFrame, wanted: Sequence[tuple[Names, Names]], total: int | None = None) -> list[HotKeys]:
+    def find_each(
+        cls, df: DataFrame, wanted: Sequence[tuple[Names, Names]], total: int | None = None, share: float = 1.0
+    ) -> list[HotKeys]:
         """The hot values of several keys, each given with its order, from one count and one sample.
 
         A row counts for all of them, unless a column ``ONLY_FOR`` holds the index of one.
-        A caller that knows the ``total`` number of rows spares the count.
+        A caller that knows the ``total`` number of rows spares the count, and may pass just a random ``share``
+        of them, no less than ``sufficient_share``.
         """
         spark, total = df.sparkSession, df.count() if total is None else total
         found = [cls(_key_hash(df, as_list(keys)), [*as_list(keys), *as_list(order)], {}) for keys, order in wanted]
         slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
-        slice_rows = max(total / slices, int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS))))
+        slice_rows = max(total / slices, _min_slice_rows(spark))
         if total < 2 * slice_rows:
             return found
         needed = [name for hot in found for name in hot.position] + [name for name in df.columns if name == ONLY_FOR]
-        sample = sample_for_cuts(df.select(*dict.fromkeys(needed)), slice_rows)
+        sample = sample_for_cuts(df.select(*dict.fromkeys(needed)), slice_rows * share)
         with cached(sample) if len(found) > 1 else nullcontext():
             return [hot._measured_on(sample, index) for index, hot in enumerate(found)]
 
@@ -90,6 +93,15 @@ class HotKeys:
         return len(set(self.cuts)) < len(self.cuts)
 
 
+def sufficient_share(spark: SparkSession) -> float:
+    """The share of a table's rows that shows its hot keys, for a sample drawn before the rows are counted."""
+    return SAMPLES_PER_CUT / max(_min_slice_rows(spark), SAMPLES_PER_CUT)
+
+
+def _min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+
+
 def _key_hash(df: DataFrame, keys: list[str]) -> str:
     """The casts give a key the same hash in another table that stores it in a wider or narrower type."""
     types = dict(df.dtypes)

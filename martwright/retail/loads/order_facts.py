@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.frames import checksum, materialized, row_hash, union_all
 from martwright.functions.dates import period_start
+from martwright.operators.hot_keys import HotKeys, sufficient_share
 from martwright.operators.joins import balanced_join, null_safe_join, rows_with_key_in
 from martwright.plans.incremental import runs_so_far
 from martwright.quality.rules import Tables
 from martwright.retail.marts.contracts import FCT_ORDERS
 from martwright.retail.marts.core import BY_ORDER_MONTH, staged_tables
-from martwright.retail.marts.models import order_facts
+from martwright.retail.marts.models import hot_order_keys, order_facts
 from martwright.retail.raw import LOOKUPS, seen_by_runs
 from martwright.retail.staging.views import ORDERS
 from martwright.sources.ddl import value_filter
@@ -90,15 +92,13 @@ def update_order_facts(
     progress, rebuild = {"runs": run, "labels": labels}, full_refresh or not noted
     this_run = F.expr(f"{run}L AS run_number")
     if rebuild or labels != noted["labels"]:
-        by_month = BY_ORDER_MONTH.derive(orders).groupBy(F.expr("string(order_month) AS month"))
-        measured = by_month.agg(checksum(orders).alias("sum"), F.count("*").alias("orders")).collect()
-        months = {row.month: row.sum for row in measured}
+        months, hot = _checksums_and_hot_keys(orders)
         progress |= _month_notes(months, busy=sorted(months)[-1:])
-        facts = _facts(orders, tables, order_count=sum(row.orders for row in measured))
+        facts = _facts(orders, tables, hot)
         if rebuild:
             table.replace(facts.select("*", this_run), BY_ORDER_MONTH, FCT_ORDERS.description, progress)
             return
-        changes = materialized(_net_changes(facts, table.read()))
+        changes = _net_changes(facts, table.read())
     else:
         before, busy = json.loads(noted["months"]), json.loads(noted.get("busy_months", "[]"))
         changed, months = _changed_orders(orders, table.read(), before, busy)
@@ -107,17 +107,38 @@ def update_order_facts(
         if not moved:
             table.patch(properties=progress)
             return
-        changes = materialized(_changed_facts(changed, tables, table.read(), moved))
+        changes = _changed_facts(changed, tables, table.read(), moved)
 
-    dates = [day for (day,) in changes.select("order_date").distinct().collect()]
-    in_months = {str(period_start(day, "month")) for day in dates}
+    changes, dates = _materialized_with(changes, F.expr("collect_set(string(order_date))"))
+    in_months = {str(period_start(date.fromisoformat(day), "month")) for day in dates}
     touched = [partition for partition in table.partitions() if partition.value in in_months]
     stored = table.read(touched).drop("order_month")
-    on_those_dates = F.expr("string(order_date)").isin([str(day) for day in dates])
+    on_those_dates = F.expr("string(order_date)").isin(dates)
     renewed = _with_changes(stored.where(on_those_dates).drop("run_number"), changes)
     table.patch(stored.where(~on_those_dates).unionByName(renewed.select("*", this_run)), touched, progress)
 
 
+def _materialized_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """A ``materialized`` frame, and an aggregate of its rows that is taken while they are written."""
+    observation = Observation()
+    copy = materialized(df.observe(observation, aggregate.alias("value")))
+    return copy, observation.get["value"]
+
+
+def _checksums_and_hot_keys(orders: DataFrame) -> tuple[Checksums, dict[str, HotKeys]]:
+    """One pass gives both: it sums up the orders by month, and keeps apart those drawn as a sample."""
+    share = sufficient_share(orders.sparkSession)
+    # The number drawn stays with an order, so that copies do not fall into one group.
+    sampled = F.when(F.col("_draw") < share, F.struct(*orders.columns, "_draw")).alias("sampled")
+    groups = BY_ORDER_MONTH.derive(orders).withColumn("_draw", F.rand(seed=1)).groupBy("order_month", sampled)
+    summed = materialized(groups.agg(checksum(orders).cast("decimal(38,0)").alias("sum"), F.count("*").alias("orders")))
+
+    by_month = summed.groupBy(F.expr("string(order_month) AS month"))
+    measured = by_month.agg(F.expr("string(sum(sum)) AS sum"), F.expr("sum(orders) AS orders")).collect()
+    sample = summed.where("sampled IS NOT NULL").select("sampled.*")
+    return {row.month: row.sum for row in measured}, hot_order_keys(sample, sum(row.orders for row in measured), share)
+
+
 def _month_notes(months: Checksums, busy: Sequence[str]) -> dict[str, str]:
     return {"months": json.dumps(months, sort_keys=True), "busy_months": json.dumps(busy)}
 
@@ -167,8 +188,9 @@ def _changed_facts(changed: DataFrame, tables: Tables, stored: DataFrame, moved:
     buyers = _buyers_with_changes(changed)
     former = materialized(_from_first_change(stored.where(F.col("order_month") >= min(moved)), buyers))
     affected = _with_changes(_orders_in(former), changed)
-    affected = materialized(null_safe_join(affected, _earlier_orders(stored, former, buyers), "customer_id", "left"))
-    return _net_changes(_facts(affected, tables, numbered_after=F.zeroifnull(_EARLIER)), former)
+    affected = null_safe_join(affected, _earlier_orders(stored, former, buyers), "customer_id", "left")
+    affected, total = _materialized_with(affected, F.count("*"))
+    return _net_changes(_facts(affected, tables, hot_order_keys(affected, total), F.zeroifnull(_EARLIER)), former)
 
 
 def _orders_in(facts: DataFrame) -> DataFrame:
@@ -212,16 +234,16 @@ def _with_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _facts(
-    orders: DataFrame, tables: Tables, order_count: int | None = None, numbered_after: Column | None = None
+    orders: DataFrame, tables: Tables, hot: Mapping[str, HotKeys], numbered_after: Column | None = None
 ) -> DataFrame:
-    facts = order_facts(lambda name: orders if name == ORDERS.name else tables(name), order_count, numbered_after)
+    facts = order_facts(lambda name: orders if name == ORDERS.name else tables(name), hot, numbered_after)
     FCT_ORDERS.verify_columns(facts.drop(_EARLIER))
     return facts.to(FCT_ORDERS.columns)
 
 
 def _of_buyers(per_customer: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Both sides hold each key once, so the search for hot ones need not compute the larger."""
-    return rows_with_key_in(per_customer.select("*", _buyer()), buyers, "buyer", like=buyers).drop("buyer")
+    """Both sides hold each key once, so there are no rows to search for hot ones."""
+    return rows_with_key_in(per_customer.select("*", _buyer()), buyers, "buyer", like=buyers.limit(0)).drop("buyer")
 
 
 def _buyer() -> Column:

@@ -92,16 +92,23 @@ def product_dimension(tables: Tables, tiers: Tiers = Tiers()) -> DataFrame:
     )
 
 
-def order_facts(tables: Tables, order_count: int | None = None, numbered_after: Column | None = None) -> DataFrame:
+def hot_order_keys(orders: DataFrame, total: int | None = None, share: float = 1.0) -> dict[str, HotKeys]:
+    """The customers and the products with too many orders for one task. Arguments are as in ``HotKeys.find_each``."""
+    wanted = {"customer_id": ORDER_SEQUENCE[:2], "product_id": ()}
+    return dict(zip(wanted, HotKeys.find_each(orders, list(wanted.items()), total, share), strict=True))
+
+
+def order_facts(
+    tables: Tables, hot: Mapping[str, HotKeys] | None = None, numbered_after: Column | None = None
+) -> DataFrame:
     """Orders with labels, fulfilment times and their number in the customer's sequence.
 
     Args:
-        order_count: How many staged orders there are, if that is known already.
+        hot: The ``hot_order_keys`` of the staged orders, if they are known already.
         numbered_after: Where the orders are only the end of each customer's sequence, the number that it continues.
     """
     orders = tables("stg_orders")
-    wanted = {"customer_id": ORDER_SEQUENCE[:2], "product_id": ()}
-    hot = dict(zip(wanted, HotKeys.find_each(orders, list(wanted.items()), order_count), strict=True))
+    hot = hot or hot_order_keys(orders)
     numbered = with_sequence_number(orders, "customer_id", ORDER_SEQUENCE, "customer_order_number", hot["customer_id"])
     if numbered_after is not None:
         numbered = numbered.withColumn("customer_order_number", numbered_after + F.col("customer_order_number"))

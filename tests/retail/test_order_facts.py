@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from martwright.operators import joins
 from martwright.operators.hot_keys import MIN_SLICE_SETTING
 from martwright.retail.loads import order_facts as loads
 from martwright.retail.marts.contracts import FCT_ORDERS
@@ -119,3 +120,47 @@ def test_changes_in_busy_and_quiet_months_leave_the_checksums_of_a_rebuild(run,
         loads.update_order_facts(tables("stg_orders"), tables, rebuilt, full_refresh=True)
         assert table.properties()["months"] == rebuilt.properties()["months"]
         assert bag(table.read().drop("run_number")) == bag(rebuilt.read().drop("run_number"))
+
+
+def test_the_first_load_finds_checksums_and_hot_keys_in_one_pass(spark, frame, run, table, tmp_path):
+    tables, rows_read = run([]), spark.sparkContext.accumulator(0)
+
+    @F.udf("timestamp_ntz")
+    def counted(ordered_at):
+        rows_read.add(1)
+        return ordered_at
+
+    def model(staged, hot, numbered_after):
+        assert rows_read.value == len(orders)
+        assert set(values(export.where(hot["customer_id"].is_hot).select("customer_id"))) == {None, 7}
+        assert hot["customer_id"].has_large_tie
+        return order_facts(staged, hot, numbered_after)
+
+    orders = [order(n, None if n % 2 else 100 + n, n / 20) for n in range(2000)] + [order(5000, 7, 3)] * 1000
+    frame(COLUMNS["raw_orders"], orders).write.parquet(str(tmp_path / "export"))
+    export = spark.read.parquet(str(tmp_path / "export"))
+    watched = export.withColumn("ordered_at", counted.asNondeterministic()("ordered_at"))
+    with settings(spark, {MIN_SLICE_SETTING: "100"}), mock.patch.object(loads, "order_facts", model):
+        loads.update_order_facts(STAGING_MODELS["stg_orders"].apply(watched), tables, table, full_refresh=True)
+    for customer in ("NULL", "7"):
+        numbers = table.read().where(f"customer_id <=> {customer}").select("customer_order_number")
+        assert sorted(values(numbers)) == list(range(1, 1001))
+
+
+def test_a_run_with_too_many_buyers_to_broadcast_does_not_read_its_steps_again_to_count_them(spark, run, table):
+    frames, history = type(spark.range(0)), [order(1, 2, 1), order(2, None, 40), order(2, None, 40)]
+    run(history)
+    with (
+        mock.patch.object(joins, "is_broadcast_by_spark", lambda side: "buyer" not in side.columns),
+        mock.patch.object(frames, "count", autospec=True, side_effect=frames.count) as counted,
+    ):
+        run([*history, order(3, None, 35), order(4, 2, 41)])
+    assert not any("/step-" in file for call in counted.call_args_list for file in call.args[0].inputFiles())
+    assert sorted(bag(table.read(), "order_id", "customer_order_number")) == [(1, 1), (2, 2), (2, 3), (3, 1), (4, 2)]
+
+
+@pytest.mark.parametrize("orders", [[], [order(1, 1, 1)]], ids=["no_orders", "one_order"])
+def test_changed_labels_that_change_no_fact_leave_every_month_alone(run, table, orders):
+    tables, folders = run(orders), table.folders()
+    loads.update_order_facts(tables("stg_orders"), tables, table, labels="other")
+    assert table.folders() == folders and table.properties()["labels"] == "other"
