@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martwright.functions.dates import date_of, or_now
+from martwright.functions.dates import date_of, or_now, truncate
 from martwright.functions.keys import surrogate_key
 from martwright.quality.rules import Tables
 from martwright.retail.marts.contracts import CUSTOMER_DIRECTORY, DIM_CUSTOMERS, DIM_PRODUCTS, FCT_ORDERS
@@ -43,11 +45,21 @@ def publish_mart(
     model, contract, layout = {
         "dim_customers": (partial(customer_dimension, as_of=or_now(as_of), tiers=tiers), DIM_CUSTOMERS, PLAIN),
         "dim_products": (partial(product_dimension, tiers=tiers), DIM_PRODUCTS, PLAIN),
-        "fct_orders": (order_facts, FCT_ORDERS, BY_ORDER_MONTH),
+        "fct_orders": (partial(order_facts, gather=_by_month), FCT_ORDERS, replace(BY_ORDER_MONTH, gather=False)),
     }[name]
     return contract.publish(model(tables), marts.table(name), layout)
 
 
+def _by_month(orders: DataFrame) -> DataFrame:
+    """Shuffle and sort the orders by month while they are still narrow, so that their facts are written as they lie.
+
+    Spark keeps a sort before a join only if its rows are observed. Otherwise the writer would sort the wide facts.
+    """
+    gathered = BY_ORDER_MONTH.arrange(orders).drop(BY_ORDER_MONTH.partition_by)
+    month = truncate(BY_ORDER_MONTH.date_field, BY_ORDER_MONTH.granularity)
+    return gathered.sortWithinPartitions(month).observe("orders_by_month", F.count("*"))
+
+
 def publish_marts(tables: Tables, marts: Schema, as_of: datetime | None = None) -> None:
     concurrently(marts.spark, [partial(publish_mart, name, tables, marts, as_of) for name in MARTS])
 

@@ -6,14 +6,16 @@ that for the sides whose measured size allows it, and splits skewed joins otherw
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.frames import is_broadcast_by_spark
 from martwright.functions.dates import boundaries_between, instant
 from martwright.functions.logic import first_match, flag, tier
 from martwright.functions.numbers import exact_sum
@@ -35,6 +37,8 @@ ORDER_SEQUENCE = (
     "delivered_at",
 )
 
+type Gather = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Tiers:
@@ -99,20 +103,24 @@ def hot_order_keys(orders: DataFrame, total: int | None = None, share: float = 1
 
 
 def order_facts(
-    tables: Tables, hot: Mapping[str, HotKeys] | None = None, numbered_after: Column | None = None
+    tables: Tables,
+    hot: Mapping[str, HotKeys] | None = None,
+    numbered_after: Column | None = None,
+    gather: Gather | None = None,
 ) -> DataFrame:
     """Orders with labels, fulfilment times and their number in the customer's sequence.
 
     Args:
         hot: The ``hot_order_keys`` of the staged orders, if they are known already.
         numbered_after: Where the orders are only the end of each customer's sequence, the number that it continues.
+        gather: A shuffle that storing the facts needs, as in ``labelled_orders``.
     """
     orders = tables("stg_orders")
     hot = hot or hot_order_keys(orders)
     numbered = with_sequence_number(orders, "customer_id", ORDER_SEQUENCE, "customer_order_number", hot["customer_id"])
     if numbered_after is not None:
         numbered = numbered.withColumn("customer_order_number", numbered_after + F.col("customer_order_number"))
-    return labelled_orders(numbered, tables, hot).withColumns(
+    return labelled_orders(numbered, tables, hot, gather).withColumns(
         {
             "is_first_order": F.expr("customer_order_number = 1"),
             "hours_to_ship": boundaries_between("ordered_at", "shipped_at", "hour"),
@@ -122,8 +130,14 @@ def order_facts(
     )
 
 
-def labelled_orders(orders: DataFrame, tables: Tables, hot: Mapping[str, HotKeys] | None = None) -> DataFrame:
-    """Orders joined to their dimensions. A repeated customer or product repeats the order, for the tests to find."""
+def labelled_orders(
+    orders: DataFrame, tables: Tables, hot: Mapping[str, HotKeys] | None = None, gather: Gather | None = None
+) -> DataFrame:
+    """Orders joined to their dimensions. A repeated customer or product repeats the order, for the tests to find.
+
+    ``gather`` shuffles the orders for storing. A join that Spark broadcasts leaves them where they are, so it
+    comes afterwards and its labels are never shuffled.
+    """
     customers = tables("stg_customers").join(tables("country_codes"), "country_code", "left")
     labels_by_key = {
         "customer_id": customers.selectExpr(
@@ -144,8 +158,15 @@ def labelled_orders(orders: DataFrame, tables: Tables, hot: Mapping[str, HotKeys
             "payment_method_code", "payment_method_name", "payment_category AS payment_method_category"
         ),
     }
-    for key, labels in labels_by_key.items():
-        orders = balanced_join(orders, labels, key, "left", "order_id", tables("stg_orders"), (hot or {}).get(key))
+
+    def labelled(rows: DataFrame, key: str) -> DataFrame:
+        labels, hot_keys = labels_by_key[key], (hot or {}).get(key)
+        return balanced_join(rows, labels, key, "left", "order_id", tables("stg_orders"), hot_keys)
+
+    in_place = [key for key, labels in labels_by_key.items() if gather and is_broadcast_by_spark(labels)]
+    orders = reduce(labelled, [key for key in labels_by_key if key not in in_place], orders)
+    if gather:
+        orders = reduce(labelled, in_place, gather(orders))
     return orders.selectExpr(
         "*",
         "status_category <=> 'Completed' AS is_completed",

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
+from unittest import mock
 
 import pyarrow as pa
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from martwright.retail.marts.core import STAGING_MODELS
+from martwright.operators.hot_keys import MIN_SLICE_SETTING
+from martwright.retail.marts.core import STAGING_MODELS, publish_mart, staged_tables
 from martwright.retail.marts.marketing import customer_segments
 from martwright.retail.marts.models import Tiers, customer_dimension, order_facts, product_dimension
 from martwright.retail.raw import COLUMNS
+from martwright.session import settings
+from martwright.sources.tables import Table
 from tests.odd_tables import LOOKUPS
+from tests.support import bag, plan_of
 
 NOW = datetime(2025, 1, 1, 15, 30)
 MIDNIGHT, INSTANT = datetime(2025, 1, 1), timedelta(microseconds=1)
@@ -29,6 +35,11 @@ def by_id(df, *columns: str) -> dict:
     return {row[0]: row[1:] for row in rows}
 
 
+def inputs_of(operator: str, df) -> list[str]:
+    """The columns and arguments of each such operator in a frame's plan."""
+    return re.findall(rf"\) {operator}\n(Input.*\nArguments.*)", plan_of(df))
+
+
 @pytest.fixture
 def given(spark):
     """Tables from records, in which a column that is not named is null."""
@@ -146,3 +157,25 @@ def test_marketing_segments_count_orders_of_every_status(spark, given, tmp_path)
     assert by_id(segments, "customer_id", "customer_segment", "customer_status") == {
         1: ("VIP", "Active"), 2: ("New", "At Risk"), 3: ("New", "Churned")
     }
+
+
+def test_published_facts_are_shuffled_and_sorted_without_broadcast_labels_or_derived_columns(spark, odd_dir, warehouse):
+    with mock.patch.object(Table, "draft", autospec=True, side_effect=Table.draft) as draft:
+        table = publish_mart("fct_orders", staged_tables(spark, odd_dir), warehouse.schema("marts"))
+    _, facts, layout = draft.call_args.args
+    shuffles, sorts = (inputs_of(operator, layout.arrange(facts)) for operator in ("Exchange", "Sort"))
+    assert sum("REBALANCE" in shuffle for shuffle in shuffles) == 1
+    assert not re.search("status_name|payment_method_name|hours_to_ship|net_revenue", "".join(shuffles + sorts))
+    assert len(table.read().inputFiles()) == len(table.partitions())
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_published_facts_keep_null_keys_copies_and_repeated_labels(spark, given, warehouse, broadcast_limit):
+    orders = [order(n, customer_id=n % 3 or None, product_id=n % 4 or None) for n in range(30)]
+    orders += [order(30, customer_id=1, product_id=1, status_code=None, ordered_at=MIDNIGHT - INSTANT)] * 2
+    tables = given(raw_orders=orders, raw_customers=[{"customer_id": 1}] * 2, raw_products=[{"product_id": 1}] * 2)
+    expected, marts = order_facts(tables), warehouse.schema("marts")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, MIN_SLICE_SETTING: "5"}):
+        stored = bag(publish_mart("fct_orders", tables, marts).read(), *expected.columns)
+        assert publish_mart("fct_orders", given(), marts).read().isEmpty()
+    assert stored == bag(expected) and stored.total() == 59
