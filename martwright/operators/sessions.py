conversion_funnel: shuffle events once per user and half hour

Symptom: The funnel shuffled 188 MB for 0.04 GB of input.
Evidence: After deduplication, aggregates by instant, second and half hour shuffled 34, 49 and 44 MB, and the first two hardly reduced the 1.45 million rows.
Fix: Shuffle plain rows once by user and half hour and follow the steps with running minimums over one sort. A sample finds half hours too crowded for one task, which are cut into slices.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 432 -> 281 s, shuffle 1.94 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.42 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1740 -> 818 s, shuffle 11.62 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 2.53 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 420 -> 262 s, shuffle 1.87 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.42 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -8,7 +8,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martwright.frames import cached
+from martwright.functions.logic import first_match
 from martwright.functions.names import Names, as_list, quoted
+from martwright.operators.hot_keys import HotKeys, sufficient_share
+from martwright.operators.sampling import with_position
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -36,29 +40,62 @@ def sessionize(events: DataFrame, keys: Names, time: str, pause: timedelta, coun
     )
 
 
-def session_progress(events: DataFrame, keys: Names, time: str, pause: timedelta, step: str, steps: int) -> DataFrame:
+def session_progress(
+    events: DataFrame, keys: Names, time: str, pause: timedelta, step: str, steps: int, like: DataFrame | None = None
+) -> DataFrame:
     """One row per session with ``started_at`` and how many of the steps 1 to ``steps`` it has ``reached`` in order.
 
     The column ``step`` numbers an event's step, if it has one. Equal times count as in order.
 
-    Within a block, all that matters is the step at which a session leaves it for each step at which it might enter.
-    That is worked out second by second and then block by block, so no group is larger than the calendar allows.
+    Events are shuffled once, by key and block of the pause's length, which spreads a busy key over the calendar,
+    and each block is reduced to one row. A block too crowded for one task is cut into slices first.
+    ``like`` is a cheaper frame with about the same keys and times, in which to look for those.
     """
-    keys, entering = as_list(keys), f"sequence(0, {steps})"
-    block, in_order = [*keys, "_block"], "sort_array(collect_list(struct(started_at, leaving))).leaving"
-    joined_up = (
-        F.expr("min(started_at) AS started_at"),
-        F.expr("max(ended_at) AS ended_at"),
-        F.expr(f"aggregate({in_order}, {entering}, (so_far, next) -> transform(so_far, at -> next[at])) AS leaving"),
+    keys = as_list(keys)
+    origins = {number: f"_origin_{number}" for number in range(1, steps + 1)}
+
+    def advanced(done: Column, block: Column) -> Column:
+        within_reach = {number: block[origin] <= done + 1 for number, origin in reversed(origins.items())}
+        return F.greatest(done, first_match(within_reach, 0))
+
+    by = [*keys, "_block"]
+    timed = _with_block(events, time, pause).select(*by, time, step)
+    crowded = _crowded_blocks(_with_block(like or events, time, pause), by, time)
+    if crowded.has_large_tie:
+        # No cut parts the events of one instant, but one event of each step stands for them all.
+        timed = timed.distinct()
+    if crowded:
+        timed, by = with_position(timed, "_slice", crowded.position, crowded.cuts, crowded.is_hot), [*by, "_slice"]
+
+    blocks = _progress_per_block(timed, by, time, step, origins)
+    in_order = F.sort_array(F.collect_list(F.struct("started_at", *origins.values())))
+    return _with_session_number(blocks, keys, pause, order_by=by[len(keys) :]).groupBy(*keys, "session_number").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.aggregate(in_order, F.lit(0), advanced).alias("reached"),
     )
-    instants = _with_block(events, time, pause).groupBy(*block, "_micros", time).agg(F.collect_set(step).alias("seen"))
-    advanced = "aggregate(sort_array(seen), at, (done, next) -> if(next = done + 1, done + 1, done))"
-    leaving = F.expr(f"transform({entering}, at -> {advanced})")
-    stretches = instants.withColumns({"started_at": F.col(time), "ended_at": F.col(time), "leaving": leaving})
-    for finer in ([F.expr("_micros - pmod(_micros, 1000000)")], []):
-        stretches = stretches.groupBy(*block, *finer).agg(*joined_up)
-    sessions = _with_session_number(stretches, keys, pause).groupBy(*keys, "session_number")
-    return sessions.agg(*joined_up).selectExpr("* EXCEPT (leaving)", "leaving[0] AS reached")
+
+
+def _crowded_blocks(events: DataFrame, by: list[str], time: str) -> HotKeys:
+    """The sample also tells about how many events there are, which spares counting them."""
+    share = sufficient_share(events.sparkSession)
+    with cached(events.select(*by, time).sample(share, seed=0)) as sample:
+        return HotKeys.find_each(sample, [(by, time)], round(sample.count() / share), share)[0]
+
+
+def _progress_per_block(events: DataFrame, by: list[str], time: str, step: str, origins: dict[int, str]) -> DataFrame:
+    """One row per block with each step's origin: the lowest step from which the block's events lead to it in order.
+
+    The steps 2, 3, 1 give step 3 the origin 2, so they take a session to step 3 if it had reached step 1 before.
+    """
+    in_order = Window.partitionBy(*by).orderBy(time, step)
+    so_far, previous = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow), F.lit(None)
+    events = events.withColumns({"_first": F.min(time).over(so_far), "_next": F.lead(time).over(in_order)})
+    for number, origin in origins.items():
+        own_origin = F.when(F.col(step) == number, F.coalesce(previous, F.lit(number)))
+        events, previous = events.withColumn(origin, F.min(own_origin).over(so_far)), F.col(origin)
+    times = F.col("_first").alias("started_at"), F.col(time).alias("ended_at")
+    return events.where("_next IS NULL").select(*by, *times, *origins.values())
 
 
 def _with_block(events: DataFrame, time: str, pause: timedelta) -> DataFrame:
@@ -70,8 +107,8 @@ def _with_block(events: DataFrame, time: str, pause: timedelta) -> DataFrame:
     return timed.withColumn("_block", F.expr(f"_micros - pmod(_micros, {pause_micros})"))
 
 
-def _with_session_number(blocks: DataFrame, keys: list[str], pause: timedelta) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy("_block")
+def _with_session_number(blocks: DataFrame, keys: list[str], pause: timedelta, order_by: Names = "_block") -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy(*as_list(order_by))
     gap = F.timestamp_diff("MICROSECOND", F.lag("ended_at").over(in_order), "started_at")
     marked = blocks.withColumn("_starts_session", F.coalesce(gap > pause // _MICROSECOND, F.lit(True)))
     return marked.withColumn("session_number", F.count_if("_starts_session").over(in_order))

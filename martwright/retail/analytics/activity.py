@@ -43,7 +43,7 @@ def conversion_funnel(
     deliveries = deliveries.select("event_id", "user_id", "event_timestamp", step, "loaded_at")
     events = newest_per_key(deliveries, "event_id", "loaded_at").where("user_id IS NOT NULL")
     visits = session_progress(
-        events, "user_id", "event_timestamp", timedelta(minutes=pause_minutes), "step", len(steps)
+        events, "user_id", "event_timestamp", timedelta(minutes=pause_minutes), "step", len(steps), like=deliveries
     )
     as_far_as = F.array(*(F.count_if(F.col("reached") >= number) for number in range(len(steps) + 1)))
     daily = visits.groupBy(F.expr("date(started_at) AS session_date")).agg(as_far_as.alias("visits"))

@@ -17,7 +17,7 @@ from martwright.operators.pivot import cells_of, pivot_counts, pivot_listed
 from martwright.operators.privacy import MaskingPolicy, hash_columns, masked_columns
 from martwright.operators.sessions import session_progress, sessionize
 from martwright.session import settings
-from tests.support import bag, day, values
+from tests.support import bag, day, plan_of, values
 
 
 def test_a_listed_pivot_fills_other_rows_as_asked(frame):
@@ -155,3 +155,46 @@ def test_progress_through_steps_equals_walking_each_session(frame):
         sessions[-1][2:] = at, sessions[-1][3] + (step == sessions[-1][3] + 1)
     progress = session_progress(frame("user int, at timestamp_ntz, step int", events), "user", "at", pause, "step", 3)
     assert bag(progress, "user", "started_at", "ended_at", "reached") == Counter(map(tuple, sessions))
+
+
+def test_progress_shuffles_the_events_once_and_their_blocks_once(frame):
+    events = frame("user int, at timestamp_ntz, step int", [(1, day(1), 1), (2, day(1), 2)])
+    assert plan_of(session_progress(events, "user", "at", timedelta(minutes=30), "step", 4)).count(") Exchange") == 2
+
+
+def test_progress_with_nulls_copies_ties_and_steps_across_blocks(frame):
+    minutes_and_steps = {
+        None: [(0, 1), (None, 2)],
+        "tied_copies": [(5, 4), (5, 3), (5, None), (5, 2), (5, 1)] * 2,
+        "no_steps": [(0, None), (0, None)],
+        "across_blocks": [(29, 1), (31, 2), (32, 3), (33, 1), (63, 4)],
+        "out_of_order": [(29, 1), (31, 3), (32, 4), (33, 2), (61, 4)],
+        "paused": [(0, 1), (31, 2)],
+        "timeless": [(None, 1)],
+    }
+    events = [
+        (user, None if minute is None else day(1) + timedelta(minutes=minute), step)
+        for user, own in minutes_and_steps.items()
+        for minute, step in own
+    ]
+
+    def progress(rows: list[tuple], steps: int) -> Counter:
+        given = frame("user string, at timestamp_ntz, step int", rows)
+        return bag(session_progress(given, "user", "at", timedelta(minutes=30), "step", steps), "user", "reached")
+
+    reached = [(None, 1), ("tied_copies", 4), ("no_steps", 0), ("across_blocks", 4), ("out_of_order", 2)]
+    reached += [("paused", 1), ("paused", 0)]
+    for steps in (0, 1, 4):
+        assert progress(events, steps) == Counter((user, min(number, steps)) for user, number in reached)
+    assert not progress([], 4)
+
+
+@pytest.mark.parametrize("copies", [1, 300])
+def test_a_crowded_block_is_cut_into_slices_and_keeps_its_progress(frame, small_slices, copies):
+    steps_at = {10: 2, 50: 1, 100: 3, 150: 2, 200: 4, 250: 3}
+    times = [day(1) + timedelta(microseconds=number) for number in range(300)]
+    events = [(None, at, steps_at.get(number)) for number, at in enumerate(times)] + [(1, day(1), 1)]
+    given = frame("user int, at timestamp_ntz, step int", events + [(None, times[150], 2)] * copies)
+    progress = session_progress(given, "user", "at", timedelta(minutes=30), "step", 4)
+    assert "_slice" in plan_of(progress)
+    assert bag(progress) == Counter([(None, 1, times[0], times[-1], 3), (1, 1, day(1), day(1), 1)])
